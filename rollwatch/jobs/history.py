@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,14 +66,17 @@ def export_sheet(history: DataFrame, folder: SheetFolder) -> tuple[DataFrame, li
     return wide, days
 
 
-def extend_sheet(sheet: DataFrame, landing: Landing, folder: SheetFolder) -> DataFrame:
+def extend_sheet(
+    sheet: DataFrame, landing_without: Callable[[list[dt.date]], Landing], folder: SheetFolder
+) -> DataFrame:
     """Add the landed days that ``sheet`` lacks, and publish the result unless there are none.
 
-    Returns the new sheet as one row per symbol and day.
+    ``landing_without`` is given the sheet's days and reads the reports of all others. Returns the new
+    sheet as one row per symbol and day.
     """
     layouts = sheet_layouts(sheet)
     stored_days = sheet_days(layouts)
-    added = stage(premium_history(accept_reports(landing.without_days(stored_days), folder.path)))
+    added = stage(premium_history(accept_reports(landing_without(stored_days), folder.path)))
     new_days = distinct_days(added)
 
     days = sorted([*stored_days, *new_days], reverse=True)

@@ -21,7 +21,7 @@ def quotes_table(spark: SparkSession, path: str) -> DayTable:
 
 
 def validate_reports(landing: Landing, output: str) -> DataFrame:
-    """Judge every file that has lines, and quarantine the malformed values under ``output``."""
+    """Check every file that has lines, and quarantine the malformed values under ``output``."""
     checked = check_files(*landing)
     record_findings(checked.quarantine, output, "malformed_values")
     return checked.verdicts.where(F.isnotnull("line_count")).select(

@@ -110,7 +110,9 @@ def reconcile_history(history: DataFrame, quotes: DataFrame) -> DataFrame:
         .when(reduce(and_, map(agrees, MEASURES)), "same")
         .otherwise("changed")
     )
-    values = [F.col(f"{name}.{measure}").alias(f"{name}_{measure}") for name in ("stored", "rebuilt") for measure in MEASURES]
+    values = [
+        F.col(name)[measure].alias(f"{name}_{measure}") for name in ("stored", "rebuilt") for measure in MEASURES
+    ]
     both = side(stored, "stored").join(side(rebuilt, "rebuilt"), STOCK_DAY, "full")
     return both.select(*STOCK_DAY, status.alias("status"), *values).where(F.col("status") != "same")
 

@@ -81,10 +81,11 @@ def weight_sweep(
     The percentiles do not depend on the weights, so they are computed once for all weightings.
     """
     trials = [
-        F.struct(F.lit(number).alias("trial"), *[F.lit(weight).alias(name) for name, weight in zip(_WEIGHT_COLUMNS, weights)])
+        F.struct(*[F.lit(value).alias(name) for name, value in zip(["trial", *_WEIGHT_COLUMNS], [number, *weights])])
         for number, weights in enumerate(weightings)
     ]
-    candidates = score_candidates(front_month_metrics(quotes), "expiry", "close_px").select("*", F.inline(F.array(*trials)))
+    scored = score_candidates(front_month_metrics(quotes), "expiry", "close_px")
+    candidates = scored.select("*", F.inline(F.array(*trials)))
     rescored = candidates.withColumn("score", composite_score([F.col(name) / 100 for name in _WEIGHT_COLUMNS]))
     picks = top_n(rescored, [*DAY_SIDE, "trial"], pick_order(), top, "rank")
 

@@ -34,7 +34,8 @@ def dated_reports(files: DataFrame) -> DataFrame:
 def one_file_per_day(files: DataFrame) -> DataFrame:
     """Each landed day's source: a current report before a legacy one, then the greatest name."""
     preference = F.struct((F.col("file_format") == "current").alias("is_current"), "file_name", "file_format")
-    days = dated_reports(files).groupBy("trade_date").agg(F.max(preference).alias("best"), F.count("*").alias("file_count"))
+    days = dated_reports(files).groupBy("trade_date")
+    days = days.agg(F.max(preference).alias("best"), F.count("*").alias("file_count"))
     return days.select("trade_date", "best.file_name", "best.file_format", "file_count")
 
 
@@ -98,8 +99,8 @@ def coverage_audit(
         .when(F.col("file_count") > 0, "unreadable")
         .otherwise("no_data")
     )
-    in_lookback = F.col("trade_date") >= F.lit(window_start)
-    return tallies.where("audited").select("trade_date", in_lookback.alias("in_lookback"), status.alias("status"), *counts)
+    in_lookback = (F.col("trade_date") >= F.lit(window_start)).alias("in_lookback")
+    return tallies.where("audited").select("trade_date", in_lookback, status.alias("status"), *counts)
 
 
 def coverage_summary(audit: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Groups of stocks that keep turning up on the same pick lists."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollwatch.operators.components import both_ways, connected_components
 from rollwatch.operators.pick_lists import PICK_LIST
 from rollwatch.operators.ranking import top_n
-from rollwatch.staging import broadcast_within, stage, stage_as_table, stage_counted
+from rollwatch.staging import broadcast_if_small, broadcast_within, stage, stage_counted
 
 MIN_SHARED_LISTS = 7
 
@@ -16,23 +17,19 @@ BLOCK_MEMBERS = 128
 def co_picked_groups(records: DataFrame, min_shared: int = MIN_SHARED_LISTS) -> DataFrame:
     """Every picked stock with its number of ``links`` and its group: all that chains of links reach."""
     members = stage(list_members(records))
-    links, _ = stage_as_table(co_pick_links(members, min_shared))
-    degrees = _both_ways(links).groupBy(F.col("node").alias("symbol")).agg(F.count("*").alias("links"))
-
-    components = connected_components(links).withColumnRenamed("node", "symbol")
-    groups = components.groupBy("component").agg(F.min("symbol").alias("least"), F.count("*").alias("size"))
-    linked = components.join(groups, "component").join(degrees, "symbol")
-    return (
-        members.select("symbol")
-        .distinct()
-        .join(linked, "symbol", "left")
-        .select(
-            "symbol",
-            F.coalesce("least", "symbol").alias("group_symbol"),
-            F.coalesce("size", F.lit(1)).alias("group_size"),
-            F.zeroifnull("links").alias("links"),
-        )
+    links = stage(co_pick_links(members, min_shared))
+    facts = (
+        members.select(F.col("symbol").alias("node"))
+        .unionByName(both_ways(links), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.count("neighbour").alias("links"))
     )
+    stocks = stage(facts.join(connected_components(links), "node", "left"))
+    linked = stocks.where(F.isnotnull("component"))
+    groups = linked.groupBy("component").agg(F.min("node").alias("group_symbol"), F.count("*").alias("group_size"))
+    alone = stocks.where(F.isnull("component")).withColumns({"group_symbol": F.col("node"), "group_size": F.lit(1)})
+    grouped = linked.join(broadcast_if_small(groups), "component").unionByName(alone)
+    return grouped.select(F.col("node").alias("symbol"), "group_symbol", "group_size", "links")
 
 
 def list_members(records: DataFrame) -> DataFrame:
@@ -83,45 +80,3 @@ def co_pick_links(members: DataFrame, min_shared: int, block_members: int = BLOC
         .where(F.col("shared") >= min_shared)
         .select("a", "b")
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the edges between ``a`` and ``b`` with a node of its ``component``.
-
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the member
-    of its neighbourhood with the least hash, and the merged graph is contracted again until no edge
-    is left. The expected number of steps is logarithmic, even for a long chain, and a hub costs no
-    more than a partial aggregate.
-    """
-    merges = []
-    while True:
-        leaders, _ = stage_as_table(_choose_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges, remaining = stage_as_table(_contract(edges, leaders))
-        if not remaining:
-            break
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        labels = earlier.join(later, "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
-    return stage(labels.withColumnRenamed("leader", "component"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(column: str) -> Column:
-        return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("name"))
-
-    best = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return _both_ways(edges).groupBy("node").agg(best["name"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-    crossing = edges.where(F.col("a") != F.col("b"))
-    return crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

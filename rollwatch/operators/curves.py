@@ -35,7 +35,8 @@ def roll_premiums(pivoted: DataFrame) -> DataFrame:
     """
     first, second, third = map(F.col, _CLOSES)
     priced = pivoted.withColumns({close: zero_to_null(F.col(close)) for close in _CLOSES})
-    return priced.withColumns({"next_current": percent_change(second, first), "far_next": percent_change(third, second)})
+    steps = {"next_current": percent_change(second, first), "far_next": percent_change(third, second)}
+    return priced.withColumns(steps)
 
 
 def roll_premium_curves(quotes: DataFrame) -> DataFrame:

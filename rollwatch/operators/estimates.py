@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import ISO
 from rollwatch.operators.premium_series import known_premiums
-from rollwatch.operators.screen import PERCENTILE_INPUTS, composite_score, side_candidates
+from rollwatch.operators.screen import PERCENTILE_INPUTS, composite_score, score_candidates, side_candidates
 from rollwatch.schemas import DAY_SIDE, STOCK_DAY
 from rollwatch.staging import stage
 
@@ -23,6 +23,9 @@ DISTINCT_PRECISION = 14
 _SEARCH_STEPS = 8
 _CUTS = 2**_SEARCH_STEPS - 1
 
+# The sketch holds doubles, which cannot tell larger integers apart; those are ranked exactly instead.
+_EXACT_IN_DOUBLES = 2**53
+
 _MONTH = "yyyy-MM"
 
 
@@ -72,7 +75,10 @@ def approximate_scores(metrics: DataFrame) -> DataFrame:
     in the exact score. The grid costs at most 0.2 points, the sketch 0.1 and rounding 0.1.
     """
     inputs = ["price_chg_pct", "turnover", "combined_oi_change"]
-    candidates = side_candidates(stage(metrics.select(*STOCK_DAY, *inputs)))
+    metrics = stage(metrics.select(*STOCK_DAY, *inputs))
+    if not metrics.where(~F.col("combined_oi_change").between(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES)).isEmpty():
+        return score_candidates(metrics, *inputs).select(*DAY_SIDE, "symbol", *inputs, "score")
+    candidates = side_candidates(metrics)
 
     midpoints = F.expr(f"array({', '.join(f'{(cut + 0.5) / _CUTS}D' for cut in range(_CUTS))})")
     values = PERCENTILE_INPUTS.values()

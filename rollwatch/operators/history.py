@@ -69,7 +69,8 @@ def sheet_layouts(sheet: DataFrame) -> DataFrame:
     stamps = F.array_distinct(F.transform(names, lambda name: F.regexp_extract(name, pattern, 1)))
     days = F.filter(F.transform(stamps, day_layout), lambda day: day["trade_date"].isNotNull())
     headers = sheet.select("header_line").distinct().withColumn("names", csv_fields(F.col("header_line")))
-    layouts = headers.select("header_line", field_index(names, SHEET_SYMBOL_HEADER).alias("symbol_at"), days.alias("days"))
+    symbol_at = field_index(names, SHEET_SYMBOL_HEADER)
+    layouts = headers.select("header_line", symbol_at.alias("symbol_at"), days.alias("days"))
     return broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS)
 
 

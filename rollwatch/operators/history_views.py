@@ -70,7 +70,8 @@ def search_symbols(history: DataFrame, texts: Sequence[str], days: int, measures
 def sort_values(history: DataFrame, measure: str, day: dt.date | None) -> DataFrame:
     """Every symbol of the history with one measure on one day; null where it has none."""
     (measure,) = select_measures([measure])
-    return history.groupBy("symbol").agg(F.max(F.when(F.col("trade_date") == F.lit(day), F.col(measure))).alias(measure))
+    that_day = F.when(F.col("trade_date") == F.lit(day), F.col(measure))
+    return history.groupBy("symbol").agg(F.max(that_day).alias(measure))
 
 
 def sort_grid(history: DataFrame, measure: str = "next_current", day: dt.date | None = None) -> DataFrame:
@@ -115,7 +116,9 @@ def history_summary(history: DataFrame, search: str, days: int, measures: Sequen
     stocks = history.select("symbol").distinct().agg(
         F.count("*").alias("stocks"), F.count_if(symbol_matches(search)).alias("found")
     )
-    dates = history.select("trade_date").distinct().agg(F.count("*").alias("dates"), F.max("trade_date").alias("latest"))
+    dates = history.select("trade_date").distinct().agg(
+        F.count("*").alias("dates"), F.max("trade_date").alias("latest")
+    )
     both = stocks.unionByName(dates, allowMissingColumns=True)
     totals = both.agg(*[F.max(column).alias(column) for column in both.columns])
 

@@ -79,8 +79,8 @@ def fit_logistic(rows: DataFrame, outcome: Column) -> np.ndarray | None:
     weights = step = np.zeros(len(COEFFICIENTS))
     least_loss = np.inf
     for _ in range(_MAX_STEPS):
-        judged = rows.withColumn("margin", sign * _dot(_vector(weights + step), features))
-        trial = judged.withColumns(chances).agg(*sums).first()
+        placed = rows.withColumn("margin", sign * _dot(_vector(weights + step), features))
+        trial = placed.withColumns(chances).agg(*sums).first()
         if trial["loss"] is None or trial["least_margin"] > 0:
             return None
         if trial["loss"] > least_loss * (1 + _CONVERGED):

@@ -67,7 +67,7 @@ def _trim_within_tasks(counts: DataFrame, deviations: float) -> DataFrame:
 def _trim_across_tasks(premiums: DataFrame, deviations: float) -> DataFrame:
     premium, market = F.col("next_current"), F.col("market")
     start = premiums.select("trade_date").distinct()
-    days, _ = stage_as_table(start.withColumns({"passes": F.array().cast(_PASSES), "settled": F.lit(False)}))
+    days = stage_as_table(start.withColumns({"passes": F.array().cast(_PASSES), "settled": F.lit(False)}))
     while not (unsettled := days.where(~F.col("settled"))).isEmpty():
         kept = premiums.join(F.broadcast(unsettled), "trade_date").where(_dropping_pass(deviations).isNull())
         measured = kept.groupBy("trade_date").agg(
@@ -80,5 +80,5 @@ def _trim_across_tasks(premiums: DataFrame, deviations: float) -> DataFrame:
             F.array_compact(F.array_append("passes", market)).alias("passes"),
             F.coalesce(~drops_any, F.lit(True)).alias("settled"),
         )
-        days, _ = stage_as_table(advanced)
+        days = stage_as_table(advanced)
     return days.drop("settled")

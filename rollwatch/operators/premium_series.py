@@ -44,7 +44,8 @@ def smoothed_premiums(history: DataFrame, span: int = 10) -> DataFrame:
         previous = F.try_element_at(averages, F.lit(-1))
         return F.concat(averages, F.array(F.coalesce(weight * premium + (1 - weight) * previous, premium, previous)))
 
-    paths = history.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("trade_date", "next_current"))).alias("path"))
+    path = F.sort_array(F.collect_list(F.struct("trade_date", "next_current")))
+    paths = history.groupBy("symbol").agg(path.alias("path"))
     paths = paths.withColumn("smoothed", F.aggregate("path.next_current", F.array().cast("array<double>"), step))
     days = paths.select("symbol", F.inline(F.arrays_zip("path", "smoothed")))
     return days.select("path.trade_date", "symbol", "path.next_current", "smoothed")
@@ -77,7 +78,8 @@ def listing_spans(history: DataFrame) -> DataFrame:
     is_first, is_last = F.lag("stretch").over(in_order).isNull(), F.lead("stretch").over(in_order).isNull()
     start = F.when(F.col("has_oldest_day"), "from_start").when(is_first, "listed").otherwise("resumed")
     end = F.when(F.col("has_newest_day"), "active").when(is_last, "delisted").otherwise("suspended")
-    return spans.select("symbol", "first_date", "last_date", "stored_days", start.alias("start_kind"), end.alias("end_kind"))
+    kinds = [start.alias("start_kind"), end.alias("end_kind")]
+    return spans.select("symbol", "first_date", "last_date", "stored_days", *kinds)
 
 
 def mean_reversion(history: DataFrame, min_pairs: int = 10) -> DataFrame:

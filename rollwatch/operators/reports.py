@@ -67,8 +67,8 @@ def check_files(files: DataFrame, lines: DataFrame, latest_only: bool = True) ->
     typed = stage(_parse_lines(lines.join(layouts, "file_name", "left"), CURRENT))
 
     tallies = typed.groupBy("file_name").agg(*_line_tallies("line_id"))
-    judged = headed.drop("layout").join(tallies, "file_name", "full").fillna({"status": "ignored"})
-    verdicts, count = stage_counted(_final_verdicts(judged))
+    checked = headed.drop("layout").join(tallies, "file_name", "full").fillna({"status": "ignored"})
+    verdicts, count = stage_counted(_final_verdicts(checked))
 
     accepted = broadcast_within(verdicts.where(F.col("status") == "ok").select("file_name"), count)
     quotes = typed.where("filled").join(accepted, "file_name", "left_semi").select(*QUOTES, "file_name")
@@ -101,8 +101,9 @@ def check_members(chunks: DataFrame, report_format: ReportFormat = CURRENT) -> C
 
 
 def _read_headers(reports: DataFrame, name: Column, report_format: ReportFormat, superseded: Column) -> DataFrame:
-    """Judge reports by name and header; those still ``ok`` get the ``layout`` of their columns."""
-    dated = reports.withColumns({"trade_date": report_format.date_of_name(name), "header": csv_fields(F.col("header_line"))})
+    """Check reports by name and header; those still ``ok`` get the ``layout`` of their columns."""
+    header = csv_fields(F.col("header_line"))
+    dated = reports.withColumns({"trade_date": report_format.date_of_name(name), "header": header})
     placed = dated.withColumn("layout", header_layout(F.col("header"), report_format.headers.values()))
     status = (
         F.when(F.col("trade_date").isNull(), "ignored")
@@ -110,8 +111,8 @@ def _read_headers(reports: DataFrame, name: Column, report_format: ReportFormat,
         .when(F.array_min("layout") >= 0, "ok")
         .otherwise("missing_column")
     )
-    judged = placed.drop("header", "header_line").withColumn("status", status)
-    return judged.withColumn("layout", F.when(F.col("status") == "ok", F.col("layout")))
+    checked = placed.drop("header", "header_line").withColumn("status", status)
+    return checked.withColumn("layout", F.when(F.col("status") == "ok", F.col("layout")))
 
 
 def _parse_lines(lines: DataFrame, report_format: ReportFormat) -> DataFrame:
@@ -142,7 +143,8 @@ def _parse_lines(lines: DataFrame, report_format: ReportFormat) -> DataFrame:
         .withColumn("line_text", F.when(F.isnotnull("bad_fields"), line))
         .drop("cells", "layout", *texts)
     )
-    return typed.replace(dict(report_format.type_codes), subset="instrument_type") if report_format.type_codes else typed
+    codes = dict(report_format.type_codes)
+    return typed.replace(codes, subset="instrument_type") if codes else typed
 
 
 def _line_tallies(line_number: str) -> list[Column]:

@@ -50,7 +50,8 @@ def expiry_rollover(quotes: DataFrame) -> DataFrame:
             (F.sum("oi") - F.min_by("oi", "expiry")).alias("later_oi"),
         )
     )
-    market = stocks.groupBy("trade_date").agg(percent_of(F.sum("later_oi"), F.sum("total_oi")).alias("market_rollover_pct"))
+    market_share = percent_of(F.sum("later_oi"), F.sum("total_oi"))
+    market = stocks.groupBy("trade_date").agg(market_share.alias("market_rollover_pct"))
     return stocks.join(F.broadcast(market), "trade_date").select(
         *STOCK_DAY,
         "front_expiry",

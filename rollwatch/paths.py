@@ -22,6 +22,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def file_entries(spark: SparkSession, folder: str) -> list[dict]:
+    """Name, size and modification time (in epoch milliseconds) of each file directly inside ``folder``."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(folder)
+    return [
+        {"name": entry.getPath().getName(), "size": entry.getLen(), "modified": entry.getModificationTime()}
+        for entry in file_system.listStatus(location)
+        if entry.isFile()
+    ]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme spelled out, so that it means the same place on every machine."""
     file_system, location = _locate(spark, path)

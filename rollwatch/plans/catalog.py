@@ -5,24 +5,30 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+AREAS = ("ingestion", "curves", "history", "screen", "desks", "scanner", "refresh", "streams")
+
 _FOLDER = Path(__file__).parent
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every area's ``queries`` module, by name."""
-    areas = sorted(path.parent.name for path in _FOLDER.glob("*/queries.py"))
-    modules = [importlib.import_module(f"{__package__}.{area}.queries") for area in areas]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to call, by name and in its own order."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of every area, by name."""
+    modules = [importlib.import_module(f"{__package__}.{area}.queries") for area in AREAS]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
 def sql_names() -> list[str]:
     """The results that have a SQL definition. Some are only steps of others."""
     return sorted(path.stem for path in _FOLDER.glob("*/*.sql"))

@@ -6,7 +6,7 @@ from rollwatch.functions.dates import Day, as_date
 from rollwatch.jobs.feeds import load_bundles
 from rollwatch.jobs.picks import build_desk_bundles
 from rollwatch.operators import bundles, crowding, pick_lists
-from rollwatch.sources.tables import read_table
+from rollwatch.sources.tables import read_for_parsing, read_table
 from rollwatch.staging import fresh_folder
 
 
@@ -17,12 +17,12 @@ def pick_files_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def picks_lookup(spark: SparkSession, tables: str, day: Day = "20251126", side: str = "long") -> DataFrame:
     """Look up every desk's list for one day and side. An unknown day gives no rows."""
-    return pick_lists.picks_for(_files(spark, tables), as_date(day), side)
+    return pick_lists.picks_for(read_table(spark, tables, "pick_files"), as_date(day), side)
 
 
 def available_pick_dates(spark: SparkSession, tables: str, side: str = "long") -> DataFrame:
     """List, newest first, the days that a lookup can ask each desk for."""
-    return pick_lists.available_dates(_files(spark, tables), side)
+    return pick_lists.available_dates(read_table(spark, tables, "pick_files"), side)
 
 
 def recent_pick_dates(spark: SparkSession, tables: str, days: int = pick_lists.RECENT_DAYS) -> DataFrame:
@@ -52,13 +52,13 @@ def picks_bundle_build(spark: SparkSession, tables: str, output: str | None = No
 
 def picks_bundle_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Flatten the published bundles into one typed table, recording those that cannot be read."""
-    return load_bundles(read_table(spark, tables, "pick_bundles"), output or fresh_folder(spark, "bundle-load"))
+    return load_bundles(read_for_parsing(spark, tables, "pick_bundles"), output or fresh_folder(spark, "bundle-load"))
 
 
 def picks_board(spark: SparkSession, tables: str, days: int = pick_lists.RECENT_DAYS) -> DataFrame:
     """Show both sides of each bundle's first-listed days as display text."""
-    return bundles.picks_board(bundles.parse_bundles(read_table(spark, tables, "pick_bundles")), days)
+    return bundles.picks_board(bundles.parse_bundles(read_for_parsing(spark, tables, "pick_bundles")), days)
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "pick_files")
+    return read_for_parsing(spark, tables, "pick_files")

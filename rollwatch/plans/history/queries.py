@@ -13,7 +13,7 @@ from rollwatch.schemas import MEASURES, SHEET_SYMBOL_HEADER
 from rollwatch.sinks.sheet import SheetFolder
 from rollwatch.sinks.tables import DayTable
 from rollwatch.sources.landing import landing_from_tables
-from rollwatch.sources.tables import read_table
+from rollwatch.sources.tables import read_for_parsing, read_table
 from rollwatch.staging import fresh_folder
 
 _PREMIUMS = ("next_current", "far_next")
@@ -34,12 +34,12 @@ def premium_history_update(spark: SparkSession, tables: str, output: str | None
 
 def archive_backfill_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Backfill the history straight from a bulk delivery of zipped reports."""
-    return jobs.backfill_from_archives(read_table(spark, tables, "report_zips"), _target(spark, output))
+    return jobs.backfill_from_archives(read_for_parsing(spark, tables, "report_zips"), _target(spark, output))
 
 
 def history_import_wide(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the wide sheet, whose days are in its column names, into the long history table."""
-    return jobs.import_sheet(read_table(spark, tables, "premium_sheet"), _target(spark, output))
+    return jobs.import_sheet(read_for_parsing(spark, tables, "premium_sheet"), _target(spark, output))
 
 
 def history_export_wide(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def history_export_wide(spark: SparkSession, tables: str, output: str | None = N
 def premium_sheet_update(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Add newly landed reports to the wide sheet and publish it. Returns a row per symbol and day."""
     folder = SheetFolder(spark, output or fresh_folder(spark, "sheet"))
-    return jobs.extend_sheet(read_table(spark, tables, "premium_sheet"), landing_from_tables(spark, tables), folder)
+    landing = landing_from_tables(spark, tables)
+    return jobs.extend_sheet(read_for_parsing(spark, tables, "premium_sheet"), landing.without_days, folder)
 
 
 def history_reconcile(spark: SparkSession, tables: str) -> DataFrame:

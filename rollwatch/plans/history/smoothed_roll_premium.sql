@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT *, list(next_current) FILTER (next_current IS NOT NULL) OVER (PARTITION BY symbol ORDER BY trade_date) AS seen
+    SELECT *,
+           list(next_current) FILTER (next_current IS NOT NULL) OVER (PARTITION BY symbol ORDER BY trade_date) AS seen
     FROM premium_store
 )
 SELECT trade_date, symbol, next_current,

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *, day_no - row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS run,
-           min(trade_date) OVER (PARTITION BY symbol) AS listed_on, max(trade_date) OVER (PARTITION BY symbol) AS last_seen
+           min(trade_date) OVER (PARTITION BY symbol) AS listed_on,
+           max(trade_date) OVER (PARTITION BY symbol) AS last_seen
     FROM premium_store JOIN {{stored_days}} USING (trade_date)
 )
 SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS stored_days,

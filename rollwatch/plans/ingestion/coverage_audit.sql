@@ -5,7 +5,8 @@ WITH files AS {{landing_inventory}}, days AS (
 ), counts AS (
     SELECT day, (SELECT count(*) FROM files WHERE trade_date = day) AS file_count,
            (SELECT count(*) FROM daily_quotes WHERE trade_date = day)
-               + (SELECT count(*) FROM report_lines JOIN files USING (file_name) WHERE trade_date = day AND line_text <> '')
+               + (SELECT count(*) FROM report_lines JOIN files USING (file_name)
+                  WHERE trade_date = day AND line_text <> '')
                AS line_count,
            (SELECT count(*) FROM premium_store WHERE trade_date = day) AS stored_rows
     FROM days WHERE isodow(day) <= 5

@@ -6,7 +6,7 @@ from rollwatch.functions.dates import Day, as_date
 from rollwatch.jobs import ingest
 from rollwatch.operators import coverage
 from rollwatch.sources.landing import landing_from_tables
-from rollwatch.sources.tables import read_table
+from rollwatch.sources.tables import read_for_parsing, read_table
 from rollwatch.staging import fresh_folder
 
 
@@ -23,21 +23,21 @@ def validate_daily_reports(spark: SparkSession, tables: str, output: str | None
 
 def unpack_report_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Unpack a bulk delivery, and account for each member's bytes and each empty or corrupt archive."""
-    archives = read_table(spark, tables, "report_zips")
+    archives = read_for_parsing(spark, tables, "report_zips")
     return ingest.unpack_delivery(archives, output or fresh_folder(spark, "unpacked")).drop("path")
 
 
 def load_zipped_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load a bulk delivery of zipped report slices into a typed quotes table, without unpacking it first."""
     table = ingest.quotes_table(spark, output or fresh_folder(spark, "quotes"))
-    return ingest.load_archives(read_table(spark, tables, "report_zips"), table)
+    return ingest.load_archives(read_for_parsing(spark, tables, "report_zips"), table)
 
 
 def load_legacy_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Type a delivery's legacy-layout reports as quotes, and load the days that have no other report."""
     table = ingest.quotes_table(spark, output or fresh_folder(spark, "quotes"))
     landed_files = read_table(spark, tables, "landed_files")
-    return ingest.load_legacy_archives(read_table(spark, tables, "report_zips"), landed_files, table)
+    return ingest.load_legacy_archives(read_for_parsing(spark, tables, "report_zips"), landed_files, table)
 
 
 def landing_inventory(spark: SparkSession, tables: str) -> DataFrame:

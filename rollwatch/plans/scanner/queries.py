@@ -7,13 +7,13 @@ from rollwatch.jobs.feeds import load_feeds, publish_momentum_scan
 from rollwatch.operators import scanner
 from rollwatch.operators.curves import premium_history
 from rollwatch.operators.screen import front_month_metrics
-from rollwatch.sources.tables import read_table
+from rollwatch.sources.tables import read_for_parsing, read_table
 from rollwatch.staging import fresh_folder
 
 
 def scanner_feed_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Flatten the feeds into one typed table of hits, recording those that cannot be read."""
-    return load_feeds(read_table(spark, tables, "scanner_feeds"), output or fresh_folder(spark, "feed-load"))
+    return load_feeds(read_for_parsing(spark, tables, "scanner_feeds"), output or fresh_folder(spark, "feed-load"))
 
 
 def scanner_board(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,12 +49,12 @@ def sector_premium_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 def momentum_consolidation_scan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Find each day's stocks that have risen and then paused, and publish them as scanner feeds."""
-    quotes, feeds = read_table(spark, tables, "daily_quotes"), read_table(spark, tables, "scanner_feeds")
+    quotes, feeds = read_table(spark, tables, "daily_quotes"), read_for_parsing(spark, tables, "scanner_feeds")
     return publish_momentum_scan(quotes, feeds, output or fresh_folder(spark, "scan"))
 
 
 def _feeds(spark: SparkSession, tables: str) -> DataFrame:
-    return scanner.parse_feeds(read_table(spark, tables, "scanner_feeds"))
+    return scanner.parse_feeds(read_for_parsing(spark, tables, "scanner_feeds"))
 
 
 def _hits(spark: SparkSession, tables: str) -> DataFrame:

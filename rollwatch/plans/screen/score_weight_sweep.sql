@@ -2,7 +2,8 @@ WITH trials AS (
     SELECT *, unnest([[40, 40, 20], [40, 20, 40], [20, 40, 40], [60, 20, 20], [20, 60, 20], [20, 20, 60]]) AS w
     FROM {{candidate_returns}}
 ), chosen AS (
-    SELECT *, round_even((w[1] / 100 * price_rank + w[2] / 100 * turnover_rank + w[3] / 100 * oi_rank) * 10, 0) AS points
+    SELECT *,
+           round_even((w[1] / 100 * price_rank + w[2] / 100 * turnover_rank + w[3] / 100 * oi_rank) * 10, 0) AS points
     FROM trials
     QUALIFY row_number() OVER (PARTITION BY w, trade_date, side ORDER BY points DESC NULLS LAST, symbol) <= 5
 )

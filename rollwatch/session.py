@@ -28,7 +28,5 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
-        # A local disk lists a table's day folders faster than a Spark job can start.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     return build_session({**local, **(conf or {})})

@@ -16,7 +16,6 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollwatch.paths import absolute_uri
@@ -45,13 +44,16 @@ def write_text_files(files: DataFrame, folder: str) -> int:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _connect(folder_uri)
+        written = 0
         for batch in batches:
             for name, text in zip(batch["name"], batch["text"]):
                 with _publishing(file_system, f"{root}/{name.as_py()}") as target:
                     target.write(text.as_buffer())
-            yield pa.record_batch({"files": [len(batch)]})
+            written += len(batch)
+        yield pa.record_batch({"files": [written]})
 
-    return files.select("name", "text").mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    per_task = files.select("name", "text").mapInArrow(write, "files bigint").collect()
+    return sum(task["files"] for task in per_task)
 
 
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:

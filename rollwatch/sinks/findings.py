@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.paths import list_names
+from rollwatch.schemas import empty_table
 from rollwatch.sinks.tables import partition_writer
 from rollwatch.staging import counted
 
@@ -30,7 +32,9 @@ def record_findings(findings: DataFrame, output: str, kind: str, batch_id: int |
 
 def read_findings(spark: SparkSession, output: str, kind: str) -> DataFrame:
     """The findings of one kind from all runs that had any."""
-    return spark.read.parquet(_folder(output, kind))
+    folder = _folder(output, kind)
+    has_any = any(name.startswith("run=") for name in list_names(spark, folder))
+    return spark.read.parquet(folder) if has_any else empty_table(spark, {"run": "string"})
 
 
 def _folder(output: str, kind: str) -> str:

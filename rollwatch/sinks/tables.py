@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.operators.calendar import day_table, distinct_days, on_days
-from rollwatch.paths import list_names
+from rollwatch.paths import absolute_uri, list_names
 from rollwatch.schemas import Schema, ddl, empty_table
+from rollwatch.settings import overriding
 from rollwatch.staging import stage
 
+# Writing costs time per file, not only per byte, so even tiny partitions are shared out among tasks.
+_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
+# Unlike an object store, a disk lists years of day folders faster than a listing job can start.
+_LIST_WITHOUT_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 2000}
+
 
 def partition_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for, and nothing else in the target folder."""
@@ -41,7 +48,9 @@ class PartitionedTable:
             return empty_table(self.spark, self.schema)
         folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in sorted(wanted)]
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*([self.path] if wanted == stored else folders)).select(*self.schema)
+        on_disk = absolute_uri(self.spark, self.path).startswith(("file:", "hdfs:"))
+        with overriding(self.spark, _LIST_WITHOUT_JOB if on_disk else {}):
+            return reader.parquet(*([self.path] if wanted == stored else folders)).select(*self.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for.
@@ -49,7 +58,8 @@ class PartitionedTable:
         Rebalancing gives a small partition a single file and spreads a huge one over many tasks.
         """
         balanced = rows.select(*self.schema).hint("rebalance", *self.partition_by)
-        partition_writer(balanced, *self.partition_by).parquet(self.path)
+        with overriding(rows.sparkSession, _WRITE_IN_PARALLEL):
+            partition_writer(balanced, *self.partition_by).parquet(self.path)
 
 
 class DayTable(PartitionedTable):

@@ -1,24 +1,28 @@
 """Folders of files: headed text of any size, and small files that are read whole."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollwatch.paths import file_entries
 from rollwatch.staging import broadcast_if_small, stage
 
+_ENTRY = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Name, size and time of each non-empty file in a folder. No file is opened."""
-    return _binary_files(spark, folder, pattern).select(
-        "_metadata.file_name",
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, size and time of each file in a folder, including the empty ones, which Spark's scans skip."""
+    return spark.createDataFrame(pa.Table.from_pylist(file_entries(spark, folder), _ENTRY)).select(
+        F.col("name").alias("file_name"),
+        F.col("size").alias("size_bytes"),
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("landed_at"),
     )
 
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The rows of a text scan, batch or stream, each with its file and the block that it was read from."""
     return text.select(
-        "_metadata.file_name",
+        _file_name(),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -59,7 +63,7 @@ def read_sheet(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The zip files of a folder. ``archive_id`` is derived from the name, so it is the same in every run."""
-    name = F.col("_metadata.file_name")
+    name = _file_name()
     return _binary_files(spark, folder, "*.zip").select(
         F.xxhash64(name).alias("archive_id"), name.alias("archive_name"), F.col("content").alias("zip_bytes")
     )
@@ -68,7 +72,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_documents(spark: SparkSession, path: str, key: str) -> DataFrame:
     """A JSON file, or those of a folder, one per row. The column ``key`` is derived from the name."""
     return _binary_files(spark, path, "*.json").select(
-        F.xxhash64("_metadata.file_name").alias(key),
+        F.xxhash64(_file_name()).alias(key),
         F.col("modificationTime").cast("timestamp_ntz").alias("published_at"),
         _text_of_content().alias("json_text"),
     )
@@ -78,12 +82,17 @@ def read_pick_files(spark: SparkSession, folder: str, desk_id: int = 0) -> DataF
     """Pick lists, one per row: from ``desk_id=<n>`` subfolders, or else one desk's from the folder itself."""
     files = _binary_files(spark, folder, "*.csv")
     desk = (F.col("desk_id") if "desk_id" in files.columns else F.lit(desk_id)).cast("bigint")
-    return files.select(desk.alias("desk_id"), "_metadata.file_name", _text_of_content().alias("csv_text"))
+    return files.select(desk.alias("desk_id"), _file_name(), _text_of_content().alias("csv_text"))
 
 
 def _binary_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
 
 
+def _file_name() -> Column:
+    """Spark gives the name as it stands in a URI, where a plus sign is not a space."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _text_of_content() -> Column:
     return F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))

@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch.functions.file_names import current_report_date
-from rollwatch.operators.calendar import day_list
+from rollwatch.functions.file_names import current_report_date, report_format
+from rollwatch.operators.calendar import day_list, latest_day
+from rollwatch.paths import exists
+from rollwatch.schemas import INPUT_TABLES, empty_table
 from rollwatch.settings import report_prefix
-from rollwatch.sources.files import located_lines, split_headers
-from rollwatch.sources.tables import read_table, stream_options
+from rollwatch.sources.files import list_files, located_lines, split_headers
+from rollwatch.sources.tables import read_for_parsing, read_table, stream_options
 
 
 class Landing(NamedTuple):
@@ -22,29 +24,41 @@ class Landing(NamedTuple):
 
     def without_days(self, days: Collection[dt.date]) -> "Landing":
         """The same landing, less the reports of some days."""
-        return Landing(*(table.where(_not_on(days)) for table in self))
+        return Landing(*(table.where(~_dated(days)) for table in self))
 
 
-def read_landing(spark: SparkSession, folder: str, skip_days: Collection[dt.date] = ()) -> Landing:
-    """The current-format reports in a folder. Those of ``skip_days`` are not even opened."""
-    text = spark.read.option("pathGlobFilter", _report_pattern()).text(folder)
-    return Landing(*split_headers(located_lines(text).where(_not_on(skip_days))))
+def read_landing(
+    spark: SparkSession, folder: str, only_day: dt.date | None = None, skip_days: Collection[dt.date] = ()
+) -> Landing:
+    """The current-format reports in a folder. Files of days that are not asked for are not even opened."""
+    wanted = _dated([only_day]) if only_day else ~_dated(skip_days)
+    listing = list_files(spark, folder).where((report_format(F.col("file_name")) == "current") & wanted)
+    if listing.isEmpty():
+        return Landing(*(empty_table(spark, INPUT_TABLES[name]) for name in ("landed_files", "report_lines")))
+    headed, lines = split_headers(located_lines(spark.read.text(_reports_in(folder))).where(wanted))
+    return Landing(listing.join(headed.select("file_name", "header_line"), "file_name", "left"), lines)
+
+
+def latest_landed_day(spark: SparkSession, folder: str) -> dt.date | None:
+    """The newest day with a current-format report, from the names alone."""
+    return latest_day(list_files(spark, folder).withColumn("trade_date", current_report_date(F.col("file_name"))))
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The reports of a folder as a stream of ``located_lines``. A micro-batch never splits a file."""
-    reader = spark.readStream.options(pathGlobFilter=_report_pattern(), **stream_options(files_per_batch))
-    return located_lines(reader.text(folder))
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return located_lines(spark.readStream.options(**stream_options(files_per_batch)).text(_reports_in(folder)))
 
 
 def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
     """Landed reports that are kept as the tables ``landed_files`` and ``report_lines``."""
-    return Landing(read_table(spark, folder, "landed_files"), read_table(spark, folder, "report_lines"))
+    return Landing(read_table(spark, folder, "landed_files"), read_for_parsing(spark, folder, "report_lines"))
 
 
-def _report_pattern() -> str:
-    return f"{report_prefix()}*.csv"
+def _reports_in(folder: str) -> str:
+    return f"{folder}/{report_prefix()}*.csv"
 
 
-def _not_on(days: Collection[dt.date]) -> Column:
-    return ~F.array_contains(day_list(days), current_report_date(F.col("file_name"))).eqNullSafe(True)
+def _dated(days: Collection[dt.date]) -> Column:
+    return F.array_contains(day_list(days), current_report_date(F.col("file_name"))).eqNullSafe(True)

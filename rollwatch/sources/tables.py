@@ -2,16 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollwatch.paths import exists, size_in_bytes
 from rollwatch.schemas import INPUT_TABLES, ddl
 
+# A table with fewer bytes than this per core may have fewer row groups than there are cores.
+_FEW_BYTES_PER_CORE = 8 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table under its fixed schema."""
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of raw text or archives, spread over all cores by its first column if it is small.
+
+    Spark splits a scan by compressed bytes, but a few megabytes can hold a million fields to parse. A
+    large table splits well by itself and is not shuffled.
+    """
+    table = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = size_in_bytes(spark, f"{folder}/{name}.parquet") < cores * _FEW_BYTES_PER_CORE
+    return table.repartition(cores, table.columns[0]) if is_small else table
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream: what it holds now, then each Parquet file that is added to it."""
+    if not exists(spark, f"{folder}/{name}.parquet"):
+        raise FileNotFoundError(f"{folder} has no table {name}")
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**stream_options(files_per_batch))
     # A file stream takes a folder or a pattern. As a pattern, the table may be a single file too.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

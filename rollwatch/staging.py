@@ -47,17 +47,15 @@ def stage_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return staged, observation.get["rows"]
 
 
-def stage_as_table(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``stage_counted``, but through Parquet, so that Spark plans with the result's true size.
+def stage_as_table(df: DataFrame) -> DataFrame:
+    """Like ``stage``, but through Parquet, so that Spark plans with the result's true size.
 
     Loops of joins need this: a checkpoint inherits the size estimate of its plan, and the estimates
     multiply with every join.
     """
-    spark = df.sparkSession
-    folder = fresh_folder(spark, "staged")
-    observed, observation = counted(df)
-    observed.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder), observation.get["rows"]
+    folder = fresh_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def broadcast_within(df: DataFrame, rows: int, max_rows: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rollwatch.plans.catalog import sql_definition
 from rollwatch.schemas import INPUT_TABLES, Schema
 
 _ARROW_TYPES = {
@@ -51,17 +53,40 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def run_sql(sql: str, folder: str, **replacements: Iterable[Mapping]) -> pa.Table:
-    """Run SQL in DuckDB over a folder's tables, some of which can be replaced by given rows."""
+def run_sql(sql: str, folder: str | None = None, **given: Iterable[Mapping]) -> pa.Table:
+    """Run SQL in DuckDB over a folder's tables, or over tables given as rows."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            if name in replacements:
-                connection.register(name, arrow_table(name, replacements[name]))
-            else:
-                connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for name in INPUT_TABLES if folder else ():
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for name, rows in given.items():
+            connection.register(name, arrow_table(name, rows))
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(name: str, folder: str) -> list[dict]:
+    return run_sql(sql_definition(name), folder).to_pylist()
+
+
+def land_files(tables: str, folder: Path, names: Iterable[str] | None = None) -> str:
+    """Write the reports that the tables hold, or some of them, into a real landing folder."""
+    folder.mkdir(exist_ok=True)
+    lines = sorted(table_rows(tables, "report_lines"), key=lambda line: line["line_id"])
+    listing = {file["file_name"]: file for file in table_rows(tables, "landed_files")}
+    for name in listing if names is None else names:
+        texts = [listing[name]["header_line"], *(line["line_text"] for line in lines if line["file_name"] == name)]
+        (folder / name).write_text("\n".join(texts) + "\n" if texts[0] else "", encoding="utf-8")
+        landed = listing[name]["landed_at"].replace(tzinfo=dt.UTC).timestamp()
+        os.utime(folder / name, (landed, landed))
+    return str(folder)
+
+
+def file_contents(folder: Path | str) -> dict[str, bytes]:
+    """Every data file under a folder, by relative path; markers, checksums and findings are left out."""
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    visible = (path for path in paths if not any(part.startswith(("_", ".")) for part in path.parts))
+    return {str(path): Path(folder, path).read_bytes() for path in sorted(visible)}
+
+
 def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
