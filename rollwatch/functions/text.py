@@ -59,15 +59,13 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def whole(value: Column, kind: str) -> Column:
-    """A number, or its text, as the integer type ``kind``; null if it has a fraction or does not fit."""
-    exact = value.try_cast("decimal(38,18)")
-    return F.when(exact % 1 == 0, exact.try_cast(kind))
-
-
 def lenient_value(text: Column, kind: str) -> Column:
-    """A CSV field as the type ``kind``. Empty fields and unreadable or infinite numbers are null."""
+    """Text as the type ``kind``; null if it is empty, or no finite number, or no whole one that fits."""
     if kind == "string":
-        return F.nullif(text, F.lit(""))
-    number = finite(text.try_cast(kind)) if kind == "double" else whole(text, kind)
+        return F.when(text != "", text)
+    if kind == "double":
+        number = finite(text.try_cast(kind))
+    else:
+        exact = text.try_cast("decimal(38,18)")
+        number = F.when(exact.try_cast(kind) == exact, exact.try_cast(kind))
     return F.when(text.rlike(rf"\A *{_DECIMAL}(?:[eE][+-]?\d++)? *\z"), number)

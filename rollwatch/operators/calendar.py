@@ -39,9 +39,15 @@ def on_days(days: Iterable[dt.date]) -> Column:
     return F.expr(f"trade_date IN ({literals})") if literals else F.lit(False)
 
 
+def with_each_day(rows: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """Every row once for each of the days, which ``date_pos`` numbers from 1 in the order given."""
+    dated = rows.select("*", F.posexplode(day_list(days)).alias("date_pos", "trade_date"))
+    return dated.withColumn("date_pos", F.col("date_pos") + 1)
+
+
 def day_table(spark: SparkSession, days: Iterable[dt.date]) -> DataFrame:
-    """One row per given day."""
-    return spark.range(0, 1, numPartitions=1).select(F.explode(day_list(days)).alias("trade_date"))
+    """One row per given day, with its ``date_pos``."""
+    return with_each_day(spark.range(0, 1, numPartitions=1), days).drop("id")
 
 
 def trading_calendar(table: DataFrame) -> DataFrame:

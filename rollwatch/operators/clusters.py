@@ -27,7 +27,7 @@ def curve_shapes(history: DataFrame, min_days: int = 10) -> DataFrame:
     """Each stock's median premiums over the days on which it has both, if there are enough such days."""
     medians = [F.median(premium).alias(axis) for premium, axis in zip(("next_current", "far_next"), _AXES)]
     complete = history.where(F.isnotnull("next_current") & F.isnotnull("far_next"))
-    shapes = complete.groupBy("symbol").agg(*medians, F.count("*").alias("days"))
+    shapes = complete.repartition("symbol").groupBy("symbol").agg(*medians, F.count("*").alias("days"))
     return shapes.where(F.col("days") >= min_days).drop("days")
 
 

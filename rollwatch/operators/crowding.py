@@ -34,10 +34,10 @@ def co_picked_groups(records: DataFrame, min_shared: int = MIN_SHARED_LISTS) ->
 
 def list_members(records: DataFrame) -> DataFrame:
     """One row per stock and ``list`` that it is on. ``list`` is a struct that sorts shortest list first."""
-    members = records.where(F.isnotnull("symbol")).select(*PICK_LIST, "symbol").repartition(*PICK_LIST).distinct()
+    members = records.select(*PICK_LIST, "symbol").repartition(*PICK_LIST).distinct()
     # A list is a single file, which bounds this window.
-    sized = members.withColumn("size", F.count("*").over(Window.partitionBy(*PICK_LIST)))
-    return sized.select("symbol", F.struct("size", *PICK_LIST).alias("list"))
+    sized = members.withColumn("size", F.count("symbol").over(Window.partitionBy(*PICK_LIST)))
+    return sized.where(F.isnotnull("symbol")).select("symbol", F.struct("size", *PICK_LIST).alias("list"))
 
 
 def co_pick_links(members: DataFrame, min_shared: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import STAMP, parse_date
 from rollwatch.functions.text import csv_fields, field_index, lenient_value
-from rollwatch.operators.calendar import day_list, distinct_days, on_days
+from rollwatch.operators.calendar import day_table, distinct_days, on_days, with_each_day
 from rollwatch.operators.ranking import with_position
 from rollwatch.schemas import HISTORY, MEASURES, SHEET_SYMBOL_HEADER, STOCK_DAY
-from rollwatch.staging import broadcast_if_small
+from rollwatch.staging import broadcast_if_small, stage
 
 # A layout is as long as a header, three names per day, so only a handful may be broadcast.
 _MAX_BROADCAST_LAYOUTS = 64
@@ -27,14 +27,20 @@ def sheet_columns(days: Sequence[dt.date], measures: Sequence[str] = MEASURES) -
     return [f"{day:%Y%m%d}_{measure}" for day in days for measure in measures]
 
 
+def gather_by_symbol(history: DataFrame, entry: Column, name: str) -> DataFrame:
+    """One row per symbol, with the ``entry`` of each of its days in a sorted array.
+
+    Gathering does not shrink anything, so the rows are shuffled as they are, without a map-side pass.
+    """
+    return history.repartition("symbol").groupBy("symbol").agg(F.sort_array(F.collect_list(entry)).alias(name))
+
+
 def align_days(symbols: DataFrame, history: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """A row for each of ``symbols`` on each day, with null measures where the history has none.
 
     ``date_pos`` numbers the days from 1, in the order given.
     """
-    slots = symbols.select("*", F.posexplode(day_list(days)).alias("date_pos", "trade_date"))
-    slots = slots.withColumn("date_pos", F.col("date_pos") + 1)
-    return slots.join(history.where(on_days(days)), STOCK_DAY, "left")
+    return with_each_day(symbols, days).join(history.where(on_days(days)), STOCK_DAY, "left")
 
 
 def history_to_wide(history: DataFrame, days: Sequence[dt.date]) -> DataFrame:
@@ -42,19 +48,25 @@ def history_to_wide(history: DataFrame, days: Sequence[dt.date]) -> DataFrame:
 
     A row without a date puts its symbol on the sheet and fills no cell.
     """
-    entry = F.when(F.col("trade_date").isNotNull(), F.struct("trade_date", F.array(*MEASURES)))
-    stocks = history.groupBy("symbol").agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
-    absent = F.array_repeat(F.lit(None).cast("double"), len(MEASURES))
-    cells = F.flatten(F.transform(day_list(days), lambda day: F.coalesce(F.try_element_at("by_day", day), absent)))
-    return with_position(stocks.select("symbol", cells.alias("cells")), ["symbol"], "row_no")
+    width, entries = len(MEASURES), F.col("entries")
+    slots = day_table(history.sparkSession, days)
+    entry = F.when(F.isnotnull("date_pos"), F.struct("date_pos", F.array(*MEASURES).alias("cells")))
+    stocks = gather_by_symbol(history.join(F.broadcast(slots), "trade_date", "left"), entry, "entries")
+
+    def blanks(after: Column, before: Column | int) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), (before - F.zeroifnull(after["date_pos"]) - 1) * width)
+
+    filled = F.transform(entries, lambda day, n: F.concat(blanks(F.get(entries, n - 1), day["date_pos"]), day["cells"]))
+    cells = F.concat(F.flatten(filled), blanks(F.try_element_at(entries, F.lit(-1)), len(days) + 1))
+    return with_position(stage(stocks.select("symbol", cells.alias("cells"))), ["symbol"], "row_no")
 
 
 def wide_to_panel(wide: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """The rows of ``history_to_wide`` as one row per symbol and day; ``date_no`` numbers the days."""
-    slots = wide.select("*", F.posexplode(day_list(days)).alias("index", "trade_date"))
-    first_cell = F.col("index") * len(MEASURES)
+    first_cell = (F.col("date_pos") - 1) * len(MEASURES)
     measures = [F.get("cells", first_cell + offset).alias(measure) for offset, measure in enumerate(MEASURES)]
-    return slots.select("symbol", "trade_date", "row_no", (F.col("index") + 1).alias("date_no"), *measures)
+    date_no = F.col("date_pos").alias("date_no")
+    return with_each_day(wide, days).select("symbol", "trade_date", "row_no", date_no, *measures)
 
 
 def sheet_layouts(sheet: DataFrame) -> DataFrame:
@@ -71,7 +83,7 @@ def sheet_layouts(sheet: DataFrame) -> DataFrame:
     headers = sheet.select("header_line").distinct().withColumn("names", csv_fields(F.col("header_line")))
     symbol_at = field_index(names, SHEET_SYMBOL_HEADER)
     layouts = headers.select("header_line", symbol_at.alias("symbol_at"), days.alias("days"))
-    return broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS)
+    return stage(layouts)
 
 
 def sheet_days(layouts: DataFrame) -> list[dt.date]:
@@ -93,9 +105,11 @@ def history_to_long(sheet: DataFrame, layouts: DataFrame) -> DataFrame:
         values = [cell(day[measure], "double").alias(measure) for measure in MEASURES]
         return F.struct(day["trade_date"].alias("trade_date"), *values)
 
+    layouts = broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS)
     lines = sheet.join(layouts, "header_line").withColumn("cells", csv_fields(F.col("line_text")))
     decoded = lines.select(
         "line_id", cell(F.col("symbol_at"), "string").alias("symbol"), F.transform("days", day_values).alias("days")
     )
-    stocks = decoded.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.min_by("days", "line_id").alias("days"))
-    return stocks.select("symbol", F.inline_outer("days")).select(*HISTORY)
+    # Lines without a symbol are dropped last: Spark would evaluate an earlier filter by splitting them again.
+    stocks = decoded.groupBy("symbol").agg(F.min_by("days", "line_id").alias("days"), F.count("symbol").alias("lines"))
+    return stocks.where(F.col("lines") > 0).select("symbol", F.inline_outer("days")).select(*HISTORY)

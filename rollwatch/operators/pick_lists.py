@@ -29,10 +29,14 @@ def parse_pick_files(files: DataFrame) -> DataFrame:
 
     lines = placed.select(*PICK_LIST, "layout", F.posexplode_outer("lines").alias("pos", "line"))
     records = lines.where(F.col("pos") > 0).withColumn("cells", csv_fields(F.col("line")))
-    values = [
-        lenient_value(F.get("cells", F.get("layout", index)), kind).alias(column)
-        for index, (column, kind) in enumerate(PICK_RECORD.items())
-    ]
+    # One loop reads all the doubles. Spelled out per column, the generated code is too long for the JIT.
+    records = records.withColumn("doubles", F.transform("cells", lambda cell: lenient_value(cell, "double")))
+
+    def value(index: int, kind: str) -> Column:
+        place = F.get("layout", index)
+        return F.get("doubles", place) if kind == "double" else lenient_value(F.get("cells", place), kind)
+
+    values = [value(index, kind).alias(column) for index, (column, kind) in enumerate(PICK_RECORD.items())]
     return records.select(*PICK_LIST, "pos", *values)
 
 
@@ -81,11 +85,14 @@ def picks_summary(records: DataFrame) -> DataFrame:
 
 
 def pick_streaks(records: DataFrame, min_days: int = 2) -> DataFrame:
-    """Runs of a desk's neighbouring pick days on which a stock stays on the same side."""
+    """Runs of a desk's neighbouring pick days on which a stock stays on the same side.
+
+    A record without a symbol makes its day a pick day, but is in no streak.
+    """
     listed = records.groupBy(*PICK_LIST, "symbol").agg(F.min("rank").alias("rank"), F.max("score").alias("score"))
     day_no = F.row_number().over(Window.partitionBy("desk_id").orderBy("trade_date"))
     calendars = records.select("desk_id", "trade_date").distinct().withColumn("day_no", day_no)
-    appearances = listed.where(F.isnotnull("symbol")).join(calendars, ["desk_id", "trade_date"])
+    appearances = listed.join(calendars, ["desk_id", "trade_date"])
 
     holder = ["desk_id", "side", "symbol"]
     # Within a streak, the day's number and the appearance's number rise in step.
@@ -96,7 +103,7 @@ def pick_streaks(records: DataFrame, min_days: int = 2) -> DataFrame:
         .agg(
             F.min("trade_date").alias("first_date"),
             F.max("trade_date").alias("last_date"),
-            F.count("*").alias("streak_days"),
+            F.count("symbol").alias("streak_days"),
             F.min("rank").alias("best_rank"),
             F.max("score").alias("best_score"),
         )

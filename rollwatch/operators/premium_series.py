@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.labels import premium_state
 from rollwatch.operators.calendar import trading_calendar, with_calendar
+from rollwatch.operators.history import gather_by_symbol
 from rollwatch.schemas import STOCK_DAY
 
 # Slopes outside this open interval describe no decay towards a level.
@@ -44,8 +45,7 @@ def smoothed_premiums(history: DataFrame, span: int = 10) -> DataFrame:
         previous = F.try_element_at(averages, F.lit(-1))
         return F.concat(averages, F.array(F.coalesce(weight * premium + (1 - weight) * previous, premium, previous)))
 
-    path = F.sort_array(F.collect_list(F.struct("trade_date", "next_current")))
-    paths = history.groupBy("symbol").agg(path.alias("path"))
+    paths = gather_by_symbol(history, F.struct("trade_date", "next_current"), "path")
     paths = paths.withColumn("smoothed", F.aggregate("path.next_current", F.array().cast("array<double>"), step))
     days = paths.select("symbol", F.inline(F.arrays_zip("path", "smoothed")))
     return days.select("path.trade_date", "symbol", "path.next_current", "smoothed")

@@ -80,7 +80,7 @@ def daily_hit_counts(parsed: DataFrame) -> DataFrame:
             F.array_size(F.try_element_at("document.picks", stamp)).alias("hits"),
         ),
     )
-    listed = parsed.select("feed_id", F.posexplode(counts).alias("index", "day"))
+    listed = parsed.select("feed_id", F.posexplode_outer(counts).alias("index", "day"))
     return listed.select("feed_id", (F.col("index") + 1).alias("date_pos"), "day.*").where(F.isnotnull("trade_date"))
 
 

@@ -72,6 +72,7 @@ def premium_paths(history: DataFrame, min_days: int) -> DataFrame:
     """Each stock's premiums and their days' numbers, if it has enough of them and they vary."""
     paths = (
         with_calendar(known_premiums(history), trading_calendar(history), "day_no", "day_count")
+        .repartition("symbol")
         .groupBy("symbol", "day_count")
         .agg(F.sort_array(F.collect_list(F.struct("day_no", "next_current"))).alias("days"))
         .withColumns({"day_nos": F.col("days.day_no"), "premiums": F.col("days.next_current")})

@@ -11,7 +11,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a staged result once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # One refresh generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,5 +30,7 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # With one class loader, planning and tasks share generated code instead of both compiling it.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session({**local, **(conf or {})})

@@ -7,9 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch.functions.file_names import PICK_LIST_PREFIXES, pick_list_name, pick_list_names
+from rollwatch.functions.file_names import pick_list_name, pick_list_names
 from rollwatch.functions.text import csv_record
 from rollwatch.operators.bundles import nest_picks
+from rollwatch.operators.pick_lists import side_counts
 from rollwatch.operators.screen import picks_export
 from rollwatch.paths import list_names
 from rollwatch.schemas import DAY_SIDE, PICK_HEADERS, PICKS
@@ -39,23 +40,26 @@ class PickStore:
         """The stored picks, or those of some days."""
         return self.table.read(days).select(*PICKS)
 
-    def replace_days(self, picks: DataFrame, days: Collection[dt.date], reissued: bool = False) -> DataFrame:
-        """Make ``picks`` all that is stored for ``days``, on both sides, and return them.
+    def replace_days(self, picks: DataFrame, covering: Collection[dt.date], reissued: bool = False) -> DataFrame:
+        """Replace both sides of the days that ``picks`` has, and empty those of ``covering`` that it lacks.
 
         A side without picks gets no list. If an earlier run wrote one, it is cut back to its header.
+        Returns the picks.
         """
         picks = stage(picks)
-        self.table.replace_days(picks.withColumn("reissued", F.lit(reissued)), covering=days)
+        self.table.replace_days(picks.withColumn("reissued", F.lit(reissued)), covering)
 
-        sizes = {(day, side): size for day, side, size in picks.groupBy(*DAY_SIDE).count().collect()}
-        empty = {pick_list_name(day, side) for day in days for side in PICK_LIST_PREFIXES if (day, side) not in sizes}
+        sizes = {day: {"long": 0, "short": 0} for day in covering}
+        for day, long, short in picks.groupBy("trade_date").agg(*side_counts()).collect():
+            sizes[day] = {"long": long, "short": short}
+        empty = {pick_list_name(day, side) for day in sizes for side, size in sizes[day].items() if not size}
         files = _list_files(picks)
         if outdated := sorted(empty.intersection(list_names(self.spark, self.lists_path))):
             files = files.union(self.spark.range(1).select(F.explode(F.lit(outdated)), F.lit(_HEADER_LINE)))
         write_text_files(files, self.lists_path)
 
-        for day in sorted(days):
-            log.info("%s: %d long and %d short picks", day, sizes.get((day, "long"), 0), sizes.get((day, "short"), 0))
+        for day in sorted(sizes):
+            log.info("%s: %d long and %d short picks", day, sizes[day]["long"], sizes[day]["short"])
         return picks
 
     def publish_bundle(self) -> None:

@@ -92,7 +92,7 @@ class DayTable(PartitionedTable):
         """Replace the days that ``rows`` has, and empty those of ``covering`` that it lacks."""
         if at_stake := set(covering) & set(self.days()):
             rows = stage(rows)
-            emptied = day_table(self.spark, at_stake - set(distinct_days(rows)))
+            emptied = day_table(self.spark, at_stake - set(distinct_days(rows))).select("trade_date")
             rows = rows.unionByName(emptied, allowMissingColumns=True)
         self.replace_partitions(rows)
 

@@ -5,8 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rollwatch.paths import exists, size_in_bytes
 from rollwatch.schemas import INPUT_TABLES, ddl
 
-# A table with fewer bytes than this per core may have fewer row groups than there are cores.
-_FEW_BYTES_PER_CORE = 8 << 20
+# A Parquet file of up to this size may be a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
+# What tells the rows of each raw table apart. Repeated deliveries agree in it, and so meet in one task.
+_RAW_TABLE_KEYS = {
+    "report_lines": ["line_id"],
+    "report_zips": ["archive_id"],
+    "premium_sheet": ["line_id"],
+    "pick_files": ["desk_id", "file_name"],
+    "pick_bundles": ["bundle_id"],
+    "scanner_feeds": ["feed_id"],
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,15 +25,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of raw text or archives, spread over all cores by its first column if it is small.
+    """A table of raw text or archives, spread over all cores if it is small.
 
-    Spark splits a scan by compressed bytes, but a few megabytes can hold a million fields to parse. A
-    large table splits well by itself and is not shuffled.
+    A few compressed megabytes can hold millions of fields to parse. A large table splits well by
+    itself and is not shuffled.
     """
     table = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = size_in_bytes(spark, f"{folder}/{name}.parquet") < cores * _FEW_BYTES_PER_CORE
-    return table.repartition(cores, table.columns[0]) if is_small else table
+    if size_in_bytes(spark, f"{folder}/{name}.parquet") > _ROW_GROUP_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, *_RAW_TABLE_KEYS[name])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -17,18 +17,15 @@ def run_stream(stream: DataFrame, fold: Callable[[DataFrame, int], None], output
 
     After a stop, the last batch may be folded again, with the same rows and the same number.
     """
-    trigger = {"processingTime": poll} if poll else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
-    writer.foreachBatch(fold).trigger(**trigger).start().awaitTermination()
-
 
-def in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Rows of a micro-batch as a DataFrame of ``spark``.
+    def fold_in_callers_session(batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in a copy of the session that may have adaptive execution off, and without it
+        # skewed joins and writes are not split. A union belongs to the session of its left side.
+        fold(empty_table(stream.sparkSession, dict(batch.dtypes)).union(batch), batch_id)
 
-    A stream plans in a private copy of the session, where adaptive execution may be off. Work on the
-    batch needs it, to split skewed joins and writes.
-    """
-    return empty_table(spark, dict(batch.dtypes)).union(batch)
+    trigger = {"processingTime": poll} if poll else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
+    writer.foreachBatch(fold_in_callers_session).trigger(**trigger).start().awaitTermination()
 
 
 def summary_table(spark: SparkSession, path: str, partial: DataFrame, key: str) -> DayTable:
@@ -45,7 +42,7 @@ def fold_into_days(
     day is replaced whole and stamped with ``batch_id``, so a replay skips the days that it had already
     reached. Returns the summaries of the batch's days, and those days.
     """
-    partial = in_session(table.spark, stage(partial))
+    partial = stage(partial)
     days = distinct_days(partial)
     summaries = partial
     if known_days := set(days) & set(table.days()):

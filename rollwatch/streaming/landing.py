@@ -21,7 +21,7 @@ from rollwatch.sinks.tables import DayTable
 from rollwatch.sources.files import split_headers
 from rollwatch.sources.landing import Landing, stream_landing
 from rollwatch.staging import stage
-from rollwatch.streaming.batches import in_session, run_stream
+from rollwatch.streaming.batches import run_stream
 
 _LEDGER = {"trade_date": "date", "file_name": "string", "landed_at": "timestamp_ntz", "offers_history": "boolean"}
 
@@ -39,7 +39,7 @@ def watch_landing(
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_reports(Landing(*split_headers(in_session(warehouse.spark, batch))), warehouse, batch_id, top)
+        fold_reports(Landing(*split_headers(batch)), warehouse, batch_id, top)
         warehouse.picks.publish_bundle()
 
     run_stream(stream_landing(warehouse.spark, folder, files_per_batch), fold, warehouse.path, poll)
@@ -49,7 +49,6 @@ def watch_report_lines(lines: DataFrame, files: DataFrame, warehouse: Warehouse,
     """Fold in a stream of whole files' lines, whose headers and landing times are in the listing ``files``."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch = in_session(warehouse.spark, batch)
         listed = files.join(batch.select("file_name").distinct(), "file_name")
         fold_reports(Landing(listed, batch), warehouse, batch_id, top)
 

@@ -14,7 +14,7 @@ from rollwatch.schemas import QUOTE_FIELDS
 from rollwatch.sinks.picks import PickStore
 from rollwatch.sinks.tables import DayTable, KeyedTable, PartitionedTable
 from rollwatch.staging import stage
-from rollwatch.streaming.batches import fold_into_days, in_session, run_stream, summary_table
+from rollwatch.streaming.batches import fold_into_days, run_stream, summary_table
 
 _LINE_CONTENT = {"trade_date": "date", **QUOTE_FIELDS}
 _ARRIVALS = {
@@ -95,9 +95,8 @@ def maintain_latest_quotes(quotes: DataFrame, output: str, poll: str | None = No
             "line_count",
         )
     )
-    spark = quotes.sparkSession
-    table = KeyedTable(spark, f"{output}/contracts", dict(contracts.dtypes), key="contract")
-    run_stream(contracts, lambda changed, _: table.upsert(in_session(spark, stage(changed))), output, poll)
+    table = KeyedTable(quotes.sparkSession, f"{output}/contracts", dict(contracts.dtypes), key="contract")
+    run_stream(contracts, lambda changed, _: table.upsert(stage(changed)), output, poll)
     return table.read()
 
 
@@ -113,7 +112,7 @@ def monitor_arrivals(quotes: DataFrame, output: str, poll: str | None = None) ->
     seen = PartitionedTable(spark, f"{output}/seen", seen_schema, ["trade_date", "batch_id"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        lines = in_session(spark, stage(_merge_copies(batch)))
+        lines = stage(_merge_copies(batch))
         if seen.partitions():
             earlier = seen.read(distinct_days(lines)).where(F.col("batch_id") < batch_id)
             lines = stage(_mark_first_sightings(lines, earlier))

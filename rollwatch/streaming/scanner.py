@@ -8,7 +8,7 @@ from rollwatch.operators.scanner import last_sighting, named_sector, parse_feeds
 from rollwatch.sinks.findings import record_findings
 from rollwatch.sinks.tables import KeyedTable, PartitionedTable
 from rollwatch.staging import stage
-from rollwatch.streaming.batches import in_session, run_stream
+from rollwatch.streaming.batches import run_stream
 
 _SIGHTING = "struct<trade_date: date, feed_id: bigint, pos: int, value: {}>"
 _REGISTER = {
@@ -33,7 +33,7 @@ def maintain_symbol_register(feeds: DataFrame, output: str, poll: str | None = N
     def fold(batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("bigint")
         earlier = seen.read().where(F.col("batch_id") < batch_id)
-        parsed = stage(parse_feeds(in_session(spark, batch).join(earlier, "feed_id", "left_anti")))
+        parsed = stage(parse_feeds(batch.join(earlier, "feed_id", "left_anti")))
         record_findings(unreadable_documents(parsed), output, "unreadable_documents", batch_id)
 
         sightings = stage(_sightings(scanner_hits(parsed)).withColumn("batch_id", this_batch))

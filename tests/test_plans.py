@@ -10,6 +10,7 @@ from rollwatch.operators.curves import premium_history
 from rollwatch.operators.screen import buildup_screen, front_month_metrics
 from rollwatch.plans.catalog import named_queries
 from rollwatch.plans.ingestion.queries import load_daily_reports
+from rollwatch.settings import overriding
 from rollwatch.sources.tables import read_table
 from tests.support import day
 
@@ -17,8 +18,8 @@ from tests.support import day
 @pytest.fixture
 def plan(capsys):
     def explain(df) -> str:
-        df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)
-        df.explain()
+        with overriding(df.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
+            df.explain()
         return capsys.readouterr().out
 
     return explain
@@ -74,3 +75,8 @@ def test_no_cross_join_global_window_or_python(spark, plan, awkward, name):
     text = plan(named_queries()[name](spark, awkward))
     assert not re.search(r"CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow", text)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", text)
+
+
+@pytest.mark.parametrize("name", ["scanner_sort_positions", "scanner_daily_counts", "scanner_board", "picks_board"])
+def test_no_filter_parses_a_document_again(spark, plan, awkward, name):
+    assert not re.search(r"Filter .*from_json", plan(named_queries()[name](spark, awkward)))
