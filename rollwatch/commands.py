@@ -16,7 +16,7 @@ from rollwatch.jobs.curves import publish_curves
 from rollwatch.jobs.history import history_table
 from rollwatch.jobs.refresh import Warehouse, refresh_from_quotes
 from rollwatch.operators import bundles, history_views, pick_lists, scanner
-from rollwatch.operators.coverage import DEFAULT_LOOKBACK_DAYS, backfill_manifest, coverage_audit, landing_inventory
+from rollwatch.operators import coverage as bookkeeping
 from rollwatch.operators.screen import DEFAULT_TOP, picks_export
 from rollwatch.schemas import DAY_SIDE, INPUT_TABLES, MEASURES, QUOTES, empty_table
 from rollwatch.sinks.curves import sort_curves
@@ -128,22 +128,29 @@ def findings(spark: SparkSession, output: str, kind: str = "rejected_files") ->
 
 def inventory(spark: SparkSession, landing: str) -> DataFrame:
     """List the landing folder with each file's format, trading day and delay."""
-    return landing_inventory(list_files(spark, landing)).orderBy("file_name")
+    return bookkeeping.landing_inventory(list_files(spark, landing)).orderBy("file_name")
 
 
 def manifest(spark: SparkSession, landing: str, start: Day, end: Day, weekends: bool = False) -> DataFrame:
     """List the days without a landed report, and the archive paths to fetch each from."""
-    return backfill_manifest(list_files(spark, landing), as_date(start), as_date(end), weekends).orderBy("trade_date")
+    missing = bookkeeping.backfill_manifest(list_files(spark, landing), as_date(start), as_date(end), weekends)
+    return missing.orderBy("trade_date")
 
 
 def coverage(
-    spark: SparkSession, landing: str, table: str, as_of: Day | None = None, days: int = DEFAULT_LOOKBACK_DAYS
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    as_of: Day | None = None,
+    days: int = bookkeeping.DEFAULT_LOOKBACK_DAYS,
+    summary: bool = False,
 ) -> DataFrame:
     """Compare the landing folder with a history table, weekday by weekday, up to today or a given day."""
     stored = history_table(spark, table)
     waiting = read_landing(spark, landing, skip_days=stored.days()).lines
     sources = list_files(spark, landing), empty_table(spark, QUOTES), waiting, stored.read()
-    return coverage_audit(*sources, as_date(as_of or dt.date.today()), days).orderBy("trade_date", ascending=False)
+    audit = bookkeeping.coverage_audit(*sources, as_date(as_of or dt.date.today()), days)
+    return bookkeeping.coverage_summary(audit) if summary else audit.orderBy("trade_date", ascending=False)
 
 
 def grid(
@@ -155,11 +162,15 @@ def grid(
     sort_by: str = "symbol",
     sort_day: Day | None = None,
     descending: bool | None = None,
+    bands: bool = False,
 ) -> DataFrame:
-    """Show a history table's matching stocks over the newest days (0 means all), as labels and bands."""
+    """Show a history table's matching stocks over the newest days (0 means all).
+
+    There is a row per stock, or with ``bands`` a row per stock and day that has the colour bands too.
+    """
     sort = history_views.GridSort(sort_by, sort_day and as_date(sort_day), descending)
     cells = history_views.premium_grid(history_table(spark, table).read(), search, days, measures, sort)
-    return cells.orderBy("row_pos", "date_pos")
+    return cells.orderBy("row_pos", "date_pos") if bands else history_views.grid_table(cells).orderBy("row_pos")
 
 
 def lookup(spark: SparkSession, lists: str, day: Day, side: str = "long") -> DataFrame:

@@ -8,7 +8,6 @@ from rollwatch.functions.dates import Day, as_date
 from rollwatch.operators.curves import roll_premium_curves
 from rollwatch.operators.futures import quotes_on_date
 from rollwatch.sinks.curves import write_curves
-from rollwatch.staging import stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +16,7 @@ def publish_curves(quotes: DataFrame, output: str, day: Day | None = None) -> Da
     """Write the report of one day, or of every day, under ``output``, and return the curves."""
     if day:
         quotes = quotes_on_date(quotes, as_date(day))
-    curves, count = stage_counted(roll_premium_curves(quotes))
-    write_curves(curves, output)
+    curves = roll_premium_curves(quotes)
+    count = write_curves(curves, output)
     log.info("%s: %d stocks in the roll-premium report", as_date(day) if day else "all days together", count)
     return curves

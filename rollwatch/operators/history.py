@@ -27,6 +27,11 @@ def sheet_columns(days: Sequence[dt.date], measures: Sequence[str] = MEASURES) -
     return [f"{day:%Y%m%d}_{measure}" for day in days for measure in measures]
 
 
+def cell_columns(days: Sequence[dt.date], measures: Sequence[str] = MEASURES) -> list[str]:
+    """SQL expressions that spread the array ``cells`` over the ``sheet_columns``."""
+    return [f"cells[{index}] AS `{name}`" for index, name in enumerate(sheet_columns(days, measures))]
+
+
 def gather_by_symbol(history: DataFrame, entry: Column, name: str) -> DataFrame:
     """One row per symbol, with the ``entry`` of each of its days in a sorted array.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollwatch.functions.dates import SHORT_LABEL, date_label
 from rollwatch.functions.labels import fixed_label, premium_band, premium_state
 from rollwatch.operators.calendar import last_n_days, latest_day, on_days, trading_calendar, with_calendar
-from rollwatch.operators.history import align_days
+from rollwatch.operators.history import align_days, cell_columns, gather_by_symbol
 from rollwatch.operators.ranking import with_position
 from rollwatch.schemas import MEASURES, STOCK_DAY
 
@@ -56,7 +56,7 @@ def select_measures(measures: Sequence[str]) -> list[str]:
 
 def symbol_matches(text: str) -> Column:
     """Whether the symbol contains the trimmed text, ignoring case. No character is a wildcard."""
-    return F.upper("symbol").contains(F.upper(F.lit(text.strip())))
+    return F.upper("symbol").contains(F.upper(F.lit(text.strip()))) if text.strip() else F.lit(True)
 
 
 def search_symbols(history: DataFrame, texts: Sequence[str], days: int, measures: Sequence[str]) -> DataFrame:
@@ -111,6 +111,15 @@ def premium_grid(
     return cells.select("symbol", "trade_date", "row_pos", "date_pos", day_label, *labels, *bands)
 
 
+def grid_table(cells: DataFrame) -> DataFrame:
+    """The cells of ``premium_grid`` as the page lays them out: a row per stock, a column per day and measure."""
+    shown = [measure for measure in MEASURES if f"{_DISPLAY[measure][0]}_label" in cells.columns]
+    labels = F.array(*[f"{_DISPLAY[measure][0]}_label" for measure in shown])
+    stocks = gather_by_symbol(cells, F.struct("date_pos", "row_pos", labels.alias("labels")), "days")
+    rows = stocks.select(F.get("days.row_pos", 0).alias("row_pos"), "symbol", F.flatten("days.labels").alias("cells"))
+    return rows.selectExpr("row_pos", "symbol", *cell_columns(last_n_days(cells, 0), shown))
+
+
 def history_summary(history: DataFrame, search: str, days: int, measures: Sequence[str]) -> DataFrame:
     """Numbers of stocks, days and columns: scope ``all`` for the history, ``view`` for a filtered grid."""
     stocks = history.select("symbol").distinct().agg(

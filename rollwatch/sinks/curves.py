@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from rollwatch.functions.text import CSV_WRITE_OPTIONS
 from rollwatch.schemas import CURVE_HEADERS
 from rollwatch.sinks.tables import partition_writer
+from rollwatch.staging import counted
 
 
 def sort_curves(curves: DataFrame) -> DataFrame:
     """Curves by day, richest roll first, ties by symbol."""
-    return curves.orderBy("trade_date", "premium_rank", "symbol")
+    return curves.orderBy("trade_date", F.desc_nulls_last("next_current"), "symbol")
 
 
 def curve_export(curves: DataFrame) -> DataFrame:
@@ -18,10 +19,11 @@ def curve_export(curves: DataFrame) -> DataFrame:
     return curves.select("trade_date", *[F.col(name).alias(header) for name, header in CURVE_HEADERS.items()])
 
 
-def write_curves(curves: DataFrame, folder: str) -> None:
-    """Write, or replace, a folder of headed CSV per day.
+def write_curves(curves: DataFrame, folder: str) -> int:
+    """Write, or replace, a folder of headed CSV per day, and return the number of curves written.
 
     The sort is by ranges, so a large day becomes several files, whose names are in rank order.
     """
-    writer = partition_writer(curve_export(sort_curves(curves)), "trade_date")
-    writer.options(**CSV_WRITE_OPTIONS).csv(folder, header=True)
+    report, observation = counted(curve_export(sort_curves(curves)))
+    partition_writer(report, "trade_date").options(**CSV_WRITE_OPTIONS).csv(folder, header=True)
+    return observation.get["rows"]

@@ -13,7 +13,7 @@ from rollwatch.operators.bundles import nest_picks
 from rollwatch.operators.pick_lists import side_counts
 from rollwatch.operators.screen import picks_export
 from rollwatch.paths import list_names
-from rollwatch.schemas import DAY_SIDE, PICK_HEADERS, PICKS
+from rollwatch.schemas import PICK_HEADERS, PICKS
 from rollwatch.sinks.files import write_text_files
 from rollwatch.sinks.tables import DayTable
 from rollwatch.staging import stage

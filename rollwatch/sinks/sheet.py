@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwatch.functions.text import CSV_WRITE_OPTIONS
-from rollwatch.operators.history import sheet_columns
+from rollwatch.operators.history import cell_columns
 from rollwatch.paths import exists, list_names
 from rollwatch.schemas import INPUT_TABLES, SHEET_SYMBOL_HEADER, empty_table
 from rollwatch.sources.files import read_sheet
@@ -37,8 +37,7 @@ class SheetFolder:
 
     def write(self, wide: DataFrame, days: Sequence[dt.date]) -> None:
         """Write the rows of ``history_to_wide`` as the next edition, with nulls as empty cells."""
-        cells = [f"cells[{index}] AS `{name}`" for index, name in enumerate(sheet_columns(days))]
-        sheet = wide.orderBy("row_no").selectExpr(f"symbol AS {SHEET_SYMBOL_HEADER}", *cells)
+        sheet = wide.orderBy("row_no").selectExpr(f"symbol AS {SHEET_SYMBOL_HEADER}", *cell_columns(days))
         edition = max(self._editions(), default=0) + 1
         sheet.write.options(**CSV_WRITE_OPTIONS).csv(f"{self.path}/edition-{edition:06d}", header=True)
 

@@ -25,15 +25,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of raw text or archives, spread over all cores if it is small.
-
-    A few compressed megabytes can hold millions of fields to parse. A large table splits well by
-    itself and is not shuffled.
-    """
-    table = read_table(spark, folder, name)
-    if size_in_bytes(spark, f"{folder}/{name}.parquet") > _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism, *_RAW_TABLE_KEYS[name])
+    """A table of raw text or archives, all of which is about to be parsed."""
+    return _spread_if_small(read_table(spark, folder, name), folder, name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,10 +35,22 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         raise FileNotFoundError(f"{folder} has no table {name}")
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**stream_options(files_per_batch))
     # A file stream takes a folder or a pattern. As a pattern, the table may be a single file too.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread_if_small(stream, folder, name) if name in _RAW_TABLE_KEYS else stream
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:
     """Options for a file stream. By default Spark skips files a week older than the newest one seen."""
     options = {"maxFileAge": "36500d"}
     return {**options, "maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
+
+
+def _spread_if_small(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal a small raw table out to all cores: a few compressed megabytes can hold millions of fields.
+
+    A large table splits well by itself and is not shuffled.
+    """
+    spark = table.sparkSession
+    if size_in_bytes(spark, f"{folder}/{name}.parquet") > _ROW_GROUP_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, *_RAW_TABLE_KEYS[name])

@@ -62,6 +62,11 @@ def test_large_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
     assert tuples(with_repeats.drop("line_count")) == tuples(estimates.drop("line_count"))
 
 
+def test_a_type_without_any_name_counts_none(spark):
+    quotes = frame(spark, "daily_quotes", [{"trade_date": day("2026-04-09"), "instrument_type": "IDF", "symbol": ""}])
+    assert tuples(distinct_contracts(quotes)) == [("IDF", "2026-04", 1, 0, 1), ("IDF", "all", 1, 0, 1)]
+
+
 def assert_scores_are_close(estimates: list[dict], exact: list[dict]) -> None:
     truth = {(row["trade_date"], row["side"], row["symbol"]): row["score"] for row in exact}
     by_inputs = defaultdict(set)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollwatch.operators.history_views import GridSort, history_summary, premium_grid, search_symbols
+from rollwatch.operators.history_views import GridSort, grid_table, history_summary, premium_grid, search_symbols
 from tests.support import day, frame, tuples
 
 OLD, NEW = day("2026-04-08"), day("2026-04-09")
@@ -48,6 +48,13 @@ def test_rows_sort_with_missing_values_as_zero(history, sort, expected):
     assert tuples(grid, "row_pos", "symbol") == list(enumerate(expected, 1))
 
 
+def test_the_table_has_a_column_per_day_and_measure(history):
+    table = grid_table(premium_grid(history, search="mum", measures=["current_px", "far_next"]))
+    assert table.columns[2:] == ["20260409_current_px", "20260409_far_next", "20260408_current_px", "20260408_far_next"]
+    assert tuples(table) == [(1, "mum", "-", "0.00", "7.0", "0.00")]
+    assert tuples(grid_table(premium_grid(history, search="mum", measures=[]))) == [(1, "mum")]
+
+
 def test_no_character_of_a_search_is_a_wildcard(history):
     found = search_symbols(history, ["_", "%", ".", "U", "_"], days=1, measures=[])
     assert tuples(found) == [("U", NEW, "mum"), ("_", NEW, "M_M")]
