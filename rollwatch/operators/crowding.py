@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollwatch.operators.components import both_ways, connected_components
 from rollwatch.operators.pick_lists import PICK_LIST
 from rollwatch.operators.ranking import top_n
-from rollwatch.staging import broadcast_if_small, broadcast_within, stage, stage_counted
+from rollwatch.staging import broadcast_within, stage, stage_counted
 
 MIN_SHARED_LISTS = 7
 
@@ -15,21 +15,24 @@ BLOCK_MEMBERS = 128
 
 
 def co_picked_groups(records: DataFrame, min_shared: int = MIN_SHARED_LISTS) -> DataFrame:
-    """Every picked stock with its number of ``links`` and its group: all that chains of links reach."""
+    """Every picked stock with its number of ``links`` and its group: all that chains of links reach.
+
+    Stocks that are on exactly the same lists are twins: they have the same links, so one of them stands
+    for all. Copies of a list, however long it is, thus add no pairs among those who are only on them.
+    """
     members = stage(list_members(records))
-    links = stage(co_pick_links(members, min_shared))
-    facts = (
-        members.select(F.col("symbol").alias("node"))
-        .unionByName(both_ways(links), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.count("neighbour").alias("links"))
+    stocks = stage(_with_list_sets(members, min_shared))
+    frequent = stocks.where(F.isnotnull("list_set"))
+    nodes, count = stage_counted(
+        frequent.groupBy("list_set").agg(F.min("symbol").alias("node"), F.count("*").alias("twins"))
     )
-    stocks = stage(facts.join(connected_components(links), "node", "left"))
-    linked = stocks.where(F.isnotnull("component"))
-    groups = linked.groupBy("component").agg(F.min("node").alias("group_symbol"), F.count("*").alias("group_size"))
-    alone = stocks.where(F.isnull("component")).withColumns({"group_symbol": F.col("node"), "group_size": F.lit(1)})
-    grouped = linked.join(broadcast_if_small(groups), "component").unionByName(alone)
-    return grouped.select(F.col("node").alias("symbol"), "group_symbol", "group_size", "links")
+    stand_ins = broadcast_within(nodes.select(F.col("node").alias("symbol")), count)
+    links = stage(co_pick_links(members.join(stand_ins, "symbol", "left_semi"), min_shared))
+
+    grouped = frequent.join(broadcast_within(_group_nodes(nodes, count, links), count), "list_set")
+    alone = {"group_symbol": F.col("symbol"), "group_size": F.lit(1), "links": F.lit(0)}
+    rare = stocks.where(F.isnull("list_set")).withColumns(alone)
+    return grouped.select("symbol", *alone).union(rare.select("symbol", *alone))
 
 
 def list_members(records: DataFrame) -> DataFrame:
@@ -80,3 +83,23 @@ def co_pick_links(members: DataFrame, min_shared: int, block_members: int = BLOC
         .where(F.col("shared") >= min_shared)
         .select("a", "b")
     )
+
+
+def _with_list_sets(members: DataFrame, min_shared: int) -> DataFrame:
+    """Each stock with a 128-bit fingerprint of its lists; null if it is on too few to have a link."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "list")).alias(half) for half in ("high", "low")]
+    return members.groupBy("symbol").agg(F.when(F.count("*") >= min_shared, F.struct(*halves)).alias("list_set"))
+
+
+def _group_nodes(nodes: DataFrame, count: int, links: DataFrame) -> DataFrame:
+    """Each of the ``count`` sets of twins with its group, and the number of links that each twin has."""
+    weights = broadcast_within(nodes.select(F.col("node").alias("neighbour"), "twins"), count)
+    reach = both_ways(links).join(weights, "neighbour").groupBy("node").agg(F.sum("twins").alias("reached"))
+    placed = stage(
+        nodes.join(reach, "node", "left")
+        .join(connected_components(links), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("links", F.zeroifnull("reached") + F.col("twins") - 1)
+    )
+    groups = placed.groupBy("component").agg(F.min("node").alias("group_symbol"), F.sum("twins").alias("group_size"))
+    return placed.join(broadcast_within(groups, count), "component")

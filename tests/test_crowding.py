@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from rollwatch.operators.components import connected_components
-from rollwatch.operators.crowding import co_pick_links, list_members
-from rollwatch.plans.desks.queries import co_picked_groups
+from rollwatch.operators.crowding import co_pick_links, co_picked_groups, list_members
+from rollwatch.plans.desks import queries
 from tests.support import day, frame, sql_rows, tuples
 
 RECORD = {"desk_id": "bigint", "trade_date": "date", "side": "string", "symbol": "string"}
@@ -27,22 +27,42 @@ def components_by_hand(nodes, edges) -> dict[str, frozenset]:
     return component
 
 
-def members_of(spark, lists):
+def groups_by_hand(lists, min_shared: int) -> list[tuple]:
+    links = links_by_hand(lists, min_shared)
+    groups = components_by_hand(set(itertools.chain(*lists)) - {None}, links)
+    degrees = Counter(itertools.chain(*links))
+    assert links
+    return sorted((symbol, min(group), len(group), degrees[symbol]) for symbol, group in groups.items())
+
+
+def records_of(spark, lists):
     rows = [(desk, day("2026-04-09"), "long", symbol) for desk, members in enumerate(lists) for symbol in members]
-    return list_members(frame(spark, RECORD, rows))
+    return frame(spark, RECORD, rows)
+
+
+def members_of(spark, lists):
+    return list_members(records_of(spark, lists))
 
 
 def test_groups_match_counting_every_pair(spark, tables):
     lists = defaultdict(list)
     for pick in sql_rows("pick_files_load", tables):
         lists[pick["desk_id"], pick["trade_date"], pick["side"]].append(pick["symbol"])
-    links = links_by_hand(lists.values(), 7)
-    groups = components_by_hand(set(itertools.chain(*lists.values())) - {None}, links)
-    degrees = Counter(itertools.chain(*links))
+    assert tuples(queries.co_picked_groups(spark, tables)) == groups_by_hand(lists.values(), 7)
 
-    assert links
-    expected = sorted((symbol, min(group), len(group), degrees[symbol]) for symbol, group in groups.items())
-    assert tuples(co_picked_groups(spark, tables)) == expected
+
+def test_twins_count_as_many_and_rare_twins_stay_apart(spark, any_size):
+    chance = random.Random(9)
+    families = [[f"F{family}-{twin}" for twin in range(1 + family % 4)] for family in range(14)]
+    lists = [sum(chance.sample(families, 3), []) for _ in range(30)] + [["X", "Y"]] * 3 + [["RARE1", "RARE2"]] * 2
+    assert tuples(co_picked_groups(records_of(spark, lists), 3)) == groups_by_hand(lists, 3)
+
+
+def test_many_copies_of_a_list_of_the_whole_market_are_never_paired_up(spark):
+    market = [f"S{number}" for number in range(30_000)]
+    groups = co_picked_groups(records_of(spark, [market] * 8 + [["S7", "OTHER"]] * 7))
+    counts = tuples(groups.groupBy("group_symbol", "group_size", "links").count())
+    assert counts == [("OTHER", 30_001, 1, 1), ("OTHER", 30_001, 29_999, 29_999), ("OTHER", 30_001, 30_000, 1)]
 
 
 @pytest.mark.parametrize("min_shared", [1, 3, 7])

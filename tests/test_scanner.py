@@ -79,6 +79,15 @@ def test_a_value_of_the_wrong_kind_spoils_only_itself(spark):
     assert tuples(hits, "pos", "symbol", "mcap") == [(1, None, None), (2, None, None), (3, "AAA", None)]
 
 
+def test_a_feed_cut_off_anywhere_or_followed_by_anything_gives_nothing(spark):
+    hits = [{"symbol": 'A"}', "mcap": 1.5}, {"symbol": "B", "mcap": "none"}]
+    for length in (1, 2):
+        text = json.dumps({"picks": {"20260409": hits[:length]}, "dates": ["20260409"], "complete": True})
+        damaged = [text[:cut] for cut in range(len(text))] + [text + junk for junk in ("}", "]", ",", "x", text)]
+        feeds = [{"feed_id": number, "json_text": feed} for number, feed in enumerate([f"\n {text}\r\n", *damaged])]
+        assert tuples(scanner_hits(parse_feeds(frame(spark, "scanner_feeds", feeds))), "feed_id") == [(0,)] * length
+
+
 def test_unreadable_feeds_are_recorded(spark, sample, tmp_path):
     queries.scanner_feed_load(spark, sample, str(tmp_path))
     unreadable = sorted((row["feed_id"],) for row in sql_rows("readable_feeds", sample) if row["feed"] is None)

@@ -5,8 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
+from rollwatch.plans.catalog import named_queries
 from rollwatch.settings import MAX_BROADCAST_ROWS, overriding
 from rollwatch.staging import broadcast_if_small, fresh_folder, shared_folder, stage_counted
+from tests.support import assert_same_rows, sql_rows
 
 
 def session_without_a_folder(master: str, configured: str | None) -> Mock:
@@ -45,3 +47,14 @@ def test_overridden_settings_come_back_even_after_an_error(spark):
     with pytest.raises(KeyError), overriding(spark, {MAX_BROADCAST_ROWS: 1, "spark.sql.shuffle.partitions": 99}):
         raise KeyError
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("name", ["expiry_ladder", "roll_premium_curves", "premium_grid"])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, awkward, oversized, name):
+    result = named_queries()[name](spark, awkward)
+    result.collect()
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert_same_rows([row.asDict() for row in result.collect()], sql_rows(name, awkward))
