@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from rollwatch import commands
+from rollwatch.functions.dates import Day, as_date
 from rollwatch.plans.catalog import named_queries, public_functions
 from rollwatch.session import build_session
 
@@ -31,14 +32,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rollwatch").setLevel(logging.INFO)
-    result = function(build_session(), **arguments)
+    try:
+        result = function(build_session(), **arguments)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"rollwatch: {error}") from error
     if save:
         result.write.parquet(save)
     elif show:
         result.show(show, truncate=False)
 
 
-def _add_command(choices, name: str, function: Callable) -> None:
+def _add_command(choices: argparse.Action, name: str, function: Callable) -> None:
     description, signature = inspect.getdoc(function), inspect.signature(function)
     command = choices.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(function=function)
@@ -46,7 +50,7 @@ def _add_command(choices, name: str, function: Callable) -> None:
     _session, *parameters = signature.parameters.values()
     for parameter in parameters:
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, **_parsing(parameter))
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(flag, default=parameter.default, help="default: %(default)r", **_parsing(parameter))
@@ -60,4 +64,6 @@ def _parsing(parameter: inspect.Parameter) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if parameter.annotation == Sequence[str]:
         return {"nargs": "*"}
+    if parameter.annotation in (Day, Day | None):
+        return {"type": as_date}
     return {"type": int if parameter.annotation is int else str}

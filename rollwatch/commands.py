@@ -18,6 +18,7 @@ from rollwatch.jobs.refresh import Warehouse, refresh_from_quotes
 from rollwatch.operators import bundles, history_views, pick_lists, scanner
 from rollwatch.operators import coverage as bookkeeping
 from rollwatch.operators.screen import DEFAULT_TOP, picks_export
+from rollwatch.paths import existing
 from rollwatch.schemas import DAY_SIDE, INPUT_TABLES, MEASURES, QUOTES, empty_table
 from rollwatch.sinks.curves import sort_curves
 from rollwatch.sinks.findings import read_findings
@@ -59,7 +60,7 @@ def screen(
 
 def bundle(spark: SparkSession, store: str) -> None:
     """Publish all picks in a folder that the screen wrote as one JSON document."""
-    PickStore(spark, store).publish_bundle()
+    PickStore(spark, existing(spark, store)).publish_bundle()
 
 
 def desk_bundles(spark: SparkSession, lists: str, output: str) -> DataFrame:
@@ -90,12 +91,12 @@ def sheet(spark: SparkSession, landing: str, folder: str) -> None:
 
 def import_sheet(spark: SparkSession, folder: str, table: str) -> None:
     """Store the days of a wide sheet in a history table."""
-    history_jobs.import_sheet(SheetFolder(spark, folder).read(), history_table(spark, table))
+    history_jobs.import_sheet(SheetFolder(spark, existing(spark, folder)).read(), history_table(spark, table))
 
 
 def export_sheet(spark: SparkSession, table: str, folder: str) -> None:
     """Publish a history table as the wide sheet."""
-    history_jobs.export_sheet(history_table(spark, table).read(), SheetFolder(spark, folder))
+    history_jobs.export_sheet(history_table(spark, existing(spark, table)).read(), SheetFolder(spark, folder))
 
 
 def validate(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -169,7 +170,8 @@ def grid(
     There is a row per stock, or with ``bands`` a row per stock and day that has the colour bands too.
     """
     sort = history_views.GridSort(sort_by, sort_day and as_date(sort_day), descending)
-    cells = history_views.premium_grid(history_table(spark, table).read(), search, days, measures, sort)
+    stored = history_table(spark, existing(spark, table)).read()
+    cells = history_views.premium_grid(stored, search, days, measures, sort)
     return cells.orderBy("row_pos", "date_pos") if bands else history_views.grid_table(cells).orderBy("row_pos")
 
 
@@ -206,5 +208,5 @@ def _quotes(
     if kind == "archives":
         return ingest.accept_archives(read_archives(spark, source), output)
     if kind == "table":
-        return ingest.quotes_table(spark, source).read()
+        return ingest.quotes_table(spark, existing(spark, source)).read()
     raise ValueError(f"kind must be landing, archives or table, not {kind!r}")

@@ -1,9 +1,13 @@
 """Looking at folders on any file system that Spark can read."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects; PySpark has no API of its own for these."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -14,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """``path``, after making sure that it is there, for readers that would take a typo for no data."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, with no character left that they would take for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -24,9 +40,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def file_entries(spark: SparkSession, folder: str) -> list[dict]:
     """Name, size and modification time (in epoch milliseconds) of each file directly inside ``folder``."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        raise FileNotFoundError(folder)
+    file_system, location = _locate(spark, existing(spark, folder))
     return [
         {"name": entry.getPath().getName(), "size": entry.getLen(), "modified": entry.getModificationTime()}
         for entry in file_system.listStatus(location)

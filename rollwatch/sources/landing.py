@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.file_names import current_report_date, report_format
 from rollwatch.operators.calendar import day_list, latest_day
-from rollwatch.paths import exists
+from rollwatch.paths import existing, literal
 from rollwatch.schemas import INPUT_TABLES, empty_table
 from rollwatch.settings import report_prefix
 from rollwatch.sources.files import list_files, located_lines, split_headers
@@ -33,9 +33,10 @@ def read_landing(
     """The current-format reports in a folder. Files of days that are not asked for are not even opened."""
     wanted = _dated([only_day]) if only_day else ~_dated(skip_days)
     listing = list_files(spark, folder).where((report_format(F.col("file_name")) == "current") & wanted)
-    if listing.isEmpty():
+    paths = [literal(f"{folder}/{name}") for (name,) in listing.select("file_name").collect()]
+    if not paths:
         return Landing(*(empty_table(spark, INPUT_TABLES[name]) for name in ("landed_files", "report_lines")))
-    headed, lines = split_headers(located_lines(spark.read.text(_reports_in(folder))).where(wanted))
+    headed, lines = split_headers(located_lines(spark.read.text(paths)))
     return Landing(listing.join(headed.select("file_name", "header_line"), "file_name", "left"), lines)
 
 
@@ -46,9 +47,8 @@ def latest_landed_day(spark: SparkSession, folder: str) -> dt.date | None:
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The reports of a folder as a stream of ``located_lines``. A micro-batch never splits a file."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(folder)
-    return located_lines(spark.readStream.options(**stream_options(files_per_batch)).text(_reports_in(folder)))
+    reports = f"{literal(existing(spark, folder))}/{literal(report_prefix())}*.csv"
+    return located_lines(spark.readStream.options(**stream_options(files_per_batch)).text(reports))
 
 
 def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
@@ -56,9 +56,5 @@ def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
     return Landing(read_table(spark, folder, "landed_files"), read_for_parsing(spark, folder, "report_lines"))
 
 
-def _reports_in(folder: str) -> str:
-    return f"{folder}/{report_prefix()}*.csv"
-
-
 def _dated(days: Collection[dt.date]) -> Column:
     return F.array_contains(day_list(days), current_report_date(F.col("file_name"))).eqNullSafe(True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollwatch.paths import exists, size_in_bytes
+from rollwatch.paths import existing, size_in_bytes
 from rollwatch.schemas import INPUT_TABLES, ddl
 
 # A Parquet file of up to this size may be a single row group, which only one task can read.
@@ -31,8 +31,7 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream: what it holds now, then each Parquet file that is added to it."""
-    if not exists(spark, f"{folder}/{name}.parquet"):
-        raise FileNotFoundError(f"{folder} has no table {name}")
+    existing(spark, f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**stream_options(files_per_batch))
     # A file stream takes a folder or a pattern. As a pattern, the table may be a single file too.
     stream = reader.parquet(f"{folder}/{{{name}.parquet}}")

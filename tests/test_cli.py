@@ -77,6 +77,13 @@ def test_a_named_query_takes_its_parameters_as_options(run, awkward):
     assert set(found) == {("B&B",)}
 
 
-def test_an_unknown_command_is_refused():
+@pytest.mark.parametrize("arguments", ["query tomorrows_prices tables", "screen landing picks --day 2026-13-01"])
+def test_nonsense_is_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["query", "tomorrows_prices", "tables"])
+        build_parser().parse_args(arguments.split())
+
+
+def test_a_mistyped_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="typo does not exist"):
+        main(["export-sheet", str(tmp_path / "typo"), str(tmp_path / "sheet")])
+    assert file_contents(tmp_path) == {}

@@ -57,7 +57,7 @@ def test_a_folder_loads_like_the_tables_and_a_rerun_doubles_nothing(spark, awkwa
 
 def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path):
     texts = [f"line {number}" if number % 7 else "" for number in range(2, 400)]
-    names = [report_name("20260409"), "DayReport_FO_20260410 (copy) 100%+.csv"]
+    names = [report_name("20260409"), "DayReport_FO_20260410 (copy) [1]{a,b}* 100%+.csv"]
     for name in names:
         (tmp_path / name).write_bytes("\r\n".join(["\N{BYTE ORDER MARK}header", *texts, ""]).encode())
 
