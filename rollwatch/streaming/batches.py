@@ -1,15 +1,10 @@
-"""Running a stream in micro-batches, and counting each batch exactly once."""
+"""Running a stream in micro-batches."""
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rollwatch.operators.calendar import distinct_days, on_days
 from rollwatch.schemas import empty_table
-from rollwatch.sinks.tables import DayTable
-from rollwatch.staging import stage
 
 
 def run_stream(stream: DataFrame, fold: Callable[[DataFrame, int], None], output: str, poll: str | None = None) -> None:
@@ -26,28 +21,3 @@ def run_stream(stream: DataFrame, fold: Callable[[DataFrame, int], None], output
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
     writer.foreachBatch(fold_in_callers_session).trigger(**trigger).start().awaitTermination()
-
-
-def summary_table(spark: SparkSession, path: str, partial: DataFrame, key: str) -> DayTable:
-    """The table into which ``fold_into_days`` merges summaries like ``partial``."""
-    return DayTable(spark, path, {**dict(partial.dtypes), "batch_id": "bigint"}, key)
-
-
-def fold_into_days(
-    table: DayTable, partial: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list[dt.date]]:
-    """Merge a batch's partial summary into the stored summaries of its days.
-
-    State lives in the table rather than in executor memory, and only the batch's days are read. Each
-    day is replaced whole and stamped with ``batch_id``, so a replay skips the days that it had already
-    reached. Returns the summaries of the batch's days, and those days.
-    """
-    partial = stage(partial)
-    days = distinct_days(partial)
-    summaries = partial
-    if known_days := set(days) & set(table.days()):
-        stored = table.read(known_days)
-        reached = distinct_days(stored.where(F.col("batch_id") == batch_id))
-        summaries = stage(merge(stored.drop("batch_id").unionByName(partial.where(~on_days(reached)))))
-    table.replace_days(summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    return summaries, days

@@ -17,11 +17,11 @@ from rollwatch.operators.reports import check_files
 from rollwatch.operators.screen import DEFAULT_TOP, buildup_screen
 from rollwatch.schemas import STOCK_DAY
 from rollwatch.sinks.findings import record_findings
-from rollwatch.sinks.tables import DayTable
 from rollwatch.sources.files import split_headers
 from rollwatch.sources.landing import Landing, stream_landing
 from rollwatch.staging import stage
 from rollwatch.streaming.batches import run_stream
+from rollwatch.streaming.state import BatchLog
 
 _LEDGER = {"trade_date": "date", "file_name": "string", "landed_at": "timestamp_ntz", "offers_history": "boolean"}
 
@@ -62,7 +62,7 @@ def fold_reports(landing: Landing, warehouse: Warehouse, batch_id: int, top: int
 
     futures = stock_futures(checked.quotes).select("file_name", *STOCK_DAY, "expiry", "line_id", "close_px")
     legs = stage(near_expiries(futures, len(LEGS), within=["file_name"]))
-    choices = _update_ledger(checked.verdicts, legs, warehouse)
+    choices = _update_ledger(checked.verdicts, legs, warehouse, batch_id)
 
     name = F.col("file_name")
     if history_files := [day["history_file"] for day in choices if day["history_file"]]:
@@ -72,23 +72,23 @@ def fold_reports(landing: Landing, warehouse: Warehouse, batch_id: int, top: int
         warehouse.picks.replace_days(buildup_screen(quotes, top), list(picks_files))
 
 
-def _update_ledger(verdicts: DataFrame, legs: DataFrame, warehouse: Warehouse) -> list[Row]:
+def _update_ledger(verdicts: DataFrame, legs: DataFrame, warehouse: Warehouse, batch_id: int) -> list[Row]:
     """Enter the batch's usable files. Returns, per day, which of them now feed its history and its picks.
 
-    The ledger is written before the history. A stored day that no entry has offered history for
-    therefore came from elsewhere, even on a replay, and stays as it is.
+    An entry is written before the history, and only once. A stored day that no entry has offered history
+    for therefore came from elsewhere, even on a replay, and stays as it is.
     """
-    ledger = DayTable(warehouse.spark, f"{warehouse.path}/reports", _LEDGER, key="file_name")
+    ledger = BatchLog(warehouse.spark, f"{warehouse.path}/reports", _LEDGER)
     usable = verdicts.where((F.col("status") == "ok") & (F.col("line_count") > 0))
-    earlier = ledger.read(distinct_days(usable))
-    closed_days = set(warehouse.history.days()).difference(distinct_days(earlier.where("offers_history")))
+    entered = ledger.read(distinct_days(usable))
+    closed_days = set(warehouse.history.days()).difference(distinct_days(entered.where("offers_history")))
 
     priced = legs.groupBy("file_name").agg((F.count("close_px") > 0).alias("priced"))
     offers_history = F.col("priced").eqNullSafe(True) & ~on_days(closed_days)
     arrived = usable.join(priced, "file_name", "left").withColumn("offers_history", offers_history)
-    arrived = arrived.select(*_LEDGER, F.lit(True).alias("in_batch"))
-    entries = stage(arrived.unionByName(earlier.join(usable, "file_name", "left_anti"), allowMissingColumns=True))
-    ledger.replace_days(entries)
+    arrived = stage(arrived.select(*_LEDGER, F.lit(True).alias("in_batch")))
+    ledger.append(arrived.join(entered, "file_name", "left_anti"), batch_id)
+    earlier = entered.join(arrived, "file_name", "left_anti")
 
     def if_in_batch(winner: Column) -> Column:
         return F.when(winner["in_batch"], winner["file_name"])
@@ -96,7 +96,8 @@ def _update_ledger(verdicts: DataFrame, legs: DataFrame, warehouse: Warehouse) -
     first_offer = F.min(F.when(F.col("offers_history"), F.struct("landed_at", "file_name", "in_batch")))
     greatest_name = F.max(F.struct("file_name", "in_batch"))
     return (
-        entries.groupBy("trade_date")
+        arrived.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("trade_date")
         .agg(if_in_batch(first_offer).alias("history_file"), if_in_batch(greatest_name).alias("picks_file"))
         .collect()
     )

@@ -12,9 +12,9 @@ from rollwatch.operators.futures import near_expiries
 from rollwatch.operators.screen import DEFAULT_TOP, merge_stock_totals, metrics_from_totals, stock_totals, top_picks
 from rollwatch.schemas import QUOTE_FIELDS
 from rollwatch.sinks.picks import PickStore
-from rollwatch.sinks.tables import DayTable, KeyedTable, PartitionedTable
 from rollwatch.staging import stage
-from rollwatch.streaming.batches import fold_into_days, run_stream, summary_table
+from rollwatch.streaming.batches import run_stream
+from rollwatch.streaming.state import BatchLog, KeyedTable
 
 _LINE_CONTENT = {"trade_date": "date", **QUOTE_FIELDS}
 _ARRIVALS = {
@@ -25,23 +25,22 @@ _ARRIVALS = {
     "turnover_cr": "double",
     "late_lines": "bigint",
     "max_days_late": "int",
-    "batch_id": "bigint",
 }
 
 
 def maintain_history(quotes: DataFrame, output: str, poll: str | None = None) -> DataFrame:
     """Keep ``<output>/history`` equal to the premium history of all lines so far, and return it.
 
-    A line that is not among a stock's three nearest can never become one of them, so those three, in
-    ``<output>/legs``, are all the state there is.
+    A line that is not among a stock's three nearest can never become one of them, so each batch's three,
+    in ``<output>/legs``, are all the state there is.
     """
     spark = quotes.sparkSession
     history = history_table(spark, f"{output}/history")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         arrived = curve_legs(batch)
-        state = summary_table(spark, f"{output}/legs", arrived, key="symbol")
-        legs, days = fold_into_days(state, arrived, batch_id, lambda both: near_expiries(both, len(LEGS)))
+        state = BatchLog(spark, f"{output}/legs", dict(arrived.dtypes))
+        legs, days = state.fold(arrived, batch_id, lambda both: near_expiries(both, len(LEGS)))
         history.replace_days(history_from_legs(legs), covering=days)
 
     run_stream(quotes, fold, output, poll)
@@ -52,15 +51,15 @@ def maintain_picks(quotes: DataFrame, output: str, poll: str | None = None, top:
     """Keep ``<output>/picks`` equal to the screen of all lines so far, and return the picks.
 
     One late line can shift every percentile of its day. So each day that gets lines is screened again,
-    from the one row per stock in ``<output>/totals`` rather than from its lines.
+    from the one row per stock and batch in ``<output>/totals`` rather than from its lines.
     """
     spark = quotes.sparkSession
     store = PickStore(spark, f"{output}/picks")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         arrived = stock_totals(batch)
-        state = summary_table(spark, f"{output}/totals", arrived, key="symbol")
-        totals, days = fold_into_days(state, arrived, batch_id, merge_stock_totals)
+        state = BatchLog(spark, f"{output}/totals", dict(arrived.dtypes))
+        totals, days = state.fold(arrived, batch_id, merge_stock_totals)
         store.replace_days(top_picks(metrics_from_totals(totals), top), days)
 
     run_stream(quotes, fold, output, poll)
@@ -96,38 +95,36 @@ def maintain_latest_quotes(quotes: DataFrame, output: str, poll: str | None = No
         )
     )
     table = KeyedTable(quotes.sparkSession, f"{output}/contracts", dict(contracts.dtypes), key="contract")
-    run_stream(contracts, lambda changed, _: table.upsert(stage(changed)), output, poll)
+    run_stream(contracts, table.upsert, output, poll)
     return table.read()
 
 
 def monitor_arrivals(quotes: DataFrame, output: str, poll: str | None = None) -> DataFrame:
-    """Keep lines, repeats, lateness and turnover per day and type in ``<output>/arrivals``, and return them.
+    """Count lines, repeats, lateness and turnover per day and type, and return the totals so far.
 
-    A repeat can come at any distance from its original, so every distinct line is remembered, in
-    ``<output>/seen``. Copies are merged map-side, and a batch is compared only with its own days.
+    ``<output>/arrivals`` has each batch's counts. A repeat can come at any distance from its original,
+    so ``<output>/seen`` has every distinct line. Copies are merged map-side, and a batch is compared
+    only with its own days.
     """
-    spark = quotes.sparkSession
-    arrivals = DayTable(spark, f"{output}/arrivals", _ARRIVALS, key="instrument_type")
-    seen_schema = {**_LINE_CONTENT, "batch_id": "bigint"}
-    seen = PartitionedTable(spark, f"{output}/seen", seen_schema, ["trade_date", "batch_id"])
+    arrivals = BatchLog(quotes.sparkSession, f"{output}/arrivals", _ARRIVALS)
+    seen = BatchLog(quotes.sparkSession, f"{output}/seen", _LINE_CONTENT)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         lines = stage(_merge_copies(batch))
-        if seen.partitions():
-            earlier = seen.read(distinct_days(lines)).where(F.col("batch_id") < batch_id)
-            lines = stage(_mark_first_sightings(lines, earlier))
+        if batch_id:
+            lines = stage(_mark_first_sightings(lines, seen.before(batch_id, distinct_days(lines))))
         is_new = F.col("is_new")
-        seen.replace_partitions(lines.where(is_new).withColumn("batch_id", F.lit(batch_id)))
+        seen.append(lines.where(is_new), batch_id)
 
         counts = {
             "instrument_type": F.coalesce("instrument_type", F.lit("")),
             "distinct_lines": is_new.cast("bigint"),
             "turnover_cr": F.when(is_new, F.col("turnover") / CRORE),
         }
-        fold_into_days(arrivals, _add_up_arrivals(lines.withColumns(counts)), batch_id, _add_up_arrivals)
+        arrivals.append(_add_up_arrivals(lines.withColumns(counts)), batch_id)
 
     run_stream(quotes.where(F.isnotnull("trade_date")), fold, output, poll)
-    return arrivals.read().drop("batch_id")
+    return _add_up_arrivals(arrivals.read())
 
 
 def _merge_copies(lines: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rollwatch.operators.documents import unreadable_documents
 from rollwatch.operators.scanner import last_sighting, named_sector, parse_feeds, scanner_hits
 from rollwatch.sinks.findings import record_findings
-from rollwatch.sinks.tables import KeyedTable, PartitionedTable
 from rollwatch.staging import stage
 from rollwatch.streaming.batches import run_stream
+from rollwatch.streaming.state import BatchLog, KeyedTable
 
 _SIGHTING = "struct<trade_date: date, feed_id: bigint, pos: int, value: {}>"
 _REGISTER = {
@@ -17,7 +17,6 @@ _REGISTER = {
     "feeds": "bigint",
     "last_mcap": _SIGHTING.format("double"),
     "last_sector": _SIGHTING.format("string"),
-    "batch_id": "bigint",
 }
 
 
@@ -28,17 +27,13 @@ def maintain_symbol_register(feeds: DataFrame, output: str, poll: str | None = N
     """
     spark = feeds.sparkSession
     register = KeyedTable(spark, f"{output}/symbols", _REGISTER, key="symbol")
-    seen = PartitionedTable(spark, f"{output}/seen", {"feed_id": "bigint", "batch_id": "bigint"}, ["batch_id"])
+    seen = BatchLog(spark, f"{output}/seen", {"feed_id": "bigint"})
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
-        earlier = seen.read().where(F.col("batch_id") < batch_id)
-        parsed = stage(parse_feeds(batch.join(earlier, "feed_id", "left_anti")))
+        parsed = stage(parse_feeds(batch.join(seen.before(batch_id), "feed_id", "left_anti")))
+        seen.append(parsed, batch_id)
         record_findings(unreadable_documents(parsed), output, "unreadable_documents", batch_id)
-
-        sightings = stage(_sightings(scanner_hits(parsed)).withColumn("batch_id", this_batch))
-        register.merge(sightings, lambda stored: _add_sightings(stored, sightings))
-        seen.replace_partitions(parsed.withColumn("batch_id", this_batch))
+        register.upsert(_sightings(scanner_hits(parsed)), batch_id, _merge_sightings)
 
     run_stream(feeds, fold, output, poll)
     return register.read().select(
@@ -66,15 +61,11 @@ def _sightings(hits: DataFrame) -> DataFrame:
     )
 
 
-def _add_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Merge a batch into the register. A stored row with the batch's own number has it already."""
-    fresh = sightings.join(stored, ["symbol", "batch_id"], "left_anti")
-    return (
-        stored.unionByName(fresh)
-        .groupBy("symbol")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-            F.sum("feeds").alias("feeds"),
-            *[F.max(name).alias(name) for name in ("last_mcap", "last_sector", "batch_id")],
-        )
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    """Combine a symbol's stored row with its row from the batch."""
+    return sightings.groupBy("symbol").agg(
+        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+        F.sum("feeds").alias("feeds"),
+        F.max("last_mcap").alias("last_mcap"),
+        F.max("last_sector").alias("last_sector"),
     )

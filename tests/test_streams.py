@@ -1,6 +1,8 @@
 """Streams that are cut into batches, stopped and replayed must end as one batch run would."""
 
 import random
+import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollwatch.plans.streams import queries
+from rollwatch.sinks.tables import PartitionedTable
 from tests.support import arrow_table, assert_same_rows, day, sql_rows, table_rows, tuples
 
 STREAMS = {
@@ -21,12 +24,13 @@ STREAMS = {
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds a file to a stream's table and runs the stream on from its checkpoint."""
+    """Adds rows to a stream's table, if there are any, and runs the stream on from its checkpoint."""
 
     def run(name: str, rows: list[dict]):
         folder = tmp_path / f"{STREAMS[name]}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(STREAMS[name], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        if rows:
+            pq.write_table(arrow_table(STREAMS[name], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
         return getattr(queries, name)(spark, str(tmp_path), str(tmp_path / "output"))
 
     return run
@@ -52,6 +56,33 @@ def test_three_deliveries_with_a_crash_end_as_the_definition_says(deliver, awkwa
     assert_same_rows(deliver(name, rows[2::3]), sql_rows(name, awkward))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stop_inside_any_write_loses_nothing(deliver, awkward, monkeypatch, name):
+    """Spark replaces a partition by deleting it and renaming the new one; each write stops between the two."""
+    rows = table_rows(awkward, STREAMS[name])
+    replace_partitions, stopped_in = PartitionedTable.replace_partitions, set()
+
+    def stop_once_per_table(table, new_rows):
+        before = set(Path(table.path).rglob("*.parquet"))
+        replace_partitions(table, new_rows)
+        if table.path not in stopped_in:
+            stopped_in.add(table.path)
+            shutil.rmtree(min(set(Path(table.path).rglob("*.parquet")) - before).parent)
+            raise OSError("power cut")
+
+    deliver(name, rows[0::2])
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", stop_once_per_table)
+    result, delivery = None, rows[1::2]
+    while result is None:
+        try:
+            result = deliver(name, delivery)
+        except StreamingQueryException as error:
+            assert "power cut" in str(error)
+            delivery = []
+    assert len(stopped_in) >= 2
+    assert_same_rows(result, sql_rows(name, awkward))
+
+
 def future(line_id: int, expiry: str, close_px: float | None) -> dict:
     stock = {"trade_date": day("2026-04-09"), "instrument_type": "STF", "symbol": "AAA", "prev_close_px": 100.0}
     return {**stock, "line_id": line_id, "expiry": day(expiry), "close_px": close_px}
