@@ -6,11 +6,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwatch.operators.calendar import distinct_days, on_days, trading_calendar, with_calendar
+from rollwatch.operators.calendar import broadcast_per_day, distinct_days, on_days, trading_calendar, with_calendar
 from rollwatch.operators.curves import premium_history
 from rollwatch.operators.futures import is_stock_future
 from rollwatch.schemas import MEASURES, STOCK_DAY
-from rollwatch.staging import stage
+from rollwatch.staging import broadcast_if_small, stage
 
 # The figures of a line, as opposed to the columns that say which contract it is.
 FIGURES = ("close_px", "prev_close_px", "spot_px", "oi", "oi_chg", "turnover")
@@ -26,9 +26,14 @@ def contract_lines(quotes: DataFrame) -> DataFrame:
 
 
 def repeated_contracts(quotes: DataFrame) -> DataFrame:
-    """Contracts with several lines in a day's report. ``versions`` is 1 where the lines are plain copies."""
+    """Contracts with several lines in a day's report. ``versions`` is 1 where the lines are plain copies.
+
+    The repeated names are found first, so that the figures of all other lines are never shuffled.
+    """
+    lines = contract_lines(quotes)
+    repeated = broadcast_if_small(lines.groupBy(*_CONTRACT_DAY).count().where(F.col("count") > 1).drop("count"))
     versions = (
-        contract_lines(quotes)
+        lines.join(repeated, _CONTRACT_DAY, "left_semi")
         .groupBy(*_CONTRACT_DAY, *FIGURES)
         .agg(
             F.count("*").alias("copies"),
@@ -36,7 +41,7 @@ def repeated_contracts(quotes: DataFrame) -> DataFrame:
             F.min("line_id").alias("first_line_id"),
         )
     )
-    contracts = versions.groupBy("trade_date", "contract").agg(
+    return versions.groupBy("trade_date", "contract").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.sum("stf_copies").alias("stf_copies"),
@@ -44,7 +49,6 @@ def repeated_contracts(quotes: DataFrame) -> DataFrame:
         F.min("close_px").alias("min_close"),
         F.max("close_px").alias("max_close"),
     )
-    return contracts.where(F.col("copies") > 1)
 
 
 def continuity_breaks(quotes: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def continuity_breaks(quotes: DataFrame) -> DataFrame:
 def latest_reissues(reissued: DataFrame) -> DataFrame:
     """The lines of each day's last reissue: the one with the greatest file name, whenever it came."""
     latest = reissued.groupBy("trade_date").agg(F.max("file_name").alias("file_name"))
-    return reissued.join(F.broadcast(latest), ["trade_date", "file_name"], "left_semi")
+    return reissued.join(broadcast_per_day(latest), ["trade_date", "file_name"], "left_semi")
 
 
 def reissue_diff(quotes: DataFrame, reissued: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.labels import premium_band
 from rollwatch.functions.numbers import percent_of
-from rollwatch.operators.calendar import trading_calendar, with_calendar
+from rollwatch.operators.calendar import broadcast_per_day, trading_calendar, with_calendar
 from rollwatch.operators.futures import expiry_closes, is_stock_future, stock_futures
 from rollwatch.operators.premium_series import known_premiums
 from rollwatch.operators.ranking import median_of, top_n, value_counts
@@ -116,6 +116,6 @@ def picks_with_roll_premiums(picks: DataFrame, history: DataFrame) -> DataFrame:
     band = premium_band(F.col("next_current")).alias("next_band")
     return (
         picks.join(broadcast_within(picked, count), STOCK_DAY, "left")
-        .join(F.broadcast(market), "trade_date", "left")
+        .join(broadcast_per_day(market), "trade_date", "left")
         .select(*picks.columns, "next_current", "far_next", band, "market_median")
     )

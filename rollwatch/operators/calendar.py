@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def broadcast_per_day(table: DataFrame) -> DataFrame:
+    """Mark for broadcast a table with one row per day, or per day and side, which the calendar bounds."""
+    return F.broadcast(table)
+
+
 def distinct_days(table: DataFrame) -> list[dt.date]:
     """The table's trading days, oldest first."""
     return _day_array(table).first()["days"]
@@ -73,7 +78,7 @@ def trading_calendar(table: DataFrame) -> DataFrame:
 
 def with_calendar(rows: DataFrame, calendar: DataFrame, *columns: str) -> DataFrame:
     """Add columns of a ``trading_calendar`` to the rows that lie on its days."""
-    return rows.join(F.broadcast(calendar.select("trade_date", *columns)), "trade_date")
+    return rows.join(broadcast_per_day(calendar.select("trade_date", *columns)), "trade_date")
 
 
 def weekday_calendar(spark: SparkSession, start: dt.date, end: dt.date, weekends: bool = False) -> DataFrame:

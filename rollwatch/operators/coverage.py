@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.file_names import archive_paths, file_date, report_format
 from rollwatch.functions.numbers import total
-from rollwatch.operators.calendar import weekday_calendar
+from rollwatch.operators.calendar import broadcast_per_day, weekday_calendar
 
 DEFAULT_LOOKBACK_DAYS = 7
 STATUSES = ("new", "existing", "no_data", "unreadable")
@@ -121,4 +121,4 @@ def coverage_summary(audit: DataFrame) -> DataFrame:
 
 
 def _without_days_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(other.select("trade_date").distinct()), "trade_date", "left_anti")
+    return rows.join(broadcast_per_day(other.select("trade_date").distinct()), "trade_date", "left_anti")

@@ -1,11 +1,10 @@
 """Answers from sketches: fixed-size summaries that are built map-side and merged, so nothing is sorted."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import ISO
+from rollwatch.operators.calendar import broadcast_per_day
 from rollwatch.operators.premium_series import known_premiums
 from rollwatch.operators.screen import PERCENTILE_INPUTS, composite_score, score_candidates, side_candidates
 from rollwatch.schemas import DAY_SIDE, STOCK_DAY
@@ -78,30 +77,41 @@ def approximate_scores(metrics: DataFrame) -> DataFrame:
     metrics = stage(metrics.select(*STOCK_DAY, *inputs))
     if not metrics.where(~F.col("combined_oi_change").between(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES)).isEmpty():
         return score_candidates(metrics, *inputs).select(*DAY_SIDE, "symbol", *inputs, "score")
+
     candidates = side_candidates(metrics)
+    placed = candidates.join(broadcast_per_day(_quantile_grids(candidates)), DAY_SIDE)
+
+    # A binary search for the number of cuts below each value, a projection per step so that it is compiled.
+    values = PERCENTILE_INPUTS.values()
+    placed = placed.withColumns({f"{value}_below": F.lit(0) for value in values})
+    for step in reversed(range(_SEARCH_STEPS)):
+        placed = placed.withColumns({f"{value}_below": _advance(value, stride=2**step) for value in values})
+
+    ranked = placed.withColumns({name: _estimated_percentile(value) for name, value in PERCENTILE_INPUTS.items()})
+    return ranked.select(*DAY_SIDE, "symbol", *inputs, composite_score().alias("score"))
+
+
+def _quantile_grids(candidates: DataFrame) -> DataFrame:
+    """Per day, side and input: its ``count``, its sorted ``cuts``, and where each run of equal cuts ``ends``."""
+
+    def run_ends(cuts: str) -> Column:
+        return F.transform(cuts, lambda cut: _CUTS + 1 - F.array_position(F.reverse(cuts), cut))
 
     midpoints = F.expr(f"array({', '.join(f'{(cut + 0.5) / _CUTS}D' for cut in range(_CUTS))})")
     values = PERCENTILE_INPUTS.values()
-    summaries = candidates.groupBy(*DAY_SIDE).agg(
+    grids = candidates.groupBy(*DAY_SIDE).agg(
         *[F.percentile_approx(value, midpoints, QUANTILE_ACCURACY).alias(f"{value}_cuts") for value in values],
         *[F.count(value).alias(f"{value}_count") for value in values],
     )
-
-    def percentile(value: str) -> Column:
-        below = _count_leading(f"{value}_cuts", lambda cut: cut < F.col(value))
-        not_above = _count_leading(f"{value}_cuts", lambda cut: cut <= F.col(value))
-        share = (below + not_above) / (2 * _CUTS) + F.try_divide(F.lit(0.5), f"{value}_count")
-        return F.when(F.isnotnull(value), F.least(share, F.lit(1.0)) * 100)
-
-    placed = candidates.join(F.broadcast(summaries), DAY_SIDE)
-    ranked = placed.withColumns({name: percentile(value) for name, value in PERCENTILE_INPUTS.items()})
-    return ranked.select(*DAY_SIDE, "symbol", *inputs, composite_score().alias("score"))
+    return grids.withColumns({f"{value}_ends": run_ends(f"{value}_cuts") for value in values})
 
 
-def _count_leading(cuts: str, holds: Callable[[Column], Column]) -> Column:
-    """How many of the sorted ``cuts`` meet a condition that, once it fails, fails for the rest."""
+def _advance(value: str, stride: int) -> Column:
+    return F.expr(f"{value}_below + if(get({value}_cuts, {value}_below + {stride - 1}) < {value}, {stride}, 0)")
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(holds(F.get(cuts, count + stride - 1)), count + stride).otherwise(count)
 
-    return F.aggregate(F.lit([2**step for step in reversed(range(_SEARCH_STEPS))]), F.lit(0), advance)
+def _estimated_percentile(value: str) -> Column:
+    below = F.col(f"{value}_below")
+    not_above = F.when(F.get(f"{value}_cuts", below) == F.col(value), F.get(f"{value}_ends", below)).otherwise(below)
+    share = (below + not_above) / (2 * _CUTS) + F.try_divide(F.lit(0.5), f"{value}_count")
+    return F.when(F.isnotnull(value), F.least(share, F.lit(1.0)) * 100)

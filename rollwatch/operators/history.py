@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import STAMP, parse_date
 from rollwatch.functions.text import csv_fields, field_index, lenient_value
-from rollwatch.operators.calendar import day_table, distinct_days, on_days, with_each_day
+from rollwatch.operators.calendar import broadcast_per_day, day_table, distinct_days, on_days, with_each_day
 from rollwatch.operators.ranking import with_position
 from rollwatch.schemas import HISTORY, MEASURES, SHEET_SYMBOL_HEADER, STOCK_DAY
 from rollwatch.staging import broadcast_if_small, stage
@@ -56,7 +56,7 @@ def history_to_wide(history: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     width, entries = len(MEASURES), F.col("entries")
     slots = day_table(history.sparkSession, days)
     entry = F.when(F.isnotnull("date_pos"), F.struct("date_pos", F.array(*MEASURES).alias("cells")))
-    stocks = gather_by_symbol(history.join(F.broadcast(slots), "trade_date", "left"), entry, "entries")
+    stocks = gather_by_symbol(history.join(broadcast_per_day(slots), "trade_date", "left"), entry, "entries")
 
     def blanks(after: Column, before: Column | int) -> Column:
         return F.array_repeat(F.lit(None).cast("double"), (before - F.zeroifnull(after["date_pos"]) - 1) * width)

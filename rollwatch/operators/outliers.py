@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollwatch.operators.calendar import broadcast_per_day
 from rollwatch.operators.premium_series import known_premiums
 from rollwatch.operators.ranking import stage_and_measure
 from rollwatch.staging import stage_as_table
@@ -30,7 +31,7 @@ def clip_outliers(history: DataFrame, deviations: float = DEFAULT_DEVIATIONS) ->
     days = _trim_within_tasks(counts, deviations) if fits else _trim_across_tasks(premiums, deviations)
 
     final = F.element_at("passes", -1)
-    return premiums.join(F.broadcast(days), "trade_date").select(
+    return premiums.join(broadcast_per_day(days), "trade_date").select(
         *premiums.columns,
         _dropping_pass(deviations).alias("dropped_round"),
         final["mean"].alias("kept_mean"),
@@ -69,7 +70,7 @@ def _trim_across_tasks(premiums: DataFrame, deviations: float) -> DataFrame:
     start = premiums.select("trade_date").distinct()
     days = stage_as_table(start.withColumns({"passes": F.array().cast(_PASSES), "settled": F.lit(False)}))
     while not (unsettled := days.where(~F.col("settled"))).isEmpty():
-        kept = premiums.join(F.broadcast(unsettled), "trade_date").where(_dropping_pass(deviations).isNull())
+        kept = premiums.join(broadcast_per_day(unsettled), "trade_date").where(_dropping_pass(deviations).isNull())
         measured = kept.groupBy("trade_date").agg(
             F.struct(F.avg(premium).alias("mean"), F.stddev_pop(premium).alias("stddev")).alias("market"),
             F.array(F.min(premium), F.max(premium)).alias("extremes"),

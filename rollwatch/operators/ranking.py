@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwatch.settings import max_group_rows
+from rollwatch.settings import max_broadcast_rows, max_group_rows
 from rollwatch.staging import broadcast_if_small, broadcast_within, stage, stage_counted
 
 Group = Sequence[str]
@@ -168,20 +168,19 @@ def _running_counts_by_range(df: DataFrame, group: Group, order: Order, weight:
 def _look_up(df: DataFrame, counts: DataFrame, group: Group, value: str, name: str, result: Column) -> DataFrame:
     """Give every row the ``result`` of its value in ``value_counts``.
 
-    A value that more rows share than one task may hold is salted over as many tasks as it needs.
+    Few distinct values are broadcast. Otherwise the join shuffles, and a value that more rows share than
+    one task may hold is salted over as many tasks as it needs.
     """
-
-    def matches(*columns: str) -> list[Column]:
-        return [F.col(column).eqNullSafe(F.col(f"_their_{column}")) for column in columns]
-
-    keys = [*group, value]
-    their_keys = [F.col(key).alias(f"_their_{key}") for key in keys]
-    salts = F.ceil(F.col("ties") / max_group_rows())
-
-    common = broadcast_if_small(counts.where(salts > 1).select(*their_keys, salts.alias("_salts")))
-    salt = F.zeroifnull(F.pmod(F.xxhash64(*df.columns), F.col("_salts")))
-    salted = df.join(common, matches(*keys), "left").select(*df.columns, salt.alias("_salt"))
-
-    each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_their__salt")
-    results = counts.select(*their_keys, result.alias(name), each_salt)
-    return salted.join(results, matches(*keys, "_salt"), "left").select(*df.columns, name)
+    theirs = {key: f"_their_{key}" for key in [*group, value]}
+    same_value = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
+    results = counts.withColumns({name: result, "_salts": F.ceil(F.col("ties") / max_group_rows())})
+    results, distinct_values = stage_counted(results.withColumnsRenamed(theirs))
+    if distinct_values <= max_broadcast_rows():
+        return df.join(F.broadcast(results), same_value, "left").select(*df.columns, name)
+
+    salts = F.col("_salts")
+    common = broadcast_if_small(results.where(salts > 1).select(*theirs.values(), salts))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(*df.columns), salts)).alias("_salt")
+    salted = df.join(common, same_value, "left").select(*df.columns, salt)
+    copies = results.withColumn("_their_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*same_value, F.col("_salt") == F.col("_their_salt")], "left").select(*df.columns, name)

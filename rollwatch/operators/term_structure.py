@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.functions.numbers import percent_of, total
+from rollwatch.operators.calendar import broadcast_per_day
 from rollwatch.operators.futures import BY_STOCK_DAY, days_to_expiry, expiry_closes, stock_futures
 from rollwatch.operators.ranking import count_of, mean_of, median_of, value_counts
 from rollwatch.schemas import STOCK_DAY
@@ -52,7 +53,7 @@ def expiry_rollover(quotes: DataFrame) -> DataFrame:
     )
     market_share = percent_of(F.sum("later_oi"), F.sum("total_oi"))
     market = stocks.groupBy("trade_date").agg(market_share.alias("market_rollover_pct"))
-    return stocks.join(F.broadcast(market), "trade_date").select(
+    return stocks.join(broadcast_per_day(market), "trade_date").select(
         *STOCK_DAY,
         "front_expiry",
         days_to_expiry("front_expiry"),

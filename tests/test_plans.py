@@ -16,7 +16,12 @@ from tests.support import day
 
 
 @pytest.fixture
-def plan(capsys):
+def plan(spark, capsys, monkeypatch):
+    """Gives a DataFrame's plan, after the plans of all that was staged on the way to it."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: df.explain() or checkpoint(df))
+
     def explain(df) -> str:
         with overriding(df.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
             df.explain()
@@ -51,7 +56,7 @@ def test_an_incremental_run_does_not_read_stored_days(spark, plan, awkward, tmp_
 
 def test_an_oversized_day_is_never_sorted_in_one_task(plan, quotes, oversized):
     windows = re.findall(r"Window \[.*", plan(buildup_screen(quotes)))
-    top_n, *others = windows
+    *others, top_n = windows
     assert "row_number" in top_n and others and all("_range" in window for window in others)
 
 
@@ -69,6 +74,10 @@ def test_an_oversized_day_is_never_sorted_in_one_task(plan, quotes, oversized):
         "score_band_returns",
         "pick_streaks",
         "picks_board",
+        "buildup_scores",
+        "history_export_wide",
+        "load_daily_reports",
+        "curve_shape_clusters",
     ],
 )
 def test_no_cross_join_global_window_or_python(spark, plan, awkward, name):

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwatch.operators import ranking
-from rollwatch.settings import overriding
+from rollwatch.settings import MAX_BROADCAST_ROWS, overriding
 from tests.support import frame, tuples
 
+SCHEMA = {"id": "bigint", "team": "string", "value": "double"}
+
 
 @pytest.fixture(scope="module")
 def numbers() -> pd.DataFrame:
@@ -23,7 +25,7 @@ def numbers() -> pd.DataFrame:
 @pytest.fixture
 def table(spark, numbers, any_size):
     rows = [(row.id, row.team, None if np.isnan(row.value) else row.value) for row in numbers.itertuples()]
-    return frame(spark, {"id": "bigint", "team": "string", "value": "double"}, rows).repartition(3)
+    return frame(spark, SCHEMA, rows).repartition(3)
 
 
 def column(df, name: str) -> list:
@@ -42,6 +44,15 @@ def test_descending_ranks_are_shared_and_put_nulls_last(table, numbers):
     assert column(ranking.with_descending_rank(table, ["team"], "value", "rank"), "rank") == expected.tolist()
 
 
+def test_an_oversized_group_with_few_distinct_values_is_ranked_without_shuffling_it(spark, oversized, capsys):
+    rows = frame(spark, SCHEMA, [(n, "a", n % 3 or None) for n in range(9)])
+    with overriding(spark, {MAX_BROADCAST_ROWS: 3}):
+        ranked = ranking.with_descending_rank(rows, ["team"], "value", "rank")
+    assert column(ranked, "rank") == [7, 4, 1] * 3
+    ranked.explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
 def test_row_numbers_have_no_gaps(table, numbers):
     expected = numbers.groupby("team")["value"].rank(method="first", ascending=False, na_option="bottom")
     numbered = ranking.with_row_number(table, ["team"], [F.desc_nulls_last("value"), "id"], "number")
