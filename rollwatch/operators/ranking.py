@@ -26,7 +26,10 @@ def stage_and_measure(df: DataFrame, group: Group) -> tuple[DataFrame, bool]:
 
 
 def with_position(df: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number a whole table from 1 by ``order``, which must leave no ties."""
+    """Number a whole table from 1 by ``order``, which must leave no ties.
+
+    Each sorted range numbers its own rows, and one shift per range makes the numbers run on.
+    """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = stage(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()

@@ -61,6 +61,7 @@ def check_files(files: DataFrame, lines: DataFrame, latest_only: bool = True) ->
     ``missing_column``, ``malformed``, ``ok``. A file without lines has a null ``line_count``.
     """
     name = F.col("file_name")
+    # This window is over the listing, a row per file, and never over lines.
     superseded = name < F.max(name).over(Window.partitionBy("trade_date")) if latest_only else F.lit(False)
     headed, file_count = stage_counted(_read_headers(files, name, CURRENT, superseded))
     layouts = broadcast_within(headed.select("file_name", "trade_date", "layout"), file_count)

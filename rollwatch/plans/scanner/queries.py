@@ -21,7 +21,7 @@ def scanner_board(spark: SparkSession, tables: str) -> DataFrame:
     return scanner.scanner_board(_feeds(spark, tables))
 
 
-def scanner_lookup(spark: SparkSession, tables: str, day: Day = "20260324", by: str = "sector") -> DataFrame:
+def scanner_lookup(spark: SparkSession, tables: str, day: Day = "20260209", by: str = "sector") -> DataFrame:
     """Show one requested day of every feed that has it, sorted by a chosen column."""
     return scanner.scanner_board(_feeds(spark, tables), as_date(day), by)
 

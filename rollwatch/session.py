@@ -30,6 +30,9 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # Tasks and files are cheap on one machine, so a few megabytes are already worth all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.files.openCostInBytes": "512k",
         # With one class loader, planning and tasks share generated code instead of both compiling it.
         "spark.sql.artifact.isolation.enabled": "false",
     }

@@ -7,6 +7,7 @@ import pytest
 from rollwatch.jobs.ingest import quotes_table
 from rollwatch.operators.calendar import on_days
 from rollwatch.operators.curves import premium_history
+from rollwatch.operators.ranking import with_position
 from rollwatch.operators.screen import buildup_screen, front_month_metrics
 from rollwatch.plans.catalog import named_queries
 from rollwatch.plans.ingestion.queries import load_daily_reports
@@ -89,3 +90,9 @@ def test_no_cross_join_global_window_or_python(spark, plan, awkward, name):
 @pytest.mark.parametrize("name", ["scanner_sort_positions", "scanner_daily_counts", "scanner_board", "picks_board"])
 def test_no_filter_parses_a_document_again(spark, plan, awkward, name):
     assert not re.search(r"Filter .*from_json", plan(named_queries()[name](spark, awkward)))
+
+
+def test_numbering_a_whole_table_ends_in_a_constant_lookup(plan, quotes):
+    staging, numbering = plan(with_position(quotes.select("line_id"), ["line_id"], "position")).split("== Physical")[1:]
+    assert "rangepartitioning" in staging and "SinglePartition" not in staging
+    assert not re.search("Exchange|Window|from_json", numbering)

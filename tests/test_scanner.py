@@ -53,7 +53,7 @@ def test_the_board_shows_each_feeds_first_listed_day_by_size(spark, tables):
 
 
 def test_a_lookup_shows_the_requested_day_by_sector(spark, tables):
-    expected = board_by_hand(tables, defaultdict(lambda: "20260324"), lambda hit: hit["sector"] or "")
+    expected = board_by_hand(tables, defaultdict(lambda: "20260209"), lambda hit: hit["sector"] or "")
     assert expected
     assert_same_rows(queries.scanner_lookup(spark, tables), expected)
 
