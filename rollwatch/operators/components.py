@@ -25,26 +25,44 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the edges between ``a`` and ``b`` with one node of its ``component``."""
+    """Label every ``node`` of the edges between ``a`` and ``b`` with the least node of its ``component``."""
+    node_type, edges_at_once = dict(edges.dtypes)["a"], max_group_rows()
     merges = []
+
+    def merged(shares: DataFrame) -> DataFrame:
+        merge = partial(_merge_pieces, step=len(merges), edges_at_once=edges_at_once)
+        return stage_as_table(shares.mapInPandas(merge, f"node {node_type}, piece {node_type}"))
+
+    shares = edges.select("a", "b")
     while True:
-        # Rebalancing keeps a node's edges together, unless it is a hub with too many for one task.
-        shares = both_ways(edges).hint("rebalance", "node")
-        merge = partial(_merge_pieces, step=len(merges), edges_at_once=max_group_rows())
-        pieces = stage_as_table(shares.mapInPandas(merge, "node string, piece string"))
+        pieces = merged(shares)
         leaders = pieces.groupBy("node").agg(F.min("piece").alias("leader"))
         merges.append(leaders)
 
         bridges = pieces.join(leaders, "node").where(F.col("piece") != F.col("leader"))
         edges = stage_as_table(bridges.select(F.col("leader").alias("a"), F.col("piece").alias("b")).distinct())
-        if edges.isEmpty():
+        if (remaining := edges.count()) <= edges_at_once:
             break
+        # Rebalancing keeps a node's edges together, unless it is a hub with too many for one task.
+        shares = both_ways(edges).hint("rebalance", "node")
 
-    labels = merges.pop()
+    labels = merged(edges.coalesce(1)).withColumnRenamed("piece", "leader") if remaining else merges.pop()
     for earlier in reversed(merges):
         later = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
         labels = earlier.join(later, "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
-    return labels.withColumnRenamed("leader", "component")
+    labels = stage_as_table(labels)
+    least = stage_as_table(labels.groupBy("leader").agg(F.min("node").alias("component")))
+    return labels.join(least, "leader").select("node", "component")
+
+
+def joined_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``root``, each node's least connected node, after adding the edges between ``left`` and ``right``."""
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _merge_pieces(batches: Iterable[pd.DataFrame], step: int, edges_at_once: int) -> Iterator[pd.DataFrame]:
@@ -61,12 +79,7 @@ def _merge_pieces(batches: Iterable[pd.DataFrame], step: int, edges_at_once: int
 def _pieces(edges: pd.DataFrame, step: int) -> pd.DataFrame:
     """Each node of some edges with the node of least hash that they connect it to."""
     ends, names = pd.factorize(edges.to_numpy().ravel())
-    by_hash = np.argsort(pd.util.hash_array(names, hash_key=f"{step:016d}", categorize=False))
+    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(names, categorize=False) + np.uint64(step)))
     left, right = np.argsort(by_hash)[ends].reshape(-1, 2).T
-
-    root = np.arange(len(names))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = joined_roots(np.arange(len(names)), left, right)
     return pd.DataFrame({"node": names[by_hash], "piece": names[by_hash][root]})
