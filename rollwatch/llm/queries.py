@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.llm.credentials import STRONG, find_credentials
+from rollwatch.llm.jaccard import near_duplicate_groups
 from rollwatch.llm.line_templates import drop_recurring_lines
+from rollwatch.llm.lm_scoring import score_documents
+from rollwatch.llm.neighbours import nearest_neighbours
 from rollwatch.llm.packing import cut_into_pieces, pack_pieces
 from rollwatch.llm.pieces import encode_pieces
 from rollwatch.llm.tables import read_corpus_table, read_documents
+from rollwatch.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from rollwatch.llm.url_rules import judge_urls
+from rollwatch.llm.vector_dedup import near_duplicate_vectors
 
 # The crawl's rules, as host, path and verdict.
 URL_RULES = (
@@ -20,6 +25,18 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from learning."""
+    docs = read_documents(spark, sf_dir)
+    scored = toxicity_model(docs, sf_dir).score(docs).withColumn("held_out", _is_label_held_out())
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, sf_dir: str) -> ToxicityModel:
+    """The classifier that some documents and three quarters of the folder's labels give."""
+    return fit_toxicity(docs, read_corpus_table(docs.sparkSession, sf_dir, "labels").where(~_is_label_held_out()))
+
+
 def credential_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's credential spans, with counts and a digest of those that need no partner."""
     kinds = [detector.kind for detector in STRONG]
@@ -62,6 +79,35 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and its group."""
+    return near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the lines of recurring templates, and how many those were."""
     return drop_recurring_lines(read_documents(spark, sf_dir).select("doc_id", "text"))
+
+
+def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles that overlap by 75 percent or more."""
+    return near_duplicate_groups(read_documents(spark, sf_dir))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under models that learn from nine tenths of the documents."""
+    return score_documents(read_documents(spark, sf_dir).withColumn("held_out", _fold(10) == 0))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 100 == 0), embeddings)
+
+
+def _is_label_held_out() -> Column:
+    return _fold(4) == 2
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
