@@ -1,6 +1,7 @@
-"""Interpolated Kneser-Ney models, one per class, that end in a shared backoff distribution.
+"""Interpolated Kneser-Ney models, one per class, that back off to the counts which the classes share.
 
-Symbols are numbers below ``size``, and an n-gram is the number that has them as its digits.
+Symbols are numbers below ``size``, and an n-gram is the number that has them as its digits. Symbol 0
+stands for all words that have no symbol of their own.
 """
 
 from typing import NamedTuple
@@ -9,6 +10,9 @@ import numpy as np
 
 DISCOUNT = 0.75
 
+# Each class leaves this share of its probability to the model of all classes together.
+SHARED = 0.01
+
 
 class _Order(NamedTuple):
     """The tables for n-grams of one length. Each has a column per class, and a last row for the unseen."""
@@ -22,16 +26,18 @@ class _Order(NamedTuple):
 class ClassModels:
     """Built from the sorted ``ngrams`` of the highest order and their ``counts``, one column per class.
 
-    Lower orders count the distinct contexts that an n-gram continues. Below each class's unigrams lie
-    the continuation counts of all classes together, so an expression that one class never showed is
-    as likely there as the others make it.
+    Lower orders count the distinct words that an n-gram continues, where every use of symbol 0 is taken
+    for another word. The summed counts make one more model, to which every class backs off. An
+    expression that one class happened never to show is therefore rare there, but not impossible.
     """
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, size: int, order: int):
         self._size, self._orders = size, []
+        counts = np.column_stack([counts, counts.sum(axis=1)])
         for length in range(order, 0, -1):
             if length < order:
-                ngrams, counts = _sum_by(ngrams % size**length, counts > 0)
+                first, rest = np.divmod(ngrams, size**length)
+                ngrams, counts = _sum_by(rest, np.where(first[:, None] == 0, counts, counts > 0))
             contexts, totals = _sum_by(ngrams // size, counts)
             _, followers = _sum_by(ngrams // size, counts > 0)
             divisors = np.maximum(totals, 1)
@@ -39,18 +45,16 @@ class ClassModels:
             backoff = np.where(totals > 0, DISCOUNT * followers / divisors, 1.0)
             unseen = np.zeros((1, counts.shape[1]))
             self._orders.insert(0, _Order(ngrams, np.vstack([discounted, unseen]), contexts, np.vstack([backoff, unseen + 1])))
-        pooled = np.bincount(ngrams, counts.sum(axis=1), size) + 1
-        self._shared = pooled / pooled.sum()
 
     def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The natural log of each n-gram's last symbol given the others, one column per class."""
         distinct, places = np.unique(ngrams, return_inverse=True)
-        probability = self._shared[distinct % self._size, None]
+        probability = 1 / self._size
         for length, order in enumerate(self._orders, 1):
             ends = distinct % self._size**length
             backoff = order.backoff[_find(order.contexts, ends // self._size)]
             probability = order.discounted[_find(order.ngrams, ends)] + backoff * probability
-        return np.log(probability)[places]
+        return np.log((1 - SHARED) * probability[:, :-1] + SHARED * probability[:, -1:])[places]
 
 
 def ngrams_of(symbols: np.ndarray, texts: np.ndarray, size: int, order: int) -> np.ndarray:
