@@ -135,7 +135,8 @@ class AttentionModel:
         by_score *= seen.attention
         by_query = (by_score @ seen.inputs).reshape(-1, self.shape.width)
         by_input = seen.attention.swapaxes(1, 2) @ by_context + by_score.swapaxes(1, 2) @ seen.queries
-        by_input[:, -self.shape.stride :] += (by_logit @ parts["residual"].T + by_query @ parts["query"].T).reshape(by_window)
+        by_recent = by_logit @ parts["residual"].T + by_query @ parts["query"].T
+        by_input[:, -self.shape.stride :] += by_recent.reshape(by_window)
 
         by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_score.sum(axis=0).ravel())
         gradients = {

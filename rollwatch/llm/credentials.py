@@ -70,7 +70,9 @@ WEAK = (
 
 # A text without a strong part or a secret has nothing to report. One linear-time pass tells.
 _WORTH_A_LOOK = "|".join(
-    detector.pattern.replace("?P<part>", "?:") for detector in STRONG + WEAK if detector in STRONG or detector.role == "secret"
+    detector.pattern.replace("?P<part>", "?:")
+    for detector in STRONG + WEAK
+    if detector in STRONG or detector.role == "secret"
 )
 
 

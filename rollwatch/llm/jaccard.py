@@ -91,7 +91,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) ->
 
 def _teams(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Each set's ``team``. Those similar to their crowd's centre have its ``centre_id`` and a team below 0."""
-    crowds = sets.groupBy("anchor").agg(_blocks(block_shingles).alias("blocks"), F.max_by("set", "centrality").alias("centre"))
+    centre = F.max_by("set", "centrality").alias("centre")
+    crowds = sets.groupBy("anchor").agg(_blocks(block_shingles).alias("blocks"), centre)
     crowds = stage_as_table(crowds.where(F.col("blocks") > 1))
     crowds = broadcast_within(crowds, crowds.count())
     centres = sets.selectExpr("set AS centre", "doc_id AS centre_id", "size AS centre_size", "shingles AS model")
@@ -102,7 +103,8 @@ def _teams(sets: DataFrame, similarity: Similarity, block_shingles: int) -> Data
 
     overlap = F.size(F.array_intersect("shingles", "model")).cast("long")
     crowded = sets.join(crowds, "anchor").join(centres.hint("merge"), "centre")
-    crowded = crowded.withColumn("is_close", similarity.holds(overlap, F.col("size"), F.col("centre_size"))).withColumns(
+    is_close = similarity.holds(overlap, F.col("size"), F.col("centre_size"))
+    crowded = crowded.withColumn("is_close", is_close).withColumns(
         {
             "team": F.when(F.col("is_close"), -1 - F.col("centre")).otherwise(team(_block_of("blocks"))),
             "centre_id": F.when(F.col("is_close"), F.col("centre_id")),
@@ -145,10 +147,11 @@ def _verified_links(
     seats = seats.withColumn("row", lanes("rows", is_member)).withColumn("column", lanes("columns", ~is_member))
     tile = ["team", "row", "column"]
     seats = stage_as_table(
-        seats.groupBy(*tile, "set").agg(F.bool_or(is_member).alias("is_member"), F.bool_or(~is_member).alias("is_candidate"))
+        seats.groupBy(*tile, "set").agg(F.max(is_member).alias("is_member"), F.max(~is_member).alias("is_candidate"))
     )
     tiles = sets.select("set", "doc_id", "shingles").join(broadcast_within(seats, seats.count()), "set")
-    return stage_as_table(tiles.groupBy(tile).applyInArrow(lambda seated: _verify(seated, similarity), "a long, b long"))
+    links = tiles.groupBy(tile).applyInArrow(lambda seated: _verify(seated, similarity), "a long, b long")
+    return stage_as_table(links)
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:

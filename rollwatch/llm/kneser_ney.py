@@ -44,7 +44,8 @@ class ClassModels:
             discounted = np.maximum(counts - DISCOUNT, 0) / divisors[np.searchsorted(contexts, ngrams // size)]
             backoff = np.where(totals > 0, DISCOUNT * followers / divisors, 1.0)
             unseen = np.zeros((1, counts.shape[1]))
-            self._orders.insert(0, _Order(ngrams, np.vstack([discounted, unseen]), contexts, np.vstack([backoff, unseen + 1])))
+            tables = _Order(ngrams, np.vstack([discounted, unseen]), contexts, np.vstack([backoff, unseen + 1]))
+            self._orders.insert(0, tables)
 
     def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The natural log of each n-gram's last symbol given the others, one column per class."""

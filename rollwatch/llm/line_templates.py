@@ -65,10 +65,10 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
     """Each recurring ``template``, with ``n_documents`` that hold it and the ``first_doc_id`` of them."""
     occurrences, followers = _parse(docs, rules)
     recurring = stage_as_table(_recurring(occurrences, rules))
-    leaders = _tokens_of(docs, recurring.select(F.col("cluster").alias("variant"))).withColumnRenamed("variant", "cluster")
+    leaders = _tokens_of(docs, recurring.selectExpr("cluster", "cluster AS variant"))
     differences = followers.select("cluster", F.explode("differing").alias("position"))
     fields = differences.groupBy("cluster").agg(F.collect_set("position").alias("fields"))
-    tokens = F.transform("tokens", lambda token, place: F.when(F.array_contains("fields", place), WILDCARD).otherwise(token))
+    tokens = F.transform("tokens", lambda token, at: F.when(F.array_contains("fields", at), WILDCARD).otherwise(token))
     described = recurring.join(leaders, "cluster").join(fields, "cluster", "left")
     return described.select(F.array_join(tokens, " ").alias("template"), "n_documents", "first_doc_id")
 
@@ -99,19 +99,18 @@ def _followers(variants: DataFrame, rules: TemplateRules) -> DataFrame:
     # Variants take turns by the order of magnitude of their uses, and then by hash.
     turn = F.shiftleft(63 - F.floor(F.log2("uses")), 57) + F.shiftrightunsigned("variant", 7)
     variants = variants.withColumn("turn", turn)
-    fields = variants.select("leaf", "variant", F.posexplode("tokens"))
-    fields = fields.select("variant", F.xxhash64("leaf", "pos", "col").alias("field"))
-    firsts = variants.select("leaf", "turn", F.posexplode("tokens")).groupBy(F.xxhash64("leaf", "pos", "col").alias("field"))
-    firsts = firsts.agg(F.min("turn").alias("turn"), F.count("*").alias("holders")).where(F.col("holders") > 1)
-    firsts = stage_as_table(firsts.drop("holders"))
-    turns = fields.join(firsts, "field").groupBy("variant").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    fields = variants.select("leaf", "variant", "turn", F.posexplode("tokens"))
+    fields = fields.select("variant", "turn", F.xxhash64("leaf", "pos", "col").alias("field"))
+    firsts = fields.groupBy("field").agg(F.min("turn").alias("first"), F.count("*").alias("holders"))
+    firsts = stage_as_table(firsts.where(F.col("holders") > 1).drop("holders"))
+    turns = fields.join(firsts, "field").groupBy("variant").agg(F.sort_array(F.collect_list("first")).alias("turns"))
 
     needed = F.ceil(F.size("tokens").cast("long") * rules.similarity_percent / 100).cast("int")
     nominated = variants.join(turns, "variant").withColumn("leader", F.try_element_at("turns", needed))
     leaders = variants.selectExpr("leaf", "turn AS leader", "variant AS cluster", "tokens AS model")
     pairs = nominated.where(F.col("leader") < F.col("turn")).join(leaders, ["leaf", "leader"])
     places = F.sequence(F.lit(0), F.size("tokens") - 1)
-    pairs = pairs.withColumn("differing", F.filter(places, lambda place: F.col("tokens")[place] != F.col("model")[place]))
+    pairs = pairs.withColumn("differing", F.filter(places, lambda at: F.col("tokens")[at] != F.col("model")[at]))
     return pairs.where(F.size("tokens") - F.size("differing") >= needed).select("variant", "cluster", "differing")
 
 

@@ -133,7 +133,8 @@ class _Scorer:
         model = AttentionModel(self._encoding.end_id + 1, self._shape, self._state)
         windows, text = overlapping_windows(texts, self._encoding.end_id, self._shape)
         batches = (slice(start, start + BATCH_WINDOWS) for start in range(0, len(text), BATCH_WINDOWS))
-        return np.bincount(text, np.concatenate([model.log_probabilities(windows.take(rows)) for rows in batches])) / np.log(10)
+        by_window = np.concatenate([model.log_probabilities(windows.take(rows)) for rows in batches])
+        return np.bincount(text, by_window) / np.log(10)
 
 
 def _train(training: DataFrame, encoding: _Encoding, shape: Architecture, epochs: int) -> AttentionModel:
@@ -145,7 +146,8 @@ def _train(training: DataFrame, encoding: _Encoding, shape: Architecture, epochs
     lot = F.crc32("ids") / 2**32
     for start, end in epochs * list(pairwise((0, *ROUND_ENDS))):
         learn = partial(_learn, encoding=encoding, shape=shape, state=model.state, batch_windows=batch_windows)
-        changes = training.where((lot >= start) & (lot < end)).mapInArrow(learn, "start long, weight long, change binary")
+        share = training.where((lot >= start) & (lot < end))
+        changes = share.mapInArrow(learn, "start long, weight long, change binary")
         state = model.state.copy()
         for first, change in changes.groupBy("start").applyInArrow(_average, "start long, change binary").collect():
             state[first : first + _AVERAGED_BLOCK] += np.frombuffer(change, np.float32)

@@ -63,7 +63,8 @@ def nearest_neighbours(
 
     held = stored.table.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks))
     visiting = asked.table.withColumn("shard", each_of(shards)).withColumn("block", one_of(blocks))
-    tasks = [side.repartition(4 * shards * blocks, "shard", "block").groupBy("shard", "block") for side in (held, visiting)]
+    key = ["shard", "block"]
+    tasks = [side.repartition(4 * shards * blocks, *key).groupBy(key) for side in (held, visiting)]
     found = tasks[0].cogroup(tasks[1]).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)

@@ -45,7 +45,8 @@ def credential_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(labels, ",")
 
     return find_credentials(read_documents(spark, sf_dir)).select(
         "doc_id",

@@ -93,7 +93,8 @@ def _contested(facts: DataFrame) -> DataFrame:
     shares = shares.groupBy("doc_id", "band", "key").agg(F.sum("amount").alias("amount"))
     vote = F.max(F.struct("amount", F.bitwise_not("key").alias("key"))).alias("vote")
     shares = shares.groupBy("doc_id", "band").agg(F.sum("amount").alias("shared"), vote)
-    bands = needs.groupBy("doc_id", "band").agg(F.min("amount").alias("needed")).join(shares, ["doc_id", "band"], "left")
+    needs = needs.groupBy("doc_id", "band").agg(F.min("amount").alias("needed"))
+    bands = needs.join(shares, ["doc_id", "band"], "left")
     contested = stage_as_table(
         bands.where(F.zeroifnull("shared") >= F.col("needed"))
         .groupBy("doc_id")
@@ -139,7 +140,8 @@ def _post(batches: Iterable[pa.RecordBatch], similarity: Similarity, shards: int
             counts = [*map(len, signatures)]
             keys = _list_keys(np.concatenate(signatures), shards)
             entries = np.ones(len(keys), _ENTRY)
-            entries["key"], entries["doc_id"], entries["band"] = keys, np.repeat(doc_ids, counts), np.repeat(bands, counts)
+            entries["key"] = keys
+            entries["doc_id"], entries["band"] = np.repeat(doc_ids, counts), np.repeat(bands, counts)
 
             _, firsts, lists, lengths = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
             entries["copies"][firsts] = lengths

@@ -76,7 +76,8 @@ class HashTables:
 
     def __init__(self, family: HashFamily, ids: np.ndarray, vectors: np.ndarray):
         self._family, self._ids, self._vectors = family, ids, vectors
-        keys = np.concatenate([family.locate(part)[0].ravel() for part in np.array_split(vectors, 1 + len(ids) // 4096)])
+        parts = np.array_split(vectors, 1 + len(ids) // 4096)
+        keys = np.concatenate([family.locate(part)[0].ravel() for part in parts])
         order = np.argsort(keys)
         self._keys, self._rows = keys[order], order // TABLES
 
@@ -104,8 +105,10 @@ class HashTables:
             is_new = self._members(keys[probes]) & ~is_compared
             is_compared |= is_new
             best = self._rerank(best, is_new, query, count)
-            if len(best[0]) == count and np.prod(1 - (family.success(gaps, best[1][-1]) * is_probed).sum(axis=1)) < 1 - recall:
-                return best
+            if len(best[0]) == count:
+                found_by_table = (family.success(gaps, best[1][-1]) * is_probed).sum(axis=1)
+                if 1 - np.prod(1 - found_by_table) > recall:
+                    return best
         return self._rerank(best, ~is_compared, query, count)
 
     def _members(self, keys: np.ndarray) -> np.ndarray:

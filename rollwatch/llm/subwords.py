@@ -36,7 +36,8 @@ class BytePairs:
         byte_of = _byte_alphabet()
         vocabulary, added = definition["model"]["vocab"], definition["added_tokens"]
         self._special = [token["content"] for token in added]
-        self._ranks = {bytes(map(byte_of.get, token)): n for token, n in vocabulary.items() if token not in self._special}
+        ordinary = vocabulary.keys() - self._special
+        self._ranks = {bytes(map(byte_of.get, token)): vocabulary[token] for token in ordinary}
         self.size = 1 + max(*vocabulary.values(), *(token["id"] for token in added))
 
     def encode(self, text: str) -> list[int]:

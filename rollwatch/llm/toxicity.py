@@ -116,7 +116,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: FitBounds = FitBoun
     examples = docs.select("doc_id", "text").where(F.isnotnull("text")).join(chosen, "doc_id")
     examples = stage(examples.select("text", "toxic", kept_back.alias("kept_back")))
 
-    sizes = {(row.kept_back, row.toxic): row["count"] for row in examples.groupBy("kept_back", "toxic").count().collect()}
+    sizes = {(side, toxic): size for side, toxic, size in examples.groupBy("kept_back", "toxic").count().collect()}
     uses = examples.mapInArrow(_term_uses, "term string, kept_back boolean, ordinary long, toxic long")
     uses = uses.groupBy("term", "kept_back").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     uses = stage_as_table(uses)
@@ -149,7 +149,8 @@ def _telling_terms(uses: DataFrame, n_ordinary: int, n_toxic: int, bounds: FitBo
     pooled = likelihood(ordinary + toxic, n_ordinary + n_toxic)
     g_test = 2 * (likelihood(ordinary, n_ordinary) + likelihood(toxic, n_toxic) - pooled)
     rates = ordinary / n_ordinary, toxic / n_toxic
-    tested = uses.groupBy("term").agg(g_test.alias("g"), (F.greatest(*rates) >= MIN_RATIO * F.least(*rates)).alias("apart"))
+    apart = F.greatest(*rates) >= MIN_RATIO * F.least(*rates)
+    tested = uses.groupBy("term").agg(g_test.alias("g"), apart.alias("apart"))
     telling = tested.where(F.col("apart") & (F.col("g") >= MIN_EVIDENCE)).orderBy(F.desc("g"), "term")
     return pa.array([row.term for row in telling.select("term").take(bounds.terms)], pa.string())
 
@@ -210,7 +211,8 @@ def _words(texts: pa.Array) -> _Words:
     split = pc.split_pattern_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM\pN]+")
     is_word = pc.not_equal(split.flatten(), "")
     encoded = split.flatten().filter(is_word).dictionary_encode()
-    return _Words(pc.list_parent_indices(split).filter(is_word).to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
+    text = pc.list_parent_indices(split).filter(is_word)
+    return _Words(text.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:

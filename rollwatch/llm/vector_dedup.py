@@ -67,7 +67,8 @@ def near_duplicate_vectors(
     reached = reports.groupBy("node").agg(F.sum("reached").alias("reached"))
     components = connected_components(reports.selectExpr("node AS a", "root AS b"))
     nodes = copies.join(reached, "node", "left").join(components, "node", "left")
-    linked = usable.select("vec_id", "digest").join(nodes.where((F.col("copies") > 1) | F.isnotnull("reached")), "digest")
+    nodes = nodes.where((F.col("copies") > 1) | F.isnotnull("reached"))
+    linked = usable.select("vec_id", "digest").join(nodes, "digest")
     component_id = F.coalesce("component", "node", "vec_id")
     return (
         embeddings.select(F.col("vec_id").cast("long"))

@@ -50,7 +50,8 @@ def test_weak_parts_count_only_beside_a_complementary_one(text, expected):
 
 def test_strong_spans_are_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
-    bits = ["password", "API_KEY", "apikey", "Secret", "=", " : ", '"', "abc", "12345", "AKIA", KEY_ID, HEX[:12], "é🙂", " ", "\n"]
+    bits = ["password", "API_KEY", "apikey", "Secret", "=", " : ", '"', "abc", "12345"]
+    bits += ["AKIA", KEY_ID, HEX[:12], "é🙂", " ", "\n"]
     texts = ["".join(chance.choices(bits, k=25)) for _ in range(1_500)] + ODD_TEXTS + ["lo " * 400_000 + KEY_ID]
     rows = records(find_credentials(with_clashing(documents(spark, enumerate(texts)), "spans")))
     assert len(rows) == len(texts)

@@ -18,7 +18,7 @@ def groups_by_hand(rows: list[tuple], similarity: Similarity = Similarity()) ->
         tokens, width = (text or "").encode().lower().split(), similarity.words
         sets.append((doc_id, {tuple(tokens[n : n + width]) for n in range(max(len(tokens) - width + 1, bool(tokens)))}))
     pairs = itertools.combinations([(doc_id, shingles) for doc_id, shingles in sets if shingles], 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if 100 * (both := len(x & y)) >= similarity.percent * (len(x) + len(y) - both)]
+    links = [(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= similarity.percent * len(x | y)]
     least = least_reachable(dict(rows), links)
     return sorted((doc_id, len(shingles), least[doc_id]) for doc_id, shingles in sets)
 
@@ -58,7 +58,8 @@ def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(5, "ba den"), (3, "BA  den"), (3, "BA  den"), (6, None), (7, None), (8, "fi"), (8, "lo"), (9, "lo"), (None, "fi")]
+    rows = [(5, "ba den"), (3, "BA  den"), (3, "BA  den"), (6, None), (7, None)]
+    rows += [(8, "fi"), (8, "lo"), (9, "lo"), (None, "fi")]
     kept = drop_near_duplicates(with_clashing(documents(spark, rows), "component_id", "count"))
     expected = [(3, "BA  den"), (6, None), (7, None), (8, "fi"), (8, "lo"), (None, "fi")]
     assert tuples(kept) == [(*row, "clash", "clash") for row in expected]

@@ -29,7 +29,8 @@ def test_variable_fields_are_generalised(spark):
 def test_templates_go_everywhere_and_odd_rows_stay_as_they_are(spark):
     pages, bodies = site()
     odd = [*enumerate(ODD_TEXTS, 10), *[(20, "the same row again")] * 6, (21, "ba\n" * 100_000)]
-    rows = [*pages, *odd, (None, "Posted by nobody in the forum\nlo"), (22, "ru\nPosted  by me in the forum\r\n" * 20_000)]
+    rows = [*pages, *odd, (None, "Posted by nobody in the forum\nlo")]
+    rows.append((22, "ru\nPosted  by me in the forum\r\n" * 20_000))
     docs = with_clashing(documents(spark, rows), "n_dropped", "lines", "row", "document", "dropped")
     cleaned = drop_recurring_lines(docs, keep_first=False)
     assert cleaned.columns == docs.columns
@@ -53,7 +54,7 @@ def test_crowded_leaves_match_a_plain_loop(spark, any_size):
         tokens = variant.split() if set(tokens) == {"<*>"} else tokens
         leaf, needed = leaves[len(tokens), tokens[0]], math.ceil(len(tokens) * 60 / 100)
         leaf.append((variant, tokens))
-        firsts = sorted(min(n for n, (_, other) in enumerate(leaf) if other[at] == token) for at, token in enumerate(tokens))
+        firsts = sorted([other[at] for _, other in leaf].index(token) for at, token in enumerate(tokens))
         leader, model = leaf[firsts[needed - 1]]
         cluster[variant] = leader if sum(a == b for a, b in zip(tokens, model)) >= needed else variant
 

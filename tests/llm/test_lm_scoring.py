@@ -29,7 +29,7 @@ def baseline_by_hand(rows: list[tuple]) -> list[dict]:
             "n_tokens": len(tokens),
             "n_known": sum(token in counts for token in tokens),
             "train_tokens": total,
-            "base_score": sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in tokens),
+            "base_score": sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens),
         }
         for doc_id, tokens, held_out in tokenised
     ]

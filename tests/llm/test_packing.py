@@ -59,7 +59,8 @@ def test_each_piece_goes_to_the_tightest_sequence_with_room_in_every_capacity(ca
         for number, held in enumerate(sequences):
             used = (sum(held) + length, len(held) + 1, sum(n * n for n in held) + length**2)
             if all(use <= limit for use, limit in zip(used, full)):
-                options.append((sum(w * (1 - use / limit) for w, use, limit in zip(capacity.weights, used, full)), number))
+                slack = sum(weight * (1 - use / limit) for weight, use, limit in zip(capacity.weights, used, full))
+                options.append((slack, number))
         if not options:
             sequences.append([])
         _, number = min(options, default=(0, len(sequences) - 1))

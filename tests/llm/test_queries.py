@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, records, table_rows, tuples
 
 COLUMNS = {
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
-    queries.credential_scan: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.credential_scan: (
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string"
+    ),
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     queries.piece_encoding: "doc_id:bigint,n_ids:bigint,ids:array<int>,round_trip:boolean",
     queries.embedding_duplicates: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
@@ -30,7 +32,8 @@ COLUMNS = {
     queries.jaccard_groups: "doc_id:bigint,n_shingles:bigint,component_id:bigint",
     queries.embedding_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
     queries.language_model_scores: (
-        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,base_score:double,score:double"
+        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
+        "base_score:double,score:double"
     ),
     **dict.fromkeys(
         [queries.packed_sequences, corpus_pipeline.run],
@@ -79,7 +82,8 @@ def test_credential_digests_match_the_plain_patterns(spark, sample):
     for doc in table_rows(sample, "documents"):
         spans = strong_by_hand(doc["text"] or "")
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
-        expected.append((doc["doc_id"], *(sum(s[0] == kind for s in spans) for kind in ("assign", "access", "hex")), digest))
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        expected.append((doc["doc_id"], *counts, digest))
     assert tuples(queries.credential_scan(spark, sample).drop("spans")) == sorted(expected)
 
 
@@ -100,7 +104,8 @@ def test_neighbours_reach_their_recall(spark, sample):
     larger = str(Path(sample).with_name("sf0.1"))
     rows = sorted(table_rows(larger, "embeddings"), key=lambda row: row["vec_id"])
     ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
-    truth = {(ids[n], ids[other]) for n in range(len(ids)) if ids[n] % 100 == 0 for other in true_neighbours(vectors, n)}
+    asked = [row for row, vec_id in enumerate(ids) if vec_id % 100 == 0]
+    truth = {(ids[row], ids[other]) for row in asked for other in true_neighbours(vectors, row)}
     found = tuples(queries.embedding_neighbours(spark, larger), "query_id", "vec_id")
     assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
 
@@ -111,8 +116,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     texts = dict(corpus(1, 300)) | dict(enumerate(ODD_TEXTS, 400))
     texts |= {500 + n: f"{body}\nCopyright {2000 + n} all rights reserved" for n, body in enumerate(bodies)}
     # The password is made up for the test.
-    texts |= {510: "Copyright 1999 all rights reserved", 600: story, 601: f"ba {story}", 700: "lo password=madeup123 mi"}
-    rows = [(doc_id, text, "en", None, text and len(text) or 0) for doc_id, text in [*texts.items(), (None, "zan"), (600, story)]]
+    texts[700] = "lo password=madeup123 mi"
+    texts |= {510: "Copyright 1999 all rights reserved", 600: story, 601: f"ba {story}"}
+    rows = [(n, text, "en", None, len(text or "")) for n, text in [*texts.items(), (None, "zan"), (600, story)]]
     folder = write_corpus(spark, tmp_path, documents=rows, labels=[(n, 1, int(n % 5 == 0)) for n in range(300)])
     docs = with_clashing(corpus_pipeline.read_documents(spark, folder), "score", "n_dropped", "others", "spans")
     monkeypatch.setattr(corpus_pipeline, "read_documents", lambda *_: docs)

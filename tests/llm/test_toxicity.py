@@ -34,7 +34,8 @@ def corpus(seed: int, size: int) -> list[tuple]:
 def model(spark):
     rows = [*corpus(1, 400), (None, "no id"), (900, None), (901, ""), (1, "a repeated id")]
     labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(None, 1), (900, 1), (901, 0), (5, 0), (7, None), (999, 1)]
-    return fit_toxicity(with_clashing(documents(spark, rows), "toxic"), frame(spark, LABEL, labels), FitBounds(labels=350))
+    docs = with_clashing(documents(spark, rows), "toxic")
+    return fit_toxicity(docs, frame(spark, LABEL, labels), FitBounds(labels=350))
 
 
 def test_unseen_documents_are_told_apart(spark, model):
@@ -44,7 +45,8 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 def test_an_unseen_word_is_known_by_its_stem_and_the_end_of_a_long_text_counts(spark, model):
     chance = random.Random(3)
-    rows = [(0, prose(chance, 30) + " yucklexq"), (1, prose(chance, 50_000) + " grumpf lo" * 1_500), (2, prose(chance, 50_000))]
+    long = prose(chance, 50_000)
+    rows = [(0, prose(chance, 30) + " yucklexq"), (1, long + " grumpf lo" * 1_500), (2, long)]
     assert tuples(model.drop_toxic(documents(spark, rows)), "doc_id") == [(2,)]
 
 

@@ -17,9 +17,10 @@ def judged_by_hand(page_id: int, url: str, rules: list[tuple]) -> dict:
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
     usable = [(h.lower(), p or "", verdict) for h, p, verdict in rules if h is not None and verdict]
-    fitting = [(len(h + p), len(h), h + p, v) for h, p, v in usable if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    above = [rule for rule in usable if f".{host}".endswith(f".{rule[0]}")]
+    fitting = [(len(h + p), len(h), h + p, verdict) for h, p, verdict in above if path.startswith(p)]
     *_, rule, verdict = max(fitting, default=(None, "block"))
-    return {"page_id": page_id, "url": url, "key": "clash", "host": host, "path": path, "rule": rule, "verdict": verdict}
+    return dict(page_id=page_id, url=url, key="clash", host=host, path=path, rule=rule, verdict=verdict)
 
 
 def test_the_longest_fitting_rule_wins(spark):
@@ -32,9 +33,11 @@ def test_the_longest_fitting_rule_wins(spark):
         return "/" + "".join(chance.choices(["a", "/", "é", "!", "\U0010ffff"], k=chance.randint(0, 3)))
 
     rules = [(host(), path(), chance.choice(["allow", "block"])) for _ in range(150)]
-    rules += [("tie", "/", "allow"), ("tie", "/", "block"), ("bare", None, "allow"), (None, "/", "allow"), ("a", "/", None)]
-    urls = [f"https://{host()}{path()}{chance.choice(['', '?q=/a', '#a'])}" for _ in range(900)] + ["http://a.b/a"] * 450
-    urls += [None, "", "a.b/a", "://", "x://tie", "x://tie/", "x://bare?x", "x://É.a/", "x://u@a:80/", "x://a/r?u=y://b/", "x://a/\n"]
+    rules += [("tie", "/", "allow"), ("tie", "/", "block"), ("bare", None, "allow")]
+    rules += [(None, "/", "allow"), ("a", "/", None)]
+    urls = [f"https://{host()}{path()}{chance.choice(['', '?q=/a', '#a'])}" for _ in range(900)]
+    urls += ["http://a.b/a"] * 450 + [None, "", "a.b/a", "://", "x://tie", "x://tie/", "x://bare?x"]
+    urls += ["x://É.a/", "x://u@a:80/", "x://a/r?u=y://b/", "x://a/\n"]
     pages = [(number % 1_000 or None, url) for number, url in enumerate(urls)]
 
     with overriding(spark, {"spark.sql.shuffle.partitions": 11}):

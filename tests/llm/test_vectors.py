@@ -29,7 +29,8 @@ def test_links_near_the_threshold_are_found_and_none_below_it(spark):
     is_link = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
     least = least_reachable(range(len(unit)), np.argwhere(np.triu(is_link)).tolist())
 
-    found = tuples(near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), sample_rows=800, tile_members=16))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = tuples(near_duplicate_vectors(table, sample_rows=800, tile_members=16))
     ids, links, components, kept = map(np.array, zip(*found))
     assert ids.tolist() == list(least) and (kept == (ids == components)).all()
     assert (links <= is_link.sum(axis=1)).all() and all(least[a] == least[b] for a, b in zip(ids, components))
@@ -48,13 +49,15 @@ def test_odd_vectors_link_with_nothing_and_chains_form_one_component(spark):
 @pytest.mark.parametrize("clusters", [1, 40])
 def test_recall_and_exact_distances_over_several_shards_and_blocks(spark, clusters):
     chance = np.random.default_rng(clusters)
-    vectors = 50 + 5 * chance.normal(size=(clusters, 32))[chance.integers(clusters, size=1_500)] + chance.normal(size=(1_500, 32))
+    centres = 50 + 5 * chance.normal(size=(clusters, 32))
+    vectors = centres[chance.integers(clusters, size=1_500)] + chance.normal(size=(1_500, 32))
     table = embeddings(spark, enumerate(vectors.tolist()))
     found = tuples(nearest_neighbours(table.where("vec_id < 520"), table, task_numbers=64 * 500))
 
     assert [row[:2] for row in found] == [(query, rank) for query in range(520) for rank in range(1, 11)]
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-12)
+    distances = [math.dist(vectors[query], vectors[other]) for query, _, other, _ in found]
+    assert [row[3] for row in found] == pytest.approx(distances, rel=1e-12)
     truth = {(query, other) for query in range(520) for other in true_neighbours(vectors, query)}
     assert len(truth & {(row[0], row[2]) for row in found}) >= 0.93 * len(truth)
 
@@ -68,7 +71,8 @@ def test_few_candidates_are_all_returned_with_ties_to_the_smaller_id(spark):
 
 def test_a_crowd_of_copies_yields_its_smallest_ids(spark):
     table = embeddings(spark, [(n, [1.0, 2.0]) for n in range(3_000)])
-    assert tuples(nearest_neighbours(table.where("vec_id = 4"), table, count=5), "vec_id") == [(0,), (1,), (2,), (3,), (5,)]
+    found = nearest_neighbours(table.where("vec_id = 4"), table, count=5)
+    assert tuples(found, "vec_id") == [(0,), (1,), (2,), (3,), (5,)]
 
 
 def test_on_clustered_data_the_buckets_spare_most_comparisons(monkeypatch):
@@ -76,7 +80,7 @@ def test_on_clustered_data_the_buckets_spare_most_comparisons(monkeypatch):
     vectors = np.repeat(4 * chance.normal(size=(100, 32)), 40, axis=0) + chance.normal(size=(4_000, 32))
     tables = HashTables(HashFamily(32, typical_distance(vectors, 10)), np.arange(4_000), vectors)
     compared, rerank = [], tables._rerank
-    monkeypatch.setattr(tables, "_rerank", lambda best, new, *more: compared.append(new.sum()) or rerank(best, new, *more))
+    monkeypatch.setattr(tables, "_rerank", lambda *arguments: compared.append(arguments[1].sum()) or rerank(*arguments))
 
     queries = range(0, 4_000, 40)
     hits = sum(len(set(tables.nearest(n, vectors[n], 10, 0.95)[0]) & set(true_neighbours(vectors, n))) for n in queries)
