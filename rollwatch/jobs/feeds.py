@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollwatch.operators.bundles import bundle_records, parse_bundles
 from rollwatch.operators.documents import unreadable_documents
@@ -29,15 +28,14 @@ def load_feeds(feeds: DataFrame, output: str) -> DataFrame:
 
 
 def publish_momentum_scan(quotes: DataFrame, feeds: DataFrame, output: str, rule: ScanRule = ScanRule()) -> DataFrame:
-    """Write the scan as feed documents, ``scan_<day>_<page>.json``, and return its hits.
+    """Write the scan as the pages of one feed, and return its hits.
 
     ``output`` must be empty, or pages of an earlier scan under another rule could stay behind.
     """
     if list_names(quotes.sparkSession, output):
         raise FileExistsError(f"{output} is not empty; each scan needs a folder of its own")
     hits = momentum_scan(front_month_metrics(quotes), scanner_hits(parse_feeds(feeds)), rule)
-    name = F.format_string("scan_%s_%04d.json", "stamp", "page").alias("name")
-    pages = write_text_files(feed_pages(hits).select(name, F.col("json_text").alias("text")), output)
+    pages = write_text_files(feed_pages(hits, "scan"), output)
     log.info("wrote %d feed documents to %s", pages, output)
     return hits
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollwatch.functions.dates import STAMP, date_label
 from rollwatch.functions.numbers import percent_change
 from rollwatch.operators.as_of import as_of_join
+from rollwatch.operators.calendar import day_list, last_n_days
 from rollwatch.operators.ranking import with_row_number
 from rollwatch.operators.scanner import last_sighting, named_sector
 from rollwatch.operators.term_structure import continuous_front_series
@@ -60,11 +61,17 @@ def momentum_scan(metrics: DataFrame, known_hits: DataFrame, rule: ScanRule = Sc
     return numbered.select("trade_date", "pos", *SCANNER_HIT, "close_px", "momentum_pct", "range_pct")
 
 
-def feed_pages(hits: DataFrame, hits_per_page: int = HITS_PER_PAGE) -> DataFrame:
-    """The hits as feed documents, one per day and ``page``, so that no document grows with the market."""
-    hit = F.struct("pos", F.struct(*SCANNER_HIT).alias("hit"))
-    pages = hits.groupBy(
-        date_label("trade_date", STAMP).alias("stamp"), F.ceil(F.col("pos") / hits_per_page).alias("page")
-    ).agg(F.sort_array(F.collect_list(hit))["hit"].alias("hits"))
-    document = F.struct(F.array("stamp").alias("dates"), F.create_map("stamp", "hits").alias("picks"))
-    return pages.select("stamp", "page", F.to_json(document, {"ignoreNullFields": "false"}).alias("json_text"))
+def feed_pages(hits: DataFrame, feed: str, hits_per_page: int = HITS_PER_PAGE) -> DataFrame:
+    """The ``name`` and ``text`` of the documents that together are one feed, none growing with the market.
+
+    A page is named ``<feed>.<day>.from-<position>.json`` after its first hit. It is a valid feed by
+    itself, and lists the days of the whole feed, newest first.
+    """
+    dates = F.transform(day_list(last_n_days(hits, 0)), lambda day: date_label(day, STAMP))
+    hit, first = F.struct("pos", F.struct(*SCANNER_HIT).alias("hit")), F.col("pos") - (F.col("pos") - 1) % hits_per_page
+    pages = hits.groupBy(date_label("trade_date", STAMP).alias("stamp"), first.alias("first"))
+    document = F.struct(dates.alias("dates"), F.create_map("stamp", "hits").alias("picks"))
+    return pages.agg(F.sort_array(F.collect_list(hit))["hit"].alias("hits")).select(
+        F.format_string("%s.%s.from-%d.json", F.lit(feed), "stamp", "first").alias("name"),
+        F.to_json(document, {"ignoreNullFields": "false"}).alias("text"),
+    )

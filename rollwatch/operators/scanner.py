@@ -14,8 +14,9 @@ from rollwatch.functions.labels import EM_DASH, indian_label
 from rollwatch.operators.as_of import as_of_join
 from rollwatch.operators.documents import explode_records, parse_documents, record_values
 from rollwatch.operators.premium_series import known_premiums
-from rollwatch.operators.ranking import count_of, mean_of, median_of, value_counts
+from rollwatch.operators.ranking import count_of, mean_of, median_of, value_counts, with_row_number
 from rollwatch.schemas import SCANNER_HIT, STOCK_DAY
+from rollwatch.staging import stage
 
 HIT_KEY = ["feed_id", "trade_date", "pos"]
 
@@ -36,8 +37,8 @@ def scanner_for(parsed: DataFrame, day: dt.date | None = None) -> DataFrame:
     return _hits(parsed, F.map_filter("document.picks", lambda stamp, _: stamp == wanted))
 
 
-def scanner_position(by: str = "mcap", descending: bool | None = None) -> Column:
-    """A hit's place in its list when sorted by one column; ties keep the feed's order.
+def scanner_order(by: str = "mcap", descending: bool | None = None) -> list[Column]:
+    """The order of a list's hits by one column; ties keep the feed's order.
 
     Unless told otherwise, market value sorts descending and text ascending. Missing values sort as
     zero or as empty text.
@@ -46,8 +47,12 @@ def scanner_position(by: str = "mcap", descending: bool | None = None) -> Column
         raise ValueError(f"hits sort by one of {list(SCANNER_HIT)}, not {by!r}")
     key = F.zeroifnull(by) + 0.0 if by == "mcap" else F.coalesce(by, F.lit(""))
     descending = by == "mcap" if descending is None else descending
-    in_order = Window.partitionBy("feed_id", "trade_date").orderBy(key.desc() if descending else key, "pos")
-    return F.row_number().over(in_order)
+    return [key.desc() if descending else key, F.col("pos")]
+
+
+def scanner_position(by: str = "mcap", descending: bool | None = None) -> Column:
+    """A hit's place in its list under ``scanner_order``."""
+    return F.row_number().over(Window.partitionBy("feed_id", "trade_date").orderBy(*scanner_order(by, descending)))
 
 
 def sort_positions(hits: DataFrame) -> DataFrame:
@@ -61,14 +66,17 @@ def scanner_board(
     parsed: DataFrame, day: dt.date | None = None, by: str = "mcap", descending: bool | None = None
 ) -> DataFrame:
     """One day of each feed, sorted and as display text."""
-    return scanner_for(parsed, day).select(
-        "feed_id",
-        scanner_position(by, descending).alias("row_pos"),
-        *STOCK_DAY,
-        "mcap",
-        indian_label(F.col("mcap")).alias("mcap_label"),
-        F.coalesce(named_sector(), F.lit(EM_DASH)).alias("sector_label"),
-    )
+    return _as_board(scanner_for(parsed, day).withColumn("row_pos", scanner_position(by, descending)))
+
+
+def paged_scanner_board(
+    pages: DataFrame, day: dt.date | None = None, by: str = "mcap", descending: bool | None = None
+) -> DataFrame:
+    """``scanner_board`` for feeds of any length, whose each ``page`` names its ``feed_id`` and ``hits_before``."""
+    hits = scanner_for(parse_feeds(pages.withColumnRenamed("page", "feed_id")), day)
+    joined = hits.withColumns({"feed_id": F.col("feed_id.feed_id"), "pos": F.col("pos") + F.col("feed_id.hits_before")})
+    order = scanner_order(by, descending)
+    return _as_board(with_row_number(stage(joined), ["feed_id", "trade_date"], order, "row_pos"))
 
 
 def daily_hit_counts(parsed: DataFrame) -> DataFrame:
@@ -134,5 +142,16 @@ def sector_premiums(history: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def _as_board(placed: DataFrame) -> DataFrame:
+    return placed.select(
+        "feed_id",
+        "row_pos",
+        *STOCK_DAY,
+        "mcap",
+        indian_label(F.col("mcap")).alias("mcap_label"),
+        F.coalesce(named_sector(), F.lit(EM_DASH)).alias("sector_label"),
+    )
+
+
 def _hits(parsed: DataFrame, section: Column) -> DataFrame:
     return explode_records(parsed, ["feed_id"], section).select(*HIT_KEY, *record_values(SCANNER_HIT))

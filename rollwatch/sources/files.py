@@ -1,11 +1,15 @@
 """Folders of files: headed text of any size, and small files that are read whole."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.operators.lines import with_line_ids, with_serials
 from rollwatch.paths import file_entries
-from rollwatch.staging import broadcast_if_small, stage
+from rollwatch.staging import broadcast_if_small, stage, stage_as_table
+
+# A sheet's header has three names per day, some 15 KB a year.
+_MAX_BROADCAST_HEADERS = 512
 
 _ENTRY = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
@@ -19,10 +23,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def located_lines(text: DataFrame) -> DataFrame:
+def located_lines(text: DataFrame, name: Column | None = None) -> DataFrame:
     """The rows of a text scan, batch or stream, each with its file and the block that it was read from."""
     return text.select(
-        _file_name(),
+        _file_name() if name is None else name.alias("file_name"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -33,17 +37,10 @@ def located_lines(text: DataFrame) -> DataFrame:
 def split_headers(located: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``located_lines`` into the files, each with its ``header_line``, and their other lines.
 
-    ``line_id`` is a line's number in its file, the header being 1. A large file is read in blocks by
-    many tasks, so lines are numbered within their block and then shifted by what the earlier blocks
-    hold; the text itself is never shuffled. It is staged, so a file that changes later has no effect.
+    ``line_id`` is a line's number in its file, the header being 1. The text is staged, so a file that
+    changes later has no effect.
     """
-    lines = stage(located.withColumn("serial", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-    earlier_lines = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
-    shifts = blocks.select("file_name", "block", (earlier_lines - F.col("first") + 1).alias("shift"))
-
-    shifted = lines.join(broadcast_if_small(shifts), ["file_name", "block"])
-    numbered = shifted.withColumn("line_id", F.col("serial") + F.col("shift"))
+    numbered = with_line_ids(stage_as_table(with_serials(located)))
     is_header = F.col("line_id") == 1
     files = numbered.where(is_header).selectExpr("file_name", "size_bytes", "landed_at", "line_text AS header_line")
     return stage(files), numbered.where(~is_header).select("line_id", "file_name", "line_text")
@@ -57,7 +54,8 @@ def read_sheet(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     files, lines = split_headers(located_lines(spark.read.text(paths)))
     blanks = files.select("file_name", F.lit(1).cast("bigint").alias("line_id"), F.lit("").alias("line_text"))
-    headed = lines.unionByName(blanks).join(files.select("file_name", "header_line"), "file_name")
+    headers = broadcast_if_small(files.select("file_name", "header_line"), _MAX_BROADCAST_HEADERS)
+    headed = lines.unionByName(blanks).join(headers, "file_name")
     return headed.select(F.struct("file_name", "line_id").alias("line_id"), "header_line", "line_text")
 
 
@@ -78,6 +76,14 @@ def read_documents(spark: SparkSession, path: str, key: str) -> DataFrame:
     )
 
 
+def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
+    """A scanner feed, or those of a folder. Files named ``<feed>.<day>.from-<position>.json`` are pages of one."""
+    name, suffix = _file_name(), r"\.\d{8}\.from-(\d{1,18})\.json\z"
+    hits_before = F.zeroifnull(F.regexp_extract(name, suffix, 1).try_cast("bigint") - 1)
+    page = F.struct(F.xxhash64(F.regexp_replace(name, suffix, "")).alias("feed_id"), hits_before.alias("hits_before"))
+    return _binary_files(spark, path, "*.json").select(page.alias("page"), _text_of_content().alias("json_text"))
+
+
 def read_pick_files(spark: SparkSession, folder: str, desk_id: int = 0) -> DataFrame:
     """Pick lists, one per row: from ``desk_id=<n>`` subfolders, or else one desk's from the folder itself."""
     files = _binary_files(spark, folder, "*.csv")

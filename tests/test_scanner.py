@@ -7,11 +7,13 @@ from operator import itemgetter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollwatch import commands
 from rollwatch.operators.momentum import feed_pages
 from rollwatch.operators.scanner import parse_feeds, scanner_hits
 from rollwatch.plans.scanner import queries
+from rollwatch.sinks.files import write_text_files
 from rollwatch.sinks.findings import read_findings
 from rollwatch.sources.files import read_documents
 from tests.support import assert_same_rows, day, frame, records, sql_rows, tuples
@@ -81,13 +83,31 @@ def test_a_value_of_the_wrong_kind_spoils_only_itself(spark):
 
 def test_a_feed_cut_off_anywhere_or_followed_by_anything_gives_nothing(spark):
     hits = [{"symbol": 'A"}', "mcap": 1.5}, {"symbol": "B", "mcap": "none"}]
+    suffixes = ["}", "]", ",", "x", ',"x":1', ',"short_picks":{}', ',"complete":true} junk', ',{"seal":1}]', "]["]
     for length in (1, 2):
         text = json.dumps({"picks": {"20260409": hits[:length]}, "dates": ["20260409"], "complete": True})
-        damaged = [text[:cut] for cut in range(len(text))] + [text + junk for junk in ("}", "]", ",", "x", text)]
+        damaged = [text[:cut] for cut in range(len(text))] + [text + junk for junk in (*suffixes, text, f",{text}")]
         feeds = [{"feed_id": number, "json_text": feed} for number, feed in enumerate([f"\n {text}\r\n", *damaged])]
         assert tuples(scanner_hits(parse_feeds(frame(spark, "scanner_feeds", feeds))), "feed_id") == [(0,)] * length
 
 
+def test_repeated_keys_spoil_nothing_and_the_last_counts(spark):
+    texts = [
+        '{"picks": {"20260409": [{"symbol": "A", "mcap": "n/a", "x": 1, "x": 2}]}}',
+        '{"picks": {"20260409": [{"mcap": {"x": 1, "x": 2}, "symbol": "A"}]}, "seal": {}}',
+        '{"picks": {"20260409": [{"symbol": "B"}], "20260409": [{"symbol": "C", "symbol": "A"}]}}',
+    ]
+    feeds = frame(spark, "scanner_feeds", [{"feed_id": n, "json_text": text} for n, text in enumerate(texts)])
+    assert tuples(scanner_hits(parse_feeds(feeds)), "feed_id", "symbol", "mcap") == [(n, "A", None) for n in range(3)]
+
+
+def test_a_feed_of_140_megabytes_with_one_stray_value_keeps_every_hit(spark):
+    hit = F.concat(F.lit('{"mcap": 1, "remark": "'), F.repeat(F.col("id").cast("string"), 1_000_000), F.lit('"},'))
+    text = F.concat(F.lit('{"picks": {"20260409": ['), F.repeat(hit, 140), F.lit('{"mcap": "n/a"}]}}'))
+    feeds = spark.range(0, 1, 1, 1).select(F.col("id").alias("feed_id"), text.alias("json_text"))
+    assert tuples(scanner_hits(parse_feeds(feeds)), "mcap") == [(1.0,)] * 140 + [(None,)]
+
+
 def test_unreadable_feeds_are_recorded(spark, sample, tmp_path):
     queries.scanner_feed_load(spark, sample, str(tmp_path))
     unreadable = sorted((row["feed_id"],) for row in sql_rows("readable_feeds", sample) if row["feed"] is None)
@@ -125,9 +145,14 @@ def test_the_momentum_scan_matches_a_walk_through_each_series_and_reads_back_as_
         queries.momentum_consolidation_scan(spark, sample, str(tmp_path))
 
 
-def test_a_long_day_is_published_in_pages(spark):
+def test_a_scan_in_many_pages_reads_back_as_one_feed(spark, any_size, tmp_path):
     schema = {"trade_date": "date", "pos": "int", "symbol": "string", "mcap": "double", "sector": "string"}
-    hits = frame(spark, schema, [(day("2026-04-09"), pos, f"S{pos}", None, None) for pos in range(5, 0, -1)])
-    pages = sorted(records(feed_pages(hits, hits_per_page=2)), key=lambda page: page["page"])
-    symbols = [[hit["symbol"] for hit in json.loads(page["json_text"])["picks"]["20260409"]] for page in pages]
-    assert symbols == [["S1", "S2"], ["S3", "S4"], ["S5"]]
+    rows = [(day(f"2026-04-0{n}"), pos, f"S{9 - pos}", None, None) for n in (8, 9) for pos in range(1, n - 3)]
+    pages = feed_pages(frame(spark, schema, rows), "scan", hits_per_page=2)
+    assert write_text_files(pages, str(tmp_path)) == 5
+    assert all(json.loads(page["text"])["dates"] == ["20260409", "20260408"] for page in records(pages))
+
+    for wanted, expected in (None, rows[4:]), ("20260408", rows[:4]):
+        board = commands.show_scanner(spark, str(tmp_path), wanted)
+        assert len(set(tuples(board, "feed_id"))) == 1
+        assert tuples(board, "trade_date", "row_pos", "symbol") == [row[:3] for row in expected]
