@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollwatch.functions.dates import ISO
 from rollwatch.operators.calendar import broadcast_per_day
 from rollwatch.operators.premium_series import known_premiums
-from rollwatch.operators.screen import PERCENTILE_INPUTS, composite_score, score_candidates, side_candidates
+from rollwatch.operators.screen import PERCENTILE_INPUTS, composite_score, side_candidates
 from rollwatch.schemas import DAY_SIDE, STOCK_DAY
 from rollwatch.staging import stage
 
@@ -22,8 +22,9 @@ DISTINCT_PRECISION = 14
 _SEARCH_STEPS = 8
 _CUTS = 2**_SEARCH_STEPS - 1
 
-# The sketch holds doubles, which cannot tell larger integers apart; those are ranked exactly instead.
-_EXACT_IN_DOUBLES = 2**53
+# The usual sketch holds doubles, which cannot tell large integers apart. Integers get a KLL sketch, which
+# at this size is as accurate.
+_KLL_SIZE = 4096
 
 _MONTH = "yyyy-MM"
 
@@ -75,9 +76,6 @@ def approximate_scores(metrics: DataFrame) -> DataFrame:
     """
     inputs = ["price_chg_pct", "turnover", "combined_oi_change"]
     metrics = stage(metrics.select(*STOCK_DAY, *inputs))
-    if not metrics.where(~F.col("combined_oi_change").between(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES)).isEmpty():
-        return score_candidates(metrics, *inputs).select(*DAY_SIDE, "symbol", *inputs, "score")
-
     candidates = side_candidates(metrics)
     placed = candidates.join(broadcast_per_day(_quantile_grids(candidates)), DAY_SIDE)
 
@@ -97,10 +95,15 @@ def _quantile_grids(candidates: DataFrame) -> DataFrame:
     def run_ends(cuts: str) -> Column:
         return F.transform(cuts, lambda cut: _CUTS + 1 - F.array_position(F.reverse(cuts), cut))
 
+    def cuts_of(value: str) -> Column:
+        if dict(candidates.dtypes)[value] == "bigint":
+            return F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(value, _KLL_SIZE), midpoints)
+        return F.percentile_approx(value, midpoints, QUANTILE_ACCURACY)
+
     midpoints = F.expr(f"array({', '.join(f'{(cut + 0.5) / _CUTS}D' for cut in range(_CUTS))})")
     values = PERCENTILE_INPUTS.values()
     grids = candidates.groupBy(*DAY_SIDE).agg(
-        *[F.percentile_approx(value, midpoints, QUANTILE_ACCURACY).alias(f"{value}_cuts") for value in values],
+        *[cuts_of(value).alias(f"{value}_cuts") for value in values],
         *[F.count(value).alias(f"{value}_count") for value in values],
     )
     return grids.withColumns({f"{value}_ends": run_ends(f"{value}_cuts") for value in values})

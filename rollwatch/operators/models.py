@@ -27,7 +27,9 @@ _SINGULAR = 1e-12
 
 # Newton's method squares its error at each step, so a step this short leaves only rounding error.
 _CONVERGED = 1e-6
-_MAX_STEPS = 100
+
+# In a badly conditioned system, rounding alone makes longer steps. They promise less than this share of the loss.
+_NO_GAIN = 1e-17
 
 
 def fit_score_weights(candidates: DataFrame) -> DataFrame:
@@ -67,6 +69,7 @@ def fit_logistic(rows: DataFrame, outcome: Column) -> np.ndarray | None:
 
     There are none if the features are collinear or a plane separates the outcomes. Separation shows
     as every row lying on its own side, or, with rows on the plane, as the system turning singular.
+    Nothing else ends the search before it has converged.
     """
     sign, margin, features = F.when(outcome, 1.0).otherwise(-1.0), F.col("margin"), _features()
     sums = [
@@ -78,7 +81,7 @@ def fit_logistic(rows: DataFrame, outcome: Column) -> np.ndarray | None:
 
     weights = step = np.zeros(len(COEFFICIENTS))
     least_loss = np.inf
-    for _ in range(_MAX_STEPS):
+    while True:
         placed = rows.withColumn("margin", sign * _dot(_vector(weights + step), features))
         trial = placed.withColumns(chances).agg(*sums).first()
         if trial["loss"] is None or trial["least_margin"] > 0:
@@ -89,9 +92,8 @@ def fit_logistic(rows: DataFrame, outcome: Column) -> np.ndarray | None:
         weights, least_loss, step = weights + step, trial["loss"], _solve(trial)
         if step is None:
             return None
-        if np.abs(step).max() < _CONVERGED:
+        if np.abs(step).max() < _CONVERGED or step @ trial["moments"] < _NO_GAIN * least_loss:
             return weights + step
-    return None
 
 
 def _features() -> list[Column]:

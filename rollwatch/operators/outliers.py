@@ -1,13 +1,10 @@
 """Abnormal roll premiums, found by trimming each day's market until nothing more stands out."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.operators.calendar import broadcast_per_day
 from rollwatch.operators.premium_series import known_premiums
-from rollwatch.operators.ranking import stage_and_measure
 from rollwatch.staging import stage_as_table
 
 DEFAULT_DEVIATIONS = 3.0
@@ -23,12 +20,10 @@ def clip_outliers(history: DataFrame, deviations: float = DEFAULT_DEVIATIONS) ->
     """Every premium with the pass that dropped it, if any, and its day's final mean and deviation.
 
     A pass drops all values further than ``deviations`` from the mean of those still kept; passes
-    repeat until one drops nothing. Equal values share their fate, so where a day's distinct values fit
-    into a task, all its passes run there. Otherwise each pass is a distributed aggregation.
+    repeat until one drops nothing. Each pass is one aggregation over the days that have not settled yet.
     """
     premiums = known_premiums(history)
-    counts, fits = stage_and_measure(premiums.groupBy("trade_date", "next_current").count(), ["trade_date"])
-    days = _trim_within_tasks(counts, deviations) if fits else _trim_across_tasks(premiums, deviations)
+    days = _trim(premiums, deviations)
 
     final = F.element_at("passes", -1)
     return premiums.join(broadcast_per_day(days), "trade_date").select(
@@ -48,24 +43,7 @@ def _dropping_pass(deviations: float) -> Column:
     return F.nullifzero(F.array_position(drops, True)).cast("int")
 
 
-def _trim_within_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    def trim(day: pd.DataFrame) -> pd.DataFrame:
-        values, weights = day["next_current"].to_numpy(), day["count"].to_numpy()
-        passes = []
-        while len(values):
-            mean = np.average(values, weights=weights)
-            stddev = np.sqrt(np.average((values - mean) ** 2, weights=weights))
-            passes.append({"mean": mean, "stddev": stddev})
-            kept = np.abs(values - mean) <= deviations * stddev + _SLACK
-            if kept.all():
-                break
-            values, weights = values[kept], weights[kept]
-        return pd.DataFrame({"trade_date": [day["trade_date"].iloc[0]], "passes": [passes]})
-
-    return counts.groupBy("trade_date").applyInPandas(trim, f"trade_date date, passes {_PASSES}")
-
-
-def _trim_across_tasks(premiums: DataFrame, deviations: float) -> DataFrame:
+def _trim(premiums: DataFrame, deviations: float) -> DataFrame:
     premium, market = F.col("next_current"), F.col("market")
     start = premiums.select("trade_date").distinct()
     days = stage_as_table(start.withColumns({"passes": F.array().cast(_PASSES), "settled": F.lit(False)}))

@@ -2,13 +2,17 @@
 
 Each stock's path is a unit vector, and random hyperplanes (Charikar, STOC 2002) hash vectors that
 point the same way into the same bucket. Only stocks that share a bucket are compared, by their true
-cosine, and each comparison keeps no more than a stock's best few. Buckets stay about the same size
-as the market grows; one that is crowded anyway is compared in full, tile by tile, across tasks.
+cosine, and each comparison keeps no more than a stock's best few.
+
+Every hash table costs a shuffled copy of each path, and small buckets need many tables. So the shuffled
+buckets are as large as a task can hold, and the task splits its bucket with further planes, several
+times over, at no cost in copies. A bucket that is crowded anyway is compared tile by tile, across tasks.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ _HASHED = "symbol string, path array<double>, buckets array<bigint>"
 _PAIRS = "symbol string, neighbor string, similarity double"
 _BUCKET = ["table_no", "bucket"]
 _SEED = 11
+_SPLIT_MISS_RATE = 0.1
+_COSINES_AT_ONCE = 1 << 22
 
 # Equal paths must come out equally similar, whatever order a matrix product adds in.
 _SIMILARITY_DECIMALS = 12
@@ -39,29 +45,44 @@ class NeighbourSearch:
     miss_rate: float = 0.01
     """The chance of missing a pair that is only just similar enough; closer pairs are missed less."""
     bucket_stocks: int = 256
-    """The average size of a bucket to aim for."""
-    tile_stocks: int = 1024
-    """About how many stocks one task compares with as many others."""
+    """The average size of the parts into which a task splits its bucket."""
+    tile_numbers: int = 1 << 22
+    """About how many path entries one task compares with as many others."""
+
+    def hash_shape(self, stocks: int, days: int) -> "HashShape":
+        """The hashing that meets ``miss_rate`` for so many paths."""
+        tile_stocks = max(2, self.tile_numbers // days)
+        planes = max(1, math.ceil(math.log2(max(stocks, 1) * 2 / tile_stocks)))
+        further_planes = max(1, math.ceil(math.log2(max(stocks, 1) / self.bucket_stocks)) - planes)
+        same_side = min(1 - math.acos(self.min_similarity) / math.pi, 0.99)
+        splits = math.ceil(math.log(_SPLIT_MISS_RATE) / math.log1p(-(same_side**further_planes)))
+        found = same_side**planes * (1 - (1 - same_side**further_planes) ** splits)
+        tables = math.ceil(math.log(self.miss_rate) / math.log1p(-found))
+        return HashShape(tables, planes, splits, further_planes, tile_stocks)
+
 
-    def hash_shape(self, stocks: int) -> tuple[int, int]:
-        """How many hash tables to build, and how many hyperplanes each one has."""
-        planes = max(0, math.ceil(math.log2(max(stocks, 1) / self.bucket_stocks)))
-        same_bucket = (1 - math.acos(self.min_similarity) / math.pi) ** planes
-        return (math.ceil(math.log(self.miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1), planes
+class HashShape(NamedTuple):
+    """``tables`` of ``planes`` hyperplanes each; a task makes ``splits`` with ``further_planes`` each."""
+
+    tables: int
+    planes: int
+    splits: int
+    further_planes: int
+    tile_stocks: int
 
 
 def similar_paths(history: DataFrame, search: NeighbourSearch = NeighbourSearch()) -> DataFrame:
     """Each stock's most similar other stocks, by the cosine of their centred premium paths."""
     paths, stocks = stage_counted(premium_paths(history, search.min_days))
+    shape = search.hash_shape(stocks, paths.first()["day_count"] if stocks else 1)
     paths, copied = _set_copies_aside(paths, search.neighbours)
 
-    tables, planes = search.hash_shape(stocks)
-    hashed = stage(paths.mapInArrow(lambda batches: _hash_paths(batches, tables, planes), _HASHED))
+    hashed = stage(paths.mapInArrow(lambda batches: _hash_paths(batches, shape), _HASHED))
     members = hashed.select("symbol", "path", F.posexplode("buckets").alias(*_BUCKET))
     found = (
-        _cut_into_tiles(members, search.tile_stocks)
+        _cut_into_tiles(members, shape.tile_stocks)
         .groupBy(*_BUCKET, "low_block", "high_block")
-        .applyInArrow(lambda tile: _best_in_tile(tile, search.neighbours, search.min_similarity), _PAIRS)
+        .applyInArrow(lambda tile: _best_in_tile(tile, search, shape), _PAIRS)
     )
     pairs = found.groupBy("symbol", "neighbor").agg(F.max("similarity").alias("similarity"))
     best = top_n(pairs, ["symbol"], [F.desc("similarity"), "neighbor"], search.neighbours, "place").drop("place")
@@ -114,7 +135,7 @@ def _cut_into_tiles(members: DataFrame, tile_stocks: int) -> DataFrame:
     return dealt.select(*_BUCKET, *tile, "block", "symbol", "path")
 
 
-def _hash_paths(batches: Iterator[pa.RecordBatch], tables: int, planes: int) -> Iterator[pa.RecordBatch]:
+def _hash_paths(batches: Iterator[pa.RecordBatch], shape: HashShape) -> Iterator[pa.RecordBatch]:
     """Turn paths into unit vectors, 0 on missing days, and give each its bucket in every table."""
     for batch in filter(len, batches):
         stocks, days = len(batch), batch["day_count"][0].as_py()
@@ -125,8 +146,7 @@ def _hash_paths(batches: Iterator[pa.RecordBatch], tables: int, planes: int) ->
         vectors[rows, batch["day_nos"].flatten().to_numpy() - 1] = premiums - means[rows]
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
-        hyperplanes = np.random.default_rng(_SEED).standard_normal((tables, days, planes))
-        buckets = np.stack([(vectors @ normals > 0) @ (1 << np.arange(planes)) for normals in hyperplanes], axis=1)
+        buckets = _buckets(vectors, shape.tables, shape.planes, _SEED)
         yield pa.record_batch({"symbol": batch["symbol"], "path": _as_lists(vectors), "buckets": _as_lists(buckets)})
 
 
@@ -134,34 +154,48 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
 
 
-def _best_in_tile(tile: pa.Table, neighbours: int, min_similarity: float) -> pa.Table:
+def _buckets(vectors: np.ndarray, tables: int, planes: int, seed: int) -> np.ndarray:
+    hyperplanes = np.random.default_rng(seed).standard_normal((tables, vectors.shape[1], planes))
+    return np.stack([(vectors @ normals > 0) @ (1 << np.arange(planes)) for normals in hyperplanes], axis=1)
+
+
+def _split_further(vectors: np.ndarray, shape: HashShape, table_no: int) -> list[np.ndarray]:
+    """The sets of rows to compare. A crowd that the planes fail to split costs less as one set."""
+    parts = []
+    for buckets in _buckets(vectors, shape.splits, shape.further_planes, _SEED + 1 + table_no).T:
+        order = np.argsort(buckets, kind="stable")
+        parts += np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
+    return parts if sum(len(part) ** 2 for part in parts) < len(vectors) ** 2 else [np.arange(len(vectors))]
+
+
+def _best_in_tile(tile: pa.Table, search: NeighbourSearch, shape: HashShape) -> pa.Table:
     """Each stock's best neighbours in the tile's other block, or in its own if the tile has only one."""
     tile = tile.sort_by("symbol")
     vectors = tile["path"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     blocks = tile["block"].to_numpy()
-    low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-
-    stocks, others, similarities = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    for own, other in {(low, high), (high, low)}:
-        rows, columns = np.flatnonzero(blocks == own), np.flatnonzero(blocks == other)
-        if not len(columns):
-            continue
-        cosines = np.round(vectors[rows] @ vectors[columns].T, _SIMILARITY_DECIMALS)
-        if own == other:
-            np.fill_diagonal(cosines, -np.inf)
-        for _ in range(neighbours):
+    table_no, low, high = (tile[name][0].as_py() for name in ("table_no", "low_block", "high_block"))
+
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for part in _split_further(vectors, shape, table_no):
+        for own, other in {(low, high), (high, low)}:
+            found += _best_among(vectors, part[blocks[part] == own], part[blocks[part] == other], search)
+    stocks, others, similarities = map(np.concatenate, zip(*found))
+
+    _, pairs = np.unique(stocks * len(tile) + others, return_index=True)
+    pairs = pairs[np.lexsort((-similarities[pairs], stocks[pairs]))]
+    best = pairs[np.arange(len(pairs)) - np.searchsorted(stocks[pairs], stocks[pairs]) < search.neighbours]
+    symbol, neighbor = (tile["symbol"].take(rows[best]) for rows in (stocks, others))
+    return pa.table({"symbol": symbol, "neighbor": neighbor, "similarity": similarities[best]})
+
+
+def _best_among(
+    vectors: np.ndarray, stocks: np.ndarray, others: np.ndarray, search: NeighbourSearch
+) -> Iterator[tuple]:
+    for rows in np.array_split(stocks, 1 + len(stocks) * len(others) // _COSINES_AT_ONCE) if len(others) else ():
+        cosines = np.round(vectors[rows] @ vectors[others].T, _SIMILARITY_DECIMALS)
+        cosines[rows[:, None] == others] = -np.inf
+        for _ in range(search.neighbours):
             best = np.arange(len(rows)), cosines.argmax(axis=1)
-            close = cosines[best] >= min_similarity
-            stocks.append(rows[close])
-            others.append(columns[best[1]][close])
-            similarities.append(cosines[best][close])
+            close = cosines[best] >= search.min_similarity
+            yield rows[close], others[best[1]][close], cosines[best][close]
             cosines[best] = -np.inf
-
-    symbols = tile["symbol"]
-    return pa.table(
-        {
-            "symbol": symbols.take(np.concatenate(stocks)),
-            "neighbor": symbols.take(np.concatenate(others)),
-            "similarity": np.concatenate(similarities),
-        }
-    )

@@ -140,8 +140,9 @@ def test_hashing_finds_nearly_all_pairs_at_the_threshold(spark):
     chance = np.random.default_rng(7)
     tides = chance.normal(size=(150, 40))
     history = history_rows({f"S{n}": tides[n % 150] + chance.normal(0, 0.3, 40) for n in range(450)})
-    search = NeighbourSearch(bucket_stocks=8)
-    assert search.hash_shape(450) == (10, 6)
+    search = NeighbourSearch(bucket_stocks=8, tile_numbers=40 * 250)
+    shape = search.hash_shape(450, 40)
+    assert (shape.planes, shape.further_planes) == (2, 4)
     assert recall_of(similar_paths(frame(spark, "premium_store", history), search), history) > 0.97
 
 
@@ -151,5 +152,19 @@ def test_a_crowd_of_near_and_exact_copies_is_searched_in_full(spark, any_size):
     paths = {f"NEAR{n}": tide + chance.normal(0, 0.05, 30) for n in range(120)}
     paths.update({f"COPY{n}": tide for n in range(60)}, FLAT=[0.1] * 30, SHORT=tide[:19], MIRROR=-tide)
     history = history_rows(paths)
-    search = NeighbourSearch(bucket_stocks=32, tile_stocks=25)
+    search = NeighbourSearch(bucket_stocks=32, tile_numbers=30 * 25)
     assert recall_of(similar_paths(frame(spark, "premium_store", history), search), history) == 1
+
+
+def test_every_market_is_hashed_and_a_large_one_is_copied_only_a_few_times():
+    shapes = [NeighbourSearch().hash_shape(stocks, 60) for stocks in (10, 10**6, 10**8)]
+    assert all(shape.planes > 0 and shape.further_planes > 0 for shape in shapes)
+    assert shapes[1].tables < 10 and shapes[2].tables < 32
+
+
+def test_a_market_with_one_common_factor_keeps_its_recall(spark):
+    chance = np.random.default_rng(9)
+    market = chance.normal(size=30)
+    history = history_rows({f"S{n}": market + chance.normal(0, chance.uniform(0.3, 1), 30) for n in range(700)})
+    search = NeighbourSearch(bucket_stocks=4, tile_numbers=30 * 200)
+    assert recall_of(similar_paths(frame(spark, "premium_store", history), search), history) > 0.95
