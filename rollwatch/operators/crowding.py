@@ -1,33 +1,41 @@
 """Groups of stocks that keep turning up on the same pick lists."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.operators.components import both_ways, connected_components
+from rollwatch.operators.components import connected_components, joined_roots
 from rollwatch.operators.pick_lists import PICK_LIST
-from rollwatch.operators.ranking import top_n
-from rollwatch.staging import broadcast_within, stage, stage_counted
+from rollwatch.operators.ranking import with_position
+from rollwatch.staging import broadcast_within, stage, stage_as_table, stage_counted
 
 MIN_SHARED_LISTS = 7
 
-# A list is joined to itself in blocks of about this many members, so a long one spreads over tasks.
-BLOCK_MEMBERS = 128
+# A task counts the shared lists between two blocks of this many stocks, in a table of that size squared.
+BLOCK_STOCKS = 2048
 
 
-def co_picked_groups(records: DataFrame, min_shared: int = MIN_SHARED_LISTS) -> DataFrame:
+def co_picked_groups(
+    records: DataFrame, min_shared: int = MIN_SHARED_LISTS, block_stocks: int = BLOCK_STOCKS
+) -> DataFrame:
     """Every picked stock with its number of ``links`` and its group: all that chains of links reach.
 
     Stocks that are on exactly the same lists are twins: they have the same links, so one of them stands
     for all. Copies of a list, however long it is, thus add no pairs among those who are only on them.
     """
-    members = stage(list_members(records))
+    named = records.where(F.isnotnull("symbol"))
+    members = stage(named.select("symbol", F.struct(*PICK_LIST).alias("list")).distinct())
     stocks = stage(_with_list_sets(members, min_shared))
     frequent = stocks.where(F.isnotnull("list_set"))
     nodes, count = stage_counted(
-        frequent.groupBy("list_set").agg(F.min("symbol").alias("node"), F.count("*").alias("twins"))
+        frequent.groupBy("list_set").agg(F.min("symbol").alias("stand_in"), F.count("*").alias("twins"))
     )
-    stand_ins = broadcast_within(nodes.select(F.col("node").alias("symbol")), count)
-    links = stage(co_pick_links(members.join(stand_ins, "symbol", "left_semi"), min_shared))
+    nodes = with_position(nodes, ["stand_in"], "node")
+    stand_ins = broadcast_within(nodes.selectExpr("stand_in AS symbol", "node", "twins"), count)
+    links = stage_as_table(_link_summaries(members.join(stand_ins, "symbol"), min_shared, min(block_stocks, count + 1)))
 
     grouped = frequent.join(broadcast_within(_group_nodes(nodes, count, links), count), "list_set")
     alone = {"group_symbol": F.col("symbol"), "group_size": F.lit(1), "links": F.lit(0)}
@@ -35,54 +43,41 @@ def co_picked_groups(records: DataFrame, min_shared: int = MIN_SHARED_LISTS) ->
     return grouped.select("symbol", *alone).union(rare.select("symbol", *alone))
 
 
-def list_members(records: DataFrame) -> DataFrame:
-    """One row per stock and ``list`` that it is on. ``list`` is a struct that sorts shortest list first."""
-    members = records.select(*PICK_LIST, "symbol").repartition(*PICK_LIST).distinct()
-    # A list is a single file, which bounds this window.
-    sized = members.withColumn("size", F.count("symbol").over(Window.partitionBy(*PICK_LIST)))
-    return sized.where(F.isnotnull("symbol")).select("symbol", F.struct("size", *PICK_LIST).alias("list"))
+def _link_summaries(members: DataFrame, min_shared: int, block_stocks: int) -> DataFrame:
+    """For each two blocks and linked ``node`` in them: the stocks that it ``reached``, and its tree's ``root``.
 
+    A list is cut into its parts by block, and two blocks meet only if some list has a part in both. Pairs
+    of stocks exist only as counters inside a task, which takes in the lists one at a time.
+    """
+    block = F.expr(f"node div {block_stocks}").alias("block")
+    parts = stage_as_table(members.groupBy("list", block).agg(F.collect_list(F.struct("node", "twins")).alias("part")))
+    low, high = (parts.toDF("list", f"{side}_block", side) for side in ("low", "high"))
 
-def co_pick_links(members: DataFrame, min_shared: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:
-    """Exactly the pairs of stocks, ``a`` and ``b``, that share at least ``min_shared`` lists.
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summarise_tile(batches, min_shared, block_stocks)
 
-    This is a prefix-filtered overlap join (Chaudhuri, Ganti and Kaushik, ICDE 2006). A stock on too
-    few lists pairs with nobody. Every other stock holds back its ``min_shared - 1`` longest lists,
-    since a true partner must also be on one of the rest. Candidates come only from what is left, and
-    the held-back lists are then looked up for the candidates that still fall short.
-    """
-    held_back = F.col("place") < min_shared
-    longest = top_n(members, ["symbol"], [F.desc("list")], min_shared, "place")
-    stocks = longest.groupBy("symbol").agg(
-        F.collect_list(F.when(held_back, F.col("list"))).alias("held_back"),
-        F.min(F.when(~held_back, F.col("list"))).alias("last_open"),
-    )
-    stocks, count = stage_counted(stocks.where(F.isnotnull("last_open")))
-    open_lists = members.join(broadcast_within(stocks.drop("held_back"), count), "symbol")
-    open_lists = open_lists.where(F.col("list") <= F.col("last_open"))
-
-    # Of two stocks, a is the one that holds back sooner. Every list that they share is then either
-    # open for both, and counted here, or held back by a.
-    turn, blocks = F.struct("last_open", "symbol"), F.ceil(F.col("list.size") / block_members)
-    seekers = open_lists.select("list", turn.alias("first"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    partners = open_lists.select("list", turn.alias("second"), F.pmod(F.xxhash64("symbol"), blocks).alias("block"))
-    candidates = (
-        seekers.join(partners.hint("merge"), ["list", "block"])
-        .where(F.col("first") < F.col("second"))
-        .groupBy(F.col("first.symbol").alias("a"), F.col("second.symbol").alias("b"))
-        .agg(F.count("*").alias("shared"))
-    )
+    tiles = low.join(high, "list").where(F.col("low_block") <= F.col("high_block")).drop("list")
+    return tiles.groupBy("low_block", "high_block").applyInArrow(summarise, "node long, root long, reached long")
 
-    to_look_up = F.explode_outer(F.when(F.col("shared") < min_shared, F.col("held_back"))).alias("list")
-    return (
-        candidates.join(broadcast_within(stocks.select(F.col("symbol").alias("a"), "held_back"), count), "a")
-        .select("a", "b", "shared", to_look_up)
-        .join(members.select(F.col("symbol").alias("b"), "list", F.lit(1).alias("found")), ["b", "list"], "left")
-        .groupBy("a", "b")
-        .agg((F.max("shared") + F.count("found")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .select("a", "b")
-    )
+
+def _summarise_tile(batches: Iterator[pa.RecordBatch], min_shared: int, size: int) -> pa.RecordBatch:
+    shared, twins = np.zeros((size, size), np.uint32), np.zeros((2, size), np.int64)
+    for batch in batches:
+        sides = []
+        for side, parts in enumerate((batch["low"], batch["high"])):
+            places = parts.flatten().field("node").to_numpy() % size
+            twins[side, places] = parts.flatten().field("twins").to_numpy()
+            sides.append(np.split(places, parts.value_lengths().to_numpy().cumsum()[:-1]))
+        for rows, columns in zip(*sides):
+            shared[rows[:, None], columns] += 1
+
+    low, high = (batch[name][0].as_py() * size for name in ("low_block", "high_block"))
+    rows, columns = np.nonzero(np.triu(shared >= min_shared, 1) if low == high else shared >= min_shared)
+    nodes = np.concatenate([low + np.arange(size), high + np.arange(size)])
+    reached = np.bincount(np.append(rows, size + columns), np.append(twins[1, columns], twins[0, rows]), 2 * size)
+    root = joined_roots(np.arange(2 * size), rows, size + columns)
+    summary = pa.record_batch({"node": nodes, "root": nodes[root], "reached": reached.astype(np.int64)})
+    return summary.filter(reached > 0)
 
 
 def _with_list_sets(members: DataFrame, min_shared: int) -> DataFrame:
@@ -93,13 +88,13 @@ def _with_list_sets(members: DataFrame, min_shared: int) -> DataFrame:
 
 def _group_nodes(nodes: DataFrame, count: int, links: DataFrame) -> DataFrame:
     """Each of the ``count`` sets of twins with its group, and the number of links that each twin has."""
-    weights = broadcast_within(nodes.select(F.col("node").alias("neighbour"), "twins"), count)
-    reach = both_ways(links).join(weights, "neighbour").groupBy("node").agg(F.sum("twins").alias("reached"))
+    reach = links.groupBy("node").agg(F.sum("reached").alias("reached"))
     placed = stage(
         nodes.join(reach, "node", "left")
-        .join(connected_components(links), "node", "left")
+        .join(connected_components(links.selectExpr("node AS a", "root AS b")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("links", F.zeroifnull("reached") + F.col("twins") - 1)
     )
-    groups = placed.groupBy("component").agg(F.min("node").alias("group_symbol"), F.sum("twins").alias("group_size"))
+    groups = placed.groupBy("component")
+    groups = groups.agg(F.min("stand_in").alias("group_symbol"), F.sum("twins").alias("group_size"))
     return placed.join(broadcast_within(groups, count), "component")

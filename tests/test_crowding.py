@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rollwatch.operators import crowding
 from rollwatch.operators.components import connected_components
-from rollwatch.operators.crowding import co_pick_links, co_picked_groups, list_members
+from rollwatch.operators.crowding import co_picked_groups
 from rollwatch.plans.desks import queries
 from tests.support import day, frame, sql_rows, tuples
 
@@ -40,10 +41,6 @@ def records_of(spark, lists):
     return frame(spark, RECORD, rows)
 
 
-def members_of(spark, lists):
-    return list_members(records_of(spark, lists))
-
-
 def test_groups_match_counting_every_pair(spark, tables):
     lists = defaultdict(list)
     for pick in sql_rows("pick_files_load", tables):
@@ -72,14 +69,24 @@ def test_links_are_exact_with_long_lists_and_a_hub(spark, any_size, min_shared):
     lists = [[*chance.choices(symbols[:25], k=chance.randint(1, 8)), "HUB", None] for _ in range(70)]
     lists += [chance.sample(symbols, 50) for _ in range(8)]
 
-    links = tuples(co_pick_links(members_of(spark, lists), min_shared, block_members=8))
-    assert sorted(tuple(sorted(link)) for link in links) == links_by_hand(lists, min_shared)
+    groups = co_picked_groups(records_of(spark, lists), min_shared, block_stocks=8)
+    assert tuples(groups) == groups_by_hand(lists, min_shared)
 
 
 def test_a_few_lists_of_the_whole_market_are_never_paired_up(spark):
     market = [f"S{number}" for number in range(30_000)]
-    links = tuples(co_pick_links(members_of(spark, [market] * 6 + [market[:3]]), 7))
-    assert links == [("S0", "S1"), ("S0", "S2"), ("S1", "S2")]
+    groups = co_picked_groups(records_of(spark, [market] * 6 + [market[:3]]))
+    assert tuples(groups.where("links > 0")) == [(symbol, "S0", 3, 2) for symbol in market[:3]]
+
+
+def test_twenty_long_lists_stage_rows_by_the_stock_and_not_by_the_link(spark, monkeypatch):
+    chance, market = random.Random(7), [f"S{number}" for number in range(2_000)]
+    staged, stage_as_table = [], crowding.stage_as_table
+    monkeypatch.setattr(crowding, "stage_as_table", lambda df: staged.append(stage_as_table(df)) or staged[-1])
+
+    groups = co_picked_groups(records_of(spark, [chance.sample(market, 1_200) for _ in range(20)]))
+    assert sum(links for (links,) in tuples(groups, "links")) > 2_000_000
+    assert sum(table.count() for table in staged) < 3 * len(market)
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, any_size):
