@@ -50,6 +50,13 @@ def history_from_legs(legs: DataFrame) -> DataFrame:
     return roll_premiums(pivot_closes(legs)).withColumnRenamed("m1_close", "current_px").select(*HISTORY)
 
 
+def history_revisions(legs: DataFrame) -> DataFrame:
+    """``history_from_legs`` with a row for every stock; one without any close has ``is_listed`` false."""
+    is_listed = (F.count("close_px") > 0).alias("is_listed")
+    closes = legs.groupBy(*BY_STOCK_DAY).agg(*_per_leg("close_px", "close"), is_listed)
+    return roll_premiums(closes).withColumnRenamed("m1_close", "current_px").select(*HISTORY, "is_listed")
+
+
 def premium_history(quotes: DataFrame) -> DataFrame:
     """The front price and both roll premiums per stock and day; stocks without any close are left out."""
     return history_from_legs(curve_legs(quotes))

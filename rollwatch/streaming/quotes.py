@@ -1,22 +1,30 @@
 """Tables kept current from a stream of quote lines. A day's lines may come in any batches, in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.functions.numbers import CRORE, total
-from rollwatch.jobs.history import history_table
 from rollwatch.operators.audits import contract_lines
 from rollwatch.operators.calendar import distinct_days
-from rollwatch.operators.curves import LEGS, curve_legs, history_from_legs
+from rollwatch.operators.curves import LEGS, curve_legs, history_revisions
 from rollwatch.operators.futures import near_expiries
 from rollwatch.operators.screen import DEFAULT_TOP, merge_stock_totals, metrics_from_totals, stock_totals, top_picks
-from rollwatch.schemas import QUOTE_FIELDS
+from rollwatch.schemas import HISTORY, MEASURES, QUOTE_FIELDS, STOCK_DAY
 from rollwatch.sinks.picks import PickStore
-from rollwatch.staging import stage
+from rollwatch.staging import broadcast_within, stage, stage_counted
 from rollwatch.streaming.batches import run_stream
-from rollwatch.streaming.state import BatchLog, KeyedTable
+from rollwatch.streaming.state import BatchLog
 
 _LINE_CONTENT = {"trade_date": "date", **QUOTE_FIELDS}
+_REVISIONS = {**HISTORY, "is_listed": "boolean", "revision": "bigint"}
+_CONTRACTS = {
+    "contract": "string",
+    "latest": "struct<symbol: string, instrument_type: string, expiry: date, close_px: double, oi: bigint>",
+    "recency": "struct<trade_date: date, earliness: bigint>",
+    "first_date": "date",
+    "line_count": "bigint",
+}
+_FINGERPRINTS = {"trade_date": "date", "high": "bigint", "low": "bigint"}
 _ARRIVALS = {
     "trade_date": "date",
     "instrument_type": "string",
@@ -32,35 +40,45 @@ def maintain_history(quotes: DataFrame, output: str, poll: str | None = None) ->
     """Keep ``<output>/history`` equal to the premium history of all lines so far, and return it.
 
     A line that is not among a stock's three nearest can never become one of them, so each batch's three,
-    in ``<output>/legs``, are all the state there is.
+    in ``<output>/legs``, are all the state there is. Only the stocks and days that a batch has lines for
+    are computed again and written.
     """
     spark = quotes.sparkSession
-    history = history_table(spark, f"{output}/history")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        arrived = curve_legs(batch)
-        state = BatchLog(spark, f"{output}/legs", dict(arrived.dtypes))
-        legs, days = state.fold(arrived, batch_id, lambda both: near_expiries(both, len(LEGS)))
-        history.replace_days(history_from_legs(legs), covering=days)
+        arrived, count = stage_counted(curve_legs(batch))
+        state = BatchLog(spark, f"{output}/legs", dict(arrived.dtypes), _nearest_legs)
+        state.append(arrived, batch_id)
+
+        touched = broadcast_within(arrived.select(*STOCK_DAY), count)
+        earlier = state.unmerged(distinct_days(arrived), before=batch_id).join(touched, STOCK_DAY, "left_semi")
+        revised = history_revisions(_nearest_legs(earlier.unionByName(arrived)))
+        _history_log(spark, output).append(revised.withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)
 
     run_stream(quotes, fold, output, poll)
-    return history.read()
+    return streamed_history(spark, output)
+
+
+def streamed_history(spark: SparkSession, output: str) -> DataFrame:
+    """The history that ``maintain_history`` keeps under ``output``, as it is now."""
+    return _history_log(spark, output).read().where("is_listed").select(*HISTORY)
 
 
 def maintain_picks(quotes: DataFrame, output: str, poll: str | None = None, top: int = DEFAULT_TOP) -> DataFrame:
     """Keep ``<output>/picks`` equal to the screen of all lines so far, and return the picks.
 
     One late line can shift every percentile of its day. So each day that gets lines is screened again,
-    from the one row per stock and batch in ``<output>/totals`` rather than from its lines.
+    from the running totals per stock in ``<output>/totals`` rather than from its lines.
     """
     spark = quotes.sparkSession
     store = PickStore(spark, f"{output}/picks")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        arrived = stock_totals(batch)
-        state = BatchLog(spark, f"{output}/totals", dict(arrived.dtypes))
-        totals, days = state.fold(arrived, batch_id, merge_stock_totals)
-        store.replace_days(top_picks(metrics_from_totals(totals), top), days)
+        arrived = stage(stock_totals(batch))
+        days = distinct_days(arrived)
+        state = BatchLog(spark, f"{output}/totals", dict(arrived.dtypes), merge_stock_totals)
+        state.append(arrived, batch_id)
+        store.replace_days(top_picks(metrics_from_totals(state.read(days) if batch_id else arrived), top), days)
 
     run_stream(quotes, fold, output, poll)
     return store.read()
@@ -70,49 +88,44 @@ def maintain_latest_quotes(quotes: DataFrame, output: str, poll: str | None = No
     """Keep every contract's latest quote in ``<output>/contracts``, and return them.
 
     The latest line is the first one of the contract's newest day, so a late older day only adds to
-    ``first_date`` and ``line_count``. This is a streaming aggregation, and its updates are upserted.
+    ``first_date`` and ``line_count``. A batch writes one row for each contract that it has lines for.
     """
-    quote = F.struct("symbol", "instrument_type", "expiry", "close_px", "oi")
-    contracts = (
-        contract_lines(quotes)
-        .groupBy("contract")
-        .agg(
-            F.max_by(quote, F.struct("trade_date", F.bitwise_not("line_id"))).alias("latest"),
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
-            F.count("*").alias("line_count"),
-        )
-        .select(
-            "contract",
-            "latest.symbol",
-            "latest.instrument_type",
-            "latest.expiry",
-            "first_date",
-            "last_date",
-            "latest.close_px",
-            "latest.oi",
-            "line_count",
-        )
+    table = BatchLog(quotes.sparkSession, f"{output}/contracts", _CONTRACTS, _merge_contracts)
+    lines = contract_lines(quotes).select(
+        "contract",
+        F.struct("symbol", "instrument_type", "expiry", "close_px", "oi").alias("latest"),
+        F.struct("trade_date", F.bitwise_not("line_id").alias("earliness")).alias("recency"),
+        F.col("trade_date").alias("first_date"),
+        F.lit(1).alias("line_count"),
+    )
+    run_stream(lines, lambda batch, batch_id: table.append(_merge_contracts(batch), batch_id), output, poll)
+    return table.read().select(
+        "contract",
+        "latest.symbol",
+        "latest.instrument_type",
+        "latest.expiry",
+        "first_date",
+        F.col("recency.trade_date").alias("last_date"),
+        "latest.close_px",
+        "latest.oi",
+        "line_count",
     )
-    table = KeyedTable(quotes.sparkSession, f"{output}/contracts", dict(contracts.dtypes), key="contract")
-    run_stream(contracts, table.upsert, output, poll)
-    return table.read()
 
 
 def monitor_arrivals(quotes: DataFrame, output: str, poll: str | None = None) -> DataFrame:
     """Count lines, repeats, lateness and turnover per day and type, and return the totals so far.
 
     ``<output>/arrivals`` has each batch's counts. A repeat can come at any distance from its original,
-    so ``<output>/seen`` has every distinct line. Copies are merged map-side, and a batch is compared
-    only with its own days.
+    so ``<output>/seen`` has a 128-bit fingerprint of every distinct line. Copies are merged map-side, and
+    a batch is compared only with its own days.
     """
-    arrivals = BatchLog(quotes.sparkSession, f"{output}/arrivals", _ARRIVALS)
-    seen = BatchLog(quotes.sparkSession, f"{output}/seen", _LINE_CONTENT)
+    arrivals = BatchLog(quotes.sparkSession, f"{output}/arrivals", _ARRIVALS, _add_up_arrivals)
+    seen = BatchLog(quotes.sparkSession, f"{output}/seen", _FINGERPRINTS)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        lines = stage(_merge_copies(batch))
+        lines, count = stage_counted(_merge_copies(batch))
         if batch_id:
-            lines = stage(_mark_first_sightings(lines, seen.before(batch_id, distinct_days(lines))))
+            lines = stage(_mark_first_sightings(lines, count, seen.unmerged(distinct_days(lines), before=batch_id)))
         is_new = F.col("is_new")
         seen.append(lines.where(is_new), batch_id)
 
@@ -124,23 +137,50 @@ def monitor_arrivals(quotes: DataFrame, output: str, poll: str | None = None) ->
         arrivals.append(_add_up_arrivals(lines.withColumns(counts)), batch_id)
 
     run_stream(quotes.where(F.isnotnull("trade_date")), fold, output, poll)
-    return _add_up_arrivals(arrivals.read())
+    return arrivals.read()
+
+
+def _nearest_legs(legs: DataFrame) -> DataFrame:
+    return near_expiries(legs, len(LEGS))
+
+
+def _history_log(spark: SparkSession, output: str) -> BatchLog:
+    def latest(revisions: DataFrame) -> DataFrame:
+        last = F.max(F.struct("revision", "is_listed", *MEASURES))
+        return revisions.groupBy(*STOCK_DAY).agg(last.alias("last")).select(*STOCK_DAY, "last.*")
+
+    return BatchLog(spark, f"{output}/history", _REVISIONS, latest)
+
+
+def _merge_contracts(contracts: DataFrame) -> DataFrame:
+    return contracts.groupBy("contract").agg(
+        F.max_by("latest", "recency").alias("latest"),
+        F.max("recency").alias("recency"),
+        F.min("first_date").alias("first_date"),
+        F.sum("line_count").alias("line_count"),
+    )
 
 
 def _merge_copies(lines: DataFrame) -> DataFrame:
     days_late = F.greatest(F.datediff(F.col("loaded_at").cast("date"), "trade_date"), F.lit(0))
-    return lines.groupBy(*_LINE_CONTENT).agg(
+    distinct = lines.groupBy(*_LINE_CONTENT).agg(
         F.count("*").alias("line_count"),
         F.count_if(days_late > 0).alias("late_lines"),
         F.max(days_late).alias("max_days_late"),
         F.lit(True).alias("is_new"),
     )
-
-
-def _mark_first_sightings(lines: DataFrame, earlier: DataFrame) -> DataFrame:
-    content = F.struct(*_LINE_CONTENT)
-    matched = lines.join(earlier.select(content.alias("earlier")), content == F.col("earlier"), "left")
-    return matched.withColumn("is_new", F.isnull("earlier")).drop("earlier")
+    # A hash passes over nulls, so it is also told where they are.
+    content = [part for name in _LINE_CONTENT for part in (F.isnull(name), name)]
+    marked = distinct.withColumns({half: F.xxhash64(F.lit(half), *content) for half in ("high", "low")})
+    return marked.drop(*set(QUOTE_FIELDS) - {"instrument_type", "turnover"})
+
+
+def _mark_first_sightings(lines: DataFrame, count: int, earlier: DataFrame) -> DataFrame:
+    """The earlier fingerprints stream past a small batch, and are shuffled only for a large one."""
+    key = list(_FINGERPRINTS)
+    repeats = earlier.join(broadcast_within(lines.select(key), count), key, "left_semi")
+    repeats = repeats.withColumn("is_new", F.lit(False))
+    return lines.drop("is_new").join(broadcast_within(repeats, count), key, "left").fillna({"is_new": True})
 
 
 def _add_up_arrivals(counts: DataFrame) -> DataFrame:

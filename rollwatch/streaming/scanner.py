@@ -8,7 +8,7 @@ from rollwatch.operators.scanner import last_sighting, named_sector, parse_feeds
 from rollwatch.sinks.findings import record_findings
 from rollwatch.staging import stage
 from rollwatch.streaming.batches import run_stream
-from rollwatch.streaming.state import BatchLog, KeyedTable
+from rollwatch.streaming.state import BatchLog
 
 _SIGHTING = "struct<trade_date: date, feed_id: bigint, pos: int, value: {}>"
 _REGISTER = {
@@ -26,14 +26,14 @@ def maintain_symbol_register(feeds: DataFrame, output: str, poll: str | None = N
     ``<output>/seen`` lists the feeds that were counted, so a second delivery is dropped however late.
     """
     spark = feeds.sparkSession
-    register = KeyedTable(spark, f"{output}/symbols", _REGISTER, key="symbol")
+    register = BatchLog(spark, f"{output}/symbols", _REGISTER, _merge_sightings)
     seen = BatchLog(spark, f"{output}/seen", {"feed_id": "bigint"})
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        parsed = stage(parse_feeds(batch.join(seen.before(batch_id), "feed_id", "left_anti")))
+        parsed = stage(parse_feeds(batch.join(seen.unmerged(before=batch_id), "feed_id", "left_anti")))
         seen.append(parsed, batch_id)
         record_findings(unreadable_documents(parsed), output, "unreadable_documents", batch_id)
-        register.upsert(_sightings(scanner_hits(parsed)), batch_id, _merge_sightings)
+        register.append(_sightings(scanner_hits(parsed)), batch_id)
 
     run_stream(feeds, fold, output, poll)
     return register.read().select(
@@ -62,7 +62,7 @@ def _sightings(hits: DataFrame) -> DataFrame:
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    """Combine a symbol's stored row with its row from the batch."""
+    """Combine a symbol's rows from several batches."""
     return sightings.groupBy("symbol").agg(
         F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
         F.sum("feeds").alias("feeds"),

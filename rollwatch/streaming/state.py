@@ -1,89 +1,79 @@
-"""What a stream remembers between batches, kept in Parquet tables rather than in executor memory.
-
-Wherever a run is cut off, folding its last batch again must count that batch exactly once. So
-neither table here ever overwrites the only copy of what earlier batches left.
-"""
+"""What a stream remembers between batches, kept in Parquet rather than in executor memory."""
 
 import datetime as dt
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.operators.calendar import distinct_days
-from rollwatch.schemas import Schema
+from rollwatch.paths import list_names, literal
+from rollwatch.schemas import Schema, ddl, empty_table
 from rollwatch.sinks.tables import PartitionedTable
-from rollwatch.staging import stage
+
+# Every so many folders are merged into one, every so many of those again, and so on.
+FAN_IN = 8
+
+Days = Collection[dt.date] | None
 
 
 class BatchLog:
-    """An append-only table with a folder per micro-batch, inside a folder per day if its rows have one."""
+    """A table with a folder per micro-batch, inside a folder per day if its rows have one.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    A batch appends only its own rows, and ``merge`` combines those of several batches when they are
+    read. Every eighth folder also takes in the seven before it, every sixty-fourth the last sixty-four,
+    and so on. So a reader opens a logarithmic number of folders, and a row is rewritten as rarely.
+    Earlier folders are never changed, and a replayed batch therefore counts exactly once.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, merge: Callable[[DataFrame], DataFrame] = lambda df: df
+    ):
+        self._spark, self._path, self._schema, self._merge = spark, path, schema, merge
         folders = ["trade_date", "batch_id"] if "trade_date" in schema else ["batch_id"]
         self._table = PartitionedTable(spark, path, {**schema, "batch_id": "bigint"}, folders)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows. A replay writes the same folders again."""
+        """Store a batch's rows, which are read twice. A replay writes the same folders again."""
+        days = distinct_days(rows) if batch_id and "trade_date" in self._schema else []
+        absorbed = []
+        for earlier in self._folders(days, batch_id):
+            absorbed += set(_current(earlier)) - set(_current([*earlier, None]))
+        if absorbed:
+            rows = self._merge(self._read(absorbed).unionByName(rows.select(*self._schema)))
         self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
-    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
-        """The rows of all batches, or only those of some days."""
-        return self._table.read(days).drop("batch_id")
-
-    def before(self, batch_id: int, days: Collection[dt.date] | None = None) -> DataFrame:
-        """The rows of earlier batches, or only those of some days."""
-        return self._table.read(days).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def fold(
-        self, partial: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, list[dt.date]]:
-        """Append a batch's partial summary. Returns its days' summaries over all batches, and those days."""
-        partial = stage(partial)
-        days = distinct_days(partial)
-        self.append(partial, batch_id)
-        return (merge(self.before(batch_id, days).unionByName(partial)) if batch_id else partial), days
-
-
-class KeyedTable:
-    """A table with one row per key, split into hash buckets so that a batch rewrites only some.
-
-    The number of buckets must stay the same for the life of the table. It does not limit
-    parallelism, since a bucket is written by as many tasks as its size calls for.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: str, buckets: int = 16):
-        self.key = key
-        self._bucket = F.pmod(F.hash(key), F.lit(buckets))
-        bucketed = {**schema, "bucket": "int"}
-        self._table = PartitionedTable(spark, path, bucketed, ["bucket"])
-        self._journal = PartitionedTable(spark, f"{path}-journal", {**bucketed, "batch_id": "bigint"}, ["bucket"])
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self._table.read().drop("bucket")
-
-    def upsert(self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Insert a batch's rows. They replace stored rows of the same key, or ``merge`` combines the two.
-
-        The new buckets go to a journal first, and the table is touched only once that has them all. So
-        a replay finds either the table as it was, or a whole journal to copy again.
-        """
-        rows = stage(rows)
-        if batch_id == 0:
-            self._table.replace_partitions(rows.withColumn("bucket", self._bucket))
-            return
-
-        touched = self._buckets_of(rows)
-        if self._buckets_of(self._journal.read(touched).where(F.col("batch_id") == batch_id)) != touched:
-            stored = self._table.read(touched).drop("bucket")
-            if merge:
-                merged = merge(stored.unionByName(rows))
-            else:
-                merged = stored.join(rows, self.key, "left_anti").unionByName(rows)
-            stamps = {"bucket": self._bucket, "batch_id": F.lit(batch_id).cast("bigint")}
-            self._journal.replace_partitions(merged.withColumns(stamps))
-        self._table.replace_partitions(self._journal.read(touched))
-
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return set(rows.agg(F.collect_set(self._bucket)).first()[0])
+    def read(self, days: Days = None) -> DataFrame:
+        """The merged rows of all batches, or only those of some days."""
+        return self._merge(self.unmerged(days))
+
+    def unmerged(self, days: Days = None, before: int | None = None) -> DataFrame:
+        """The rows as stored, of all days or some, and of all batches or those ``before`` one."""
+        return self._read([folder for written in self._folders(days, before) for folder in _current(written)])
+
+    def _folders(self, days: Days, before: int | None) -> Iterator[list[str]]:
+        """The batch folders of each day, or of the whole table, oldest first."""
+        parents = [self._path]
+        if "trade_date" in self._schema:
+            parents = [f"{self._path}/trade_date={day}" for day in (self._table.partitions() if days is None else days)]
+        for parent in parents:
+            names = (name.partition("=") for name in list_names(self._spark, parent))
+            numbers = sorted(int(number) for column, _, number in names if column == "batch_id")
+            yield [f"{parent}/batch_id={number}" for number in numbers if before is None or number < before]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(ddl(self._table.schema)).option("basePath", self._path)
+        return reader.parquet(*map(literal, sorted(folders))).select(*self._schema)
+
+
+def _current(written: list) -> Iterator:
+    """Those of the folders, given oldest first, that no later one has taken in."""
+    count = len(written)
+    while count:
+        yield written[count - 1]
+        span = 1
+        while count % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        count -= span

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollwatch.plans.streams import queries
 from rollwatch.sinks.tables import PartitionedTable
-from tests.support import arrow_table, assert_same_rows, day, sql_rows, table_rows, tuples
+from rollwatch.streaming import state
+from tests.support import arrow_table, assert_same_rows, day, frame, sql_rows, table_rows, tuples
 
 STREAMS = {
     "stream_premium_history": "daily_quotes",
@@ -39,6 +40,7 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize("name", STREAMS)
 def test_three_deliveries_with_a_crash_end_as_the_definition_says(deliver, awkward, monkeypatch, name):
     rows = table_rows(awkward, STREAMS[name])
+    monkeypatch.setattr(state, "FAN_IN", 2)
     random.Random(4).shuffle(rows)
     for_each_batch = DataStreamWriter.foreachBatch
 
@@ -60,6 +62,7 @@ def test_three_deliveries_with_a_crash_end_as_the_definition_says(deliver, awkwa
 def test_a_stop_inside_any_write_loses_nothing(deliver, awkward, monkeypatch, name):
     """Spark replaces a partition by deleting it and renaming the new one; each write stops between the two."""
     rows = table_rows(awkward, STREAMS[name])
+    monkeypatch.setattr(state, "FAN_IN", 2)
     replace_partitions, stopped_in = PartitionedTable.replace_partitions, set()
 
     def stop_once_per_table(table, new_rows):
@@ -79,7 +82,7 @@ def test_a_stop_inside_any_write_loses_nothing(deliver, awkward, monkeypatch, na
         except StreamingQueryException as error:
             assert "power cut" in str(error)
             delivery = []
-    assert len(stopped_in) >= 2
+    assert len(stopped_in) >= (1 if name == "stream_latest_contract_quotes" else 2)
     assert_same_rows(result, sql_rows(name, awkward))
 
 
@@ -111,3 +114,26 @@ def test_a_feed_delivered_again_later_counts_once(deliver):
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.stream_premium_history(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("name", "tables"), [("stream_latest_contract_quotes", 1), ("stream_premium_history", 2)])
+def test_a_small_batch_writes_only_its_own_keys(deliver, tmp_path, name, tables):
+    def lines(count: int, first_id: int) -> list[dict]:
+        names = ({"symbol": f"S{n}", "contract": f"C{n}"} for n in range(count))
+        return [future(line_id, "2026-04-28", 1.0) | name for line_id, name in enumerate(names, first_id)]
+
+    deliver(name, lines(20_000, 0))
+    before = set((tmp_path / "output").rglob("*.parquet"))
+    assert deliver(name, lines(100, 20_000)).count() == 20_000
+    written = set((tmp_path / "output").rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 100 * tables
+
+
+def test_after_many_batches_a_day_is_read_from_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FAN_IN", 3)
+    schema, busy, quiet = {"trade_date": "date", "lines": "bigint"}, day("2026-04-08"), day("2026-04-09")
+    log = state.BatchLog(spark, str(tmp_path), schema, lambda rows: rows.groupBy("trade_date").sum().toDF(*schema))
+    for batch_id in range(19):
+        log.append(frame(spark, schema, [(busy, 1), (quiet, 1)][: 1 + (batch_id % 4 == 0)]), batch_id)
+    assert tuples(log.read()) == [(busy, 19), (quiet, 5)]
+    assert len(log.read([busy]).inputFiles()) == 3
