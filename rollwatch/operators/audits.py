@@ -28,12 +28,13 @@ def contract_lines(quotes: DataFrame) -> DataFrame:
 def repeated_contracts(quotes: DataFrame) -> DataFrame:
     """Contracts with several lines in a day's report. ``versions`` is 1 where the lines are plain copies.
 
-    The repeated names are found first, so that the figures of all other lines are never shuffled.
+    The repeated names are found first, so that the figures of all other lines are never shuffled. They
+    are found by hash, which bounds a broadcast however long the names are.
     """
-    lines = contract_lines(quotes)
-    repeated = broadcast_if_small(lines.groupBy(*_CONTRACT_DAY).count().where(F.col("count") > 1).drop("count"))
+    lines = contract_lines(quotes).withColumn("hash", F.xxhash64(*_CONTRACT_DAY))
+    repeated = broadcast_if_small(lines.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
     versions = (
-        lines.join(repeated, _CONTRACT_DAY, "left_semi")
+        lines.join(repeated, "hash", "left_semi")
         .groupBy(*_CONTRACT_DAY, *FIGURES)
         .agg(
             F.count("*").alias("copies"),
@@ -41,7 +42,7 @@ def repeated_contracts(quotes: DataFrame) -> DataFrame:
             F.min("line_id").alias("first_line_id"),
         )
     )
-    return versions.groupBy("trade_date", "contract").agg(
+    contracts = versions.groupBy("trade_date", "contract").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.sum("stf_copies").alias("stf_copies"),
@@ -49,6 +50,7 @@ def repeated_contracts(quotes: DataFrame) -> DataFrame:
         F.min("close_px").alias("min_close"),
         F.max("close_px").alias("max_close"),
     )
+    return contracts.where(F.col("copies") > 1)
 
 
 def continuity_breaks(quotes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollwatch.functions.dates import STAMP, parse_date
 from rollwatch.functions.text import csv_fields, field_index, lenient_value
 from rollwatch.operators.calendar import broadcast_per_day, day_table, distinct_days, on_days, with_each_day
-from rollwatch.operators.ranking import with_position
+from rollwatch.operators.ranking import number_ranges
 from rollwatch.schemas import HISTORY, MEASURES, SHEET_SYMBOL_HEADER, STOCK_DAY
 from rollwatch.staging import broadcast_if_small, stage
 
@@ -51,19 +51,21 @@ def align_days(symbols: DataFrame, history: DataFrame, days: Sequence[dt.date])
 def history_to_wide(history: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """One row per symbol, numbered by ``row_no``; ``cells`` has the three measures of each day in turn.
 
-    A row without a date puts its symbol on the sheet and fills no cell.
+    A row without a date puts its symbol on the sheet and fills no cell. One shuffle, by ranges of symbols,
+    serves to gather, to sort and to number; the rows come staged and in order.
     """
     width, entries = len(MEASURES), F.col("entries")
     slots = day_table(history.sparkSession, days)
     entry = F.when(F.isnotnull("date_pos"), F.struct("date_pos", F.array(*MEASURES).alias("cells")))
-    stocks = gather_by_symbol(history.join(broadcast_per_day(slots), "trade_date", "left"), entry, "entries")
+    ranges = history.repartitionByRange("symbol").join(broadcast_per_day(slots), "trade_date", "left")
+    stocks = ranges.groupBy("symbol").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
     def blanks(after: Column, before: Column | int) -> Column:
         return F.array_repeat(F.lit(None).cast("double"), (before - F.zeroifnull(after["date_pos"]) - 1) * width)
 
     filled = F.transform(entries, lambda day, n: F.concat(blanks(F.get(entries, n - 1), day["date_pos"]), day["cells"]))
     cells = F.concat(F.flatten(filled), blanks(F.try_element_at(entries, F.lit(-1)), len(days) + 1))
-    return with_position(stage(stocks.select("symbol", cells.alias("cells"))), ["symbol"], "row_no")
+    return number_ranges(stocks.select("symbol", cells.alias("cells")), ["symbol"], "row_no")
 
 
 def wide_to_panel(wide: DataFrame, days: Sequence[dt.date]) -> DataFrame:
@@ -87,7 +89,7 @@ def sheet_layouts(sheet: DataFrame) -> DataFrame:
     days = F.filter(F.transform(stamps, day_layout), lambda day: day["trade_date"].isNotNull())
     headers = sheet.select("header_line").distinct().withColumn("names", csv_fields(F.col("header_line")))
     symbol_at = field_index(names, SHEET_SYMBOL_HEADER)
-    layouts = headers.select("header_line", symbol_at.alias("symbol_at"), days.alias("days"))
+    layouts = headers.select(_layout_id(), symbol_at.alias("symbol_at"), days.alias("days"))
     return stage(layouts)
 
 
@@ -111,10 +113,15 @@ def history_to_long(sheet: DataFrame, layouts: DataFrame) -> DataFrame:
         return F.struct(day["trade_date"].alias("trade_date"), *values)
 
     layouts = broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS)
-    lines = sheet.join(layouts, "header_line").withColumn("cells", csv_fields(F.col("line_text")))
+    lines = sheet.select("line_id", "line_text", _layout_id()).join(layouts, "layout_id")
+    lines = lines.withColumn("cells", csv_fields(F.col("line_text")))
     decoded = lines.select(
         "line_id", cell(F.col("symbol_at"), "string").alias("symbol"), F.transform("days", day_values).alias("days")
     )
     # Lines without a symbol are dropped last: Spark would evaluate an earlier filter by splitting them again.
     stocks = decoded.groupBy("symbol").agg(F.min_by("days", "line_id").alias("days"), F.count("symbol").alias("lines"))
     return stocks.where(F.col("lines") > 0).select("symbol", F.inline_outer("days")).select(*HISTORY)
+
+
+def _layout_id() -> Column:
+    return F.xxhash64("header_line").alias("layout_id")

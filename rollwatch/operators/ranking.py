@@ -2,12 +2,13 @@
 
 A window function sorts each group in one task. That is the fastest way while groups are modest, and
 impossible once a single day holds billions of rows. So these operators measure their groups first.
-Within ``spark.rollwatch.maxGroupRows`` they use a plain window. Beyond it they cut the sort order
-into ranges, count inside each range, and add what the earlier ranges hold. Both ways give the same
+Those within ``spark.rollwatch.maxGroupRows`` get a plain window. For the others, the sort order is cut
+into ranges, and each range adds what the earlier ones hold to its own counts. Both ways give the same
 rows. Group columns must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,20 +18,20 @@ from rollwatch.staging import broadcast_if_small, broadcast_within, stage, stage
 
 Group = Sequence[str]
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def stage_and_measure(df: DataFrame, group: Group) -> tuple[DataFrame, bool]:
-    """Stage ``df``, and say whether each of its groups fits into one task."""
-    staged, rows = stage_counted(df)
-    return staged, rows <= max_group_rows() or _oversized_groups(staged, group).isEmpty()
+def with_position(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number a whole table from 1 by ``order``, which must leave no ties."""
+    return number_ranges(df.repartitionByRange(*order), order, name)
 
 
-def with_position(df: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number a whole table from 1 by ``order``, which must leave no ties.
+def number_ranges(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """``with_position`` for a table that is already partitioned by ranges of ``order``.
 
     Each sorted range numbers its own rows, and one shift per range makes the numbers run on.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = df.sortWithinPartitions(*order)
     ranges = stage(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
 
@@ -49,14 +50,12 @@ def with_row_number(df: DataFrame, group: Group, order: Order, name: str) -> Dat
     Only the oversized groups are cut into ranges. ``df`` is read more than once, so stage a costly one.
     """
     row_number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    oversized, count = stage_counted(_oversized_groups(df, group))
-    if not count:
-        return df.withColumn(name, row_number)
 
-    oversized = broadcast_within(oversized, count)
-    modest = df.join(oversized, list(group), "left_anti").withColumn(name, row_number)
-    huge = _running_counts_by_range(df.join(oversized, list(group), "left_semi"), group, order, F.lit(1))
-    return huge.select(*df.columns, (F.col("before") + 1).cast("int").alias(name)).unionByName(modest)
+    def by_ranges(huge: DataFrame) -> DataFrame:
+        counted = _running_counts_by_range(huge, group, order, F.lit(1))
+        return counted.select(*df.columns, (F.col("before") + 1).cast("int").alias(name))
+
+    return _by_group_size(df, None, group, lambda modest: modest.withColumn(name, row_number), by_ranges)
 
 
 def top_n(df: DataFrame, group: Group, order: Order, n: int, name: str) -> DataFrame:
@@ -74,35 +73,41 @@ def top_n(df: DataFrame, group: Group, order: Order, n: int, name: str) -> DataF
 
 def with_descending_rank(df: DataFrame, group: Group, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater ``value``; null counts as lowest."""
-    df, fits = stage_and_measure(df, group)
-    if fits:
-        return df.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(F.desc_nulls_last(value))))
+    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc_nulls_last(value)))
     greater = F.col("total") - F.col("before") - F.col("ties")
-    return _look_up(df, value_counts(df, group, value), group, value, name, (greater + 1).cast("int"))
 
+    def by_ranges(huge: DataFrame) -> DataFrame:
+        return _look_up(huge, value_counts(huge, group, value), group, value, name, (greater + 1).cast("int"))
+
+    return _by_group_size(*stage_counted(df), group, lambda modest: modest.withColumn(name, rank), by_ranges)
 
-def with_percentiles(df: DataFrame, group: Group, values: Mapping[str, str]) -> DataFrame:
+
+def with_percentiles(df: DataFrame, group: Group, values: Mapping[str, str], max_rows: int | None = None) -> DataFrame:
     """Add each value's percentile in its group; ``values`` maps the new columns to the ranked ones.
 
     A percentile is the ascending rank, ties averaged, over the number of non-null values, times 100.
-    Null stays null.
+    Null stays null. ``df`` is staged, unless the caller has done so and gives a bound on a group's rows.
     """
-    df, fits = stage_and_measure(df, group)
-    if fits:
-        return df.withColumns({name: _window_percentile(group, value) for name, value in values.items()})
 
-    percentile = _percentile(F.col("before") + 1, F.col("before") + F.col("ties"), F.col("total"))
-    ranked = df
-    for name, value in values.items():
-        counts = value_counts(df.where(F.col(value).isNotNull()), group, value)
-        ranked = _look_up(ranked, counts, group, value, name, percentile)
-    return ranked
+    def by_window(modest: DataFrame) -> DataFrame:
+        return modest.withColumns({name: _window_percentile(group, value) for name, value in values.items()})
+
+    def by_ranges(huge: DataFrame) -> DataFrame:
+        percentile = _percentile(F.col("before") + 1, F.col("before") + F.col("ties"), F.col("total"))
+        ranked = huge
+        for name, value in values.items():
+            counts = value_counts(huge.where(F.col(value).isNotNull()), group, value)
+            ranked = _look_up(ranked, counts, group, value, name, percentile)
+        return ranked
+
+    return _by_group_size(*(stage_counted(df) if max_rows is None else (df, max_rows)), group, by_window, by_ranges)
 
 
 def with_running_counts(df: DataFrame, group: Group, order: Order, count: str) -> DataFrame:
     """Add the sum of ``count`` over the group's earlier rows as ``before``, and over all as ``total``."""
-    df, fits = stage_and_measure(df, group)
-    return (_running_counts if fits else _running_counts_by_range)(df, group, order, F.col(count))
+    task = {"group": group, "order": order, "weight": F.col(count)}
+    ways = partial(_running_counts, **task), partial(_running_counts_by_range, **task)
+    return _by_group_size(*stage_counted(df), group, *ways)
 
 
 def value_counts(df: DataFrame, group: Group, value: str) -> DataFrame:
@@ -132,8 +137,15 @@ def count_of(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("ties")).otherwise(0))
 
 
-def _oversized_groups(df: DataFrame, group: Group) -> DataFrame:
-    return df.groupBy(*group).count().where(F.col("count") > max_group_rows()).drop("count")
+def _by_group_size(df: DataFrame, max_rows: int | None, group: Group, by_window: Step, by_ranges: Step) -> DataFrame:
+    """Send only the oversized groups ``by_ranges``. Groups are not measured if ``max_rows`` rules them out."""
+    if max_rows is not None and max_rows <= max_group_rows():
+        return by_window(df)
+    oversized, count = stage_counted(df.groupBy(*group).count().where(F.col("count") > max_group_rows()).drop("count"))
+    if not count:
+        return by_window(df)
+    modest, huge = (df.join(broadcast_within(oversized, count), list(group), how) for how in ("left_anti", "left_semi"))
+    return by_ranges(huge.select(*df.columns)).unionByName(by_window(modest))
 
 
 def _percentile(first_rank: Column, last_rank: Column, values: Column) -> Column:

@@ -6,7 +6,7 @@ and are ranked among themselves, so one stock can be on both lists.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import LONG_LABEL, date_label
@@ -14,7 +14,7 @@ from rollwatch.functions.numbers import CRORE, percent_change, percent_of, round
 from rollwatch.operators.futures import BY_STOCK_DAY, front_month, stock_futures
 from rollwatch.operators.ranking import top_n, with_percentiles, with_row_number
 from rollwatch.schemas import DAY_SIDE, PICK_RECORD, PICKS, STOCK_DAY
-from rollwatch.staging import stage
+from rollwatch.staging import broadcast_within, stage, stage_as_table
 
 DEFAULT_TOP = 5
 
@@ -112,10 +112,20 @@ def rank_candidates(metrics: DataFrame) -> DataFrame:
 
 
 def top_picks(metrics: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
-    """The best ``top`` candidates per day and side. A tie never makes a list longer."""
+    """The best ``top`` candidates per day and side. A tie never makes a list longer.
+
+    Only the three inputs of the score go through the sorts; the winners fetch their other figures afterwards.
+    """
     if top < 1:
         raise ValueError(f"a pick list needs at least one place, not {top}")
-    picks = top_n(score_candidates(metrics, *metrics.columns), DAY_SIDE, pick_order(), top, "rank")
+    observation = Observation()
+    sizes = F.count("*").alias("stocks"), F.size(F.collect_set("trade_date")).alias("days")
+    metrics = stage_as_table(metrics.observe(observation, *sizes))
+    candidates = side_candidates(metrics).select(*DAY_SIDE, "symbol", *PERCENTILE_INPUTS.values())
+    scored = with_percentiles(candidates, DAY_SIDE, PERCENTILE_INPUTS, max_rows=observation.get["stocks"])
+    scored = scored.select(*DAY_SIDE, "symbol", composite_score().alias("score"))
+    winners = top_n(scored, DAY_SIDE, pick_order(), top, "rank")
+    picks = metrics.join(broadcast_within(winners, 2 * top * observation.get["days"]), STOCK_DAY)
     return picks.withColumn("turnover_cr", turnover_crores(F.col("turnover"))).select(*PICKS)
 
 
