@@ -1,7 +1,8 @@
 """Entry points that take folders. Each function here is also a command of ``python -m rollwatch``.
 
 Where a command takes a ``source`` of quotes, ``kind`` says what it is: a ``landing`` folder of CSV
-reports, a folder of zip ``archives``, or a quotes ``table`` that ``load`` or ``load_archives`` wrote.
+reports, whole or as ``unpack`` left them, a folder of zip ``archives``, or a quotes ``table`` that
+``load`` or ``load_archives`` wrote.
 """
 
 import datetime as dt
@@ -17,21 +18,29 @@ from rollwatch.jobs.history import history_table
 from rollwatch.jobs.refresh import Warehouse, refresh_from_quotes
 from rollwatch.operators import bundles, history_views, pick_lists, scanner
 from rollwatch.operators import coverage as bookkeeping
+from rollwatch.operators.calendar import distinct_days
 from rollwatch.operators.screen import DEFAULT_TOP, picks_export
 from rollwatch.paths import existing
-from rollwatch.schemas import DAY_SIDE, INPUT_TABLES, MEASURES, QUOTES, empty_table
+from rollwatch.schemas import DAY_SIDE, MEASURES, QUOTES, empty_table
 from rollwatch.sinks.curves import sort_curves
-from rollwatch.sinks.findings import read_findings
+from rollwatch.sinks.findings import read_findings, record_findings
 from rollwatch.sinks.picks import PickStore
 from rollwatch.sinks.sheet import SheetFolder
-from rollwatch.sources.files import list_files, read_archives, read_documents, read_pick_files
-from rollwatch.sources.landing import latest_landed_day, read_landing
+from rollwatch.sources.archives import member_text
+from rollwatch.sources.files import list_files, read_archives, read_documents, read_feed_pages, read_pick_files
+from rollwatch.sources.landing import landed_days, read_landing
 from rollwatch.streaming.landing import watch_landing
 
 
-def refresh(spark: SparkSession, source: str, warehouse: str, kind: str = "landing", top: int = DEFAULT_TOP) -> None:
-    """The nightly run: add new days to the history, screen all days and publish the bundle."""
-    refresh_from_quotes(_quotes(spark, source, kind, warehouse), Warehouse(spark, warehouse), top)
+def refresh(
+    spark: SparkSession, source: str, warehouse: str, kind: str = "landing", top: int = DEFAULT_TOP, sheet: bool = False
+) -> None:
+    """The nightly run: add new days to the history, screen all days, publish the bundle and, if asked, the sheet."""
+    target = Warehouse(spark, warehouse)
+    quotes, days = target.take_in(source) if kind == "landing" else _quotes(spark, source, kind, warehouse)
+    refresh_from_quotes(quotes, target, top, reported=days)
+    if sheet:
+        _publish_sheet(target.history.read(), f"{warehouse}/sheet")
 
 
 def watch(spark: SparkSession, landing: str, warehouse: str, top: int = DEFAULT_TOP, poll: str | None = None) -> None:
@@ -51,10 +60,11 @@ def screen(
     """Store the long and short picks of one day (the latest unless given) or of all days."""
     store = PickStore(spark, output)
     if all_days:
-        chosen = picks.screen_all_days(_quotes(spark, source, kind, output), store, top)
+        quotes, days = _quotes(spark, source, kind, output)
+        chosen = picks.screen_all_days(quotes, store, top, days)
     else:
-        day = day or (latest_landed_day(spark, source) if kind == "landing" else None)
-        chosen = picks.screen_day(_quotes(spark, source, kind, output, day), store, day, top)
+        day = day or (max(landed_days(spark, source), default=None) if kind == "landing" else None)
+        chosen = picks.screen_day(_quotes(spark, source, kind, output, day).quotes, store, day, top)
     return picks_export(chosen).orderBy(*DAY_SIDE, "rank")
 
 
@@ -71,22 +81,29 @@ def desk_bundles(spark: SparkSession, lists: str, output: str) -> DataFrame:
 
 def curves(spark: SparkSession, source: str, output: str, kind: str = "landing", day: Day | None = None) -> DataFrame:
     """Write the roll-premium report of one day, or of every day, as CSV."""
-    return sort_curves(publish_curves(_quotes(spark, source, kind, output, day), output, day))
+    quotes, days = _quotes(spark, source, kind, output, day)
+    return sort_curves(publish_curves(quotes, output, day, days))
 
 
 def history(spark: SparkSession, source: str, table: str, kind: str = "landing", rebuild: bool = False) -> None:
     """Add the days that the history table lacks; a rebuild computes the stored ones afresh too."""
     target = history_table(spark, table)
     if rebuild:
-        history_jobs.rebuild_history(_quotes(spark, source, kind, table), target)
+        quotes, days = _quotes(spark, source, kind, table)
+        history_jobs.rebuild_history(quotes, target, days)
     else:
-        history_jobs.extend_history(_quotes(spark, source, kind, table, skip_days=target.days()), target)
+        history_jobs.extend_history(_quotes(spark, source, kind, table, skip_days=target.days()).quotes, target)
 
 
 def sheet(spark: SparkSession, landing: str, folder: str) -> None:
     """Add the newly landed days to the wide history sheet in a folder."""
     editions = SheetFolder(spark, folder)
-    history_jobs.extend_sheet(editions.read(), lambda stored: read_landing(spark, landing, skip_days=stored), editions)
+
+    def quotes_without(stored: list[dt.date]) -> DataFrame:
+        return ingest.accept_folder(spark, landing, folder, skip_days=stored).quotes
+
+    history_jobs.extend_sheet(editions.read(), quotes_without, editions)
+    editions.publish_pointer()
 
 
 def import_sheet(spark: SparkSession, folder: str, table: str) -> None:
@@ -96,7 +113,7 @@ def import_sheet(spark: SparkSession, folder: str, table: str) -> None:
 
 def export_sheet(spark: SparkSession, table: str, folder: str) -> None:
     """Publish a history table as the wide sheet."""
-    history_jobs.export_sheet(history_table(spark, existing(spark, table)).read(), SheetFolder(spark, folder))
+    _publish_sheet(history_table(spark, existing(spark, table)).read(), folder)
 
 
 def validate(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -104,9 +121,14 @@ def validate(spark: SparkSession, landing: str, output: str) -> DataFrame:
     return ingest.validate_reports(read_landing(spark, landing), output).orderBy("file_name")
 
 
-def load(spark: SparkSession, landing: str, table: str) -> None:
-    """Load each day's last landed report into a quotes table."""
-    ingest.load_reports(read_landing(spark, landing), ingest.quotes_table(spark, table))
+def load(spark: SparkSession, landing: str, table: str, legacy: bool = True) -> None:
+    """Load each day's last landed report, or its slices, into a quotes table, and fill the gaps from legacy reports."""
+    target = ingest.quotes_table(spark, table)
+    loaded = distinct_days(ingest.store_quotes(ingest.accept_folder(spark, landing, table), target))
+    if legacy:
+        ingest.load_legacy({landing: ingest.check_landed_legacy(spark, landing, loaded)}, target)
+    else:
+        record_findings(ingest.legacy_files(spark, landing, loaded), table, "skipped_legacy_files")
 
 
 def load_archives(spark: SparkSession, archives: str, table: str, legacy: bool = False) -> None:
@@ -114,7 +136,7 @@ def load_archives(spark: SparkSession, archives: str, table: str, legacy: bool =
     delivery, target = read_archives(spark, archives), ingest.quotes_table(spark, table)
     ingest.load_archives(delivery, target)
     if legacy:
-        ingest.load_legacy_archives(delivery, empty_table(spark, INPUT_TABLES["landed_files"]), target)
+        ingest.load_legacy({archives: ingest.check_legacy_members(member_text(delivery))}, target)
 
 
 def unpack(spark: SparkSession, archives: str, folder: str) -> DataFrame:
@@ -175,6 +197,19 @@ def grid(
     return cells.orderBy("row_pos", "date_pos") if bands else history_views.grid_table(cells).orderBy("row_pos")
 
 
+def summary(
+    spark: SparkSession, table: str, search: str = "", days: int = 10, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Count a history table's stocks, days and columns, in all and for the view that the options describe."""
+    stored = history_table(spark, existing(spark, table)).read()
+    return history_views.history_summary(stored, search, days, measures).orderBy("scope")
+
+
+def pick_dates(spark: SparkSession, lists: str, side: str = "long") -> DataFrame:
+    """List, newest first, the days for which a folder of pick lists has a long or a short list."""
+    return pick_lists.available_dates(read_pick_files(spark, lists), side).orderBy("desk_id", "date_pos")
+
+
 def lookup(spark: SparkSession, lists: str, day: Day, side: str = "long") -> DataFrame:
     """Show one day's long or short list from a folder of pick lists."""
     return pick_lists.picks_for(read_pick_files(spark, lists), as_date(day), side).orderBy("desk_id", "pos")
@@ -190,8 +225,14 @@ def show_scanner(
     spark: SparkSession, path: str, day: Day | None = None, sort_by: str = "mcap", descending: bool | None = None
 ) -> DataFrame:
     """Show one day of a scanner feed, or of a folder of feeds, as display text."""
-    feeds = scanner.parse_feeds(read_documents(spark, path, "feed_id"))
-    return scanner.scanner_board(feeds, day and as_date(day), sort_by, descending).orderBy("feed_id", "row_pos")
+    board = scanner.paged_scanner_board(read_feed_pages(spark, path), day and as_date(day), sort_by, descending)
+    return board.orderBy("feed_id", "row_pos")
+
+
+def _publish_sheet(stored: DataFrame, folder: str) -> None:
+    editions = SheetFolder(stored.sparkSession, folder)
+    history_jobs.export_sheet(stored, editions)
+    editions.publish_pointer()
 
 
 def _quotes(
@@ -201,12 +242,13 @@ def _quotes(
     output: str,
     day: Day | None = None,
     skip_days: Collection[dt.date] = (),
-) -> DataFrame:
+) -> ingest.Reported:
     """The quotes of a source. ``day`` and ``skip_days`` only spare a landing folder needless reading."""
     if kind == "landing":
-        return ingest.accept_reports(read_landing(spark, source, day and as_date(day), skip_days), output)
+        return ingest.accept_folder(spark, source, output, day and as_date(day), skip_days)
     if kind == "archives":
-        return ingest.accept_archives(read_archives(spark, source), output)
+        return ingest.Reported(ingest.accept_archives(read_archives(spark, source), output))
     if kind == "table":
-        return ingest.quotes_table(spark, existing(spark, source)).read()
+        table = ingest.quotes_table(spark, existing(spark, source))
+        return ingest.Reported(table.read(), table.written_days())
     raise ValueError(f"kind must be landing, archives or table, not {kind!r}")

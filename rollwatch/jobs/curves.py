@@ -1,22 +1,32 @@
 """Publishing roll-premium reports."""
 
+import datetime as dt
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from rollwatch.functions.dates import Day, as_date
+from rollwatch.operators.calendar import distinct_days, on_days
 from rollwatch.operators.curves import roll_premium_curves
 from rollwatch.operators.futures import quotes_on_date
-from rollwatch.sinks.curves import write_curves
+from rollwatch.sinks.curves import published_days, write_curves
 
 log = logging.getLogger(__name__)
 
 
-def publish_curves(quotes: DataFrame, output: str, day: Day | None = None) -> DataFrame:
-    """Write the report of one day, or of every day, under ``output``, and return the curves."""
+def publish_curves(
+    quotes: DataFrame, output: str, day: Day | None = None, reported: Collection[dt.date] = ()
+) -> DataFrame:
+    """Write the report of one day, or of every day, under ``output``, and return the curves.
+
+    An earlier report does not survive if its day has lines, or is among the ``reported``, but no futures.
+    """
     if day:
-        quotes = quotes_on_date(quotes, as_date(day))
+        quotes, reported = quotes_on_date(quotes, as_date(day)), {as_date(day)}.intersection(reported)
+    published = published_days(quotes.sparkSession, output)
+    revisited = published and published.intersection([*reported, *distinct_days(quotes.where(on_days(published)))])
     curves = roll_premium_curves(quotes)
-    count = write_curves(curves, output)
+    count = write_curves(curves, output, revisited)
     log.info("%s: %d stocks in the roll-premium report", as_date(day) if day else "all days together", count)
     return curves

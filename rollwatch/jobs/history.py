@@ -2,19 +2,19 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch.jobs.ingest import accept_archives, accept_reports
-from rollwatch.operators.calendar import distinct_days, last_n_days
-from rollwatch.operators.curves import premium_history
+from rollwatch.jobs.ingest import accept_archives
+from rollwatch.operators.calendar import distinct_days, last_n_days, on_days
+from rollwatch.operators.curves import LEGS, curve_legs, history_from_legs, premium_history
+from rollwatch.operators.futures import near_expiries
 from rollwatch.operators.history import history_to_long, history_to_wide, sheet_days, sheet_layouts, wide_to_panel
-from rollwatch.schemas import HISTORY
+from rollwatch.schemas import ARCHIVE_LINE, HISTORY, STOCK_DAY
 from rollwatch.sinks.sheet import SheetFolder
 from rollwatch.sinks.tables import DayTable
-from rollwatch.sources.landing import Landing
 from rollwatch.staging import stage
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,12 @@ def history_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, HISTORY, key="symbol")
 
 
-def rebuild_history(quotes: DataFrame, table: DayTable) -> DataFrame:
-    """Compute every day of ``quotes`` afresh, stored or not, and return the whole history."""
-    table.replace_days(premium_history(quotes))
+def rebuild_history(quotes: DataFrame, table: DayTable, reported: Collection[dt.date] = ()) -> DataFrame:
+    """Compute every day of ``quotes`` afresh, stored or not, and return the whole history.
+
+    A day that has lines, or is among the ``reported``, but yields no rows is no longer in the history.
+    """
+    table.replace_days(premium_history(quotes), table.revisited_days(quotes, reported))
     history = table.read()
     log.info("history holds %d stocks on %d dates", history.select("symbol").distinct().count(), len(table.days()))
     return history
@@ -47,8 +50,20 @@ def extend_history(quotes: DataFrame, table: DayTable) -> dict[dt.date, int]:
 
 
 def backfill_from_archives(archives: DataFrame, table: DayTable) -> DataFrame:
-    """Add a bulk delivery's days straight to the history, and return the whole history."""
-    extend_history(accept_archives(archives, table.path), table)
+    """Add a bulk delivery's days straight to the history, and return the whole history.
+
+    The legs behind these days are kept in ``_legs``, so that slices of a later delivery can join them.
+    Days that came from anywhere else stay as they are.
+    """
+    quotes = accept_archives(archives, table.path).withColumn("line_id", F.struct(*ARCHIVE_LINE))
+    legs = curve_legs(quotes).drop("expiry_rank")
+    kept = DayTable(table.spark, f"{table.path}/_legs", dict(legs.dtypes), key="symbol")
+    legs = stage(legs.where(~on_days(set(table.days()).difference(kept.days()))))
+    if revisited := kept.revisited_days(legs):
+        earlier = kept.read(revisited).join(legs, [*STOCK_DAY, "line_id"], "left_anti")
+        legs = stage(near_expiries(earlier.unionByName(legs), len(LEGS)))
+    kept.replace_days(legs)
+    table.replace_days(history_from_legs(near_expiries(legs, len(LEGS))), revisited)
     return table.read()
 
 
@@ -67,16 +82,16 @@ def export_sheet(history: DataFrame, folder: SheetFolder) -> tuple[DataFrame, li
 
 
 def extend_sheet(
-    sheet: DataFrame, landing_without: Callable[[list[dt.date]], Landing], folder: SheetFolder
+    sheet: DataFrame, quotes_without: Callable[[list[dt.date]], DataFrame], folder: SheetFolder
 ) -> DataFrame:
     """Add the landed days that ``sheet`` lacks, and publish the result unless there are none.
 
-    ``landing_without`` is given the sheet's days and reads the reports of all others. Returns the new
+    ``quotes_without`` is given the sheet's days and reads the reports of all others. Returns the new
     sheet as one row per symbol and day.
     """
     layouts = sheet_layouts(sheet)
     stored_days = sheet_days(layouts)
-    added = stage(premium_history(accept_reports(landing_without(stored_days), folder.path)))
+    added = stage(premium_history(quotes_without(stored_days)))
     new_days = distinct_days(added)
 
     days = sorted([*stored_days, *new_days], reverse=True)

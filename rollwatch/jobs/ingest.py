@@ -1,23 +1,37 @@
 """Loading daily reports, landed or zipped, into a typed quotes table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Collection, Mapping
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch.functions.file_names import current_report_date
+from rollwatch.functions.file_names import current_report_date, legacy_report_date
 from rollwatch.operators.calendar import distinct_days, on_days
-from rollwatch.operators.reports import LEGACY, check_files, check_members
-from rollwatch.schemas import ARCHIVE_LINE, ARCHIVED_QUOTES, QUOTES
+from rollwatch.operators.reports import LEGACY, CheckedReports, check_files, check_members, number_through_slices
+from rollwatch.schemas import ARCHIVE_LINE, ARCHIVED_QUOTES, QUOTES, SLICE, empty_table
 from rollwatch.sinks.files import unpack_archives
 from rollwatch.sinks.findings import record_findings
 from rollwatch.sinks.tables import DayTable
 from rollwatch.sources.archives import member_text
-from rollwatch.sources.landing import Landing
-from rollwatch.staging import stage
+from rollwatch.sources.landing import Landing, landed_days, list_reports, open_latest_reports, read_slices
+from rollwatch.staging import stage_as_table, stage_counted
+
+_STORED_QUOTES = {**QUOTES, **ARCHIVE_LINE, "legacy": "boolean"}
+
+
+class Reported(NamedTuple):
+    """Some ``quotes``, and the ``days`` that their reports decide, even if those gave no lines."""
+
+    quotes: DataFrame
+    days: Collection[dt.date] = ()
 
 
 def quotes_table(spark: SparkSession, path: str) -> DayTable:
-    """The quotes table. Lines that came zipped also say from which archive, member and line."""
-    return DayTable(spark, path, {**QUOTES, **ARCHIVE_LINE}, key="line_id")
+    """The quotes table. Sliced lines say from which archive, member and line, and ``legacy`` ones that they are."""
+    return DayTable(spark, path, _STORED_QUOTES, key="line_id")
 
 
 def validate_reports(landing: Landing, output: str) -> DataFrame:
@@ -36,18 +50,43 @@ def accept_reports(landing: Landing, output: str) -> DataFrame:
     return checked.quotes.select(*QUOTES)
 
 
+def accept_folder(
+    spark: SparkSession, folder: str, output: str, only_day: dt.date | None = None, skip_days: Collection[dt.date] = ()
+) -> Reported:
+    """A landing folder's quotes: each day's last whole report, or else all its unpacked slices.
+
+    No other file is opened, and none of a day that is not asked for.
+    """
+    days = landed_days(spark, folder)
+    wanted = {only_day}.intersection(days) if only_day else set(days).difference(skip_days)
+    listing = list_reports(spark, folder, only_day, skip_days)
+    quotes = accept_reports(open_latest_reports(spark, folder, listing), output)
+    if sliced := [day for day in wanted if days[day].from_slices]:
+        checked = check_members(read_slices(spark, folder, sliced))
+        record_findings(checked.rejected, output, "rejected_members")
+        quotes = quotes.unionByName(checked.quotes.select(*QUOTES))
+    return Reported(quotes, wanted)
+
+
 def load_reports(landing: Landing, table: DayTable) -> DataFrame:
     """Load each day's last report into the quotes table, replacing that day, and return the loaded lines."""
-    quotes = accept_reports(landing, table.path)
-    table.replace_days(quotes.withColumns({name: F.lit(None).cast(kind) for name, kind in ARCHIVE_LINE.items()}))
-    return quotes
+    named = landing.files.select(current_report_date(F.col("file_name")).alias("trade_date"))
+    return store_quotes(Reported(accept_reports(landing, table.path), table.revisited_days(named)), table)
+
+
+def store_quotes(reported: Reported, table: DayTable) -> DataFrame:
+    """Replace the reported days, and return their lines. A day without any loses all but legacy lines."""
+    at_stake = set(reported.days).intersection(table.days())
+    table.replace_days(_as_stored(reported.quotes), at_stake and _days_of_current_lines(table, at_stake))
+    return reported.quotes
 
 
 def unpack_delivery(archives: DataFrame, folder: str) -> DataFrame:
-    """Unpack the archives under ``folder``, record the corrupt ones, and return the manifest."""
+    """Unpack the archives under ``folder``, record corrupt ones and forced renames, and return the manifest."""
     manifest = unpack_archives(archives, folder)
     corrupt = manifest.where(F.col("status") == "corrupt").select("archive_id", "archive_name")
     record_findings(corrupt, folder, "corrupt_archives")
+    record_findings(manifest.where("renamed").select(*SLICE, "member_name", "path"), folder, "renamed_members")
     return manifest
 
 
@@ -59,26 +98,74 @@ def accept_archives(archives: DataFrame, output: str) -> DataFrame:
 
 
 def load_archives(archives: DataFrame, table: DayTable) -> DataFrame:
-    """Load a bulk delivery into the quotes table, replacing its days, and return the loaded lines."""
+    """Add a bulk delivery's slices to the quotes table, and return the loaded lines."""
     quotes = accept_archives(archives, table.path)
-    table.replace_days(quotes)
+    _store_slices(quotes, table)
     return quotes.select(*ARCHIVED_QUOTES)
 
 
-def load_legacy_archives(archives: DataFrame, landed_files: DataFrame, table: DayTable) -> DataFrame:
-    """Fill the quotes table's gaps from the delivery's legacy reports, and return all their lines.
+def check_legacy_members(chunks: DataFrame) -> CheckedReports:
+    """The legacy reports among a delivery's ``member_text``."""
+    return check_members(chunks.where(F.isnull(current_report_date(F.substring_index("member_name", "/", -1)))), LEGACY)
+
+
+def check_landed_legacy(spark: SparkSession, folder: str, skip_days: Collection[dt.date]) -> CheckedReports:
+    """A landing folder's legacy reports. Those of ``skip_days`` are not opened."""
+    landing = open_latest_reports(spark, folder, legacy_files(spark, folder, skip_days))
+    return check_files(*landing, report_format=LEGACY)
+
+
+def legacy_files(spark: SparkSession, folder: str, skip_days: Collection[dt.date]) -> DataFrame:
+    """The listing of a landing folder's legacy reports, less those of ``skip_days``."""
+    listing = list_reports(spark, folder, file_format="legacy")
+    dated = listing.withColumn("trade_date", legacy_report_date(F.col("file_name")))
+    return dated.where(~on_days(skip_days)).drop("trade_date")
+
+
+def load_legacy(sources: Mapping[str, CheckedReports], table: DayTable, covered: Collection[dt.date] = ()) -> DataFrame:
+    """Fill the quotes table's gaps from legacy reports, and return all their lines, each with its ``source``.
 
     A legacy line has a close and open interest but no previous close, so it feeds curves and history
-    and never the screen. That makes it a last resort: a day is loaded, and marked ``legacy_only``, only
-    if no current report for it has landed or is in the delivery. A stored day is never replaced.
+    and never the screen. That makes it a last resort. A day is ``legacy_only`` if it is not ``covered``
+    by accepted current reports, here or elsewhere, and is then ``loaded`` from the first source that has it.
     """
-    chunks = stage(member_text(archives))
-    delivered_day = current_report_date(F.substring_index("member_name", "/", -1))
-    landed_days = landed_files.where(F.col("size_bytes") > 0).select(current_report_date(F.col("file_name")))
-    covered = distinct_days(chunks.select(delivered_day.alias("trade_date")).union(landed_days))
-
-    checked = check_members(chunks.where(delivered_day.isNull()), LEGACY)
-    record_findings(checked.rejected, table.path, "rejected_members")
-    quotes = checked.quotes.withColumn("legacy_only", ~on_days(covered))
-    table.replace_days(quotes.where(F.col("legacy_only") & ~on_days(table.days())))
-    return quotes.select(*ARCHIVED_QUOTES, "legacy_only")
+    parts, filled = [], set()
+    for source, checked in sources.items():
+        is_sliced = "archive_id" in checked.quotes.columns
+        record_findings(checked.rejected, table.path, "rejected_members" if is_sliced else "rejected_files")
+        offered = set(distinct_days(checked.quotes)).difference(covered)
+        gaps = offered.difference(_days_of_current_lines(table, offered))
+
+        lines = checked.quotes.where(on_days(gaps - filled))
+        if is_sliced:
+            _store_slices(lines, table, legacy=True)
+        else:
+            table.replace_days(_as_stored(lines, legacy=True))
+        marks = {"source": F.lit(source), "legacy_only": on_days(gaps), "loaded": on_days(gaps - filled)}
+        parts.append(_as_stored(checked.quotes).drop("legacy").withColumns(marks))
+        filled |= gaps
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _store_slices(quotes: DataFrame, table: DayTable, legacy: bool = False) -> None:
+    """Store slices beside their days' earlier ones of the same format. A slice delivered again replaces itself."""
+    rows = _as_stored(quotes, legacy)
+    if days := table.revisited_days(quotes):
+        earlier = table.read(days).where(F.isnotnull("archive_id") & (_is_legacy() == legacy))
+        rows = stage_as_table(earlier.join(quotes.select(*SLICE).distinct(), SLICE, "left_anti").unionByName(rows))
+        slices = rows.groupBy(*SLICE, "trade_date").agg(F.count("*").alias("line_count"))
+        rows = number_through_slices(rows, *stage_counted(slices))
+    table.replace_days(rows)
+
+
+def _as_stored(quotes: DataFrame, legacy: bool = False) -> DataFrame:
+    padded = empty_table(quotes.sparkSession, _STORED_QUOTES).unionByName(quotes, allowMissingColumns=True)
+    return padded.withColumn("legacy", F.lit(legacy)).select(*_STORED_QUOTES)
+
+
+def _days_of_current_lines(table: DayTable, among: Collection[dt.date]) -> list[dt.date]:
+    return distinct_days(table.read(among).where(~_is_legacy()))
+
+
+def _is_legacy() -> Column:
+    return F.col("legacy").eqNullSafe(True)

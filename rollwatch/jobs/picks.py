@@ -1,6 +1,8 @@
 """Running the build-up screen and publishing its picks."""
 
+import datetime as dt
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from rollwatch.functions.dates import Day, as_date
 from rollwatch.operators.audits import latest_reissues
 from rollwatch.operators.bundles import nest_picks
-from rollwatch.operators.calendar import distinct_days, latest_day, on_days
+from rollwatch.operators.calendar import distinct_days, latest_day
 from rollwatch.operators.futures import quotes_on_date
 from rollwatch.operators.pick_lists import parse_pick_files
 from rollwatch.operators.screen import DEFAULT_TOP, buildup_screen
@@ -21,11 +23,11 @@ from rollwatch.staging import stage
 log = logging.getLogger(__name__)
 
 
-def screen_all_days(quotes: DataFrame, store: PickStore, top: int = DEFAULT_TOP) -> DataFrame:
-    """Screen every day of ``quotes``, replace those days in the store, and return their picks."""
-    stored_days = store.table.days()
-    screened_again = distinct_days(quotes.where(on_days(stored_days))) if stored_days else []
-    return store.replace_days(buildup_screen(quotes, top), screened_again)
+def screen_all_days(
+    quotes: DataFrame, store: PickStore, top: int = DEFAULT_TOP, reported: Collection[dt.date] = ()
+) -> DataFrame:
+    """Screen every day of ``quotes``, replace those and the ``reported`` days in the store, and return the picks."""
+    return store.replace_days(buildup_screen(quotes, top), store.table.revisited_days(quotes, reported))
 
 
 def screen_day(quotes: DataFrame, store: PickStore, day: Day | None = None, top: int = DEFAULT_TOP) -> DataFrame:

@@ -4,20 +4,27 @@ The stages run in that order and the first error ends the run. Nothing but the s
 progress, and every stage can be repeated, so a stopped run is finished by simply running again.
 """
 
+import datetime as dt
+from collections.abc import Collection
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.jobs.history import extend_history, history_table
-from rollwatch.jobs.ingest import accept_reports
+from rollwatch.jobs.ingest import Reported, accept_folder, accept_reports, quotes_table, store_quotes
 from rollwatch.jobs.picks import screen_all_days
 from rollwatch.operators.pick_lists import side_counts
 from rollwatch.operators.screen import DEFAULT_TOP
 from rollwatch.schemas import MEASURES, STOCK_DAY
 from rollwatch.sinks.picks import PickStore
-from rollwatch.sources.landing import Landing
+from rollwatch.sinks.tables import DayTable
+from rollwatch.sources.landing import Landing, landed_days
 
 STAGES = ("history", "picks", "bundle")
 
+_VERSIONS = {"trade_date": "date", "version": "bigint"}
+
 
 class Warehouse:
     """The output folder of the refresh, with ``history`` and ``picks`` inside."""
@@ -27,6 +34,21 @@ class Warehouse:
         self.history = history_table(spark, f"{path}/history")
         self.picks = PickStore(spark, f"{path}/picks")
 
+    def take_in(self, landing: str) -> Reported:
+        """All quotes of a landing folder, of which only the days whose files have changed are parsed.
+
+        ``_landed`` keeps the typed quotes and each day's version. A version is written after its quotes, so
+        a run that stops in between parses that day again.
+        """
+        quotes = quotes_table(self.spark, f"{self.path}/_landed/quotes")
+        versions = DayTable(self.spark, f"{self.path}/_landed/versions", _VERSIONS, key="version")
+        landed = {day: version for day, (_, version) in landed_days(self.spark, landing).items()}
+        known = dict(versions.read().collect())
+        if changed := {day: version for day, version in landed.items() if known.get(day) != version}:
+            store_quotes(accept_folder(self.spark, landing, self.path, skip_days=landed.keys() - changed), quotes)
+            versions.replace_days(self.spark.createDataFrame(pa.table([[*changed], [*changed.values()]], [*_VERSIONS])))
+        return Reported(quotes.read(landed), landed.keys())
+
     def overview(self) -> DataFrame:
         """One row per stock and day that is in the history or among the picks, with what each holds."""
         places = [
@@ -45,12 +67,18 @@ class Warehouse:
         return stocks.join(picks, "trade_date", "left").fillna(0)
 
 
-def refresh_from_quotes(quotes: DataFrame, warehouse: Warehouse, top: int = DEFAULT_TOP, until: str = "bundle") -> None:
+def refresh_from_quotes(
+    quotes: DataFrame,
+    warehouse: Warehouse,
+    top: int = DEFAULT_TOP,
+    until: str = "bundle",
+    reported: Collection[dt.date] = (),
+) -> None:
     """Add unstored days to the history, screen all days, and publish the bundle; stop after ``until``."""
     stages = STAGES[: STAGES.index(until) + 1]
     extend_history(quotes, warehouse.history)
     if "picks" in stages:
-        screen_all_days(quotes, warehouse.picks, top)
+        screen_all_days(quotes, warehouse.picks, top, reported)
     if "bundle" in stages:
         warehouse.picks.publish_bundle()
 

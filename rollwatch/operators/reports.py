@@ -14,9 +14,10 @@ from rollwatch.functions.dates import ISO, LONG_LABEL, parse_date
 from rollwatch.functions.file_names import current_report_date, legacy_report_date
 from rollwatch.functions.text import csv_fields, header_layout, plain_decimal, plain_integer
 from rollwatch.operators.futures import STOCK_FUTURE
+from rollwatch.operators.lines import with_line_ids, with_serials
 from rollwatch.operators.ranking import with_running_counts
-from rollwatch.schemas import ARCHIVE_LINE, LEGACY_HEADERS, QUOTE_FIELDS, QUOTES, REPORT_HEADERS
-from rollwatch.staging import broadcast_within, stage, stage_counted
+from rollwatch.schemas import ARCHIVE_LINE, LEGACY_HEADERS, QUOTE_FIELDS, QUOTES, REPORT_HEADERS, SLICE
+from rollwatch.staging import broadcast_within, stage_as_table, stage_counted
 
 # What a report prints for a value that it does not have.
 MISSING_VALUES = ("", "NaN")
@@ -32,8 +33,11 @@ class ReportFormat:
     type_codes: Mapping[str, str] = field(default_factory=dict)
 
 
+# The legacy codes for stock futures, stock options, index futures and index options.
+_LEGACY_TYPES = {"F": STOCK_FUTURE, "O": "STO", "IF": "IDF", "IO": "IDO"}
+
 CURRENT = ReportFormat(REPORT_HEADERS, ISO, current_report_date)
-LEGACY = ReportFormat(LEGACY_HEADERS, LONG_LABEL, legacy_report_date, {"F": STOCK_FUTURE})
+LEGACY = ReportFormat(LEGACY_HEADERS, LONG_LABEL, legacy_report_date, _LEGACY_TYPES)
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,14 @@ class CheckedReports:
         return self.verdicts.where(F.col("status") != "ok")
 
 
-def check_files(files: DataFrame, lines: DataFrame, latest_only: bool = True) -> CheckedReports:
+def check_files(
+    files: DataFrame, lines: DataFrame, latest_only: bool = True, report_format: ReportFormat = CURRENT
+) -> CheckedReports:
     """Check landed files, given their listing and their lines.
 
+    Lines that come straight from a text scan have no ``line_id`` and still include the headers. They are
+    numbered after parsing, so that the typed rows are all that is staged.
+
     A file's status is the first that applies: ``ignored`` (not listed, or not named as a dated
     report), ``superseded`` (its day has a greater name; only with ``latest_only``),
     ``missing_column``, ``malformed``, ``ok``. A file without lines has a null ``line_count``.
@@ -63,9 +72,16 @@ def check_files(files: DataFrame, lines: DataFrame, latest_only: bool = True) ->
     name = F.col("file_name")
     # This window is over the listing, a row per file, and never over lines.
     superseded = name < F.max(name).over(Window.partitionBy("trade_date")) if latest_only else F.lit(False)
-    headed, file_count = stage_counted(_read_headers(files, name, CURRENT, superseded))
+    headed, file_count = stage_counted(_read_headers(files, name, report_format, superseded))
     layouts = broadcast_within(headed.select("file_name", "trade_date", "layout"), file_count)
-    typed = stage(_parse_lines(lines.join(layouts, "file_name", "left"), CURRENT))
+
+    def parsed(text: DataFrame) -> DataFrame:
+        return stage_as_table(_parse_lines(text.join(layouts, "file_name", "left"), report_format))
+
+    if "line_id" in lines.columns:
+        typed = parsed(lines)
+    else:
+        typed = with_line_ids(parsed(with_serials(lines))).where(F.col("line_id") > 1)
 
     tallies = typed.groupBy("file_name").agg(*_line_tallies("line_id"))
     checked = headed.drop("layout").join(tallies, "file_name", "full").fillna({"status": "ignored"})
@@ -90,17 +106,21 @@ def check_members(chunks: DataFrame, report_format: ReportFormat = CURRENT) -> C
     member = ["archive_id", "archive_name", "member_no", "member_name", "trade_date", "status"]
     lines = headed.select(*member, "layout", "lines_before", F.posexplode_outer("lines").alias("index", "line_text"))
     lines = lines.withColumn("line_no", F.col("lines_before") + F.col("index") + 1).drop("lines_before", "index")
-    typed = stage(_parse_lines(lines, report_format))
+    typed = stage_as_table(_parse_lines(lines, report_format))
     verdicts, count = stage_counted(_final_verdicts(typed.groupBy(*member).agg(*_line_tallies("line_no"))))
 
-    slice_key = ["archive_id", "member_no"]
-    accepted = verdicts.where(F.col("status") == "ok").select(*slice_key, "trade_date", "line_count")
-    offsets = with_running_counts(accepted, ["trade_date"], slice_key, "line_count").select(*slice_key, "before")
-    numbered = typed.where("filled").join(broadcast_within(offsets, count), slice_key)
-    quotes = numbered.withColumn("line_id", F.col("before") + F.col("line_no")).select(*QUOTES, *ARCHIVE_LINE)
+    accepted = verdicts.where(F.col("status") == "ok").select(*SLICE, "trade_date", "line_count")
+    quotes = number_through_slices(typed.where("filled"), accepted, count).select(*QUOTES, *ARCHIVE_LINE)
     return CheckedReports(verdicts, quotes, _quarantine(typed, list(ARCHIVE_LINE)))
 
 
+def number_through_slices(lines: DataFrame, slices: DataFrame, count: int) -> DataFrame:
+    """The lines of ``slices``, of which there are at most ``count``, with a ``line_id`` that runs through the day."""
+    offsets = with_running_counts(slices, ["trade_date"], SLICE, "line_count").select(*SLICE, "trade_date", "before")
+    numbered = lines.join(broadcast_within(offsets, count), [*SLICE, "trade_date"])
+    return numbered.withColumn("line_id", F.col("before") + F.col("line_no")).drop("before")
+
+
 def _read_headers(reports: DataFrame, name: Column, report_format: ReportFormat, superseded: Column) -> DataFrame:
     """Check reports by name and header; those still ``ok`` get the ``layout`` of their columns."""
     header = csv_fields(F.col("header_line"))

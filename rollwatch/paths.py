@@ -1,6 +1,7 @@
 """Looking at folders on any file system that Spark can read."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -58,3 +59,18 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme spelled out, so that it means the same place on every machine."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards stands for anything."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 text file; none if it is empty."""
+    file_system, location = _locate(spark, path)
+    io = spark._jvm.java.io
+    with closing(io.BufferedReader(io.InputStreamReader(file_system.open(location), "UTF-8"))) as reader:
+        line = reader.readLine()
+    return line and line.removeprefix("\N{BYTE ORDER MARK}")

@@ -1,11 +1,13 @@
 """Named queries that build, view and study the premium history."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.jobs import history as jobs
+from rollwatch.jobs.ingest import accept_reports
 from rollwatch.operators import audits, clusters, estimates, history_views, outliers, premium_series, similarity
 from rollwatch.operators.calendar import on_days
 from rollwatch.operators.history import sheet_columns
@@ -54,7 +56,11 @@ def premium_sheet_update(spark: SparkSession, tables: str, output: str | None =
     """Add newly landed reports to the wide sheet and publish it. Returns a row per symbol and day."""
     folder = SheetFolder(spark, output or fresh_folder(spark, "sheet"))
     landing = landing_from_tables(spark, tables)
-    return jobs.extend_sheet(read_for_parsing(spark, tables, "premium_sheet"), landing.without_days, folder)
+
+    def quotes_without(stored: list[dt.date]) -> DataFrame:
+        return accept_reports(landing.without_days(stored), folder.path)
+
+    return jobs.extend_sheet(read_for_parsing(spark, tables, "premium_sheet"), quotes_without, folder)
 
 
 def history_reconcile(spark: SparkSession, tables: str) -> DataFrame:

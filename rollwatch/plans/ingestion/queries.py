@@ -1,13 +1,18 @@
 """Named queries that load reports and audit what has landed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import Day, as_date
+from rollwatch.functions.file_names import report_format
 from rollwatch.jobs import ingest
 from rollwatch.operators import coverage
+from rollwatch.operators.calendar import distinct_days
+from rollwatch.operators.reports import LEGACY, check_files, check_members
+from rollwatch.sources.archives import member_text
 from rollwatch.sources.landing import landing_from_tables
 from rollwatch.sources.tables import read_for_parsing, read_table
-from rollwatch.staging import fresh_folder
+from rollwatch.staging import fresh_folder, stage_as_table
 
 
 def load_daily_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -24,7 +29,7 @@ def validate_daily_reports(spark: SparkSession, tables: str, output: str | None
 def unpack_report_archives(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Unpack a bulk delivery, and account for each member's bytes and each empty or corrupt archive."""
     archives = read_for_parsing(spark, tables, "report_zips")
-    return ingest.unpack_delivery(archives, output or fresh_folder(spark, "unpacked")).drop("path")
+    return ingest.unpack_delivery(archives, output or fresh_folder(spark, "unpacked")).drop("path", "renamed")
 
 
 def load_zipped_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -34,10 +39,17 @@ def load_zipped_reports(spark: SparkSession, tables: str, output: str | None = N
 
 
 def load_legacy_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Type a delivery's legacy-layout reports as quotes, and load the days that have no other report."""
-    table = ingest.quotes_table(spark, output or fresh_folder(spark, "quotes"))
-    landed_files = read_table(spark, tables, "landed_files")
-    return ingest.load_legacy_archives(read_for_parsing(spark, tables, "report_zips"), landed_files, table)
+    """Type the landed and zipped legacy-layout reports as quotes, and load the days that no other report gives."""
+    landing = landing_from_tables(spark, tables)
+    listed = landing.files.where(report_format(F.col("file_name")) == "legacy")
+    lines = read_for_parsing(spark, tables, "legacy_lines")
+    sources = {"landed_files": check_files(listed, lines, report_format=LEGACY)}
+    covered = {*distinct_days(read_table(spark, tables, "daily_quotes")), *distinct_days(check_files(*landing).quotes)}
+    for delivery in "legacy_zips", "report_zips":
+        chunks = stage_as_table(member_text(read_for_parsing(spark, tables, delivery)))
+        sources[delivery] = ingest.check_legacy_members(chunks)
+        covered.update(distinct_days(check_members(chunks).quotes))
+    return ingest.load_legacy(sources, ingest.quotes_table(spark, output or fresh_folder(spark, "quotes")), covered)
 
 
 def landing_inventory(spark: SparkSession, tables: str) -> DataFrame:

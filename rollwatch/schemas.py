@@ -11,6 +11,7 @@ Schema = Mapping[str, str]
 
 STOCK_DAY = ["trade_date", "symbol"]
 DAY_SIDE = ["trade_date", "side"]
+SLICE = ["archive_id", "member_no"]
 
 QUOTE_FIELDS = {
     "reported_date": "string",
@@ -64,6 +65,8 @@ INPUT_TABLES = {
     "pick_files": {"desk_id": "bigint", "file_name": "string", "csv_text": "string"},
     "pick_bundles": {"bundle_id": "bigint", "published_at": "timestamp_ntz", "json_text": "string"},
     "scanner_feeds": {"feed_id": "bigint", "published_at": "timestamp_ntz", "json_text": "string"},
+    "legacy_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
+    "legacy_zips": {"archive_id": "bigint", "archive_name": "string", "zip_bytes": "binary"},
 }
 
 # Header names in the exchange's daily report.

@@ -33,6 +33,8 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
         # Tasks and files are cheap on one machine, so a few megabytes are already worth all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.files.openCostInBytes": "512k",
+        # Unlike an object store, a disk lists years of day folders faster than a listing job can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
         # With one class loader, planning and tasks share generated code instead of both compiling it.
         "spark.sql.artifact.isolation.enabled": "false",
     }

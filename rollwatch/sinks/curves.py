@@ -1,12 +1,16 @@
 """The roll-premium report as CSV."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.functions.text import CSV_WRITE_OPTIONS
+from rollwatch.operators.calendar import day_table
+from rollwatch.paths import list_names
 from rollwatch.schemas import CURVE_HEADERS
 from rollwatch.sinks.tables import partition_writer
-from rollwatch.staging import counted
 
 
 def sort_curves(curves: DataFrame) -> DataFrame:
@@ -19,11 +23,23 @@ def curve_export(curves: DataFrame) -> DataFrame:
     return curves.select("trade_date", *[F.col(name).alias(header) for name, header in CURVE_HEADERS.items()])
 
 
-def write_curves(curves: DataFrame, folder: str) -> int:
+def published_days(spark: SparkSession, folder: str) -> set[dt.date]:
+    """The days that have a report in ``folder``."""
+    names = (name.partition("=") for name in list_names(spark, folder))
+    return {dt.date.fromisoformat(day) for column, _, day in names if column == "trade_date"}
+
+
+def write_curves(curves: DataFrame, folder: str, covering: Collection[dt.date] = ()) -> int:
     """Write, or replace, a folder of headed CSV per day, and return the number of curves written.
 
-    The sort is by ranges, so a large day becomes several files, whose names are in rank order.
+    The one sort is by ranges, so a large day becomes several files, whose names are in rank order. The
+    report of a day in ``covering`` that has no curves is cut back to its header.
     """
-    report, observation = counted(curve_export(sort_curves(curves)))
+    observation = Observation()
+    report = curve_export(sort_curves(curves))
+    report = report.observe(observation, F.count("*").alias("rows"), F.collect_set("trade_date").alias("days"))
     partition_writer(report, "trade_date").options(**CSV_WRITE_OPTIONS).csv(folder, header=True)
+    if emptied := set(covering).difference(observation.get["days"]):
+        headers = day_table(curves.sparkSession, emptied).select("trade_date", *map(F.lit, CURVE_HEADERS.values()))
+        partition_writer(headers, "trade_date").csv(folder)
     return observation.get["rows"]

@@ -22,7 +22,8 @@ from rollwatch.paths import absolute_uri
 from rollwatch.sources.archives import PIECE_BYTES, distinct_archives, open_members
 from rollwatch.staging import stage
 
-_MAX_NAME_LENGTH = 200
+# What common file systems allow for one name.
+_MAX_NAME_BYTES = 255
 
 _MANIFEST = pa.schema(
     {
@@ -34,6 +35,7 @@ _MANIFEST = pa.schema(
         "size_bytes": pa.int64(),
         "sha256": pa.string(),
         "path": pa.string(),
+        "renamed": pa.bool_(),
     }
 )
 
@@ -60,7 +62,8 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write every member's bytes under ``folder``, and return a manifest that accounts for every archive.
 
     A member's ``path`` is ``<archive_id>/<member_no>/<base name>``. So members that share a name stay
-    apart, and no stored name, however it was crafted, leads out of the folder.
+    apart, and no stored name, however it was crafted, leads out of the folder. A base name is changed
+    only if no file can have it, and the member is then marked ``renamed``.
     """
     folder_uri = absolute_uri(archives.sparkSession, folder)
 
@@ -70,7 +73,9 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
             entries = []
             for member, stream in open_members([batch]):
                 if stream:
-                    path = f"{member['archive_id']}/{member['member_no']}/{_safe_name(member['member_name'])}"
+                    base_name = re.split(r"[/\\]", member["member_name"])[-1]
+                    path = f"{member['archive_id']}/{member['member_no']}/{_usable_name(base_name)}"
+                    member["renamed"] = posixpath.basename(path) != base_name
                     digest = hashlib.sha256()
                     with _publishing(file_system, f"{root}/{path}") as target:
                         while piece := stream.read(PIECE_BYTES):
@@ -88,9 +93,12 @@ def _connect(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
-def _safe_name(member_name: str) -> str:
-    base_name = re.split(r"[/\\]", member_name)[-1]
-    return re.sub(r"[^\w.() &-]", "_", base_name, flags=re.ASCII)[-_MAX_NAME_LENGTH:].lstrip(".") or "unnamed"
+def _usable_name(name: str) -> str:
+    """A name that is too long loses its middle, so that its prefix, date and extension stay."""
+    if len(encoded := name.encode()) > _MAX_NAME_BYTES:
+        half = _MAX_NAME_BYTES // 2
+        return "~".join(part.decode(errors="ignore") for part in (encoded[:half], encoded[-half:]))
+    return "unnamed" if name in ("", ".", "..") else name
 
 
 @contextmanager

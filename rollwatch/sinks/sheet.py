@@ -1,17 +1,22 @@
 """The wide history sheet as CSV."""
 
 import datetime as dt
+import json
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollwatch.functions.text import CSV_WRITE_OPTIONS
 from rollwatch.operators.history import cell_columns
 from rollwatch.paths import exists, list_names
 from rollwatch.schemas import INPUT_TABLES, SHEET_SYMBOL_HEADER, empty_table
+from rollwatch.sinks.files import write_text_files
 from rollwatch.sources.files import read_sheet
 
+POINTER_NAME = "current.json"
+
 
 class SheetFolder:
     """A folder that holds the sheet's editions, as ``edition-000001``, ``edition-000002`` and so on.
@@ -36,11 +41,17 @@ class SheetFolder:
         return read_sheet(self.spark, files) if files else empty_table(self.spark, INPUT_TABLES["premium_sheet"])
 
     def write(self, wide: DataFrame, days: Sequence[dt.date]) -> None:
-        """Write the rows of ``history_to_wide`` as the next edition, with nulls as empty cells."""
-        sheet = wide.orderBy("row_no").selectExpr(f"symbol AS {SHEET_SYMBOL_HEADER}", *cell_columns(days))
+        """Write the sorted rows of ``history_to_wide`` as the next edition, with nulls as empty cells."""
+        sheet = wide.selectExpr(f"symbol AS {SHEET_SYMBOL_HEADER}", *cell_columns(days))
         edition = max(self._editions(), default=0) + 1
         sheet.write.options(**CSV_WRITE_OPTIONS).csv(f"{self.path}/edition-{edition:06d}", header=True)
 
+    def publish_pointer(self) -> None:
+        """List the current sheet's files in ``current.json``, a fixed place where a dashboard can look."""
+        names = [file.removeprefix(f"{self.path}/") for file in self.current_files()]
+        text = F.lit(json.dumps({"files": names})).alias("text")
+        write_text_files(self.spark.range(0, 1, 1, 1).select(F.lit(POINTER_NAME).alias("name"), text), self.path)
+
     def _editions(self) -> dict[int, str]:
         names = (re.fullmatch(r"edition-(\d+)", name) for name in list_names(self.spark, self.path))
         return {int(name[1]): f"{self.path}/{name[0]}" for name in names if name}

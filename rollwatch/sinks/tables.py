@@ -12,17 +12,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.operators.calendar import day_table, distinct_days, on_days
-from rollwatch.paths import absolute_uri, list_names
+from rollwatch.paths import list_names
 from rollwatch.schemas import Schema, ddl, empty_table
-from rollwatch.settings import overriding
 from rollwatch.staging import stage
 
-# Writing costs time per file, not only per byte, so even tiny partitions are shared out among tasks.
-_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-
-# Unlike an object store, a disk lists years of day folders faster than a listing job can start.
-_LIST_WITHOUT_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 2000}
-
 
 def partition_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for, and nothing else in the target folder."""
@@ -48,9 +41,7 @@ class PartitionedTable:
             return empty_table(self.spark, self.schema)
         folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in sorted(wanted)]
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        on_disk = absolute_uri(self.spark, self.path).startswith(("file:", "hdfs:"))
-        with overriding(self.spark, _LIST_WITHOUT_JOB if on_disk else {}):
-            return reader.parquet(*([self.path] if wanted == stored else folders)).select(*self.schema)
+        return reader.parquet(*([self.path] if wanted == stored else folders)).select(*self.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for.
@@ -58,8 +49,7 @@ class PartitionedTable:
         Rebalancing gives a small partition a single file and spreads a huge one over many tasks.
         """
         balanced = rows.select(*self.schema).hint("rebalance", *self.partition_by)
-        with overriding(rows.sparkSession, _WRITE_IN_PARALLEL):
-            partition_writer(balanced, *self.partition_by).parquet(self.path)
+        partition_writer(balanced, *self.partition_by).parquet(self.path)
 
 
 class DayTable(PartitionedTable):
@@ -67,17 +57,33 @@ class DayTable(PartitionedTable):
 
     An overwrite cannot replace a partition with nothing. So a day that loses all its rows is replaced
     with one placeholder row, null in every other column, which ``read`` leaves out. ``key`` names a
-    column that is never null in a real row.
+    column that is never null in a real row. The subfolder ``_emptied`` lists the days that this ever
+    happened to, so that only those need a look inside to tell which days are stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: str):
         super().__init__(spark, path, schema, ["trade_date"])
         self.key = key
+        listed_day = {"trade_date": "date", "date_pos": "int"}
+        self._emptied = PartitionedTable(spark, f"{path}/_emptied", listed_day, ["trade_date"])
 
-    def days(self) -> list[dt.date]:
-        """The days that have been written, oldest first."""
+    def written_days(self) -> list[dt.date]:
+        """The days that have a folder, emptied ones included, oldest first."""
         return [dt.date.fromisoformat(day) for day in self.partitions()]
 
+    def days(self) -> list[dt.date]:
+        """The days that have rows, oldest first."""
+        doubtful = set(map(dt.date.fromisoformat, self._emptied.partitions()))
+        empty = doubtful and doubtful.difference(distinct_days(self.read(doubtful)))
+        return [day for day in self.written_days() if day not in empty]
+
+    def revisited_days(self, quotes: DataFrame, reported: Collection[dt.date] = ()) -> list[dt.date]:
+        """The stored days that ``quotes`` has lines for, or that were ``reported`` on without any."""
+        stored = set(self.days())
+        unsure = stored.difference(reported)
+        with_lines = distinct_days(quotes.where(on_days(unsure))) if unsure else []
+        return sorted(stored.intersection([*reported, *with_lines]))
+
     def read(self, only: Collection[dt.date] | None = None) -> DataFrame:
         """The stored rows, or those of some days."""
         return super().read(only).where(F.isnotnull(self.key))
@@ -92,6 +98,8 @@ class DayTable(PartitionedTable):
         """Replace the days that ``rows`` has, and empty those of ``covering`` that it lacks."""
         if at_stake := set(covering) & set(self.days()):
             rows = stage(rows)
-            emptied = day_table(self.spark, at_stake - set(distinct_days(rows))).select("trade_date")
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
+            if lost := at_stake.difference(distinct_days(rows)):
+                emptied = day_table(self.spark, lost)
+                self._emptied.replace_partitions(emptied)
+                rows = rows.unionByName(emptied.select("trade_date"), allowMissingColumns=True)
         self.replace_partitions(rows)

@@ -41,8 +41,8 @@ def open_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, io.B
     with a single bad member is corrupt as a whole, so all are checked before the first is handed out.
     """
     for batch in batches:
-        for row in batch.to_pylist():
-            archive = _open_if_sound(row.pop("zip_bytes"))
+        for row, data in zip(batch.drop_columns("zip_bytes").to_pylist(), batch["zip_bytes"]):
+            archive = _open_if_sound(data.as_py())
             members = _file_members(archive) if archive else []
             if not members:
                 yield {**row, "archive_status": "empty" if archive else "corrupt", "member_no": 0}, None

@@ -1,20 +1,34 @@
-"""The landing folder, where the exchange's daily reports arrive as headed CSV files."""
+"""The landing folder, where the exchange's daily reports arrive as headed CSV files.
+
+Whole reports lie directly in it. Slices of reports, unpacked from archives, lie in
+``<archive_id>/<member_no>/``.
+"""
 
 import datetime as dt
 from collections.abc import Collection
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwatch.functions.file_names import current_report_date, report_format
-from rollwatch.operators.calendar import day_list, latest_day
-from rollwatch.paths import existing, literal
-from rollwatch.schemas import INPUT_TABLES, empty_table
+from rollwatch.functions.file_names import current_report_date, file_date, report_format
+from rollwatch.operators.calendar import day_list
+from rollwatch.paths import any_match, existing, first_line, literal
+from rollwatch.schemas import INPUT_TABLES, SLICE, empty_table
 from rollwatch.settings import report_prefix
 from rollwatch.sources.files import list_files, located_lines, split_headers
 from rollwatch.sources.tables import read_for_parsing, read_table, stream_options
 
+_HEADERS = pa.schema({"file_name": pa.string(), "header_line": pa.string()})
+
+
+class LandedDay(NamedTuple):
+    """A day comes from slices only if it has no whole report. ``version`` changes when its files do."""
+
+    from_slices: bool
+    version: int
+
 
 class Landing(NamedTuple):
     """Landed reports: a listing with each file's ``header_line``, and the lines after the headers."""
@@ -30,9 +44,8 @@ class Landing(NamedTuple):
 def read_landing(
     spark: SparkSession, folder: str, only_day: dt.date | None = None, skip_days: Collection[dt.date] = ()
 ) -> Landing:
-    """The current-format reports in a folder. Files of days that are not asked for are not even opened."""
-    wanted = _dated([only_day]) if only_day else ~_dated(skip_days)
-    listing = list_files(spark, folder).where((report_format(F.col("file_name")) == "current") & wanted)
+    """All whole current-format reports in a folder. Files of days that are not asked for are not even opened."""
+    listing = list_reports(spark, folder, only_day, skip_days)
     paths = [literal(f"{folder}/{name}") for (name,) in listing.select("file_name").collect()]
     if not paths:
         return Landing(*(empty_table(spark, INPUT_TABLES[name]) for name in ("landed_files", "report_lines")))
@@ -40,9 +53,63 @@ def read_landing(
     return Landing(listing.join(headed.select("file_name", "header_line"), "file_name", "left"), lines)
 
 
-def latest_landed_day(spark: SparkSession, folder: str) -> dt.date | None:
-    """The newest day with a current-format report, from the names alone."""
-    return latest_day(list_files(spark, folder).withColumn("trade_date", current_report_date(F.col("file_name"))))
+def open_latest_reports(spark: SparkSession, folder: str, listing: DataFrame) -> Landing:
+    """The files of a ``listing``, of which only each day's greatest name is opened.
+
+    The lines are those of the bare text scan, for ``check_files`` to parse and number.
+    """
+    dated = listing.groupBy(file_date(F.col("file_name")).alias("trade_date")).agg(F.max("file_name"))
+    names = [name for day, name in dated.collect() if day]
+    columns = [names, [first_line(spark, f"{folder}/{name}") for name in names]]
+    headers = spark.createDataFrame(pa.table(columns, schema=_HEADERS))
+    lines = empty_table(spark, INPUT_TABLES["report_lines"])
+    if names:
+        lines = located_lines(spark.read.text([literal(f"{folder}/{name}") for name in names]))
+    return Landing(listing.join(headers, "file_name", "left"), lines.drop("size_bytes", "landed_at"))
+
+
+def list_reports(
+    spark: SparkSession,
+    folder: str,
+    only_day: dt.date | None = None,
+    skip_days: Collection[dt.date] = (),
+    file_format: str = "current",
+) -> DataFrame:
+    """The listing of the whole reports in one format, for the days that are asked for."""
+    wanted = _dated([only_day]) if only_day else ~_dated(skip_days)
+    return list_files(spark, folder).where((report_format(F.col("file_name")) == file_format) & wanted)
+
+
+def read_slices(spark: SparkSession, folder: str, days: Collection[dt.date]) -> DataFrame:
+    """The unpacked slices of some days, in the form of ``archives.member_text`` with one line to a chunk."""
+    text = spark.read.text(_slice_pattern(folder))
+    text = text.where(_dated(days, "_metadata.file_name") & (F.col("value") != ""))
+    files, lines = split_headers(located_lines(text, name=_slice_path()))
+    headed = lines.join(files.select("file_name", "header_line"), "file_name")
+    place = F.split("file_name", "/")
+    return headed.select(
+        place[0].try_cast("bigint").alias("archive_id"),
+        F.lit(None).cast("string").alias("archive_name"),
+        F.lit("ok").alias("archive_status"),
+        place[1].try_cast("int").alias("member_no"),
+        place[2].alias("member_name"),
+        "header_line",
+        (F.col("line_id") - 2).cast("int").alias("lines_before"),
+        F.array("line_text").alias("lines"),
+    ).dropna(subset=SLICE)
+
+
+def landed_days(spark: SparkSession, folder: str) -> dict[dt.date, LandedDay]:
+    """What decides each day that has a current-format report or slices, from the listing alone."""
+    files = list_reports(spark, folder)
+    whole = files.groupBy(current_report_date(F.col("file_name"))).agg(F.xxhash64(F.max(F.struct(*files.columns))))
+    days = {day: LandedDay(False, version) for day, version in whole.collect()}
+    if any_match(spark, _slice_pattern(folder)):
+        slices = spark.read.format("binaryFile").load(_slice_pattern(folder))
+        version = F.bit_xor(F.xxhash64(_slice_path(), "length", "modificationTime"))
+        sliced = slices.groupBy(current_report_date(F.col("_metadata.file_name"))).agg(version)
+        days = {day: LandedDay(True, version) for day, version in sliced.collect()} | days
+    return {day: landed for day, landed in days.items() if day}
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,5 +123,13 @@ def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
     return Landing(read_table(spark, folder, "landed_files"), read_for_parsing(spark, folder, "report_lines"))
 
 
-def _dated(days: Collection[dt.date]) -> Column:
-    return F.array_contains(day_list(days), current_report_date(F.col("file_name"))).eqNullSafe(True)
+def _dated(days: Collection[dt.date], name: str = "file_name") -> Column:
+    return F.array_contains(day_list(days), current_report_date(F.col(name))).eqNullSafe(True)
+
+
+def _slice_pattern(folder: str) -> str:
+    return f"{literal(folder)}/{{-,}}[0-9]*/[0-9]*/{literal(report_prefix())}*.csv"
+
+
+def _slice_path() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -3)

@@ -12,6 +12,8 @@ _ROW_GROUP_BYTES = 128 << 20
 _RAW_TABLE_KEYS = {
     "report_lines": ["line_id"],
     "report_zips": ["archive_id"],
+    "legacy_lines": ["line_id"],
+    "legacy_zips": ["archive_id"],
     "premium_sheet": ["line_id"],
     "pick_files": ["desk_id", "file_name"],
     "pick_bundles": ["bundle_id"],

@@ -36,6 +36,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "pick_files": _pick_files(chance),
         "pick_bundles": _documents(chance, "bundle_id", ["picks", "short_picks"], _bundle_record),
         "scanner_feeds": _documents(chance, "feed_id", ["picks"], _scanner_hit),
+        "legacy_lines": [line for line in lines if line["file_name"].startswith("fo")],
     }
 
 

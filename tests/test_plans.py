@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from rollwatch.jobs.ingest import quotes_table
+from rollwatch.jobs.ingest import accept_folder, quotes_table
 from rollwatch.operators.calendar import on_days
 from rollwatch.operators.curves import premium_history
 from rollwatch.operators.ranking import with_position
@@ -13,15 +14,18 @@ from rollwatch.plans.catalog import named_queries
 from rollwatch.plans.ingestion.queries import load_daily_reports
 from rollwatch.settings import overriding
 from rollwatch.sources.tables import read_table
+from tests.awkward import report_name
 from tests.support import day
+from tests.worked_day import REPORT
 
 
 @pytest.fixture
 def plan(spark, capsys, monkeypatch):
-    """Gives a DataFrame's plan, after the plans of all that was staged on the way to it."""
+    """Gives a DataFrame's plan, after the plans of all that was staged or written on the way to it."""
     frame_type = type(spark.range(0))
     checkpoint = frame_type.checkpoint
     monkeypatch.setattr(frame_type, "checkpoint", lambda df: df.explain() or checkpoint(df))
+    monkeypatch.setattr(frame_type, "write", property(lambda df: df.explain() or DataFrameWriter(df)))
 
     def explain(df) -> str:
         with overriding(df.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
@@ -56,9 +60,35 @@ def test_an_incremental_run_does_not_read_stored_days(spark, plan, awkward, tmp_
 
 
 def test_an_oversized_day_is_never_sorted_in_one_task(plan, quotes, oversized):
-    windows = re.findall(r"Window \[.*", plan(buildup_screen(quotes)))
-    *others, top_n = windows
-    assert "row_number" in top_n and others and all("_range" in window for window in others)
+    """Apart from the top-N cut, a window works on ranges, or on what is left when oversized groups are taken out."""
+    windows = plan(buildup_screen(quotes)).split("Window [")[1:]
+    windows = [window for window in windows if not window.startswith("row_number")]
+    text = "Window [".join(windows)
+    by_range = ["_range" in window.splitlines()[0] for window in windows]
+    on_the_rest = ["LeftAnti" in text[text.index(window) :].split("Scan")[0] for window in windows]
+    assert any(by_range) and any(on_the_rest) and all(map(any, zip(by_range, on_the_rest)))
+
+
+def test_only_the_inputs_of_the_score_are_sorted(plan, quotes):
+    below_the_cut = plan(buildup_screen(quotes)).split("Window [row_number")[1]
+    assert "turnover" in below_the_cut and not re.search("spot_px|close_px|reported_date", below_the_cut)
+
+
+def test_the_sheet_is_shuffled_and_sorted_once(spark, plan, awkward):
+    text = plan(named_queries()["history_export_wide"](spark, awkward))
+    assert re.findall(r"\bExchange (\w+)", text) == ["rangepartitioning"] and text.count("Sort [") == 1
+
+
+def test_the_curve_report_is_sorted_once(spark, plan, awkward):
+    written = plan(named_queries()["roll_premium_curves"](spark, awkward)).split("== Physical")[-2]
+    assert "M1_Contract" in written and written.count("Sort [") == 1 and "Window" not in written
+
+
+def test_a_folder_is_scanned_once_and_only_its_typed_rows_are_staged(spark, plan, tmp_path):
+    (tmp_path / report_name("20260409")).write_text(REPORT)
+    plans = plan(accept_folder(spark, str(tmp_path), str(tmp_path / "out")).quotes).split("== Physical")
+    (scanning,) = [text for text in plans if "FileScan text" in text]
+    assert "close_px" in scanning
 
 
 @pytest.mark.parametrize(

@@ -33,3 +33,5 @@ REPORT = f"""\
 
 RISERS_ONLY = "".join(REPORT.splitlines(keepends=True)[:7])
 OPTIONS_ONLY = REPORT.replace(",STF,", ",STO,")
+
+LEGACY_REPORT = "KIND,NAME,DUE,LAST,HELD\nF,AAA,28-Apr-2026,100,7\nF,AAA,26-May-2026,101,8\n"
