@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 SLICE_SIZE = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send 4 MB to Python at a time instead of 64.
+
+    A batch is held several times over, outside the JVM's heap and again in the Python worker, and
+    neither gives that memory back soon.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_SIZE)
+
+
 def row_ranges(values: pa.Array, limit: int = SLICE_SIZE) -> list[slice]:
     """Runs of rows that each hold about ``limit`` bytes or list elements. No value is ever cut."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
