@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.llm.batches import use_small_batches
 from rollwatch.llm.credentials import redact_credentials
 from rollwatch.llm.jaccard import drop_near_duplicates
 from rollwatch.llm.line_templates import drop_recurring_lines
@@ -23,6 +24,7 @@ from rollwatch.staging import fresh_folder
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the folder's labels, rejects. Empty texts stay."""
+    use_small_batches(spark)
     return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
@@ -35,16 +37,19 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates. Texts without words all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder. Every document stays, and a null text stays null."""
+    use_small_batches(spark)
     return _with_new_lengths(redact_credentials(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 1,024 tokens. A null text is an end token."""
+    use_small_batches(spark)
     return packing_layout(docs)
 
 
