@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.settings import max_broadcast_rows, max_group_rows
-from rollwatch.staging import broadcast_if_small, broadcast_within, stage, stage_counted
+from rollwatch.staging import broadcast_if_small, broadcast_within, counted, stage, stage_counted
 
 Group = Sequence[str]
 Order = Sequence[Column | str]
@@ -52,8 +52,8 @@ def with_row_number(df: DataFrame, group: Group, order: Order, name: str) -> Dat
     row_number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
 
     def by_ranges(huge: DataFrame) -> DataFrame:
-        counted = _running_counts_by_range(huge, group, order, F.lit(1))
-        return counted.select(*df.columns, (F.col("before") + 1).cast("int").alias(name))
+        placed = _running_counts_by_range(huge, group, order, F.lit(1))
+        return placed.select(*df.columns, (F.col("before") + 1).cast("int").alias(name))
 
     return _by_group_size(df, None, group, lambda modest: modest.withColumn(name, row_number), by_ranges)
 
@@ -141,9 +141,12 @@ def _by_group_size(df: DataFrame, max_rows: int | None, group: Group, by_window:
     """Send only the oversized groups ``by_ranges``. Groups are not measured if ``max_rows`` rules them out."""
     if max_rows is not None and max_rows <= max_group_rows():
         return by_window(df)
-    oversized, count = stage_counted(df.groupBy(*group).count().where(F.col("count") > max_group_rows()).drop("count"))
+    sizes, groups = counted(df.groupBy(*group).count())
+    oversized, count = stage_counted(sizes.where(F.col("count") > max_group_rows()).drop("count"))
     if not count:
         return by_window(df)
+    if count == groups.get["rows"]:
+        return by_ranges(df)
     modest, huge = (df.join(broadcast_within(oversized, count), list(group), how) for how in ("left_anti", "left_semi"))
     return by_ranges(huge.select(*df.columns)).unionByName(by_window(modest))
 

@@ -80,7 +80,8 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
     """A scanner feed, or those of a folder. Files named ``<feed>.<day>.from-<position>.json`` are pages of one."""
     name, suffix = _file_name(), r"\.\d{8}\.from-(\d{1,18})\.json\z"
     hits_before = F.zeroifnull(F.regexp_extract(name, suffix, 1).try_cast("bigint") - 1)
-    page = F.struct(F.xxhash64(F.regexp_replace(name, suffix, "")).alias("feed_id"), hits_before.alias("hits_before"))
+    feed_id = F.xxhash64(F.regexp_replace(name, suffix, ""))
+    page = F.struct(name, feed_id.alias("feed_id"), hits_before.alias("hits_before"))
     return _binary_files(spark, path, "*.json").select(page.alias("page"), _text_of_content().alias("json_text"))
 
 

@@ -52,7 +52,9 @@ def test_a_folder_loads_like_the_tables_and_a_rerun_doubles_nothing(spark, awkwa
 
     columns = ["trade_date", *QUOTE_FIELDS]
     expected = [{name: quote[name] for name in columns} for quote in by_hand.landed_quotes(awkward)]
-    assert_same_rows(spark.read.parquet(table).select(*columns), expected)
+    stored = spark.read.parquet(table)
+    assert_same_rows(stored.where("NOT legacy").select(*columns), expected)
+    assert tuples(stored.where("legacy"), "trade_date", "close_px") == [(day("2026-03-04"), 1.5)]
 
 
 def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path):
