@@ -3,10 +3,11 @@
 A document's evidence is the difference of its log-likelihoods under the two, per word. Chance
 differences between thousands of harmless words would drown a few insults, so the models tell apart
 only the terms whose use clearly depends on the class. A word that is too rare for that test is read as
-its longest telling stem, and all other words as one symbol, within which both classes share their counts. Platt
-scaling on documents that a trial model has not seen turns the evidence into a probability.
+its longest telling stem, and all other words as one symbol, within which both classes share their
+counts. Platt scaling on documents that a trial model has not seen turns the evidence into a probability.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,23 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwatch.llm.batches import sliced, with_computed
+from rollwatch.llm.batches import sliced, utf8, with_computed
+from rollwatch.llm.calibration import Calibration, calibrate
 from rollwatch.llm.kneser_ney import ClassModels, ngrams_of
 from rollwatch.llm.sampling import bounded_sample
-from rollwatch.staging import broadcast_within, stage, stage_as_table
+from rollwatch.llm.segments import Similarity
+from rollwatch.staging import broadcast_if_small, broadcast_within, stage, stage_as_table
 
 THRESHOLD = 0.3
 ORDER = 3
 STEM_LENGTHS = (6, 4)
 
-# A term is telling if a G-test of its document counts reaches this (a chance of 1 in 10,000), and one
-# class uses it this many times as often as the other.
-MIN_EVIDENCE = 15.0
+# One class must use a telling term this many times as often as the other.
 MIN_RATIO = 8.0
 
 # One in this many training documents is kept from the trial model, to calibrate on.
 CALIBRATION_SHARE = 4
 
+# Arbitrary odd numbers, each of which shuffles the shingles' fingerprints in another way.
+_MIN_HASH_FACTORS = np.array([[1], [0x2545F4914F6CDD1D], [0x5851F42D4C957F2D]])
+
 
 @dataclass(frozen=True)
 class FitBounds:
@@ -67,22 +71,11 @@ class _Evidence(NamedTuple):
         return np.bincount(words.text, toxic - ordinary, len(texts)) / np.where(lengths, lengths, np.nan)
 
 
-class _Calibration(NamedTuple):
-    """A logistic curve over the evidence, whose long tails are first drawn in."""
-
-    scale: float
-    slope: float
-    intercept: float
-
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return np.nan_to_num(_sigmoid(self.slope * np.arcsinh(evidence / self.scale) + self.intercept))
-
-
 class ToxicityModel(NamedTuple):
     """A fitted classifier."""
 
     evidence: _Evidence
-    calibration: _Calibration
+    calibration: Calibration
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``score``: the probability that the whole ``text`` is toxic.
@@ -103,44 +96,86 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: FitBounds = FitBounds()) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Null ids, labels and texts are passed over. Of several labels for a document, 1 wins. Without
-    examples of both classes there is nothing to compare: every text with words then scores 1 if all
-    examples were toxic, and otherwise 0.
+    Null ids, labels and texts are passed over, and near copies count once. Of several labels for a
+    document, 1 wins. Without examples of both classes there is nothing to compare: every text with words
+    then scores 1 if all examples were toxic, and otherwise 0.
     """
     labels = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
     labels = stage_as_table(labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")))
     labelled = labels.count()
     chosen = broadcast_within(bounded_sample(labels, "doc_id", labelled, bounds.labels), min(labelled, bounds.labels))
-    # Copies of a text fall on the same side, so that the trial model is not tried on what it knows.
+    examples = _one_of_each_family(docs.select("doc_id", "text").where(F.isnotnull("text")).join(chosen, "doc_id"))
     kept_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    examples = docs.select("doc_id", "text").where(F.isnotnull("text")).join(chosen, "doc_id")
-    examples = stage(examples.select("text", "toxic", kept_back.alias("kept_back")))
+    examples = examples.select("text", "toxic", kept_back.alias("kept_back"))
 
     sizes = {(side, toxic): size for side, toxic, size in examples.groupBy("kept_back", "toxic").count().collect()}
-    uses = examples.mapInArrow(_term_uses, "term string, kept_back boolean, ordinary long, toxic long")
-    uses = uses.groupBy("term", "kept_back").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    uses = stage_as_table(uses)
+    uses = stage_as_table(_uses(examples))
 
     def fit(*sides: bool) -> _Evidence:
-        included = F.col("kept_back").isin(*sides)
+        own_examples, own_uses = (table.where(F.col("kept_back").isin(*sides)) for table in (examples, uses))
         totals = [sum(sizes.get((side, toxic), 0) for side in sides) for toxic in (False, True)]
-        return _fit_models(examples.where(included), _telling_terms(uses.where(included), *totals, bounds), bounds)
+        return _fit_models(own_examples, _vocabulary(own_examples, own_uses, *totals, bounds.terms), bounds)
 
     evidence = fit(False, True)
     if len(classes := {toxic for _, toxic in sizes}) < 2:
-        return ToxicityModel(evidence, _Calibration(1.0, 0.0, np.inf if True in classes else -np.inf))
+        return ToxicityModel(evidence, Calibration.certain(True in classes))
     trial, unseen = (fit(False), examples.where("kept_back")) if len(sizes) == 4 else (evidence, examples)
     tried = with_computed(unseen, F.col("text"), lambda texts: [trial.of(texts)], "evidence double")
     # Rounded to three significant digits, the outcomes are a small table however many rows there are.
     rounded = F.format_string("%.2e", "evidence").cast("double").alias("evidence")
     outcomes = np.array(sorted(tried.groupBy("toxic", rounded).count().collect()), float)
-    return ToxicityModel(evidence, _calibrate(*outcomes[np.isfinite(outcomes[:, 1])].T))
+    return ToxicityModel(evidence, calibrate(*outcomes[np.isfinite(outcomes[:, 1])].T))
+
+
+def _one_of_each_family(examples: DataFrame) -> DataFrame:
+    """Leave out the examples that share a min-hash with an earlier one of their class.
+
+    Otherwise every harmless word of a much-copied toxic text would pass for a telling term.
+    """
+
+    def min_hashes(texts: pa.Array) -> list:
+        shingles = map(Similarity(words=3).shingles, utf8(texts))
+        return [[(own.view(np.int64) * _MIN_HASH_FACTORS).min(axis=1, initial=2**63 - 1) for own in shingles]]
+
+    examples = stage(with_computed(examples, F.col("text"), min_hashes, "min_hashes array<long>"))
+    firsts = examples.select("doc_id", "toxic", F.posexplode("min_hashes")).groupBy("toxic", "pos", "col")
+    wins = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    originals = wins.where(F.col("count") >= len(_MIN_HASH_FACTORS)).select("doc_id")
+    return examples.join(broadcast_if_small(originals), "doc_id", "left_semi")
+
+
+def _uses(examples: DataFrame) -> DataFrame:
+    uses = examples.mapInArrow(_term_uses, "term string, kept_back boolean, ordinary long, toxic long")
+    return uses.groupBy("term", "kept_back").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def _telling_terms(uses: DataFrame, n_ordinary: int, n_toxic: int, bounds: FitBounds) -> pa.Array:
-    """The words and stems that one class uses clearly more often than the other."""
+def _vocabulary(examples: DataFrame, uses: DataFrame, n_ordinary: int, n_toxic: int, max_terms: int) -> pa.Array:
+    """The telling terms, and then those that tell the toxic examples which hold none of them.
+
+    Among these few, a rare insult stands out that the whole class would have drowned.
+    """
+    terms = _telling_terms(uses, n_ordinary, n_toxic, max_terms)
+    known = pa.array(terms, pa.string())
+
+    def holds_any(texts: pa.Array) -> list[np.ndarray]:
+        words = _words(texts)
+        return [np.bincount(words.text, _ngrams(words, known) > 0, len(texts)) > 0]
+
+    toxic = with_computed(examples.where("toxic"), F.col("text"), holds_any, "is_explained boolean")
+    unexplained = stage_as_table(toxic.where(~F.col("is_explained")).drop("is_explained"))
+    remaining_uses = uses.withColumn("toxic", F.lit(0)).union(_uses(unexplained))
+    terms += _telling_terms(remaining_uses, n_ordinary, unexplained.count(), max_terms - len(terms))
+    return pa.array(sorted(set(terms)), pa.string())
+
+
+def _telling_terms(uses: DataFrame, n_ordinary: int, n_toxic: int, max_terms: int) -> list[str]:
+    """The words and stems that one class uses clearly more often than the other.
+
+    A G-test of a term's document counts must reach twice the log of the number of terms, which chance
+    alone rarely gives to any of them (Foster and George, "The Risk Inflation Criterion", 1994).
+    """
     if not n_ordinary or not n_toxic:
-        return pa.array([], pa.string())
+        return []
     ordinary, toxic = F.sum("ordinary"), F.sum("toxic")
 
     def likelihood(users: Column, total: int) -> Column:
@@ -151,8 +186,8 @@ def _telling_terms(uses: DataFrame, n_ordinary: int, n_toxic: int, bounds: FitBo
     rates = ordinary / n_ordinary, toxic / n_toxic
     apart = F.greatest(*rates) >= MIN_RATIO * F.least(*rates)
     tested = uses.groupBy("term").agg(g_test.alias("g"), apart.alias("apart"))
-    telling = tested.where(F.col("apart") & (F.col("g") >= MIN_EVIDENCE)).orderBy(F.desc("g"), "term")
-    return pa.array([row.term for row in telling.select("term").take(bounds.terms)], pa.string())
+    telling = tested.where(F.col("apart") & (F.col("g") >= 2 * math.log1p(uses.count())))
+    return [row.term for row in telling.orderBy(F.desc("g"), "term").select("term").take(max_terms)]
 
 
 def _fit_models(examples: DataFrame, terms: pa.Array, bounds: FitBounds) -> _Evidence:
@@ -163,27 +198,6 @@ def _fit_models(examples: DataFrame, terms: pa.Array, bounds: FitBounds) -> _Evi
     return _Evidence(terms, ClassModels(ngrams, np.stack(by_class, axis=1), len(terms) + 1, ORDER))
 
 
-def _calibrate(toxic: np.ndarray, evidence: np.ndarray, weight: np.ndarray) -> _Calibration:
-    """Platt scaling by Newton's method. Its softened targets keep the curve finite if the classes separate."""
-    scale = float(np.median(np.abs(evidence[evidence != 0]))) if evidence.any() else 1.0
-    positives, negatives = weight @ toxic, weight @ (1 - toxic)
-    target = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    features = np.stack([np.arcsinh(evidence / scale), np.ones(len(evidence))])
-
-    def loss(curve: np.ndarray) -> float:
-        return weight @ (np.logaddexp(0, curve @ features) - target * (curve @ features))
-
-    curve, step = np.zeros(2), np.ones(2)
-    while np.abs(step).max() > 1e-8:
-        fitted = _sigmoid(curve @ features)
-        curvature = (features * weight * fitted * (1 - fitted)) @ features.T + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, features @ (weight * (target - fitted)))
-        while loss(curve + step) >= loss(curve) and np.abs(step).max() > 1e-8:
-            step /= 2
-        curve += step
-    return _Calibration(scale, *curve.tolist())
-
-
 def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many ordinary and toxic texts of a slice each word and stem occurs."""
     for batch in sliced(batches, "text", 4 << 20):
@@ -217,13 +231,10 @@ def _words(texts: pa.Array) -> _Words:
 
 def _forms(words: pa.Array) -> list[pa.Array]:
     """The words, and then their ever shorter stems, marked so that no word equals a stem."""
-    return [words, *(pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, "-") for length in STEM_LENGTHS)]
+    stems = [pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, "-") for length in STEM_LENGTHS]
+    return [words, *stems]
 
 
 def _ngrams(words: _Words, terms: pa.Array) -> np.ndarray:
     term = pc.coalesce(*(pc.index_in(forms, terms) for forms in _forms(words.distinct))).fill_null(-1)
     return ngrams_of(term.to_numpy()[words.place] + 1, words.text, len(terms) + 1, ORDER)
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(x / 2)

@@ -54,6 +54,14 @@ def test_a_text_that_is_denser_in_insults_than_any_example_is_toxic(spark, model
     assert model.drop_toxic(documents(spark, enumerate(["grumpf " * 100, "grumpf lo " * 100]))).count() == 0
 
 
+def test_many_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    chance = random.Random(5)
+    harmless = prose(chance, 200)
+    rows = corpus(1, 300) + [(300 + 5 * n, f"{harmless} grumpf blergh {prose(chance, 3)}") for n in range(150)]
+    fitted = fit_toxicity(documents(spark, rows), frame(spark, LABEL, [(n, int(n % 5 == 0)) for n, _ in rows]))
+    assert fitted.drop_toxic(documents(spark, [(1, harmless)])).count() == 1
+
+
 def test_odd_rows_keep_their_columns_and_texts_without_words_score_zero(spark, model):
     docs = with_clashing(documents(spark, [*enumerate(ODD_TEXTS), (None, "lo"), (3, "one")]), "score", "row")
     scores = tuples(model.score(docs), "doc_id", "score")
