@@ -26,10 +26,11 @@ from rollwatch.staging import stage_as_table
 
 END_ID = 2
 
-# Pieces are dealt at random into pools of about this many, each packed by one task. Every pool then
-# has the corpus's mix of lengths, so little is lost against packing all at once.
-POOL_PIECES = 40_000
+# Pieces that leave room are dealt at random into pools of about this many, each packed by one task.
+# Every pool then has the corpus's mix of lengths, so little is lost against packing all at once.
+POOL_PIECES = 24_000
 
+_PIECES_AT_ONCE = 2_000
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, lot long"
 
 
@@ -67,19 +68,24 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces:
     """Give every piece a ``sequence_id`` and its ``offset`` there; a sequence is gapless from 0.
 
     All columns but ``lot`` are kept, so leave out ``ids`` if only the layout is wanted. Pieces of equal
-    length go in order of ``doc_id``, and equally good sequences in the order they were opened.
+    length go in order of ``doc_id``, and equally good sequences in the order they were opened. A piece
+    that fills a sequence by itself is not shuffled.
     """
-    pieces = stage_as_table(pieces.drop("sequence_id", "offset"))
-    pools = max(1, math.ceil(pieces.count() / pool_pieces))
-    placed = pieces.drop("lot").withColumns(dict.fromkeys(["sequence_id", "offset"], F.col("length")))
+    alone = {"sequence_id": 2 * F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    pieces = stage_as_table(pieces.drop(*alone).withColumns(alone))
+    is_full = F.col("length") >= capacity.tokens
+    full, others = pieces.where(is_full).drop("lot"), pieces.where(~is_full).drop(*alone)
+    pools = max(1, math.ceil(others.count() / pool_pieces))
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = best_fit(pool["length"].to_numpy(), capacity)
-        sequence_id = sequence * pools + pool["lot"][0].as_py()
-        return pool.drop("lot").append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
+        sequence_id = 2 * (sequence * pools + pool["lot"][0].as_py()) + 1
+        placed = pool.drop("lot").append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
+        return pa.Table.from_batches(placed.to_batches(_PIECES_AT_ONCE))
 
-    return pieces.withColumn("lot", F.pmod("lot", F.lit(pools))).groupBy("lot").applyInArrow(pack, placed.schema)
+    pooled = others.withColumn("lot", F.pmod("lot", F.lit(pools))).groupBy("lot")
+    return full.union(pooled.applyInArrow(pack, full.schema))
 
 
 def training_sequences(docs: DataFrame, capacity: Capacity = Capacity(), tokenizer: str | None = None) -> DataFrame:

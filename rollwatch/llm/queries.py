@@ -71,12 +71,7 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1,024 tokens."""
-    return packing_layout(read_documents(spark, sf_dir))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packing of some documents, with a checksum in place of each piece's ids."""
-    pieces = cut_into_pieces(docs)
+    pieces = cut_into_pieces(read_documents(spark, sf_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

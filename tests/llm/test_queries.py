@@ -35,9 +35,12 @@ COLUMNS = {
         "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
         "base_score:double,score:double"
     ),
-    **dict.fromkeys(
-        [queries.packed_sequences, corpus_pipeline.run],
-        "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint",
+    queries.packed_sequences: (
+        "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
+    ),
+    corpus_pipeline.run: (
+        "doc_id:bigint,piece:int,start:bigint,length:bigint,ids:binary,ids_crc32:bigint,"
+        "sequence_id:bigint,offset:bigint"
     ),
 }
 
