@@ -16,7 +16,8 @@ from rollwatch.llm.batches import use_small_batches
 from rollwatch.llm.credentials import redact_credentials
 from rollwatch.llm.jaccard import drop_near_duplicates
 from rollwatch.llm.line_templates import drop_recurring_lines
-from rollwatch.llm.queries import packing_layout, toxicity_model
+from rollwatch.llm.packing import cut_into_pieces, pack_pieces
+from rollwatch.llm.queries import toxicity_model
 from rollwatch.llm.tables import read_documents
 from rollwatch.session import build_session
 from rollwatch.staging import fresh_folder
@@ -48,9 +49,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens. A null text is an end token."""
+    """Every piece of every document, with its ids and its place in a sequence. A null text is an end token."""
     use_small_batches(spark)
-    return packing_layout(docs)
+    return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
