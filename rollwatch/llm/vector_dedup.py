@@ -60,8 +60,8 @@ def near_duplicate_vectors(
     copies = stage_as_table(usable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     distinct = staged_vectors(usable.drop("digest").join(copies.selectExpr("node AS vec_id", "copies"), "vec_id"))
 
-    lists = max(1, min(round(2 * math.sqrt(distinct.count)), min(distinct.count, sample_rows) // MIN_SAMPLE_PER_LIST))
     sample = unit_rows(distinct.sample(sample_rows)) if distinct.count else np.ones((1, 1))
+    lists = max(1, min(round(2 * math.sqrt(distinct.count)), len(sample) // MIN_SAMPLE_PER_LIST))
     reports = _search(distinct, fit_quantiser(sample, lists, min_cosine, recall), min_cosine, tile_members)
 
     reached = reports.groupBy("node").agg(F.sum("reached").alias("reached"))

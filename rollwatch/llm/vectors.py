@@ -12,7 +12,7 @@ from rollwatch.llm.sampling import bounded_sample
 from rollwatch.staging import stage_as_table
 
 # However long the vectors are, a sample holds at most this many numbers.
-MAX_SAMPLE_NUMBERS = 1 << 24
+MAX_SAMPLE_NUMBERS = 1 << 23
 
 
 class Vectors(NamedTuple):
