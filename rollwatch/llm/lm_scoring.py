@@ -6,7 +6,6 @@ Spark averages the copies (McMahan et al., "Communication-Efficient Learning of
 Decentralized Data", 2017). A word unigram model over the same documents is the baseline.
 """
 
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -20,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwatch.llm.attention import Architecture, AttentionModel, overlapping_windows
-from rollwatch.llm.batches import list_array, sliced, utf8, with_computed
-from rollwatch.llm.memo import Memo
+from rollwatch.llm.batches import list_array, sliced, with_computed
 from rollwatch.llm.subwords import BytePairs
 from rollwatch.staging import stage_as_table
 
@@ -79,8 +77,7 @@ def score_documents(
     learned from. With nothing to learn from, the untrained model scores. Other columns are ignored.
     """
     vocabulary = BytePairs(tokenizer)
-    opens_word = np.isin(np.arange(vocabulary.size + 1), [*vocabulary.word_openers(), vocabulary.size])
-    encoding = _Encoding(np.min_scalar_type(vocabulary.size), vocabulary.size, opens_word)
+    encoding = _Encoding(np.min_scalar_type(vocabulary.size), vocabulary.size, np.append(vocabulary.opens_word, True))
     rows = docs.select(F.col("doc_id").cast("long"), "held_out", "text")
     tokenise = partial(_tokenise, vocabulary=vocabulary, dtype=encoding.dtype)
     corpus = stage_as_table(rows.mapInArrow(tokenise, "doc_id long, held_out boolean, ids binary"))
@@ -181,9 +178,18 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tokenise(batches: Iterable[pa.RecordBatch], vocabulary: BytePairs, dtype: np.dtype) -> Iterator[pa.RecordBatch]:
-    packed_ids = Memo(lambda word: array(dtype.char, vocabulary.encode_word(word.decode())).tobytes()).__getitem__
-    for batch in sliced(batches, "text"):
-        packed = [b"".join(map(packed_ids, text.lower().split())) for text in utf8(batch["text"])]
+    """Each distinct word of a slice is encoded once."""
+    for batch in sliced(batches, "text", 16 << 20):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"].fill_null("")))
+        is_word = pc.not_equal(split.flatten(), "")
+        words = split.flatten().filter(is_word).dictionary_encode()
+        ids = vocabulary.encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()).astype(dtype)
+        starts = np.flatnonzero(np.append(vocabulary.opens_word[ids], True)).astype(np.int32)
+        encoded = pa.ListArray.from_arrays(starts, ids).take(words.indices)
+
+        words_before = np.append(0, is_word.to_numpy(zero_copy_only=False).cumsum())[split.offsets.to_numpy()]
+        bounds = encoded.offsets.to_numpy()[words_before]
+        packed = [text.tobytes() for text in np.split(encoded.values.to_numpy(), bounds[1:-1])]
         yield batch.drop_columns("text").append_column("ids", pa.array(packed, pa.binary()))
 
 

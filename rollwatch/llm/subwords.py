@@ -5,6 +5,7 @@ import os
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -49,13 +50,21 @@ class BytePairs:
                 pass  # Its regular expressions give up on a million spaces in a row.
         return self._general.encode(text, add_special_tokens=False).ids
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of a word that follows a space. The name of a special token is ordinary text here."""
-        return self._fast.encode_ordinary(" " + word)
+    def encode_words(self, words: list[str]) -> np.ndarray:
+        """The ids of words without spaces, each as if it followed one; see ``opens_word``.
 
-    def word_openers(self) -> list[int]:
-        """The ids that begin with a space."""
-        return [rank for token, rank in self._ranks.items() if token.startswith(b" ")]
+        The name of a special token is ordinary text here.
+        """
+        ids = self._fast.encode_to_numpy(" ".join(["", *words]), disallowed_special=())
+        if self.opens_word[ids].sum() == len(words):
+            return ids
+        # Some other kind of white space merged with the space between two words.
+        return np.concatenate([self._fast.encode_to_numpy(" " + word, disallowed_special=()) for word in words])
+
+    @cached_property
+    def opens_word(self) -> np.ndarray:
+        """For each id, whether it begins with a space."""
+        return np.isin(np.arange(self.size), [rank for token, rank in self._ranks.items() if token.startswith(b" ")])
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
