@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-MAX_KEY_LENGTH = 64
+MAX_KEY_LENGTH = 128
 
 
 class Memo(dict):

@@ -11,11 +11,12 @@ other is forbidden, so the same search gives the very ids that the ``sentencepie
 """
 
 import math
-import re
+import sys
 from array import array
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rollwatch.llm.batches import list_array, with_computed
+from rollwatch.llm.batches import with_computed
 from rollwatch.llm.memo import Memo
 from rollwatch.llm.subwords import tokenizer_file
 
@@ -35,7 +36,7 @@ SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_FIXED_WIDTH = "utf-32-le"
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -154,11 +155,28 @@ class PieceCodec:
         self._file = tokenizer_file(path, DEFAULT_MODEL).read_bytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        packed_ids, normalise = self._packed_ids.__getitem__, self._model.normalize
-        encoded = [b"".join(map(packed_ids, self._split(normalise(text or "")))) for text in texts.to_pylist()]
-        ids = list_array([np.frombuffer(packed, np.int32) for packed in encoded], np.int32)
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        """The ids of each text.
+
+        All paths meet between two characters that no piece joins, as between words. The runs from one
+        such place to the next recur often, so each is searched once and remembered.
+        """
+        normalised = [self._model.normalize(text or "") for text in texts.to_pylist()]
+        characters = np.frombuffer("".join(normalised).encode(_FIXED_WIDTH), "<u4")
+        text_bounds = np.cumsum([0, *map(len, normalised)])
+        letter_of, is_joined = self._joins
+        letters = letter_of.take(characters)
+        is_bound = np.ones(len(characters) + 1, bool)
+        is_bound[1:-1] = ~is_joined.take(letters[:-1] * len(is_joined) + letters[1:])
+        is_bound[text_bounds] = True
+
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds * characters.itemsize), pa.py_buffer(characters)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        packed = [*map(self._packed_ids.__getitem__, runs.dictionary.to_numpy(zero_copy_only=False))]
+        ends = np.cumsum([0, *map(len, packed)], dtype=np.int32) // 4
+        ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32)).take(runs.indices)
+        offsets = ids.offsets.take(np.searchsorted(bounds, text_bounds))
+        return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids."""
@@ -195,14 +213,20 @@ class PieceCodec:
         return {model.id_to_piece(n): n for n in range(model.get_piece_size()) if not any(test(n) for test in special)}
 
     @cached_property
-    def _split(self) -> Callable[[str], list[str]]:
-        """If no piece spans two words, all paths meet between words, and a word's ids can be remembered."""
-        return _WORD.findall if all(map(_WORD.fullmatch, self._ids)) else lambda text: [text]
+    def _joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """A small number for every code point, and which two numbers stand side by side in some piece."""
+        pairs = np.array([pair for piece in self._ids for pair in pairwise(map(ord, piece))], int).reshape(-1, 2)
+        alphabet = np.unique(pairs)
+        letter_of = np.zeros(sys.maxunicode + 1, np.int32)
+        letter_of[alphabet] = np.arange(1, len(alphabet) + 1)
+        is_joined = np.zeros((len(alphabet) + 1,) * 2, bool)
+        is_joined[*letter_of[pairs.T]] = True
+        return letter_of, is_joined
 
     @cached_property
     def _packed_ids(self) -> Memo:
         of_piece, commits = Memo(self._pack).__getitem__, self.search.commits
-        return Memo(lambda word: b"".join([of_piece(piece) for run in commits(word) for piece in run]))
+        return Memo(lambda run: b"".join(map(of_piece, chain.from_iterable(commits(run.decode(_FIXED_WIDTH))))))
 
     def _pack(self, piece: str) -> bytes:
         """A piece's id; for an unknown character those of its bytes, if the model has them."""
