@@ -41,18 +41,21 @@ def deciding_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.dropna(subset=["host", "verdict"]).select(
         _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
-    rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+    name = F.concat("host", "path")
+    can_fit = ~F.col("host").contains("/") & ~name.contains("#")
+    rules = rules.where(can_fit).groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
 
+    # In both joins, the last part of a point's key only serves to spread a hot host or path over the ranges.
+    by_host = F.concat_ws("/", _host_key(), "path").alias("key")
     under_hosts = prefix_join(
-        places.select(_host_key().alias("key"), F.struct("host", "path").alias("point")),
+        places.select(by_host, F.struct("host", "path").alias("point")),
         rules.select(_host_key().alias("key"), F.col("host").alias("prefix")).distinct(),
     )
-    name = F.concat("host", "path")
+    by_path = F.concat_ws("#", "prefix", "point.path", "point.host").alias("key")
     precedence = F.struct(F.length(name), F.length("host"), name.alias("rule"), "verdict")
-    # The page's own host ends the key only to spread many subdomains with one path over the ranges.
     under_paths = prefix_join(
-        stage_as_table(under_hosts.select(F.concat_ws("#", "prefix", "point.path", "point.host").alias("key"), "point")),
-        rules.where(~name.contains("#")).select(F.concat_ws("#", "host", "path").alias("key"), precedence.alias("prefix")),
+        stage_as_table(under_hosts.select(by_path, "point")),
+        rules.select(F.concat_ws("#", "host", "path").alias("key"), precedence.alias("prefix")),
     )
     winners = under_paths.groupBy("point.host", "point.path").agg(F.max("prefix").alias("winner"))
     return winners.select("host", "path", "winner.rule", "winner.verdict")
