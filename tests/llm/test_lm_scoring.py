@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollwatch.llm import lm_scoring
 from rollwatch.llm.attention import Architecture, AttentionModel, Windows, overlapping_windows
 from rollwatch.llm.lm_scoring import score_documents
+from rollwatch.llm.subwords import BytePairs
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import assert_same_rows, records, tuples
 
@@ -81,6 +82,18 @@ def test_with_nothing_to_learn_from_the_untrained_model_scores(spark):
     assert -20 < row["score"] < -5
 
 
+def test_a_corpus_without_words_is_end_tokens_alone(spark):
+    docs = documents(spark, enumerate(ODD_TEXTS[:3])).withColumn("held_out", F.lit(False))
+    assert tuples(score_documents(docs), "n_tokens", "n_known", "train_tokens") == [(1, 1, 3)] * 3
+
+
+def test_words_encoded_together_get_the_ids_that_they_get_alone():
+    chance, vocabulary = random.Random(3), BytePairs()
+    for _ in range(2_000):
+        words = ["".join(chance.choices("a1'\u00a0\u00a0\u2003\x1c", k=chance.randint(1, 3))) for _ in range(5)]
+        assert vocabulary.encode_words(words).tolist() == [n for word in words for n in vocabulary.encode(" " + word)]
+
+
 def test_overlapping_windows_predict_every_id_and_the_end_once():
     texts = [np.arange(length) for length in (0, 1, 3, 4, 5, 8, 23)]
     windows, text = overlapping_windows(texts, 99, SMALL)

@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+import re
 import zlib
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from rollwatch.llm import queries
@@ -70,6 +72,23 @@ def test_empty_tables_give_no_rows_under_the_usual_columns(spark, empty, query):
     assert result.collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.line_dedup], ids=lambda query: query.__name__)
+def test_no_step_runs_python_or_a_cross_join(spark, sample, query, monkeypatch, capsys):
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda df: df.explain() or DataFrameWriter(df)))
+    query(spark, sample).explain()
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("query", [queries.packed_sequences, queries.jaccard_groups], ids=lambda query: query.__name__)
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, sample, query):
+    result = query(spark, sample)
+    before = sorted(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert sorted(result.collect()) == before
+
+
 def test_url_verdicts_match_their_sql(spark, sample):
     assert_same_rows(queries.url_verdicts(spark, sample), sql_result(URL_VERDICTS_SQL, sample))
 

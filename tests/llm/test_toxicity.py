@@ -77,6 +77,11 @@ def test_without_both_classes_every_text_scores_alike(spark, labels, expected):
     assert tuples(fit_toxicity(docs, frame(spark, LABEL, labels)).score(docs), "score") == [(expected,)] * 2
 
 
+def test_examples_without_any_words_teach_nothing(spark):
+    docs = documents(spark, [(0, ""), (1, "?!"), (2, "ba den")])
+    assert tuples(fit_toxicity(docs, frame(spark, LABEL, [(0, 0), (1, 1)])).score(docs), "score") == [(0,)] * 3
+
+
 def test_probabilities_follow_the_recursion_and_sum_to_one():
     chance, size = random.Random(4), 5
     texts = [chance.choices(range(4), [8, 3, 1, weight], k=60) for weight in (0, 4)]

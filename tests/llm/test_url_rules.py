@@ -5,9 +5,8 @@ import re
 
 from rollwatch.llm.prefix_join import prefix_join
 from rollwatch.llm.url_rules import judge_urls
-from rollwatch.settings import overriding
 from tests.llm.support import with_clashing
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, overriding, tuples
 
 PAGE = {"page_id": "bigint", "url": "string"}
 RULE = {"host": "string", "path": "string", "verdict": "string"}

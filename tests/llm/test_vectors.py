@@ -46,6 +46,14 @@ def test_odd_vectors_link_with_nothing_and_chains_form_one_component(spark):
     assert found == [*((n, 0, n, True) for n in range(12)), *linked, *[(30, 0, 30, True)] * 2, (None, 0, None, True)]
 
 
+@pytest.mark.parametrize("vector", [None, [2.0], [1.0, 2.0, 3.0]])
+def test_a_table_of_nothing_but_copies(spark, vector):
+    table = embeddings(spark, [(0, vector), (1, vector)])
+    expected = [(1, False), (1, True)] if vector else [(0, True)] * 2
+    assert tuples(near_duplicate_vectors(table), "n_links", "kept") == expected
+    assert nearest_neighbours(table, table).count() == (2 if vector else 0)
+
+
 @pytest.mark.parametrize("clusters", [1, 40])
 def test_recall_and_exact_distances_over_several_shards_and_blocks(spark, clusters):
     chance = np.random.default_rng(clusters)
