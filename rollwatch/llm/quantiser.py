@@ -1,5 +1,6 @@
 """Inverted lists with product-quantised residuals (Jégou, Douze and Schmid, TPAMI 2011), for unit vectors."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -8,56 +9,87 @@ from rollwatch.llm.vectors import squared_distances
 
 SUBSPACE_DIMENSIONS = 4
 CODES = 32
+MIN_SAMPLE_PER_CENTROID = 16
 _KMEANS_PASSES = 8
 _ROWS_AT_ONCE = 2048
 
 
+class Level(NamedTuple):
+    """Coarse ``centroids``. A vector probes those whose squared distance is within ``margin`` of the least."""
+
+    centroids: np.ndarray
+    margin: float
+
+
 class Quantiser(NamedTuple):
-    """Coarse ``centroids``, a codebook for each subspace of the residuals, and the ``margin`` for probing.
+    """The coarse ``levels``, and a codebook for each subspace of what they leave.
 
-    A vector probes every list whose squared distance is within the margin of that to its own.
+    Each level quantises the residuals of the one before, and a list is one centroid of each. A bounded
+    sample thus yields as many lists as any corpus needs.
     """
 
-    centroids: np.ndarray
+    levels: list[Level]
     codebooks: np.ndarray
-    margin: float
 
-    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and a mask of those that it probes."""
-        distances = squared_distances(vectors, self.centroids)
-        return distances.argmin(axis=1), distances <= distances.min(axis=1, keepdims=True) + self.margin
+    @property
+    def dimensions(self) -> int:
+        return self.levels[0].centroids.shape[1]
+
+    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each vector's own list, and the lists that it probes."""
+        rows, lists, is_own = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.ones(len(vectors), bool)
+        for centroids, margin in self.levels:
+            distances = squared_distances(vectors, centroids)
+            probe, cell = np.nonzero(distances <= distances.min(axis=1, keepdims=True) + margin)
+            is_own = is_own[probe] & (cell == distances.argmin(axis=1)[probe])
+            rows, lists, vectors = rows[probe], lists[probe] * len(centroids) + cell, vectors[probe] - centroids[cell]
+        return lists[is_own], np.split(lists, np.flatnonzero(np.diff(rows)) + 1)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's codes in its list, and its distance from the point that they stand for."""
-        tables = squared_distances(_subspaces(vectors - self.centroids[lists]), self.codebooks)
+        tables = squared_distances(_subspaces(vectors - self._centres(lists)), self.codebooks)
         return tables.argmin(axis=2).T.astype(np.uint8), np.sqrt(tables.min(axis=2).sum(axis=0))
 
     def distances(self, queries: np.ndarray, in_list: int, codes: np.ndarray) -> np.ndarray:
         """Asymmetric distances by table lookup, from each coded member (rows) to each exact query."""
-        tables = squared_distances(self.codebooks, _subspaces(queries - self.centroids[in_list])).astype(np.float32)
+        tables = squared_distances(self.codebooks, _subspaces(queries - self._centres(in_list))).astype(np.float32)
         squares = np.zeros((len(codes), len(queries)), np.float32)
         for table, code in zip(tables, codes.T):
             squares += table.take(code, axis=0)
         return np.sqrt(squares)
 
+    def _centres(self, lists: np.ndarray | int) -> np.ndarray:
+        cells = np.unravel_index(lists, [len(level.centroids) for level in self.levels])
+        return sum(level.centroids[cell] for level, cell in zip(self.levels, cells))
+
 
 def fit_quantiser(sample: np.ndarray, lists: int, min_cosine: float, recall: float) -> Quantiser:
     """Fit on unit vectors, with probes that suffice to find ``recall`` of the pairs at just ``min_cosine``.
 
     For that, every sample vector is turned by the largest allowed angle towards another one, and the
-    margin is set to reach the list where it lands.
+    margins are set to reach the list where it lands.
     """
     chance = np.random.default_rng(0)
-    centroids = _kmeans(sample, lists, chance)
-    residuals = sample - centroids[_nearest(sample, centroids)]
-    some = residuals[chance.permutation(len(sample))[: 256 * CODES]]
-    codebooks = np.stack([_kmeans(subspace, CODES, chance) for subspace in _subspaces(some)])
-
     towards = chance.permutation(sample) + 1e-6 * chance.normal(size=sample.shape)
     aside = unit_rows(towards - sample * (towards * sample).sum(axis=1, keepdims=True))
     partners = min_cosine * sample + np.sqrt(1 - min_cosine**2) * aside
-    detours = ((sample - centroids[_nearest(partners, centroids)]) ** 2).sum(axis=1) - (residuals**2).sum(axis=1)
-    return Quantiser(centroids, codebooks, float(np.quantile(detours, recall, method="higher")) + 1e-9)
+    back_to_sample = sample - partners
+
+    widest, widths = max(2, len(sample) // MIN_SAMPLE_PER_CENTROID), [lists]
+    while widths[-1] > widest:
+        widths[-1:] = widest, math.ceil(widths[-1] / widest)
+
+    levels = []
+    for width in widths:
+        centroids = _one_per_crowd(_kmeans(sample, width, chance), sample, 2 - 2 * min_cosine)
+        landed = _residuals(partners, centroids)
+        needed, least = landed + back_to_sample, _residuals(partners + back_to_sample, centroids)
+        margin = np.quantile((needed**2 - least**2).sum(axis=1), recall ** (1 / len(widths)), method="higher")
+        levels.append(Level(centroids, max(float(margin), 0) + 1e-9))
+        sample, partners = _residuals(sample, centroids), landed
+
+    some = sample[chance.permutation(len(sample))[: 256 * CODES]]
+    return Quantiser(levels, np.stack([_kmeans(subspace, CODES, chance) for subspace in _subspaces(some)]))
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -82,6 +114,19 @@ def _kmeans(points: np.ndarray, clusters: int, chance: np.random.Generator) -> n
     return centroids
 
 
+def _one_per_crowd(centroids: np.ndarray, points: np.ndarray, squared_reach: float) -> np.ndarray:
+    """Several centroids within one crowd of near copies would only have to probe each other."""
+    nearest = _nearest(points, centroids)
+    excess = ((points - centroids[nearest]) ** 2).sum(axis=1) - squared_reach
+    is_tight = np.bincount(nearest, excess, len(centroids)) <= 0
+    has_earlier_neighbour = np.tril(squared_distances(centroids, centroids) < squared_reach, -1).any(axis=1)
+    return centroids[~(is_tight & has_earlier_neighbour)]
+
+
+def _residuals(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return points - centroids[_nearest(points, centroids)]
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     half_squares = (centroids**2).sum(axis=1) / 2
     parts = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))

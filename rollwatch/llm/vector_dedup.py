@@ -20,13 +20,12 @@ from rollwatch.llm.batches import list_array, with_computed
 from rollwatch.llm.quantiser import Quantiser, fit_quantiser, unit_rows
 from rollwatch.llm.vectors import Vectors, matrix, staged_vectors, usable_vectors
 from rollwatch.operators.components import connected_components, joined_roots
-from rollwatch.staging import stage_as_table
+from rollwatch.staging import broadcast_within, stage_as_table
 
 MIN_COSINE = 0.95
 
-# The index is fitted on at most this many vectors, with this many or more for each list.
+# The index is fitted on at most this many vectors.
 SAMPLE_ROWS = 32_768
-MIN_SAMPLE_PER_LIST = 16
 
 # The share of the pairs at just the threshold that the probes are to reach. Closer pairs fare better.
 RECALL = 0.99
@@ -61,7 +60,7 @@ def near_duplicate_vectors(
     distinct = staged_vectors(usable.drop("digest").join(copies.selectExpr("node AS vec_id", "copies"), "vec_id"))
 
     sample = unit_rows(distinct.sample(sample_rows)) if distinct.count else np.ones((1, 1))
-    lists = max(1, min(round(2 * math.sqrt(distinct.count)), len(sample) // MIN_SAMPLE_PER_LIST))
+    lists = max(1, round(2 * math.sqrt(distinct.count)), 2 * distinct.count // tile_members)
     reports = _search(distinct, fit_quantiser(sample, lists, min_cosine, recall), min_cosine, tile_members)
 
     reached = reports.groupBy("node").agg(F.sum("reached").alias("reached"))
@@ -84,7 +83,7 @@ def near_duplicate_vectors(
 
 def _search(vectors: Vectors, quantiser: Quantiser, min_cosine: float, tile_members: int) -> DataFrame:
     """Per tile and linked ``node``: how many vectors it ``reached``, and the ``root`` of its tree there."""
-    schema = "list int, codes binary, error double, probes array<int>"
+    schema = "list long, codes binary, error double, probes array<long>"
     index = stage_as_table(with_computed(vectors.table, F.col("embedding"), partial(_index, quantiser), schema))
     members = index.drop("probes")
     queries = index.select("vec_id", "embedding", "copies", F.explode("probes").alias("list"))
@@ -98,9 +97,9 @@ def _search(vectors: Vectors, quantiser: Quantiser, min_cosine: float, tile_memb
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    # One row per list, of which there are fewer than sample rows.
     grids = blocks(members, tile_members, "rows").join(blocks(queries, 4 * tile_members, "columns"), "list")
-    grids = F.broadcast(stage_as_table(grids))
+    grids = stage_as_table(grids)
+    grids = broadcast_within(grids, grids.count())
     members = members.join(grids, "list").withColumn("row", one_of("rows")).withColumn("column", each_of("columns"))
     queries = queries.join(grids, "list").withColumn("row", each_of("rows")).withColumn("column", one_of("columns"))
 
@@ -114,13 +113,13 @@ def _search(vectors: Vectors, quantiser: Quantiser, min_cosine: float, tile_memb
 
 def _index(quantiser: Quantiser, embeddings: pa.Array) -> list:
     columns = [[], [], [], []]
-    for start in range(0, len(embeddings), 4 * _QUERIES_AT_ONCE):
-        vectors = unit_rows(matrix(embeddings[start : start + 4 * _QUERIES_AT_ONCE], quantiser.centroids.shape[1]))
-        lists, probed = quantiser.probes(vectors)
+    for start in range(0, len(embeddings), _QUERIES_AT_ONCE):
+        vectors = unit_rows(matrix(embeddings[start : start + _QUERIES_AT_ONCE], quantiser.dimensions))
+        lists, probes = quantiser.probes(vectors)
         codes, errors = quantiser.encode(vectors, lists)
-        for column, values in zip(columns, (lists.tolist(), map(bytes, codes), errors, map(np.flatnonzero, probed))):
+        for column, values in zip(columns, (lists.tolist(), map(bytes, codes), errors, probes)):
             column.extend(values)
-    return [*columns[:3], list_array(columns[3], np.int64).cast(pa.list_(pa.int32()))]
+    return [*columns[:3], list_array(columns[3], np.int64)]
 
 
 def _link_tile(members: pa.Table, queries: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:
@@ -130,7 +129,7 @@ def _link_tile(members: pa.Table, queries: pa.Table, quantiser: Quantiser, min_c
     copies[places] = np.concatenate([members["copies"].to_numpy(), queries["copies"].to_numpy()])
 
     if len(members):
-        dimensions = quantiser.centroids.shape[1]
+        dimensions = quantiser.dimensions
         member_vectors = unit_rows(matrix(members["embedding"], dimensions))
         codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
         limits = math.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy()[:, None] + _ROUNDING

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rollwatch.llm.neighbours import nearest_neighbours
+from rollwatch.llm.quantiser import fit_quantiser, unit_rows
 from rollwatch.llm.stable_hashing import HashFamily, HashTables, typical_distance
 from rollwatch.llm.vector_dedup import near_duplicate_vectors
 from tests.llm.support import embeddings, least_reachable, with_clashing
@@ -38,6 +39,17 @@ def test_links_near_the_threshold_are_found_and_none_below_it(spark):
         assert links[part].sum() >= 0.95 * is_link[part].sum() > 200
 
 
+def test_a_small_sample_yields_many_more_lists_than_rows_and_enough_probes():
+    chance = np.random.default_rng(2)
+    sample, vectors, noise = (unit_rows(chance.normal(size=(2_000, 48))) for _ in range(3))
+    aside = unit_rows(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
+    quantiser = fit_quantiser(sample, lists=10_000, min_cosine=0.95, recall=0.99)
+
+    (_, probes), (landed, _) = quantiser.probes(vectors), quantiser.probes(0.95 * vectors + 0.3122 * aside)
+    assert len(set(landed)) > 1_500 and np.mean([*map(len, probes)]) < 0.02 * 10_000
+    assert np.mean([partner in probed for partner, probed in zip(landed, probes)]) > 0.95
+
+
 def test_odd_vectors_link_with_nothing_and_chains_form_one_component(spark):
     chain = [(20 - step, [math.cos(0.3 * step), math.sin(0.3 * step)]) for step in range(3)]
     rows = [*enumerate(UNUSABLE * 2), *chain, (21, [1e300]), (30, [0.0, -1.0]), (30, [0.0, -1.0]), (None, [1.0, 0.0])]
