@@ -64,7 +64,7 @@ def accept_folder(
     if sliced := [day for day in wanted if days[day].from_slices]:
         checked = check_members(read_slices(spark, folder, sliced))
         record_findings(checked.rejected, output, "rejected_members")
-        quotes = quotes.unionByName(checked.quotes.select(*QUOTES))
+        quotes = quotes.unionByName(checked.quotes, allowMissingColumns=True)
     return Reported(quotes, wanted)
 
 
@@ -148,11 +148,18 @@ def load_legacy(sources: Mapping[str, CheckedReports], table: DayTable, covered:
 
 
 def _store_slices(quotes: DataFrame, table: DayTable, legacy: bool = False) -> None:
-    """Store slices beside their days' earlier ones of the same format. A slice delivered again replaces itself."""
+    """Store slices beside their days' earlier ones of the same format.
+
+    A slice that is delivered again replaces itself. A day that was loaded from a whole report stays as it
+    is, and its slices are recorded as skipped.
+    """
     rows = _as_stored(quotes, legacy)
     if days := table.revisited_days(quotes):
-        earlier = table.read(days).where(F.isnotnull("archive_id") & (_is_legacy() == legacy))
-        rows = stage_as_table(earlier.join(quotes.select(*SLICE).distinct(), SLICE, "left_anti").unionByName(rows))
+        earlier = table.read(days).where(_is_legacy() == legacy)
+        is_whole = on_days(distinct_days(earlier.where(F.isnull("archive_id"))))
+        delivered = quotes.select(*SLICE, "trade_date").distinct()
+        record_findings(delivered.where(is_whole), table.path, "skipped_members")
+        rows = stage_as_table(earlier.join(delivered, SLICE, "left_anti").unionByName(rows).where(~is_whole))
         slices = rows.groupBy(*SLICE, "trade_date").agg(F.count("*").alias("line_count"))
         rows = number_through_slices(rows, *stage_counted(slices))
     table.replace_days(rows)

@@ -56,6 +56,16 @@ def test_slices_of_several_deliveries_add_up_and_repeats_count_once(spark, tmp_p
     assert tuples(in_turn.read()) == tuples(at_once.read())
 
 
+def test_a_late_slice_does_not_erase_a_whole_report(spark, tmp_path):
+    table = quotes_table(spark, str(tmp_path / "quotes"))
+    (tmp_path / report_name("20260409")).write_text(REPORT)
+    commands.load(spark, str(tmp_path), table.path)
+    before = tuples(table.read())
+    load_archives(frame(spark, "report_zips", [(1, "late.zip", zipped((report_name("20260409"), RISERS_ONLY)))]), table)
+    assert tuples(table.read()) == before
+    assert tuples(commands.findings(spark, table.path, "skipped_members"), "archive_id") == [(1,)]
+
+
 def test_unpacking_and_then_refreshing_equals_refreshing_from_the_archives(spark, awkward, tmp_path):
     zips, landing = tmp_path / "zips", str(tmp_path / "landing")
     zips.mkdir()
