@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.operators.components import connected_components, joined_roots
@@ -51,12 +51,16 @@ def _link_summaries(members: DataFrame, min_shared: int, block_stocks: int) -> D
     """
     block = F.expr(f"node div {block_stocks}").alias("block")
     parts = stage_as_table(members.groupBy("list", block).agg(F.collect_list(F.struct("node", "twins")).alias("part")))
-    low, high = (parts.toDF("list", f"{side}_block", side) for side in ("low", "high"))
+    # A list is a single file, which bounds this window. Its parts are dealt out before they are multiplied.
+    spread = parts.withColumn("blocks", F.collect_list("block").over(Window.partitionBy("list")))
+    low = spread.repartition("list", "block").selectExpr(
+        "list", "block AS low_block", "part AS low", "explode(filter(blocks, other -> other >= block)) AS high_block"
+    )
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _summarise_tile(batches, min_shared, block_stocks)
 
-    tiles = low.join(high, "list").where(F.col("low_block") <= F.col("high_block")).drop("list")
+    tiles = low.join(parts.toDF("list", "high_block", "high"), ["list", "high_block"]).drop("list")
     return tiles.groupBy("low_block", "high_block").applyInArrow(summarise, "node long, root long, reached long")
 
 
