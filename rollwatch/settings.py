@@ -1,8 +1,5 @@
 """The library's own settings, read from the Spark session (``--conf spark.rollwatch.<name>=...``)."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.rollwatch.maxGroupRows"
@@ -33,19 +30,3 @@ def report_prefix() -> str:
 def legacy_suffix() -> str:
     """What follows the date in the name of a daily report in the legacy layout."""
     return _setting(LEGACY_SUFFIX, "report.csv")
-
-
-@contextmanager
-def overriding(spark: SparkSession, conf: Mapping[str, str | int]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from rollwatch.session import local_session
-from rollwatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, overriding
+from rollwatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import overriding, write_tables
 
 
 @pytest.fixture(scope="session")

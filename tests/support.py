@@ -3,7 +3,8 @@
 import datetime as dt
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -30,6 +31,22 @@ def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+@contextmanager
+def overriding(spark: SparkSession, conf: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    previous = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def arrow_table(schema: Schema | str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows under a schema, or under that of the named input table. A mapping may leave columns out."""
     schema = INPUT_TABLES[schema] if isinstance(schema, str) else schema

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from rollwatch.operators import models
 from rollwatch.operators.models import COEFFICIENTS, direction_model, fit_score_weights
 from rollwatch.plans.screen import queries
 from tests.support import assert_same_rows, day, frame, records, sql_rows, tuples
@@ -87,3 +88,13 @@ def test_separated_outcomes_have_no_finite_model(spark, rows_on_the_plane):
     ranks[:rows_on_the_plane, 0] = 40
     returns = np.where(ranks[:, 0] == 40, np.arange(60) % 2, ranks[:, 0] - 40)
     assert set(tuples(direction_model(candidates(spark, ranks, returns), CUTOFF), "prob_up")) == {(None,)}
+
+
+def test_a_fit_that_needs_over_a_hundred_passes_still_ends_in_the_model(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    rows = candidates(spark, chance.uniform(0, 100, (40, 3)), chance.normal(size=40)).coalesce(1)
+    expected = tuples(direction_model(rows, CUTOFF), "prob_up")
+
+    passes, solve = [], models._solve
+    monkeypatch.setattr(models, "_solve", lambda sums: passes.append(1) or solve(sums) / max(1, 102 - len(passes)))
+    assert np.allclose(tuples(direction_model(rows, CUTOFF), "prob_up"), expected) and len(passes) > 100

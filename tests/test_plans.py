@@ -12,10 +12,9 @@ from rollwatch.operators.ranking import with_position
 from rollwatch.operators.screen import buildup_screen, front_month_metrics
 from rollwatch.plans.catalog import named_queries
 from rollwatch.plans.ingestion.queries import load_daily_reports
-from rollwatch.settings import overriding
 from rollwatch.sources.tables import read_table
 from tests.awkward import report_name
-from tests.support import day
+from tests.support import day, overriding
 from tests.worked_day import REPORT
 
 

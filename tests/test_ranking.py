@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwatch.operators import ranking
-from rollwatch.settings import MAX_BROADCAST_ROWS, overriding
-from tests.support import frame, tuples
+from rollwatch.settings import MAX_BROADCAST_ROWS
+from tests.support import frame, overriding, tuples
 
 SCHEMA = {"id": "bigint", "team": "string", "value": "double"}
 

@@ -7,12 +7,12 @@ from rollwatch.jobs.ingest import quotes_table
 from rollwatch.operators.reports import check_files
 from rollwatch.plans.ingestion import queries
 from rollwatch.schemas import QUOTE_FIELDS, QUOTES
-from rollwatch.settings import LEGACY_SUFFIX, REPORT_PREFIX, overriding
+from rollwatch.settings import LEGACY_SUFFIX, REPORT_PREFIX
 from rollwatch.sinks.findings import read_findings
 from rollwatch.sources.landing import read_landing
 from tests import by_hand
 from tests.awkward import report_name
-from tests.support import assert_same_rows, day, land_files, records, tuples
+from tests.support import assert_same_rows, day, land_files, overriding, records, tuples
 from tests.worked_day import HEADER, REPORT
 
 

@@ -6,9 +6,9 @@ from unittest.mock import Mock
 import pytest
 
 from rollwatch.plans.catalog import named_queries
-from rollwatch.settings import MAX_BROADCAST_ROWS, overriding
+from rollwatch.settings import MAX_BROADCAST_ROWS
 from rollwatch.staging import broadcast_if_small, fresh_folder, shared_folder, stage_counted
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, overriding, sql_rows
 
 
 def session_without_a_folder(master: str, configured: str | None) -> Mock:
