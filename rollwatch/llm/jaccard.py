@@ -143,7 +143,8 @@ def _verified_links(
     def lanes(count: str, is_dealt: Column) -> Column:
         return F.explode(F.when(is_dealt, F.array(_block_of(count))).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    seats = roles.join(grids.where(F.col("columns") > 0), "team")
+    grids = stage_as_table(grids.where(F.col("columns") > 0))
+    seats = roles.join(broadcast_within(grids, grids.count()), "team")
     seats = seats.withColumn("row", lanes("rows", is_member)).withColumn("column", lanes("columns", ~is_member))
     tile = ["team", "row", "column"]
     seats = stage_as_table(
