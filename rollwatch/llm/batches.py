@@ -14,13 +14,13 @@ from pyspark.sql.types import StructType
 SLICE_SIZE = 1 << 20
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """From now on, have the session send 4 MB to Python at a time instead of 64.
+def use_small_batches(spark: SparkSession, megabytes: int = 4) -> None:
+    """From now on, have the session send a few ``megabytes`` to Python at a time instead of 64.
 
     A batch is held several times over, outside the JVM's heap and again in the Python worker, and
     neither gives that memory back soon.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_SIZE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", megabytes << 20)
 
 
 def row_ranges(values: pa.Array, limit: int = SLICE_SIZE) -> list[slice]:

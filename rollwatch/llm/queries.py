@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.llm.batches import use_small_batches
 from rollwatch.llm.credentials import STRONG, find_credentials
 from rollwatch.llm.jaccard import near_duplicate_groups
 from rollwatch.llm.line_templates import drop_recurring_lines
@@ -92,6 +93,7 @@ def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under models that learn from nine tenths of the documents."""
+    use_small_batches(spark, megabytes=8)
     return score_documents(read_documents(spark, sf_dir).withColumn("held_out", _fold(10) == 0))
 
 
