@@ -66,4 +66,4 @@ def _parsing(parameter: inspect.Parameter) -> dict:
         return {"nargs": "*"}
     if parameter.annotation in (Day, Day | None):
         return {"type": as_date}
-    return {"type": int if parameter.annotation is int else str}
+    return {"type": parameter.annotation if parameter.annotation in (int, float) else str}

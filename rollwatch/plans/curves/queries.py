@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwatch.functions.dates import Day
+from rollwatch.functions.labels import STRONG_PREMIUM
 from rollwatch.jobs.curves import publish_curves
 from rollwatch.operators import audits, estimates, term_structure
 from rollwatch.operators.futures import rank_expiries
 from rollwatch.operators.screen import front_month_metrics
+from rollwatch.operators.spread_trades import spread_trades
 from rollwatch.sources.tables import read_table
 from rollwatch.staging import fresh_folder
 
@@ -33,6 +35,11 @@ def annualized_calendar_spreads(spark: SparkSession, tables: str) -> DataFrame:
     return term_structure.calendar_spreads(_quotes(spark, tables))
 
 
+def calendar_spread_backtest(spark: SparkSession, tables: str, limit: float = STRONG_PREMIUM) -> DataFrame:
+    """Test whether strong roll premiums pay: hold each stock's spread until it weakens or its contracts end."""
+    return spread_trades(_quotes(spark, tables), limit)
+
+
 def expiry_rollover(spark: SparkSession, tables: str) -> DataFrame:
     """Compare how much of each stock's open interest has left the nearest expiry with the market."""
     return term_structure.expiry_rollover(_quotes(spark, tables))
