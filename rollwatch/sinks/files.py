@@ -94,7 +94,11 @@ def _connect(uri: str) -> tuple[FileSystem, str]:
 
 
 def _usable_name(name: str) -> str:
-    """A name that is too long loses its middle, so that its prefix, date and extension stay."""
+    """A name that is too long loses its middle, so that its prefix, date and extension stay.
+
+    Hadoop paths cannot hold a colon, and one such file would make the whole folder unreadable.
+    """
+    name = name.replace(":", "_")
     if len(encoded := name.encode()) > _MAX_NAME_BYTES:
         half = _MAX_NAME_BYTES // 2
         return "~".join(part.decode(errors="ignore") for part in (encoded[:half], encoded[-half:]))
