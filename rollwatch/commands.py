@@ -14,8 +14,9 @@ from rollwatch.functions.dates import Day, as_date
 from rollwatch.jobs import history as history_jobs
 from rollwatch.jobs import ingest, picks
 from rollwatch.jobs.curves import publish_curves
+from rollwatch.jobs.dashboard import Dashboard
 from rollwatch.jobs.history import history_table
-from rollwatch.jobs.refresh import Warehouse, refresh_from_quotes
+from rollwatch.jobs.refresh import Warehouse, refresh_from_delivery, refresh_from_folder, refresh_from_quotes
 from rollwatch.operators import bundles, history_views, pick_lists, scanner
 from rollwatch.operators import coverage as bookkeeping
 from rollwatch.operators.calendar import distinct_days
@@ -37,10 +38,34 @@ def refresh(
 ) -> None:
     """The nightly run: add new days to the history, screen all days, publish the bundle and, if asked, the sheet."""
     target = Warehouse(spark, warehouse)
-    quotes, days = target.take_in(source) if kind == "landing" else _quotes(spark, source, kind, warehouse)
-    refresh_from_quotes(quotes, target, top, reported=days)
+    if kind == "landing":
+        refresh_from_folder(source, target, top)
+    else:
+        quotes, days = _quotes(spark, source, kind, warehouse)
+        refresh_from_quotes(quotes, target, top, reported=days)
     if sheet:
-        _publish_sheet(target.history.read(), f"{warehouse}/sheet")
+        Dashboard(target).publish()
+
+
+def unpack_and_refresh(
+    spark: SparkSession, delivery: str, landing: str, warehouse: str, top: int = DEFAULT_TOP
+) -> None:
+    """Unpack a folder of zips into the landing folder and refresh, completing the days that gain slices.
+
+    An archive is known by its file name, so one that comes again takes its own earlier place.
+    """
+    refresh_from_delivery(read_archives(spark, delivery), landing, Warehouse(spark, warehouse), top)
+
+
+def publish(spark: SparkSession, landing: str, warehouse: str, top: int = DEFAULT_TOP) -> DataFrame:
+    """Refresh, publish the wide sheet and the bundle for the dashboard, and report what it will find."""
+    refresh(spark, landing, warehouse, top=top, sheet=True)
+    return published(spark, warehouse)
+
+
+def published(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count the stocks, dates and columns of the published sheet, and list its bundle's pick days."""
+    return Dashboard(Warehouse(spark, warehouse)).read().summary()
 
 
 def watch(spark: SparkSession, landing: str, warehouse: str, top: int = DEFAULT_TOP, poll: str | None = None) -> None:
@@ -113,7 +138,9 @@ def import_sheet(spark: SparkSession, folder: str, table: str) -> None:
 
 def export_sheet(spark: SparkSession, table: str, folder: str) -> None:
     """Publish a history table as the wide sheet."""
-    _publish_sheet(history_table(spark, existing(spark, table)).read(), folder)
+    editions = SheetFolder(spark, folder)
+    history_jobs.export_sheet(history_table(spark, existing(spark, table)).read(), editions)
+    editions.publish_pointer()
 
 
 def validate(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -229,12 +256,6 @@ def show_scanner(
     return board.orderBy("feed_id", "row_pos")
 
 
-def _publish_sheet(stored: DataFrame, folder: str) -> None:
-    editions = SheetFolder(stored.sparkSession, folder)
-    history_jobs.export_sheet(stored, editions)
-    editions.publish_pointer()
-
-
 def _quotes(
     spark: SparkSession,
     source: str,

@@ -5,25 +5,44 @@ progress, and every stage can be repeated, so a stopped run is finished by simpl
 """
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.jobs.history import extend_history, history_table
-from rollwatch.jobs.ingest import Reported, accept_folder, accept_reports, quotes_table, store_quotes
+from rollwatch.jobs.ingest import accept_folder, accept_reports, quotes_table, store_quotes, unpack_delivery
 from rollwatch.jobs.picks import screen_all_days
+from rollwatch.operators.calendar import on_days
+from rollwatch.operators.curves import premium_history
 from rollwatch.operators.pick_lists import side_counts
 from rollwatch.operators.screen import DEFAULT_TOP
+from rollwatch.paths import make_folder
 from rollwatch.schemas import MEASURES, STOCK_DAY
 from rollwatch.sinks.picks import PickStore
 from rollwatch.sinks.tables import DayTable
-from rollwatch.sources.landing import Landing, landed_days
+from rollwatch.sources.landing import LandedDay, Landing, landed_days
 
 STAGES = ("history", "picks", "bundle")
 
-_VERSIONS = {"trade_date": "date", "version": "bigint"}
+# The version of an open day whose history may not be written yet.
+_UNBUILT = 0
+
+
+class _Ledger:
+    """For each day, the version of its files that some stored result was made from."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = DayTable(spark, path, {"trade_date": "date", "version": "bigint"}, key="version")
+
+    def read(self) -> dict[dt.date, int]:
+        return dict(self._table.read().collect())
+
+    def write(self, versions: Mapping[dt.date, int], covering: Collection[dt.date] = ()) -> None:
+        """Record ``versions``, and forget the other days of ``covering``."""
+        columns = {"trade_date": pa.array([*versions], pa.date32()), "version": pa.array(versions.values(), pa.int64())}
+        self._table.replace_days(self._table.spark.createDataFrame(pa.table(columns)), covering)
 
 
 class Warehouse:
@@ -34,20 +53,35 @@ class Warehouse:
         self.history = history_table(spark, f"{path}/history")
         self.picks = PickStore(spark, f"{path}/picks")
 
-    def take_in(self, landing: str) -> Reported:
-        """All quotes of a landing folder, of which only the days whose files have changed are parsed.
+    def take_in(self, landing: str, landed: Mapping[dt.date, LandedDay]) -> DataFrame:
+        """The quotes of a landing folder's ``landed`` days, of which only those whose files have changed are parsed.
 
         ``_landed`` keeps the typed quotes and each day's version. A version is written after its quotes, so
         a run that stops in between parses that day again.
         """
-        quotes = quotes_table(self.spark, f"{self.path}/_landed/quotes")
-        versions = DayTable(self.spark, f"{self.path}/_landed/versions", _VERSIONS, key="version")
-        landed = {day: version for day, (_, version) in landed_days(self.spark, landing).items()}
-        known = dict(versions.read().collect())
-        if changed := {day: version for day, version in landed.items() if known.get(day) != version}:
+        quotes, parsed = quotes_table(self.spark, f"{self.path}/_landed/quotes"), self._ledger("versions")
+        known = parsed.read()
+        if changed := {day: version for day, (_, version) in landed.items() if known.get(day) != version}:
             store_quotes(accept_folder(self.spark, landing, self.path, skip_days=landed.keys() - changed), quotes)
-            versions.replace_days(self.spark.createDataFrame(pa.table([[*changed], [*changed.values()]], [*_VERSIONS])))
-        return Reported(quotes.read(landed), landed.keys())
+            parsed.write(changed)
+        return quotes.read(landed)
+
+    def complete_sliced_days(self, quotes: DataFrame, landed: Mapping[dt.date, LandedDay]) -> None:
+        """Build the history of the days that come in slices, and build it again whenever they gain any.
+
+        Such a day stays open until a whole report settles it. Days that the history got in any other way are
+        never touched. A day is marked open before its history is written, and gets its version afterwards,
+        so that a run that stops anywhere in between is made good by the next.
+        """
+        ledger, stored = self._ledger("open_days"), set(self.history.days())
+        built = ledger.read()
+        opened = {day: _UNBUILT for day in landed.keys() - stored - built.keys() if landed[day].from_slices}
+        if opened:
+            ledger.write(opened)
+        built |= opened
+        if due := [day for day in built.keys() & landed.keys() if built[day] != landed[day].version]:
+            self.history.replace_days(premium_history(quotes.where(on_days(due))), due)
+            ledger.write({day: landed[day].version for day in due if landed[day].from_slices}, covering=due)
 
     def overview(self) -> DataFrame:
         """One row per stock and day that is in the history or among the picks, with what each holds."""
@@ -66,6 +100,9 @@ class Warehouse:
         picks = self.picks.read().groupBy("trade_date").agg(*side_counts())
         return stocks.join(picks, "trade_date", "left").fillna(0)
 
+    def _ledger(self, name: str) -> _Ledger:
+        return _Ledger(self.spark, f"{self.path}/_landed/{name}")
+
 
 def refresh_from_quotes(
     quotes: DataFrame,
@@ -83,6 +120,21 @@ def refresh_from_quotes(
         warehouse.picks.publish_bundle()
 
 
+def refresh_from_folder(landing: str, warehouse: Warehouse, top: int = DEFAULT_TOP) -> None:
+    """Refresh the warehouse from the whole reports and unpacked slices in a landing folder."""
+    landed = landed_days(warehouse.spark, landing)
+    quotes = warehouse.take_in(landing, landed)
+    warehouse.complete_sliced_days(quotes, landed)
+    refresh_from_quotes(quotes, warehouse, top, reported=landed.keys())
+
+
+def refresh_from_delivery(archives: DataFrame, landing: str, warehouse: Warehouse, top: int = DEFAULT_TOP) -> None:
+    """Unpack a delivery beside the earlier ones, and refresh from the files. The order of deliveries has no effect."""
+    make_folder(warehouse.spark, landing)
+    unpack_delivery(archives, landing)
+    refresh_from_folder(landing, warehouse, top)
+
+
 def refresh(landing: Landing, warehouse: Warehouse, top: int = DEFAULT_TOP, until: str = "bundle") -> None:
     """Check the landed reports, and refresh the warehouse from the accepted ones."""
     refresh_from_quotes(accept_reports(landing, warehouse.path), warehouse, top, until)

@@ -26,6 +26,12 @@ def existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def literal(path: str) -> str:
     """``path`` for Spark's readers, with no character left that they would take for a wildcard."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,14 +1,19 @@
 """Named queries that run the nightly refresh on a warehouse whose history starts as ``premium_store``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.functions.dates import Day, as_date
-from rollwatch.jobs.refresh import refresh, refresh_from_quotes
+from rollwatch.jobs.dashboard import Dashboard
+from rollwatch.jobs.refresh import refresh, refresh_from_delivery, refresh_from_quotes
 from rollwatch.operators.calendar import distinct_days, on_days
 from rollwatch.plans.refresh.warehouse import seeded_warehouse
 from rollwatch.sources.landing import landing_from_tables
-from rollwatch.sources.tables import read_table
+from rollwatch.sources.tables import read_for_parsing, read_table
+
+log = logging.getLogger(__name__)
 
 
 def daily_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -18,6 +23,36 @@ def daily_refresh(spark: SparkSession, tables: str, output: str | None = None) -
     return warehouse.overview()
 
 
+def unpack_and_refresh(spark: SparkSession, tables: str, deliveries: int = 2, output: str | None = None) -> DataFrame:
+    """Take in all zipped reports in several deliveries, unpacking and refreshing after each, and show what is stored.
+
+    A day's slices are spread over the deliveries, so the later ones complete what the first one began.
+    """
+    if deliveries < 1:
+        raise ValueError(f"there must be at least one delivery, not {deliveries}")
+    archives, warehouse = read_for_parsing(spark, tables, "report_zips"), seeded_warehouse(spark, tables, output)
+    arrives_with = F.pmod(F.xxhash64("archive_id"), F.lit(deliveries))
+    for delivery in range(deliveries):
+        refresh_from_delivery(archives.where(arrives_with == delivery), f"{warehouse.path}/landing", warehouse)
+    return warehouse.overview()
+
+
+def dashboard_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Refresh, publish the wide sheet and the bundle, and show them as the dashboard then finds them.
+
+    Returns the sheet's lines, with the header as row 0, each with its stock's long and short pick days.
+    """
+    warehouse = seeded_warehouse(spark, tables, output)
+    dashboard = Dashboard(warehouse)
+    if not dashboard.has_edition():
+        dashboard.publish()
+    refresh(landing_from_tables(spark, tables), warehouse)
+    dashboard.publish()
+    edition = dashboard.read()
+    log.info("published %s", edition.summary().first().asDict())
+    return edition.rows()
+
+
 def daily_refresh_resume(
     spark: SparkSession, tables: str, stopped_on: Day = "2026-02-15", output: str | None = None
 ) -> DataFrame:

@@ -62,11 +62,12 @@ class PickStore:
             log.info("%s: %d long and %d short picks", day, sizes[day]["long"], sizes[day]["short"])
         return picks
 
-    def publish_bundle(self) -> None:
-        """Write all stored picks as the bundle, replacing the earlier one."""
+    def publish_bundle(self, folder: str | None = None) -> None:
+        """Write all stored picks as the bundle, here or in another ``folder``, replacing the earlier one."""
+        folder = folder or self.path
         bundle = nest_picks(picks_export(self.read()), owner=[], order="rank")
-        write_text_files(bundle.select(F.lit(BUNDLE_NAME).alias("name"), F.col("bundle_json").alias("text")), self.path)
-        log.info("published %s/%s", self.path, BUNDLE_NAME)
+        write_text_files(bundle.select(F.lit(BUNDLE_NAME).alias("name"), F.col("bundle_json").alias("text")), folder)
+        log.info("published %s/%s", folder, BUNDLE_NAME)
 
 
 def _list_files(picks: DataFrame) -> DataFrame:

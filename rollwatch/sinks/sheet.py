@@ -29,10 +29,14 @@ class SheetFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def current_edition(self) -> str:
+        """The folder of the current sheet."""
+        newest_first = reversed(self._editions().values())
+        return next((edition for edition in newest_first if exists(self.spark, f"{edition}/_SUCCESS")), self.path)
+
     def current_files(self) -> list[str]:
         """The CSV files of the current sheet, in row order; each has the header."""
-        newest_first = reversed(self._editions().values())
-        folder = next((edition for edition in newest_first if exists(self.spark, f"{edition}/_SUCCESS")), self.path)
+        folder = self.current_edition()
         return [f"{folder}/{name}" for name in list_names(self.spark, folder) if name.endswith(".csv")]
 
     def read(self) -> DataFrame:
@@ -46,10 +50,12 @@ class SheetFolder:
         edition = max(self._editions(), default=0) + 1
         sheet.write.options(**CSV_WRITE_OPTIONS).csv(f"{self.path}/edition-{edition:06d}", header=True)
 
-    def publish_pointer(self) -> None:
-        """List the current sheet's files in ``current.json``, a fixed place where a dashboard can look."""
-        names = [file.removeprefix(f"{self.path}/") for file in self.current_files()]
-        text = F.lit(json.dumps({"files": names})).alias("text")
+    def publish_pointer(self, bundle: str | None = None) -> None:
+        """Name the current sheet's files, and its ``bundle`` if any, in ``current.json``, where a dashboard looks."""
+        named = {"files": [file.removeprefix(f"{self.path}/") for file in self.current_files()]}
+        if bundle:
+            named["bundle"] = bundle.removeprefix(f"{self.path}/")
+        text = F.lit(json.dumps(named)).alias("text")
         write_text_files(self.spark.range(0, 1, 1, 1).select(F.lit(POINTER_NAME).alias("name"), text), self.path)
 
     def _editions(self) -> dict[int, str]:

@@ -4,8 +4,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwatch.functions.text import CSV_WRITE_OPTIONS
 from rollwatch.operators.lines import with_line_ids, with_serials
-from rollwatch.paths import file_entries
+from rollwatch.paths import file_entries, first_line, literal
 from rollwatch.staging import broadcast_if_small, stage, stage_as_table
 
 # A sheet's header has three names per day, some 15 KB a year.
@@ -23,6 +24,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scanned_path(field: str) -> Column:
+    """A scan's ``file_name`` or ``file_path``. Spark gives them as in a URI, where a plus sign is not a space."""
+    return F.url_decode(F.replace(f"_metadata.{field}", F.lit("+"), F.lit("%2B")))
+
+
 def located_lines(text: DataFrame, name: Column | None = None) -> DataFrame:
     """The rows of a text scan, batch or stream, each with its file and the block that it was read from."""
     return text.select(
@@ -59,6 +65,26 @@ def read_sheet(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return headed.select(F.struct("file_name", "line_id").alias("line_id"), "header_line", "line_text")
 
 
+def read_exported_sheet(spark: SparkSession, paths: list[str]) -> tuple[str, DataFrame]:
+    """The header of a sheet that this library wrote, and its ``row_no``, ``symbol`` and ``cells`` exactly as written.
+
+    A symbol may hold line breaks, so each file is read by one task, as it was written by one.
+    """
+    header_line = first_line(spark, paths[0])
+    cells = [f"cell_{index}" for index in range(header_line.count(","))]
+    reader = spark.read.schema(", ".join(["symbol string", *(f"{cell} double" for cell in cells)]))
+    reader = reader.options(**CSV_WRITE_OPTIONS, header=True, multiLine=True, lineSep="\n", maxColumns=len(cells) + 1)
+    # To be numbered in one run, the files stand in as the blocks of a single sheet.
+    rows = reader.csv([*map(literal, paths)], mode="FAILFAST").selectExpr(
+        "'sheet' AS file_name",
+        "_metadata.file_name AS block",
+        "coalesce(symbol, '') AS symbol",
+        f"CAST(array({', '.join(cells)}) AS array<double>) AS cells",
+    )
+    numbered = with_line_ids(stage_as_table(with_serials(rows)))
+    return header_line, numbered.selectExpr("line_id AS row_no", "symbol", "cells")
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The zip files of a folder. ``archive_id`` is derived from the name, so it is the same in every run."""
     name = _file_name()
@@ -97,8 +123,7 @@ def _binary_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
 
 
 def _file_name() -> Column:
-    """Spark gives the name as it stands in a URI, where a plus sign is not a space."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return scanned_path("file_name").alias("file_name")
 
 
 def _text_of_content() -> Column:

@@ -17,7 +17,7 @@ from rollwatch.operators.calendar import day_list
 from rollwatch.paths import any_match, existing, first_line, literal
 from rollwatch.schemas import INPUT_TABLES, SLICE, empty_table
 from rollwatch.settings import report_prefix
-from rollwatch.sources.files import list_files, located_lines, split_headers
+from rollwatch.sources.files import list_files, located_lines, scanned_path, split_headers
 from rollwatch.sources.tables import read_for_parsing, read_table, stream_options
 
 _HEADERS = pa.schema({"file_name": pa.string(), "header_line": pa.string()})
@@ -82,9 +82,9 @@ def list_reports(
 
 def read_slices(spark: SparkSession, folder: str, days: Collection[dt.date]) -> DataFrame:
     """The unpacked slices of some days, in the form of ``archives.member_text`` with one line to a chunk."""
-    text = spark.read.text(_slice_pattern(folder))
-    text = text.where(_dated(days, "_metadata.file_name") & (F.col("value") != ""))
-    files, lines = split_headers(located_lines(text, name=_slice_path()))
+    text = spark.read.text(_slice_pattern(folder), lineSep="\n").where(_dated(days, scanned_path("file_name")))
+    located = located_lines(text, _slice_path()).withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    files, lines = split_headers(located.where(F.col("line_text") != ""))
     headed = lines.join(files.select("file_name", "header_line"), "file_name")
     place = F.split("file_name", "/")
     return headed.select(
@@ -107,7 +107,7 @@ def landed_days(spark: SparkSession, folder: str) -> dict[dt.date, LandedDay]:
     if any_match(spark, _slice_pattern(folder)):
         slices = spark.read.format("binaryFile").load(_slice_pattern(folder))
         version = F.bit_xor(F.xxhash64(_slice_path(), "length", "modificationTime"))
-        sliced = slices.groupBy(current_report_date(F.col("_metadata.file_name"))).agg(version)
+        sliced = slices.groupBy(current_report_date(scanned_path("file_name"))).agg(version)
         days = {day: LandedDay(True, version) for day, version in sliced.collect()} | days
     return {day: landed for day, landed in days.items() if day}
 
@@ -123,8 +123,9 @@ def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
     return Landing(read_table(spark, folder, "landed_files"), read_for_parsing(spark, folder, "report_lines"))
 
 
-def _dated(days: Collection[dt.date], name: str = "file_name") -> Column:
-    return F.array_contains(day_list(days), current_report_date(F.col(name))).eqNullSafe(True)
+def _dated(days: Collection[dt.date], name: Column | None = None) -> Column:
+    day = current_report_date(F.col("file_name") if name is None else name)
+    return F.array_contains(day_list(days), day).eqNullSafe(True)
 
 
 def _slice_pattern(folder: str) -> str:
@@ -132,4 +133,4 @@ def _slice_pattern(folder: str) -> str:
 
 
 def _slice_path() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -3)
+    return F.substring_index(scanned_path("file_path"), "/", -3)

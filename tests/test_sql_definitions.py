@@ -46,5 +46,7 @@ def nothing(tmp_path_factory) -> str:
 def test_query_copes_with_empty_tables(spark, nothing, name):
     if name in DEFINED:
         assert_matches_sql(spark, name, nothing)
+    elif name == "dashboard_publish":
+        assert QUERIES[name](spark, nothing).collect() == [(0, None, None, "TckrSymb", [], [])]
     else:
         assert QUERIES[name](spark, nothing).collect() == []
