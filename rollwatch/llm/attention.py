@@ -2,9 +2,9 @@
 
 It has one attention layer with one head, a learned bias for each distance, and a residual path. With
 one head, the query and key projections only ever act as their product, and likewise the value and
-output projections, so each pair is one matrix. The output layer is a mixture: the network weighs a few
-distributions over the whole vocabulary. That is exactly normalised, yet a token costs a few
-operations instead of one per vocabulary entry, which makes it affordable to train on a whole corpus.
+output projections, so each pair is one matrix. The output layer is a mixture: the network weighs some
+distributions over the whole vocabulary. That is exactly normalised, yet a token costs a few operations
+per distribution instead of per vocabulary entry, which makes it affordable to train on a whole corpus.
 
 The network learns by AdaGrad, and the mixture's distributions by online expectation maximisation.
 """
@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-LEARNING_RATES = {"embedding": 0.5, "query": 0.05, "distance": 0.3, "value": 0.2, "residual": 0.2}
+LEARNING_RATES = {"embedding": 0.25, "query": 0.05, "distance": 0.3, "value": 0.2, "residual": 0.2}
 
 # This share of the probability is spread evenly, so that no id is impossible.
 UNIFORM_SHARE = 1e-4
@@ -30,7 +30,7 @@ class Architecture:
     """The model's sizes. Windows of ``window`` ids advance by ``stride`` and predict that many new ones."""
 
     width: int = 8
-    mixtures: int = 8
+    mixtures: int = 32
     window: int = 16
     stride: int = 12
 
@@ -50,6 +50,8 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
+    """A forward pass. ``gates`` weigh the mixtures and ``joint`` is each one's part in the token; neither sums to 1."""
+
     inputs: np.ndarray
     recent: np.ndarray
     queries: np.ndarray
@@ -101,7 +103,9 @@ class AttentionModel:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log probability of each window's predicted ids together."""
-        likelihood = (1 - UNIFORM_SHARE) * _row_sums(self._forward(windows).joint) + UNIFORM_SHARE / self.vocabulary
+        seen = self._forward(windows)
+        mixed = _row_sums(seen.joint) / _row_sums(seen.gates)
+        likelihood = (1 - UNIFORM_SHARE) * mixed + UNIFORM_SHARE / self.vocabulary
         return (np.log(likelihood).reshape(windows.counts.shape) * windows.counts).sum(axis=1, dtype=np.float64)
 
     def learn(self, windows: Windows) -> None:
@@ -117,17 +121,18 @@ class AttentionModel:
         # Later steps weigh more, which forgets the early guesses without touching the whole table.
         self.parts["steps"] += 1
         rows, emitted = _sum_by_id(windows.ids[:, -self.shape.stride :].ravel(), responsibility, self.vocabulary)
-        emitted *= self.parts["steps"]
+        emitted *= self.parts["steps"][0]
         self.parts["emitted"][rows] += emitted
-        self._totals += emitted.sum(axis=0)
+        self._totals += np.ones(len(rows), emitted.dtype) @ emitted
 
     def gradients(self, windows: Windows) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
         """The loss's gradients by parameter and by input vector, and each mixture's share in each token."""
         parts, seen = self.parts, self._forward(windows)
         by_window = (len(seen.inputs), self.shape.stride, -1)
         counts = windows.counts.reshape(-1, 1).astype(self.state.dtype)
-        responsibility = seen.joint * (counts / (_row_sums(seen.joint) + 1e-30))
-        by_logit = seen.gates * counts - responsibility
+        responsibility = np.multiply(seen.joint, counts / (_row_sums(seen.joint) + 1e-35), out=seen.joint)
+        by_logit = np.multiply(seen.gates, counts / _row_sums(seen.gates), out=seen.gates)
+        by_logit -= responsibility
 
         by_context = (by_logit @ parts["value"].T).reshape(by_window)
         by_score = by_context @ seen.inputs.swapaxes(1, 2)
@@ -153,13 +158,18 @@ class AttentionModel:
         recent = inputs[:, -stride:].reshape(-1, width)
         queries = (recent @ parts["query"]).reshape(-1, stride, width)
         causal_bias = np.exp(parts["distance"])[self._distances] * (self._distances >= 0)
-        attention = _softmax(queries @ inputs.swapaxes(1, 2), causal_bias)
+        attention = _exponentials(queries @ inputs.swapaxes(1, 2))
+        attention *= causal_bias
+        attention *= 1 / _row_sums(attention)
         context = (attention @ inputs).reshape(-1, width)
 
-        gates = _softmax(recent @ parts["residual"] + context @ parts["value"])
-        emitted = parts["emitted"].take(windows.ids[:, -stride:], axis=0).reshape(len(inputs), -1)
-        emitted *= np.tile(1 / self._totals, stride).astype(emitted.dtype)
-        return _Pass(inputs, recent, queries, attention, context, gates, gates * emitted.reshape(gates.shape))
+        logits = recent @ parts["residual"]
+        logits += context @ parts["value"]
+        gates = _exponentials(logits)
+        joint = parts["emitted"].take(windows.ids[:, -stride:], axis=0).reshape(len(inputs), -1)
+        joint *= np.tile(1 / self._totals, stride).astype(joint.dtype)
+        joint *= gates.reshape(joint.shape)
+        return _Pass(inputs, recent, queries, attention, context, gates, joint.reshape(gates.shape))
 
     def _initialise(self) -> None:
         chance, parts = np.random.default_rng(0), self.parts
@@ -169,19 +179,13 @@ class AttentionModel:
         parts["emitted"][:] = chance.lognormal(-7, 1, parts["emitted"].shape)
 
 
-def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """In place, over the last axis. ``mask`` scales the weights before they are normalised.
-
-    The exponential is taken as (1 + x / 1024) ** 1024: ten squarings vectorise on every processor.
-    """
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """A softmax's weights, in place, taken as (1 + x / 1024) ** 1024: ten squarings vectorise on every processor."""
     weights = np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
     weights *= 2.0**-_SQUARINGS
     weights += 1
     for _ in range(_SQUARINGS):
         np.square(weights, out=weights)
-    if mask is not None:
-        weights *= mask
-    weights *= 1 / _row_sums(weights)
     return weights
 
 
@@ -197,5 +201,9 @@ def _sum_by_id(ids: np.ndarray, values: np.ndarray, vocabulary: int) -> tuple[np
     is_present[ids] = True
     distinct = np.flatnonzero(is_present)
     place[distinct] = np.arange(len(distinct))
-    places = place.take(ids)
-    return distinct, np.stack([np.bincount(places, column) for column in values.T], axis=1, dtype=values.dtype)
+    # Read as one complex number, two neighbouring columns are scattered in a single step.
+    cells = values if values.shape[1] % 2 else values.view(np.result_type(values, np.complex64))
+    sums = np.zeros((len(distinct), cells.shape[1]), cells.dtype)
+    targets = np.arange(sums.size).reshape(sums.shape).take(place.take(ids), axis=0)
+    np.add.at(sums.ravel(), targets.ravel(), cells.ravel())
+    return distinct, sums.view(values.dtype)
