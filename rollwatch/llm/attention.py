@@ -9,6 +9,7 @@ per distribution instead of per vocabulary entry, which makes it affordable to t
 The network learns by AdaGrad, and the mixture's distributions by online expectation maximisation.
 """
 
+import platform
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +23,9 @@ UNIFORM_SHARE = 1e-4
 
 # Logits are clipped to this size, within which single precision can sum their exponentials.
 _MAX_LOGIT = 30.0
+
+# NumPy vectorises the exponential on x86. Elsewhere, (1 + x / 1024) ** 1024 by ten squarings stands in for it.
+_HAS_VECTOR_EXP = platform.machine().lower() in ("x86_64", "amd64")
 _SQUARINGS = 10
 
 
@@ -180,8 +184,10 @@ class AttentionModel:
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
-    """A softmax's weights, in place, taken as (1 + x / 1024) ** 1024: ten squarings vectorise on every processor."""
+    """A softmax's weights before they are normalised, in place."""
     weights = np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    if _HAS_VECTOR_EXP:
+        return np.exp(weights, out=weights)
     weights *= 2.0**-_SQUARINGS
     weights += 1
     for _ in range(_SQUARINGS):

@@ -7,7 +7,7 @@ Decentralized Data", 2017). A word unigram model over the same documents is the
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -126,11 +126,14 @@ class _Scorer:
         others = list_array(np.split(words[places < 0], n_other.cumsum()[:-1]), np.int64)
         return [n_tokens, n_tokens - n_other, np.bincount(text, self._gains[places]), others, self._scores(texts)]
 
+    @cached_property
+    def _model(self) -> AttentionModel:
+        return AttentionModel(self._encoding.end_id + 1, self._shape, self._state)
+
     def _scores(self, texts: list[np.ndarray]) -> np.ndarray:
-        model = AttentionModel(self._encoding.end_id + 1, self._shape, self._state)
         windows, text = overlapping_windows(texts, self._encoding.end_id, self._shape)
         batches = (slice(start, start + BATCH_WINDOWS) for start in range(0, len(text), BATCH_WINDOWS))
-        by_window = np.concatenate([model.log_probabilities(windows.take(rows)) for rows in batches])
+        by_window = np.concatenate([self._model.log_probabilities(windows.take(rows)) for rows in batches])
         return np.bincount(text, by_window) / np.log(10)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollwatch.llm import lm_scoring
+from rollwatch.llm import attention, lm_scoring
 from rollwatch.llm.attention import Architecture, AttentionModel, Windows, overlapping_windows
 from rollwatch.llm.lm_scoring import score_documents
 from rollwatch.llm.subwords import BytePairs
@@ -112,7 +112,17 @@ def test_each_prediction_sums_to_one_whatever_follows(place):
     assert np.exp(random_model().log_probabilities(Windows(ids, counts))).sum() == pytest.approx(1)
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("columns", [3, 4])
+def test_rows_are_summed_by_id_for_odd_and_even_widths(columns):
+    ids, values = np.array([5, 1, 5, 5, 2]), np.random.default_rng(0).random((5, columns), np.float32)
+    distinct, sums = attention._sum_by_id(ids, values, 7)
+    assert distinct.tolist() == [1, 2, 5]
+    assert sums == pytest.approx(np.stack([values[ids == number].sum(axis=0) for number in distinct]))
+
+
+@pytest.mark.parametrize("has_vector_exp", [False, True])
+def test_gradients_match_finite_differences(monkeypatch, has_vector_exp):
+    monkeypatch.setattr(attention, "_HAS_VECTOR_EXP", has_vector_exp)
     model = random_model()
     windows, _ = overlapping_windows([np.random.default_rng(2).integers(6, size=13)], 6, SMALL)
     gradients, by_input, _ = model.gradients(windows)
