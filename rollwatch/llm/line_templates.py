@@ -5,21 +5,27 @@ digit become wildcards, and a tree of fixed depth sends each line to a leaf by i
 leading tokens. Within a leaf, a line joins an earlier one with which it agrees in enough positions,
 and the positions where a cluster's lines differ become wildcards too.
 
-A leaf may hold a large part of the corpus, so no task walks through one. Instead, the distinct lines
-are ordered with the most frequent first, and each token at each position records the first line that
-had it. A line's leader is the first by which enough of its tokens had appeared, and the two are then
-compared exactly.
+The distinct lines of a leaf take turns, the most frequent first. Each joins the earliest leader that it
+is similar to, or else becomes a leader. A leaf may hold a large part of the corpus, so no task walks
+through one. Instead, growing waves of its earliest lines settle who among them leads, and all other
+lines are matched against those leaders at once. A crowd of similar lines thus leaves with its leader
+before it is compared with itself, and the clusters are those of taking the turns one by one.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwatch.staging import broadcast_within, stage_as_table
 
 WILDCARD = "<*>"
 
+# About how many lines of a leaf the first wave takes, and how fast waves grow. Both affect speed only.
+_FIRST_WAVE = 8
+_WAVE_GROWTH = 32
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -88,30 +94,88 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
     crowded = stage_as_table(leaves.where((F.col("variants") > 1) & (F.col("uses") >= rules.min_documents)))
     contenders = variants.join(broadcast_within(crowded.select("leaf"), crowded.count()), "leaf", "left_semi")
 
-    followers = stage_as_table(_followers(stage_as_table(_tokens_of(docs, stage_as_table(contenders))), rules))
+    followers = _followers(stage_as_table(_tokens_of(docs, stage_as_table(contenders))), rules)
     clusters = broadcast_within(followers.select("variant", "cluster"), followers.count())
     clustered = occurrences.join(clusters, "variant", "left").withColumn("cluster", F.coalesce("cluster", "variant"))
     return clustered.drop("leaf", "variant"), followers
 
 
 def _followers(variants: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each variant that is similar to its leader, with that ``cluster`` and the ``differing`` positions."""
+    """Each variant that is similar to a leader, with the earliest such ``cluster`` and the ``differing`` positions."""
     # Variants take turns by the order of magnitude of their uses, and then by hash.
-    turn = F.shiftleft(63 - F.floor(F.log2("uses")), 57) + F.shiftrightunsigned("variant", 7)
-    variants = variants.withColumn("turn", turn)
-    fields = variants.select("leaf", "variant", "turn", F.posexplode("tokens"))
-    fields = fields.select("variant", "turn", F.xxhash64("leaf", "pos", "col").alias("field"))
-    firsts = fields.groupBy("field").agg(F.min("turn").alias("first"), F.count("*").alias("holders"))
-    firsts = stage_as_table(firsts.where(F.col("holders") > 1).drop("holders"))
-    turns = fields.join(firsts, "field").groupBy("variant").agg(F.sort_array(F.collect_list("first")).alias("turns"))
-
+    tier = 63 - F.floor(F.log2("uses"))
+    turn = F.shiftleft(tier, 57) + F.shiftrightunsigned("variant", 7)
     needed = F.ceil(F.size("tokens").cast("long") * rules.similarity_percent / 100).cast("int")
-    nominated = variants.join(turns, "variant").withColumn("leader", F.try_element_at("turns", needed))
-    leaders = variants.selectExpr("leaf", "turn AS leader", "variant AS cluster", "tokens AS model")
-    pairs = nominated.where(F.col("leader") < F.col("turn")).join(leaders, ["leaf", "leader"])
+    waiting = stage_as_table(_with_rarest_fields(variants.withColumns({"tier": tier, "turn": turn, "needed": needed})))
+
+    found, wave_size = [], _FIRST_WAVE
+    while True:
+        leaders = _leaders(_earliest(waiting, wave_size))
+        others = waiting.join(leaders, "variant", "left_anti")
+        pairs = _similar_pairs(waiting.join(leaders, "variant", "left_semi"), others)
+        first = F.min_by(F.struct("cluster", "differing"), "model_turn").alias("first")
+        joined = stage_as_table(pairs.groupBy("variant").agg(first).select("variant", "first.*"))
+        found.append(joined)
+        settled = broadcast_within(joined.select("variant"), joined.count())
+        waiting, wave_size = stage_as_table(others.join(settled, "variant", "left_anti")), wave_size * _WAVE_GROWTH
+        if not waiting.count():
+            return reduce(DataFrame.union, found)
+
+
+def _with_rarest_fields(variants: DataFrame) -> DataFrame:
+    """The variants that could be similar to another, with the positions of their ``rarest`` fields.
+
+    A field is a token at a position of a leaf. Two variants that agree in ``needed`` fields share one
+    among the rarest ``size - needed + 1`` of each. Of those, fields with a single holder are left out.
+    """
+    fields = variants.select("leaf", "variant", F.posexplode("tokens"))
+    fields = fields.select("variant", "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
+    common = stage_as_table(fields.groupBy("field").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "pos")))["pos"]
+    shared = fields.join(common, "field").groupBy("variant").agg(by_rarity.alias("rarest"))
+    spare = F.size("rarest") - F.col("needed")
+    return variants.join(shared, "variant").where(spare >= 0).withColumn("rarest", F.slice("rarest", 1, spare + 1))
+
+
+def _earliest(variants: DataFrame, wanted: int) -> DataFrame:
+    """The variants of each leaf up to some turn, about ``wanted`` of them. Hashes spread evenly within a tier."""
+    before = F.sum("count").over(Window.partitionBy("leaf").orderBy("tier")) - F.col("count")
+    tiers = variants.groupBy("leaf", "tier").count()
+    shares = stage_as_table(tiers.withColumn("share", (wanted - before) / F.col("count")).where(F.col("share") < 1))
+    cut = variants.join(broadcast_within(shares, shares.count()), ["leaf", "tier"], "left")
+    is_early = F.isnull("share") | (F.shiftrightunsigned("variant", 11) / 2**53 < F.col("share"))
+    return cut.where(is_early).select(variants.columns)
+
+
+def _leaders(wave: DataFrame) -> DataFrame:
+    """Each ``variant`` of a wave that is similar to no earlier leader in it."""
+    leaders, links = wave.select("variant"), stage_as_table(_similar_pairs(wave, wave).select("cluster", "variant"))
+    while count := links.count():
+        # A variant without a link to an earlier one leads, so those linked to it do not.
+        undecided = broadcast_within(links.selectExpr("variant AS cluster"), count)
+        led = broadcast_within(stage_as_table(links.join(undecided, "cluster", "left_anti").select("variant")), count)
+        leaders = leaders.join(led, "variant", "left_anti")
+        links = links.join(led, "variant", "left_anti").join(led.toDF("cluster"), "cluster", "left_anti")
+        links = stage_as_table(links)
+    leaders = stage_as_table(leaders)
+    return broadcast_within(leaders, leaders.count())
+
+
+def _similar_pairs(models: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each ``variant`` with every earlier, similar model as ``cluster``, and the ``differing`` positions."""
+
+    def listed(side: DataFrame) -> DataFrame:
+        field = F.xxhash64("leaf", "pos", F.col("tokens")[F.col("pos")])
+        return side.withColumn("pos", F.explode("rarest")).select(field.alias("field"), "variant", "turn")
+
+    met = listed(models).toDF("field", "cluster", "model_turn").join(listed(variants), "field")
+    pairs = met.where(F.col("model_turn") < F.col("turn")).select("cluster", "variant").distinct()
+    pairs = pairs.join(models.selectExpr("variant AS cluster", "turn AS model_turn", "tokens AS model"), "cluster")
+    pairs = pairs.join(variants.select("variant", "tokens", "needed"), "variant")
     places = F.sequence(F.lit(0), F.size("tokens") - 1)
     pairs = pairs.withColumn("differing", F.filter(places, lambda at: F.col("tokens")[at] != F.col("model")[at]))
-    return pairs.where(F.size("tokens") - F.size("differing") >= needed).select("variant", "cluster", "differing")
+    is_similar = F.size("tokens") - F.size("differing") >= F.col("needed")
+    return pairs.where(is_similar).select("variant", "cluster", "model_turn", "differing")
 
 
 def _recurring(occurrences: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -1,5 +1,6 @@
 """Line templates, worked by hand and against a plain loop."""
 
+import itertools
 import math
 import random
 import re
@@ -38,6 +39,14 @@ def test_templates_go_everywhere_and_odd_rows_stay_as_they_are(spark):
     assert tuples(cleaned, "doc_id", "text", "n_dropped") == [*expected, (22, "ru\n" * 20_000, 20_000), (None, "lo", 1)]
 
 
+def test_a_template_is_found_behind_more_frequent_lines_that_each_share_a_part_of_it(spark):
+    # The bylines are made up for the test.
+    lines = ["Posted by admin in our forum", "Posted by staff on the wiki"] * 2
+    lines += [f"Posted by {''.join(name)} in the forum" for name in itertools.product("abcdefghij", repeat=3)]
+    templates = recurring_templates(documents(spark, enumerate(lines)))
+    assert tuples(templates) == [("Posted by <*> in the forum", 1_000, 4)]
+
+
 def test_crowded_leaves_match_a_plain_loop(spark, any_size):
     chance, rules = random.Random(2), TemplateRules(min_documents=4, leading_tokens=1, similarity_percent=60)
 
@@ -53,10 +62,10 @@ def test_crowded_leaves_match_a_plain_loop(spark, any_size):
         tokens = re.sub(r"\S*\d\S*", "<*>", variant).split()
         tokens = variant.split() if set(tokens) == {"<*>"} else tokens
         leaf, needed = leaves[len(tokens), tokens[0]], math.ceil(len(tokens) * 60 / 100)
-        leaf.append((variant, tokens))
-        firsts = sorted([other[at] for _, other in leaf].index(token) for at, token in enumerate(tokens))
-        leader, model = leaf[firsts[needed - 1]]
-        cluster[variant] = leader if sum(a == b for a, b in zip(tokens, model)) >= needed else variant
+        similar = (leader for leader, model in leaf if sum(a == b for a, b in zip(tokens, model)) >= needed)
+        cluster[variant] = next(similar, variant)
+        if cluster[variant] == variant:
+            leaf.append((variant, tokens))
 
     holders = defaultdict(set)
     for doc_id, text in enumerate(texts):
