@@ -29,11 +29,15 @@ _WAVE_GROWTH = 32
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """How lines are clustered, and in how many documents a template must occur to be boilerplate."""
+    """How lines are clustered, and in how many documents a template must occur to be boilerplate.
+
+    A line of more than ``long_tokens`` tokens does not repeat by chance, so two documents are enough for it.
+    """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity_percent: int = 70
+    long_tokens: int = 50
 
     def __post_init__(self):
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity_percent <= 100:
@@ -84,14 +88,13 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
 
     A variant is a distinct line, known by its 64-bit hash; a cluster is named after its leading variant.
     """
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
     lines = _lines(docs).where(F.col("line").rlike(r"\S"))
-    occurrences = stage_as_table(_with_tokens(lines).withColumn("leaf", leaf).drop("line", "tokens"))
+    occurrences = stage_as_table(_with_leaf(lines, rules).drop("line"))
 
     # Only where several variants meet, in numbers that could recur, is there anything to generalise.
-    variants = stage_as_table(occurrences.groupBy("leaf", "variant").agg(F.count("*").alias("uses")))
-    leaves = variants.groupBy("leaf").agg(F.count("*").alias("variants"), F.sum("uses").alias("uses"))
-    crowded = stage_as_table(leaves.where((F.col("variants") > 1) & (F.col("uses") >= rules.min_documents)))
+    variants = stage_as_table(occurrences.groupBy("leaf", "is_long", "variant").agg(F.count("*").alias("uses")))
+    leaves = variants.groupBy("leaf", "is_long").agg(F.count("*").alias("variants"), F.sum("uses").alias("uses"))
+    crowded = stage_as_table(leaves.where((F.col("variants") > 1) & (F.col("uses") >= _min_documents(rules))))
     contenders = variants.join(broadcast_within(crowded.select("leaf"), crowded.count()), "leaf", "left_semi")
 
     followers = _followers(stage_as_table(_tokens_of(docs, stage_as_table(contenders))), rules)
@@ -179,10 +182,14 @@ def _similar_pairs(models: DataFrame, variants: DataFrame) -> DataFrame:
 
 
 def _recurring(occurrences: DataFrame, rules: TemplateRules) -> DataFrame:
-    spread = occurrences.groupBy("cluster").agg(
+    spread = occurrences.groupBy("cluster", "is_long").agg(
         F.count_distinct("document").alias("n_documents"), F.min("doc_id").alias("first_doc_id")
     )
-    return spread.where(F.col("n_documents") >= rules.min_documents)
+    return spread.where(F.col("n_documents") >= _min_documents(rules)).drop("is_long")
+
+
+def _min_documents(rules: TemplateRules) -> Column:
+    return F.when(F.col("is_long"), 2).otherwise(rules.min_documents)
 
 
 def _tokens_of(docs: DataFrame, variants: DataFrame) -> DataFrame:
@@ -197,6 +204,19 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("variant", F.xxhash64("line"))
 
 
+def _with_leaf(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Add each line's ``leaf`` and whether it ``is_long``, without the cost of splitting it into tokens."""
+    line, spaced, head = F.col("line"), F.col("spaced"), F.col("head")
+    is_uneven = reduce(lambda a, b: a | b, map(line.contains, ["  ", *"\t\v\f\r"]))
+    lines = lines.withColumn("spaced", F.trim(F.when(is_uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+    size = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
+    lines = lines.withColumns({"size": size, "head": F.substring_index(spaced, " ", rules.leading_tokens)})
+    has_fields = head.rlike("[0-9]") & spaced.rlike(r"(?<!\S)[^\s0-9]++(?!\S)")
+    masked = F.when(has_fields, F.regexp_replace(head, r"(?<!\S)[^\s0-9]*+[0-9]\S*", WILDCARD)).otherwise(head)
+    lines = lines.withColumns({"leaf": F.xxhash64("size", masked), "is_long": F.col("size") > rules.long_tokens})
+    return lines.drop("spaced", "size", "head")
+
+
 def _with_tokens(lines: DataFrame) -> DataFrame:
     """Add each line's ``tokens``. A line of nothing but numbers is data, and keeps them."""
     words = F.col("tokens")

@@ -47,6 +47,14 @@ def test_a_template_is_found_behind_more_frequent_lines_that_each_share_a_part_o
     assert tuples(templates) == [("Posted by <*> in the forum", 1_000, 4)]
 
 
+def test_a_long_line_recurs_from_two_documents_and_a_short_one_from_five(spark):
+    chance = random.Random(3)
+    long, short, stem, refrain = (prose(chance, size) for size in (51, 50, 50, 60))
+    kept = [(1, f"ba\n{long}"), (2, f"{stem} ann"), (3, f"{refrain}\n{refrain}"), *((n, short) for n in range(4, 8))]
+    cleaned = drop_recurring_lines(documents(spark, [*kept, (8, f"{long}\nlo"), (9, f"mi\n{stem} bob")]))
+    assert tuples(cleaned) == [*((*row, 0) for row in kept), (8, "lo", 1), (9, "mi", 1)]
+
+
 def test_crowded_leaves_match_a_plain_loop(spark, any_size):
     chance, rules = random.Random(2), TemplateRules(min_documents=4, leading_tokens=1, similarity_percent=60)
 
