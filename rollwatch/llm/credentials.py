@@ -28,7 +28,7 @@ from rollwatch.llm.batches import with_computed
 REACH = 200
 PLACEHOLDER = "[REDACTED]"
 
-_SPANS = "spans array<struct<kind: string, start: long, end: long, linked: boolean>>"
+_SPANS = "spans array<struct<kind: string, start: long, end: long, linked: boolean, match_start: long>>"
 _PARAGRAPH_BREAK = re.compile(r"\n[ \t\r]*\n")
 _IS = r"""["']? *[:=] *["']?"""
 _VALUE = r"(?P<part>[A-Za-z0-9+/_.=-]+)"
@@ -49,6 +49,7 @@ class Part(NamedTuple):
 
     start: int
     end: int
+    match_start: int
     detector: Detector
 
 
@@ -79,10 +80,11 @@ _WORTH_A_LOOK = "|".join(
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each part of a credential in ``text``.
 
-    Positions count code points from 0 and cover the value, not the name that it is assigned to. Spans
-    are ordered by start and then as the detectors are listed; they may overlap. ``linked`` tells
-    whether a complementary part was found. A null or empty text has no spans. Every row stays, with
-    all its columns; one named ``spans`` is replaced.
+    Positions count code points from 0 and cover the value, not the name that it is assigned to;
+    ``match_start`` is where the whole match begins, that name included. Spans are ordered by start and
+    then as the detectors are listed; they may overlap. ``linked`` tells whether a complementary part
+    was found. A null or empty text has no spans. Every row stays, with all its columns; one named
+    ``spans`` is replaced.
     """
     return with_computed(docs, F.col("text"), lambda texts: [_all_spans(texts, reach)], _SPANS)
 
@@ -104,7 +106,13 @@ def credential_spans(text: str, reach: int = REACH) -> list[dict]:
     others = [part for part in parts if part.detector.role != "secret"]
     linked = {*_near(secrets, others, breaks, reach), *_near(others, secrets, breaks, reach)}
     return [
-        {"kind": part.detector.kind, "start": part.start, "end": part.end, "linked": part in linked}
+        {
+            "kind": part.detector.kind,
+            "start": part.start,
+            "end": part.end,
+            "linked": part in linked,
+            "match_start": part.match_start,
+        }
         for part in parts
         if part in linked or part.detector in STRONG
     ]
@@ -114,7 +122,7 @@ def _parts(text: str, detector: Detector) -> Iterator[Part]:
     for found in re.finditer(detector.pattern, text, re.ASCII):
         value = found["part"]
         if len(value) >= detector.min_length and _entropy(value) >= detector.min_entropy:
-            yield Part(*found.span("part"), detector)
+            yield Part(*found.span("part"), found.start(), detector)
 
 
 def _entropy(value: str) -> float:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwatch.llm.batches import use_small_batches
-from rollwatch.llm.credentials import STRONG, find_credentials
+from rollwatch.llm.credentials import STRONG, WEAK, find_credentials
 from rollwatch.llm.jaccard import near_duplicate_groups
 from rollwatch.llm.line_templates import drop_recurring_lines
 from rollwatch.llm.lm_scoring import score_documents
@@ -39,8 +39,18 @@ def toxicity_model(docs: DataFrame, sf_dir: str) -> ToxicityModel:
 
 
 def credential_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's credential spans, with counts and a digest of those that need no partner."""
+    """Each document's credential spans, with counts and a digest of those that need no partner.
+
+    Those are given as whole matches, so an assignment's span begins at its name.
+    """
     kinds = [detector.kind for detector in STRONG]
+    all_kinds = F.lit([detector.kind for detector in STRONG + WEAK])
+
+    def as_reported(span: Column) -> Column:
+        kind = span["kind"]
+        start = F.when(kind.isin(*kinds), span["match_start"]).otherwise(span["start"])
+        order = F.array_position(all_kinds, kind)
+        return F.struct(start.alias("start"), order.alias("order"), kind.alias("kind"), span["end"].alias("end"))
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
@@ -49,7 +59,8 @@ def credential_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(labels, ",")
 
-    return find_credentials(read_documents(spark, sf_dir)).select(
+    found = find_credentials(read_documents(spark, sf_dir))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", as_reported))).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

@@ -18,9 +18,9 @@ def found(text: str) -> list[tuple]:
     return [(span["kind"], text[span["start"] : span["end"]]) for span in credential_spans(text)]
 
 
-def strong_by_hand(text: str) -> list[tuple]:
+def strong_by_hand(text: str, assign_group: int = 2) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span(assign_group)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
