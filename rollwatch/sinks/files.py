@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollwatch.paths import absolute_uri
+from rollwatch.paths import absolute_uri, arrow_location
 from rollwatch.sources.archives import PIECE_BYTES, distinct_archives, open_members
 from rollwatch.staging import stage
 
@@ -45,7 +45,7 @@ def write_text_files(files: DataFrame, folder: str) -> int:
     folder_uri = absolute_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _connect(folder_uri)
+        file_system, root = arrow_location(folder_uri)
         written = 0
         for batch in batches:
             for name, text in zip(batch["name"], batch["text"]):
@@ -68,7 +68,7 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
     folder_uri = absolute_uri(archives.sparkSession, folder)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _connect(folder_uri)
+        file_system, root = arrow_location(folder_uri)
         for batch in batches:
             entries = []
             for member, stream in open_members([batch]):
@@ -89,10 +89,6 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
     return stage(manifest.withColumnRenamed("archive_status", "status"))
 
 
-def _connect(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
 def _usable_name(name: str) -> str:
     """A name that is too long loses its middle, so that its prefix, date and extension stay.
 

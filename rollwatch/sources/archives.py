@@ -6,7 +6,7 @@ text goes back to Spark for parsing.
 
 import io
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,11 +56,24 @@ def member_text(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFram
 
     The chunks are spread over tasks again, so one huge archive is still parsed in parallel.
     """
+    return chunked_text(distinct_archives(archives), open_members, piece_bytes)
+
+
+def chunked_text(
+    sources: DataFrame,
+    open_each: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[dict, io.BufferedIOBase | None]]],
+    piece_bytes: int = PIECE_BYTES,
+    skip_blank_start: bool = False,
+) -> DataFrame:
+    """``member_text`` for the members that ``open_each`` finds in batches of ``sources``.
+
+    With ``skip_blank_start``, empty lines before the header are passed over.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for member, stream in open_members(batches):
-            for chunk in _chunks(stream, piece_bytes) if stream else [{"lines": []}]:
+        for member, stream in open_each(batches):
+            for chunk in _chunks(stream, piece_bytes, skip_blank_start) if stream else [{"lines": []}]:
                 rows.append({**member, **chunk})
                 held += 1 + sum(map(len, chunk["lines"]))
                 if held >= piece_bytes:
@@ -68,7 +81,7 @@ def member_text(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFram
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
 
-    chunks = distinct_archives(archives).mapInArrow(read, from_arrow_schema(_CHUNKS))
+    chunks = sources.mapInArrow(read, from_arrow_schema(_CHUNKS))
     return chunks.hint("rebalance", "archive_id", "member_no", "lines_before")
 
 
@@ -91,12 +104,14 @@ def _open_if_sound(data: bytes | None) -> zipfile.ZipFile | None:
     return archive
 
 
-def _chunks(stream: io.BufferedIOBase, piece_bytes: int) -> Iterator[dict]:
+def _chunks(stream: io.BufferedIOBase, piece_bytes: int, skip_blank_start: bool) -> Iterator[dict]:
     def bare(line: str) -> str:
         return line.removesuffix("\n").removesuffix("\r")
 
     text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
     header, lines_before = bare(text.readline()), 0
+    if skip_blank_start and not header:
+        header = next(filter(None, map(bare, text)), "")
     piece = text.readlines(piece_bytes)
     while True:
         lines = list(filter(None, map(bare, piece)))

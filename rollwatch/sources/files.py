@@ -15,9 +15,9 @@ _MAX_BROADCAST_HEADERS = 512
 _ENTRY = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, size and time of each file in a folder, including the empty ones, which Spark's scans skip."""
-    return spark.createDataFrame(pa.Table.from_pylist(file_entries(spark, folder), _ENTRY)).select(
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Name, size and time of a folder's files that fit ``pattern``, including the empty ones, which scans skip."""
+    return spark.createDataFrame(pa.Table.from_pylist(file_entries(spark, folder, pattern), _ENTRY)).select(
         F.col("name").alias("file_name"),
         F.col("size").alias("size_bytes"),
         F.timestamp_millis("modified").cast("timestamp_ntz").alias("landed_at"),

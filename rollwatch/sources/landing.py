@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from rollwatch.functions.file_names import current_report_date, file_date, report_format
 from rollwatch.operators.calendar import day_list
-from rollwatch.paths import any_match, existing, first_line, literal
+from rollwatch.paths import any_match, arrow_can_open, existing, first_line, literal
 from rollwatch.schemas import INPUT_TABLES, SLICE, empty_table
 from rollwatch.settings import report_prefix
 from rollwatch.sources.files import list_files, located_lines, scanned_path, split_headers
+from rollwatch.sources.slices import list_slice_files, slice_text
 from rollwatch.sources.tables import read_for_parsing, read_table, stream_options
 
 _HEADERS = pa.schema({"file_name": pa.string(), "header_line": pa.string()})
@@ -77,22 +78,24 @@ def list_reports(
 ) -> DataFrame:
     """The listing of the whole reports in one format, for the days that are asked for."""
     wanted = _dated([only_day]) if only_day else ~_dated(skip_days)
-    return list_files(spark, folder).where((report_format(F.col("file_name")) == file_format) & wanted)
+    pattern = {"current": f"{literal(report_prefix())}*.csv", "legacy": "fo*"}.get(file_format, "*")
+    return list_files(spark, folder, pattern).where((report_format(F.col("file_name")) == file_format) & wanted)
 
 
 def read_slices(spark: SparkSession, folder: str, days: Collection[dt.date]) -> DataFrame:
-    """The unpacked slices of some days, in the form of ``archives.member_text`` with one line to a chunk."""
+    """The unpacked slices of some days, in the form of ``archives.member_text``.
+
+    A folder that only Spark can open is scanned as text, which is far slower for many small files.
+    """
+    if arrow_can_open(spark, folder):
+        members = list_slice_files(spark, folder).select("file_name", *_member_columns()).dropna(subset=SLICE)
+        return slice_text(members.where(_dated(days, F.col("member_name"))), folder)
     text = spark.read.text(_slice_pattern(folder), lineSep="\n").where(_dated(days, scanned_path("file_name")))
     located = located_lines(text, _slice_path()).withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
     files, lines = split_headers(located.where(F.col("line_text") != ""))
     headed = lines.join(files.select("file_name", "header_line"), "file_name")
-    place = F.split("file_name", "/")
     return headed.select(
-        place[0].try_cast("bigint").alias("archive_id"),
-        F.lit(None).cast("string").alias("archive_name"),
-        F.lit("ok").alias("archive_status"),
-        place[1].try_cast("int").alias("member_no"),
-        place[2].alias("member_name"),
+        *_member_columns(),
         "header_line",
         (F.col("line_id") - 2).cast("int").alias("lines_before"),
         F.array("line_text").alias("lines"),
@@ -104,11 +107,9 @@ def landed_days(spark: SparkSession, folder: str) -> dict[dt.date, LandedDay]:
     files = list_reports(spark, folder)
     whole = files.groupBy(current_report_date(F.col("file_name"))).agg(F.xxhash64(F.max(F.struct(*files.columns))))
     days = {day: LandedDay(False, version) for day, version in whole.collect()}
-    if any_match(spark, _slice_pattern(folder)):
-        slices = spark.read.format("binaryFile").load(_slice_pattern(folder))
-        version = F.bit_xor(F.xxhash64(_slice_path(), "length", "modificationTime"))
-        sliced = slices.groupBy(current_report_date(scanned_path("file_name"))).agg(version)
-        days = {day: LandedDay(True, version) for day, version in sliced.collect()} | days
+    slices = _list_slices(spark, folder).groupBy(current_report_date(F.substring_index("file_name", "/", -1)))
+    sliced = slices.agg(F.bit_xor(F.xxhash64("file_name", "size_bytes", "modified")))
+    days = {day: LandedDay(True, version) for day, version in sliced.collect()} | days
     return {day: landed for day, landed in days.items() if day}
 
 
@@ -128,6 +129,27 @@ def _dated(days: Collection[dt.date], name: Column | None = None) -> Column:
     return F.array_contains(day_list(days), day).eqNullSafe(True)
 
 
+def _list_slices(spark: SparkSession, folder: str) -> DataFrame:
+    if arrow_can_open(spark, folder):
+        return list_slice_files(spark, folder)
+    listing = {"file_name": "string", "size_bytes": "bigint", "modified": "timestamp"}
+    if not any_match(spark, _slice_pattern(folder)):
+        return empty_table(spark, listing)
+    files = spark.read.format("binaryFile").load(_slice_pattern(folder))
+    return files.select(_slice_path(), "length", "modificationTime").toDF(*listing)
+
+
+def _member_columns() -> list[Column]:
+    place = F.split("file_name", "/")
+    return [
+        place[0].try_cast("bigint").alias("archive_id"),
+        F.lit(None).cast("string").alias("archive_name"),
+        F.lit("ok").alias("archive_status"),
+        place[1].try_cast("int").alias("member_no"),
+        place[2].alias("member_name"),
+    ]
+
+
 def _slice_pattern(folder: str) -> str:
     return f"{literal(folder)}/{{-,}}[0-9]*/[0-9]*/{literal(report_prefix())}*.csv"
 

@@ -5,12 +5,15 @@ import json
 import pytest
 
 from rollwatch import commands
+from rollwatch.jobs.ingest import accept_folder
 from rollwatch.jobs.refresh import Warehouse
+from rollwatch.paths import arrow_can_open
 from rollwatch.plans.refresh.queries import unpack_and_refresh
 from rollwatch.sinks.tables import DayTable
+from rollwatch.sources.landing import landed_days, read_slices
 from tests import by_hand
 from tests.awkward import report_name, zipped
-from tests.support import assert_same_rows, day, frame, table_rows, tuples
+from tests.support import assert_same_rows, day, frame, records, table_rows, tuples
 from tests.worked_day import HEADER, REPORT
 
 NAME = report_name("20260409")
@@ -79,3 +82,56 @@ def test_slices_give_picks_but_never_change_a_day_that_was_stored_otherwise(spar
 def test_odd_member_names_hide_no_slice(deliver):
     names = [NAME.replace("_2026", " 2026"), NAME.replace(".csv", " 10:30+é.csv"), "sent 10:30.txt"]
     assert deliver("1.zip", *zip(names, map(slice_of, ["AAA", "BBB", "CCC"]))) == ["AAA", "BBB"]
+
+
+def land(folder, files: dict[str, str]) -> None:
+    for path, text in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+
+
+def test_more_small_slices_do_not_take_more_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def tasks_for(count: int) -> int:
+        folder = tmp_path / str(count)
+        land(folder, {f"{archive}/1/{NAME}": "header\nline" for archive in range(count)})
+        context.setLocalProperty("spark.jobGroup.id", str(folder))
+        try:
+            assert len(read_slices(spark, str(folder), landed_days(spark, str(folder))).collect()) == count
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        stages = {stage for job in tracker.getJobIdsForGroup(str(folder)) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    assert tasks_for(2_500) <= 2 * tasks_for(25)
+
+
+def test_slices_are_the_same_in_a_folder_that_only_spark_can_open(spark, tmp_path):
+    # Odd and stray files, made up for the test.
+    long_lines = [f"{number},{'x' * 1_000}" for number in range(2_500)]
+    files = {
+        f"-7/1/{NAME}": "\N{BYTE ORDER MARK}h1\r\na\r\n\r\nb\rc\r\n",
+        f"-7/2/{NAME.replace('.csv', ' 1+é%20.csv')}": "\n\r\nh2\né",
+        f"8/1/{NAME}": "\n".join(["h3", *long_lines]),
+        f"8/2/{NAME}": "only a header\n",
+        f"8/3/{report_name('20260407')}": "",
+        f"8/4/{report_name('20260408')}": "h\nanother day",
+    }
+    strays = [f"9 old/1/{NAME}", f"copy/1/{NAME}", f"8/{NAME}", f"8/5/6/{NAME}", "8/1/notes.txt", "2026.txt"]
+    folder = tmp_path / "a landing"
+    land(folder, files | dict.fromkeys(strays, "h\nstray"))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.slices.link./mount", tmp_path.as_uri())
+    direct, mounted = str(folder), "viewfs://slices/mount/a landing"
+    assert arrow_can_open(spark, direct) and not arrow_can_open(spark, mounted)
+
+    landed = landed_days(spark, direct)
+    assert landed.keys() == {day("2026-04-08"), day("2026-04-09")} and landed == landed_days(spark, mounted)
+    expected = [(-7, 1, "h1", 0, "a"), (-7, 1, "h1", 1, "b\rc"), (-7, 2, "h2", 0, "é")]
+    expected += [(8, 1, "h3", *line) for line in enumerate(long_lines)]
+    for path in (direct, mounted):
+        assert expected == sorted(
+            (chunk["archive_id"], chunk["member_no"], chunk["header_line"], *line)
+            for chunk in records(read_slices(spark, path, [day("2026-04-09")]))
+            for line in enumerate(chunk["lines"], chunk["lines_before"])
+        )
