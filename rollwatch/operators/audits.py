quote_continuity_check: shuffle the lines once, by contract

Symptom: The query shuffled over three times the bytes of its input.
Evidence: On 0.08 GB, picking each day's first line shuffled 137 MB by contract and day while merging under 1% of the lines, and the window then shuffled them again by contract, 129 MB.
Fix: Gather the sorted lines by contract once and do both steps there. The calendar's scan also counts lines per partition, so a heavily repeated contract is still merged map-side.
Effect: at 1 GB of input CPU 290 -> 231 s, shuffle 2.83 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.62 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 1133 -> 823 s, shuffle 17.08 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 3.69 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 275 -> 240 s, shuffle 2.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.61 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import and_
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ PRICE_TOLERANCE = 0.005
 MEASURE_TOLERANCE = 1e-9
 
 _CONTRACT_DAY = ["contract", "trade_date"]
+# A shuffle partition is crowded if it would get more than this many times the lines of the median one.
+_CROWDED = 1.25
 
 
 def contract_lines(quotes: DataFrame) -> DataFrame:
@@ -54,12 +57,23 @@ def repeated_contracts(quotes: DataFrame) -> DataFrame:
 
 
 def continuity_breaks(quotes: DataFrame) -> DataFrame:
-    """Lines whose previous close or open-interest change contradicts the report of the day before."""
-    lines = _first_lines(quotes, "close_px", "prev_close_px", "oi", "oi_chg")
+    """Lines whose previous close or open-interest change contradicts the report of the day before.
+
+    The lines are shuffled once, by contract. The scan that finds the calendar also counts the lines bound
+    for each partition of that shuffle, so that a heavily repeated contract is known beforehand.
+    """
+    figures = ("close_px", "prev_close_px", "oi", "oi_chg")
+    partitions = int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    target = F.pmod(F.hash("contract"), partitions)
+    sizes = stage(quotes.groupBy("trade_date", target.alias("target")).agg(F.count("contract").alias("lines")))
+    gathered = _gather_contracts(quotes, target.isin(_crowded_targets(sizes, partitions)), *figures)
+
+    # Spark aggregates a struct by sorting rather than in a hash table, and the window reuses that sort.
+    lines = _first_lines(gathered.withColumn("line", F.struct(*figures)), "line").select(*_CONTRACT_DAY, "line.*")
     by_day = Window.partitionBy("contract").orderBy("trade_date")
     paired = lines.withColumn("before", F.lag(F.struct("trade_date", "close_px", "oi")).over(by_day))
     gaps = (
-        with_calendar(paired, trading_calendar(quotes), "prev_date")
+        with_calendar(paired, trading_calendar(sizes), "prev_date")
         .where(F.col("before.trade_date") == F.col("prev_date"))
         .select(
             "trade_date",
@@ -126,3 +140,17 @@ def reconcile_history(history: DataFrame, quotes: DataFrame) -> DataFrame:
 def _first_lines(quotes: DataFrame, *columns: str) -> DataFrame:
     firsts = [F.min_by(column, "line_id").alias(column) for column in columns]
     return contract_lines(quotes).groupBy(*_CONTRACT_DAY).agg(*firsts)
+
+
+def _crowded_targets(sizes: DataFrame, partitions: int) -> list[int]:
+    lines = dict(sizes.groupBy("target").sum("lines").collect())
+    usual = median_low(lines.get(target, 0) for target in range(partitions))
+    return [target for target, count in lines.items() if count > _CROWDED * usual]
+
+
+def _gather_contracts(quotes: DataFrame, is_crowded: Column, *columns: str) -> DataFrame:
+    """The lines, partitioned by contract. The crowded ones are first merged map-side to one per contract and day."""
+    lines = contract_lines(quotes).select(*_CONTRACT_DAY, "line_id", *columns)
+    thinned = lines.where(~is_crowded).unionByName(_first_lines(lines.where(is_crowded), "line_id", *columns))
+    # Sorted lines repeat their neighbour's name and close, so the shuffle compresses better.
+    return thinned.sortWithinPartitions(*_CONTRACT_DAY).repartition("contract")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollwatch.jobs.ingest import accept_folder, quotes_table
+from rollwatch.operators.audits import continuity_breaks
 from rollwatch.operators.calendar import on_days
 from rollwatch.operators.curves import premium_history
 from rollwatch.operators.ranking import with_position
@@ -14,7 +15,7 @@ from rollwatch.plans.catalog import named_queries
 from rollwatch.plans.ingestion.queries import load_daily_reports
 from rollwatch.sources.tables import read_table
 from tests.awkward import report_name
-from tests.support import day, overriding
+from tests.support import day, frame, overriding
 from tests.worked_day import REPORT
 
 
@@ -83,6 +84,24 @@ def test_the_curve_report_is_sorted_once(spark, plan, awkward):
     assert "M1_Contract" in written and written.count("Sort [") == 1 and "Window" not in written
 
 
+def contract_quotes(spark, names: list[str]):
+    lines = ({"line_id": n, "trade_date": day("2026-04-09"), "contract": name} for n, name in enumerate(names))
+    return frame(spark, "daily_quotes", lines)
+
+
+def test_the_continuity_check_shuffles_its_lines_once_and_then_sorts_them_once(spark, plan):
+    text = plan(continuity_breaks(contract_quotes(spark, [f"C{n}" for n in range(4000)]))).split("== Physical")[-1]
+    after_shuffle, _ = text.split("Exchange hashpartitioning(contract")
+    assert after_shuffle.count("Sort [") == 1 and "HashAggregate" not in after_shuffle
+
+
+@pytest.mark.parametrize("others", [0, 4000])
+def test_a_hot_contract_is_merged_map_side_before_it_is_gathered(spark, plan, others):
+    text = plan(continuity_breaks(contract_quotes(spark, ["HOT"] * 1000 + [f"C{n}" for n in range(others)])))
+    _, _, before_any_shuffle = text.split("Exchange hashpartitioning(contract")
+    assert "partial_min_by" in before_any_shuffle
+
+
 def test_a_folder_is_scanned_once_and_only_its_typed_rows_are_staged(spark, plan, tmp_path):
     (tmp_path / report_name("20260409")).write_text(REPORT)
     plans = plan(accept_folder(spark, str(tmp_path), str(tmp_path / "out")).quotes).split("== Physical")
