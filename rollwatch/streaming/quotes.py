stream_arrival_monitor: fingerprint lines before merging copies

Symptom: The monitor shuffled three times the bytes of its input.
Evidence: On 0.08 GB, 167 of 231 MB came from grouping on all twelve columns, nine of which were only hashed and dropped right after the shuffle.
Fix: Compute the 128-bit fingerprint, which already identifies a line between batches, first, and group on it with day, type and turnover. Copies are still merged map-side and stored fingerprints stay valid.
Effect: at 1 GB of input CPU 365 -> 326 s, shuffle 2.41 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 1498 -> 1134 s, shuffle 14.50 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 422 -> 318 s, shuffle 2.43 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -116,8 +116,8 @@ def monitor_arrivals(quotes: DataFrame, output: str, poll: str | None = None) ->
     """Count lines, repeats, lateness and turnover per day and type, and return the totals so far.
 
     ``<output>/arrivals`` has each batch's counts. A repeat can come at any distance from its original,
-    so ``<output>/seen`` has a 128-bit fingerprint of every distinct line. Copies are merged map-side, and
-    a batch is compared only with its own days.
+    so ``<output>/seen`` has a 128-bit fingerprint of every distinct line. Copies within a batch are merged
+    map-side by the same fingerprint, and a batch is compared only with its own days.
     """
     arrivals = BatchLog(quotes.sparkSession, f"{output}/arrivals", _ARRIVALS, _add_up_arrivals)
     seen = BatchLog(quotes.sparkSession, f"{output}/seen", _FINGERPRINTS)
@@ -162,17 +162,17 @@ def _merge_contracts(contracts: DataFrame) -> DataFrame:
 
 
 def _merge_copies(lines: DataFrame) -> DataFrame:
+    """One row per distinct line. Only its fingerprint and the columns that are reported on are shuffled."""
     days_late = F.greatest(F.datediff(F.col("loaded_at").cast("date"), "trade_date"), F.lit(0))
-    distinct = lines.groupBy(*_LINE_CONTENT).agg(
+    # A hash passes over nulls, so it is also told where they are.
+    content = [part for name in _LINE_CONTENT for part in (F.isnull(name), name)]
+    marked = lines.withColumns({half: F.xxhash64(F.lit(half), *content) for half in ("high", "low")})
+    return marked.groupBy("trade_date", "instrument_type", "turnover", "high", "low").agg(
         F.count("*").alias("line_count"),
         F.count_if(days_late > 0).alias("late_lines"),
         F.max(days_late).alias("max_days_late"),
         F.lit(True).alias("is_new"),
     )
-    # A hash passes over nulls, so it is also told where they are.
-    content = [part for name in _LINE_CONTENT for part in (F.isnull(name), name)]
-    marked = distinct.withColumns({half: F.xxhash64(F.lit(half), *content) for half in ("high", "low")})
-    return marked.drop(*set(QUOTE_FIELDS) - {"instrument_type", "turnover"})
 
 
 def _mark_first_sightings(lines: DataFrame, count: int, earlier: DataFrame) -> DataFrame:

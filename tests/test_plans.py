@@ -102,6 +102,12 @@ def test_a_hot_contract_is_merged_map_side_before_it_is_gathered(spark, plan, ot
     assert "partial_min_by" in before_any_shuffle
 
 
+def test_the_arrival_monitor_shuffles_fingerprints_instead_of_whole_lines(spark, plan, awkward):
+    text = plan(named_queries()["stream_arrival_monitor"](spark, awkward))
+    assert not re.search(r"Exchange .*(reported_date|symbol|contract|close_px)", text)
+    assert re.search(r"Exchange .*high#.*low#.*\n.*partial_count", text)
+
+
 def test_a_folder_is_scanned_once_and_only_its_typed_rows_are_staged(spark, plan, tmp_path):
     (tmp_path / report_name("20260409")).write_text(REPORT)
     plans = plan(accept_folder(spark, str(tmp_path), str(tmp_path / "out")).quotes).split("== Physical")

@@ -1,5 +1,6 @@
 """Streams that are cut into batches, stopped and replayed must end as one batch run would."""
 
+import datetime as dt
 import random
 import shutil
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollwatch.plans.streams import queries
+from rollwatch.schemas import QUOTE_FIELDS
 from rollwatch.sinks.tables import PartitionedTable
 from rollwatch.streaming import state
 from tests.support import arrow_table, assert_same_rows, day, frame, sql_rows, table_rows, tuples
@@ -105,6 +107,24 @@ def test_late_legs_without_closes_take_a_stock_out_of_the_history(deliver):
     assert deliver("stream_premium_history", [future(n, "2026-04-28", None) for n in range(3)]).isEmpty()
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_lines_are_copies_only_if_every_field_agrees(deliver, batches):
+    # Made-up lines: a blank one, one for each field with only that field set, and a few that are easily confused.
+    today = day("2026-04-09")
+    values = {"string": "", "date": today, "double": 0.0, "bigint": 0}
+    distinct = [{}, *({name: values[kind]} for name, kind in QUOTE_FIELDS.items())]
+    distinct += [{"symbol": "AB", "contract": "C", "turnover": 2e7}, {"symbol": "A", "contract": "BC", "turnover": 2e7}]
+    repeats = [*distinct, {"close_px": -0.0}, {"turnover": -0.0}]
+
+    on_time = [{"loaded_at": dt.datetime(2026, 4, 9, 18), **line} for line in [*distinct, {"trade_date": None}]]
+    late = [{"loaded_at": dt.datetime(2026, 4, 12), **line} for line in repeats]
+    lines = [{"line_id": n, "trade_date": today, **line} for n, line in enumerate([*on_time, *late])]
+    lines.append(lines[0])
+    for batch in range(batches):
+        totals = deliver("stream_arrival_monitor", lines[batch::batches])
+    assert tuples(totals) == [(today, "", 31, 14, 4.0, 16, 3)]
+
+
 def test_a_feed_delivered_again_later_counts_once(deliver):
     feed = {"feed_id": 1, "json_text": '{"picks": {"20260409": [{"symbol": "AAA"}, {"symbol": "AAA"}]}}'}
     deliver("stream_scanner_symbols", [feed])
