@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from rollwatch.functions.dates import Day, as_date
 from rollwatch.operators.calendar import distinct_days, on_days
-from rollwatch.operators.curves import roll_premium_curves
+from rollwatch.operators.curves import most_daily_curves, roll_premium_curves
 from rollwatch.operators.futures import quotes_on_date
+from rollwatch.settings import max_group_rows
 from rollwatch.sinks.curves import published_days, write_curves
+from rollwatch.staging import stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +23,14 @@ def publish_curves(
     """Write the report of one day, or of every day, under ``output``, and return the curves.
 
     An earlier report does not survive if its day has lines, or is among the ``reported``, but no futures.
+    Unless a day is too large for one task, the shuffle that ranks the days also serves to write them.
     """
     if day:
         quotes, reported = quotes_on_date(quotes, as_date(day)), {as_date(day)}.intersection(reported)
     published = published_days(quotes.sparkSession, output)
     revisited = published and published.intersection([*reported, *distinct_days(quotes.where(on_days(published)))])
-    curves = roll_premium_curves(quotes)
-    count = write_curves(curves, output, revisited)
+    daily_curves = most_daily_curves(quotes)
+    curves, count = stage_counted(roll_premium_curves(quotes, daily_curves))
+    write_curves(curves, output, revisited, whole_days=daily_curves <= max_group_rows())
     log.info("%s: %d stocks in the roll-premium report", as_date(day) if day else "all days together", count)
     return curves

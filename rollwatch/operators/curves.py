@@ -10,6 +10,8 @@ from rollwatch.schemas import CURVE_HEADERS, HISTORY, STOCK_DAY
 
 LEGS = (1, 2, 3)
 _CLOSES = [f"m{leg}_close" for leg in LEGS]
+# Five standard errors of ``approx_count_distinct``.
+_ESTIMATE_MARGIN = 1.25
 
 
 def curve_legs(quotes: DataFrame, *extra: str) -> DataFrame:
@@ -39,10 +41,19 @@ def roll_premiums(pivoted: DataFrame) -> DataFrame:
     return priced.withColumns(steps)
 
 
-def roll_premium_curves(quotes: DataFrame) -> DataFrame:
-    """Every stock's curve for every day. ``premium_rank`` 1 is the day's richest roll; ties share a rank."""
+def most_daily_curves(quotes: DataFrame) -> int:
+    """A generous estimate of the largest day's number of curves. It can change a plan, but never a result."""
+    days = stock_futures(quotes).groupBy("trade_date").agg(F.approx_count_distinct("symbol").alias("stocks"))
+    return days.agg(F.ceil(F.max("stocks") * _ESTIMATE_MARGIN)).first()[0] or 0
+
+
+def roll_premium_curves(quotes: DataFrame, daily_curves: int | None = None) -> DataFrame:
+    """Every stock's curve for every day. ``premium_rank`` 1 is the day's richest roll; ties share a rank.
+
+    ``daily_curves``, from ``most_daily_curves``, spares staging the curves just to measure their days.
+    """
     curves = roll_premiums(pivot_contracts(curve_legs(quotes, "contract"))).select("trade_date", *CURVE_HEADERS)
-    return with_descending_rank(curves, ["trade_date"], "next_current", "premium_rank")
+    return with_descending_rank(curves, ["trade_date"], "next_current", "premium_rank", daily_curves)
 
 
 def history_from_legs(legs: DataFrame) -> DataFrame:

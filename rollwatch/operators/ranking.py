@@ -71,15 +71,21 @@ def top_n(df: DataFrame, group: Group, order: Order, n: int, name: str) -> DataF
     return numbered.where(F.col(name) <= n)
 
 
-def with_descending_rank(df: DataFrame, group: Group, value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a greater ``value``; null counts as lowest."""
+def with_descending_rank(df: DataFrame, group: Group, value: str, name: str, max_rows: int | None = None) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a greater ``value``; null counts as lowest.
+
+    ``df`` is staged to measure its groups, unless ``max_rows`` bounds them to what one task may sort.
+    Each group then comes back whole, in one partition.
+    """
     rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc_nulls_last(value)))
     greater = F.col("total") - F.col("before") - F.col("ties")
 
     def by_ranges(huge: DataFrame) -> DataFrame:
         return _look_up(huge, value_counts(huge, group, value), group, value, name, (greater + 1).cast("int"))
 
-    return _by_group_size(*stage_counted(df), group, lambda modest: modest.withColumn(name, rank), by_ranges)
+    if max_rows is None or max_rows > max_group_rows():
+        df, max_rows = stage_counted(df)
+    return _by_group_size(df, max_rows, group, lambda modest: modest.withColumn(name, rank), by_ranges)
 
 
 def with_percentiles(df: DataFrame, group: Group, values: Mapping[str, str], max_rows: int | None = None) -> DataFrame:

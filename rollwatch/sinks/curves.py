@@ -13,9 +13,10 @@ from rollwatch.schemas import CURVE_HEADERS
 from rollwatch.sinks.tables import partition_writer
 
 
-def sort_curves(curves: DataFrame) -> DataFrame:
-    """Curves by day, richest roll first, ties by symbol."""
-    return curves.orderBy("trade_date", F.desc_nulls_last("next_current"), "symbol")
+def sort_curves(curves: DataFrame, whole_days: bool = False) -> DataFrame:
+    """Curves by day, richest roll first, ties by symbol. Partitions that hold ``whole_days`` are sorted in place."""
+    order = ["trade_date", F.desc_nulls_last("next_current"), "symbol"]
+    return curves.sortWithinPartitions(*order) if whole_days else curves.orderBy(*order)
 
 
 def curve_export(curves: DataFrame) -> DataFrame:
@@ -29,17 +30,17 @@ def published_days(spark: SparkSession, folder: str) -> set[dt.date]:
     return {dt.date.fromisoformat(day) for column, _, day in names if column == "trade_date"}
 
 
-def write_curves(curves: DataFrame, folder: str, covering: Collection[dt.date] = ()) -> int:
-    """Write, or replace, a folder of headed CSV per day, and return the number of curves written.
+def write_curves(curves: DataFrame, folder: str, covering: Collection[dt.date] = (), whole_days: bool = False) -> None:
+    """Write, or replace, a folder of headed CSV per day.
 
-    The one sort is by ranges, so a large day becomes several files, whose names are in rank order. The
-    report of a day in ``covering`` that has no curves is cut back to its header.
+    If the partitions hold ``whole_days``, each day becomes one file without a shuffle. Otherwise the one
+    sort is by ranges, so a large day becomes several files, whose names are in rank order. The report of
+    a day in ``covering`` that has no curves is cut back to its header.
     """
     observation = Observation()
-    report = curve_export(sort_curves(curves))
-    report = report.observe(observation, F.count("*").alias("rows"), F.collect_set("trade_date").alias("days"))
+    report = curve_export(sort_curves(curves, whole_days))
+    report = report.observe(observation, F.collect_set("trade_date").alias("days"))
     partition_writer(report, "trade_date").options(**CSV_WRITE_OPTIONS).csv(folder, header=True)
     if emptied := set(covering).difference(observation.get["days"]):
         headers = day_table(curves.sparkSession, emptied).select("trade_date", *map(F.lit, CURVE_HEADERS.values()))
         partition_writer(headers, "trade_date").csv(folder)
-    return observation.get["rows"]

@@ -3,10 +3,13 @@
 import csv
 import logging
 
+import pytest
+
 from rollwatch import commands
+from rollwatch.jobs import curves as jobs
 from rollwatch.plans.curves import queries
 from tests.awkward import report_name
-from tests.support import file_contents, tuples
+from tests.support import day, file_contents, frame, tuples
 from tests.worked_day import REPORT
 
 
@@ -43,5 +46,30 @@ def test_a_day_in_several_files_is_in_rank_order_and_a_rerun_replaces_it(spark,
     assert other_days and other_days < set(file_contents(tmp_path))
 
 
+@pytest.mark.parametrize("estimate", [None, 0, 10**9], ids=["measured", "too low", "too high"])
+def test_odd_lines_are_ranked_and_written_alike_whatever_a_days_estimated_size(
+    spark, any_size, tmp_path, monkeypatch, estimate
+):
+    # Made-up futures: a tie, an empty and a null symbol, a repeated line, and stocks without a premium.
+    lines = [(1, "TIE_B", 100.0), (2, "TIE_B", 101.0), (3, "TIE_A", 200.0), (4, "TIE_A", 202.0), (5, "", 10.0)]
+    lines += [(6, "", 9.0), (7, None, 1.0), (8, "TWICE", 5.0), (8, "TWICE", 5.0), (9, "ZERO", 0.0), (10, "BLANK", None)]
+    days = [day(f"2026-04-0{number}") for number in range(1, 7)]
+    futures = [
+        {"line_id": line_id, "trade_date": date, "instrument_type": "STF", "symbol": symbol, "close_px": close}
+        for line_id, symbol, close in lines
+        for date in [*days, None]
+    ]
+    if estimate is not None:
+        monkeypatch.setattr(jobs, "most_daily_curves", lambda quotes: estimate)
+    curves = jobs.publish_curves(frame(spark, "daily_quotes", futures).repartition(3), str(tmp_path))
+
+    ranked = [(1, "TIE_A"), (1, "TIE_B"), (3, "TWICE"), (4, ""), (5, "BLANK"), (5, "ZERO")]
+    assert tuples(curves, "trade_date", "premium_rank", "symbol") == [(date, *row) for date in days for row in ranked]
+    for date in days:
+        parts = file_contents(tmp_path / f"trade_date={date}").values()
+        symbols = [row["TckrSymb"] for part in parts for row in csv.DictReader(part.decode().splitlines())]
+        assert symbols == [symbol for _, symbol in ranked]
+
+
 def test_an_unknown_day_gives_no_rows(spark, awkward):
     assert queries.roll_premium_snapshot(spark, awkward, "2030-01-01").isEmpty()

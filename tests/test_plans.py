@@ -84,6 +84,12 @@ def test_the_curve_report_is_sorted_once(spark, plan, awkward):
     assert "M1_Contract" in written and written.count("Sort [") == 1 and "Window" not in written
 
 
+def test_one_shuffle_of_the_curves_serves_their_ranks_and_their_report(spark, plan, awkward):
+    staged, written, returned = plan(named_queries()["roll_premium_curves"](spark, awkward)).split("== Physical")[1:]
+    assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)", staged) == ["trade_date", "symbol"]
+    assert "3, Partial" in staged and "Exchange" not in written + returned
+
+
 def contract_quotes(spark, names: list[str]):
     lines = ({"line_id": n, "trade_date": day("2026-04-09"), "contract": name} for n, name in enumerate(names))
     return frame(spark, "daily_quotes", lines)
